@@ -89,14 +89,13 @@ def update_history(raw: RawTables, table: Table) -> list[AuditFile]:
     if table.exists() and not pending:
         return []
 
-    ids = {market: [file.file_id for file in pending if file.market == market.name] for market in raw}
-    spots = history.history_of(staging.only_files(raw, ids))
-    if table.exists():
-        stored = table.read()
+    stored = table.read() if table.exists() else None
+    if stored is not None:
         # Spots of the files that were newest so far may lose their validity without being reported again.
         at_risk = stored.where(_in_files(_newest(merged).values())).select("fecha_emision")
-        touched = at_risk.union(keys.where(_in_files(pending)).select("fecha_emision"))
-        spots = history.merge_histories(stored.where(_on_dates_of(touched)), spots)
+        stored = stored.where(_on_dates_of(at_risk.union(keys.where(_in_files(pending)).select("fecha_emision"))))
+    ids = {market: [file.file_id for file in pending if file.market == market.name] for market in raw}
+    spots = history.history_of(staging.only_files(raw, ids), stored)
 
     merged.update(pending)
     is_valid = history.still_valid({market: file.file_id for market, file in _newest(merged).items()})

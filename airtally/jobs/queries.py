@@ -15,6 +15,7 @@ from airtally.plans import costs, cycles, history, mart, names, reconcile, stagi
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
 from airtally.reports import dashboard
 from airtally.sources.inputs import read_channels, read_dictionaries, read_edits, read_inbox, read_raw
+from airtally.sources.raw_store import RawStore
 from airtally.sources.warehouse import Warehouse
 
 
@@ -28,6 +29,13 @@ def ingest_mexico_files(spark: SparkSession, data_dir: str, target: str | None =
     return load_deliveries(read_inbox(spark, data_dir), Warehouse.open(spark, target), [MEXICO])[MEXICO]
 
 
+def set_aside_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load all deliveries, and list the lines that couldn't be used, each with a reason, to send to the provider."""
+    warehouse = Warehouse.open(spark, target)
+    load_deliveries(read_inbox(spark, data_dir), warehouse)
+    return RawStore(warehouse).set_aside()
+
+
 def stage_brasil(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage Brazil's two newest files: remove repeats, and type dates, times, costs and flags."""
     return _stage(spark, data_dir, target, BRASIL)

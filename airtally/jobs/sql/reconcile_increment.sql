@@ -10,7 +10,8 @@ judged AS (
         END AS status
     FROM files AS newer
     JOIN files AS older ON older.mercado = newer.mercado AND older.file_age = newer.file_age + 1
-    JOIN spots_per_file AS report ON report.mercado = newer.mercado AND report.file_age IN (older.file_age, newer.file_age)
+    JOIN spots_per_file AS report
+        ON report.mercado = newer.mercado AND report.file_age IN (older.file_age, newer.file_age)
     GROUP BY 1, 2, 3
 )
 SELECT spot.mercado, archivo_dia1, archivo_dia2, spot.* EXCLUDE (mercado), status, status <> 'retracted' AS is_valid

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
@@ -27,13 +27,8 @@ class Model:
 
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Replace the model's table, descriptions included, and return it as stored."""
-        described = StructType(
-            [
-                StructField(field.name, field.dataType, metadata={"comment": COLUMN_DESCRIPTIONS[field.name]})
-                for field in rows.schema
-            ]
-        )
-        return self.table(warehouse).replace(rows.to(described), {"description": self.description})
+        described = [F.col(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS[name]}) for name in rows.columns]
+        return self.table(warehouse).replace(rows.select(*described), {"description": self.description})
 
 
 STAGED = {

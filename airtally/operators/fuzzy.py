@@ -12,6 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import spread
 from airtally.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -45,8 +46,7 @@ def _keyed(rows: DataFrame, column: str, length_changes: Iterable[int]) -> DataF
     between = f"substr({column}, {border('first + 1')} + shift + 1, {border('second')} - {border('first + 1')})"
     after = f"right({column}, {original_length} - {border('second + 1')})"
     return (
-        rows.select(column)
-        .distinct()
+        spread(rows.select(column).distinct(), [column])
         .selectExpr(column, f"inline(array({listed})) AS (first, second, growth, shift)")
         .selectExpr(column, f"xxhash64({original_length}, first, second, {before}, {between}, {after}) AS key")
     )

@@ -1,4 +1,4 @@
-"""Joins and unions."""
+"""Combining and redistributing tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,14 +12,21 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Distribute rows that are about to multiply over all tasks; left alone, Spark sizes tasks by their input."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, F.xxhash64(*key))
+
+
 def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `summary` that was just aggregated by that key.
 
     There is no broadcast hint: Spark broadcasts the summary only if its size is under the session's threshold.
     Beyond that both sides are shuffled and adaptive execution splits the hot keys. It can do so only if the
-    join doesn't reuse the aggregation's partitioning, which the rebalance rules out.
+    join doesn't reuse the aggregation's partitioning, which the repartition rules out.
     """
-    return rows.join(summary.hint("rebalance"), list(key), how)
+    return rows.join(summary.repartition(F.xxhash64(*key)), list(key), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -46,8 +46,9 @@ def attach_prices(spots: DataFrame, prices: DataFrame) -> DataFrame:
     so it carries no broadcast hint and Spark goes by its size.
     """
     for level, columns in FALLBACK_LEVELS.items():
-        figures = f"avg_cost AS avg_cost_{level}", f"donors AS donors_{level}"
-        at_level = prices.where(f"fallback_level = {level}").selectExpr(*columns, *figures)
+        # The groups are single rows. Grouping tells Spark so, which lets it drop the join if no cost is used.
+        figures = [F.expr(f"max({name}) AS {name}_{level}") for name in ("avg_cost", "donors")]
+        at_level = prices.where(f"fallback_level = {level}").groupBy(*columns).agg(*figures)
         spots = spots.join(at_level, list(columns), "left")
     return spots
 

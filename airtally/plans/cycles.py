@@ -11,6 +11,7 @@ from airtally.plans.reconcile import SPOT_KEY, with_spot_key
 from airtally.plans.unify import unify
 from airtally.sources.scratch import materialize
 
+AUDIT_FILE = ("mercado", "archivo_fuente")
 CYCLE = ("mercado", "archivo_dia1", "archivo_dia2")
 
 # A spot's status in a cycle: in both files, only in the newer, or only in the older with or without excuse.
@@ -35,41 +36,34 @@ def files_per_spot(keys: DataFrame) -> DataFrame:
 
 
 def file_calendar(keys: DataFrame) -> DataFrame:
-    """One row per audit file: its earliest airing date, `edge_date`, and the market's files before and after."""
-    in_order = Window.partitionBy("mercado").orderBy("archivo_fuente")
-    return keys.groupBy("mercado", "archivo_fuente").agg(
+    """One row per audit file: its earliest airing date, its neighbours, and its `file_rank`, 1 for the newest."""
+    newest_first = Window.partitionBy("mercado").orderBy(F.desc("archivo_fuente"))
+    return keys.groupBy(*AUDIT_FILE).agg(
         F.min("fecha_emision").alias("edge_date"),
-        F.lag("archivo_fuente").over(in_order).alias("previous_file"),
-        F.lead("archivo_fuente").over(in_order).alias("next_file"),
+        F.lead("archivo_fuente").over(newest_first).alias("previous_file"),
+        F.lag("archivo_fuente").over(newest_first).alias("next_file"),
+        F.row_number().over(newest_first).alias("file_rank"),
     )
 
 
-def status_in_next_cycle() -> str:
-    """SQL for what becomes of a file's spot, given its `files` and the file's row of `file_calendar`."""
-    return f"""CASE WHEN next_file IS NULL THEN NULL
-                    WHEN array_contains(files, next_file) THEN '{CONFIRMED}'
-                    WHEN fecha_emision = edge_date THEN '{SLID_OUT}'
-                    ELSE '{RETRACTED}' END"""
-
-
 def cycle_flags(keys: DataFrame) -> DataFrame:
     """One row per cycle and spot key in either of its files, with `status` and `is_valid`.
 
-    The keys are shuffled once, whatever the number of cycles: the list of a spot's files settles them all.
+    The keys are shuffled once, whatever the number of cycles: the list of a spot's files settles them all. Each
+    sighting is judged as the older file of one cycle and as the newer file of another.
     """
-    sightings = (
+    as_older = f"""CASE WHEN next_file IS NULL THEN NULL
+                        WHEN array_contains(files, next_file) THEN '{CONFIRMED}'
+                        WHEN fecha_emision = edge_date THEN '{SLID_OUT}'
+                        ELSE '{RETRACTED}' END"""
+    as_newer = f"IF(NOT array_contains(files, previous_file), '{ADDED}', NULL)"
+    verdicts = f"""stack(2, archivo_fuente, next_file, {as_older}, previous_file, archivo_fuente, {as_newer})
+                   AS (archivo_dia1, archivo_dia2, status)"""
+    return (
         files_per_spot(keys)
         .withColumn("archivo_fuente", F.explode("files"))
-        .join(materialize(file_calendar(keys)), ["mercado", "archivo_fuente"])
-    )
-    as_older = _verdict("archivo_fuente", "next_file", status_in_next_cycle())
-    as_newer = _verdict("previous_file", "archivo_fuente", f"IF(!array_contains(files, previous_file), '{ADDED}', NULL)")
-    return (
-        sightings.selectExpr(*SPOT_KEY, f"inline(array({as_older}, {as_newer}))")
+        .join(materialize(file_calendar(keys)), list(AUDIT_FILE))
+        .selectExpr(*SPOT_KEY, verdicts)
         .where("status IS NOT NULL")
         .selectExpr(*CYCLE, *SPOT_KEY[1:], "status", f"status <> '{RETRACTED}' AS is_valid")
     )
-
-
-def _verdict(older: str, newer: str, status: str) -> str:
-    return f"struct({older} AS archivo_dia1, {newer} AS archivo_dia2, {status} AS status)"

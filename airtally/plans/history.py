@@ -1,49 +1,42 @@
 """The spot history: every spot ever reported, as its newest report describes it.
 
 A history row is a unified row plus `files`, the ids of the files that hold the spot, and `on_edge`, whether it
-aired on the earliest date of the file it was taken from. These two make histories mergeable in any order, any
+aired on the earliest date of the file it was taken from. With these two, files can be merged in any order and any
 number of times.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.markets import RawTables
-from airtally.operators.joins import join_null_safe
-from airtally.plans import cycles
-from airtally.plans.reconcile import SPOT_KEY, latest_spot_rows, spot_key, with_spot_key
-from airtally.plans.unify import UNIFIED_COLUMNS
+from airtally.markets import Market, RawTables
+from airtally.operators.dedup import least_per_key
+from airtally.operators.joins import stack
+from airtally.plans import cycles, staging
+from airtally.plans.cycles import AUDIT_FILE
+from airtally.plans.reconcile import spot_key
+from airtally.plans.unify import UNIFIED_COLUMNS, unify
 from airtally.sources.scratch import materialize
 
 
-def history_of(raw: RawTables, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
-    """The history of the given files, each of which must be whole, carrying the given unified `columns`."""
-    keys = cycles.reported_keys(raw)
-    latest = with_spot_key(latest_spot_rows(raw, columns).withColumn("has_version", F.isnotnull("version")))
-    return (
-        join_null_safe(latest, cycles.files_per_spot(keys), SPOT_KEY)
-        .join(materialize(cycles.file_calendar(keys)), ["mercado", "archivo_fuente"])
-        .withColumn("version", F.expr("IF(has_version, version, NULL)"))
-        .selectExpr(*columns, "files", "coalesce(fecha_emision = edge_date, false) AS on_edge")
-    )
+def history_of(raw: RawTables, stored: DataFrame | None = None, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
+    """The history of the `raw` files, each of which must be whole, upserted into a `stored` history if given.
 
+    The row of the greatest file wins; a file that is merged again replaces what it contributed before. Rows are
+    shuffled twice: once per spelling of a key, and once, together with the stored rows, per spot.
+    """
+    earlier = [] if stored is None else [stored.selectExpr(*columns, "files", "on_edge", "true AS was_stored")]
+    calendar = materialize(cycles.file_calendar(stack([cycles.reported_keys(raw), *earlier])))
+    ranks = calendar.select(*AUDIT_FILE, "file_rank")
 
-def merge_histories(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert `incoming` into `stored`: the row from the greater file wins, and for the same file the incoming one."""
-    key = list(spot_key().values())
-    # Each side has a spot once, so a window holds two rows at most.
-    winner_first = Window.partitionBy(F.xxhash64(*key), *key).orderBy(F.desc("archivo_fuente"), F.desc("incoming"))
-    both = stored.selectExpr(*incoming.columns, "false AS incoming").union(incoming.selectExpr("*", "true"))
-    other_files = F.coalesce(F.lead("files").over(winner_first), "files")
-    return (
-        both.withColumns(
-            {"files": F.sort_array(F.array_union("files", other_files)), "place": F.row_number().over(winner_first)}
-        )
-        .where("place = 1")
-        .drop("place", "incoming")
+    spellings = unify((_newest_per_spelling(table, market, ranks) for market, table in raw.items()), also=["files"])
+    incoming = spellings.join(calendar, list(AUDIT_FILE)).selectExpr(
+        "file_rank", "false AS was_stored", *columns, "coalesce(fecha_emision = edge_date, false) AS on_edge", "files"
     )
+    reports = stack([incoming, *(rows.join(ranks, list(AUDIT_FILE)) for rows in earlier)])
+    all_files = F.sort_array(F.array_distinct(F.flatten(F.collect_set("files"))))
+    return least_per_key(reports, spot_key(), files=all_files).select(*columns, "files", "on_edge")
 
 
 def still_valid(newest_file: Mapping[str, str]) -> Column:
@@ -57,3 +50,11 @@ def still_valid(newest_file: Mapping[str, str]) -> Column:
 def published_history(history: DataFrame) -> DataFrame:
     """A flagged history as its readers see it, with `first_file` and `n_files` instead of the bookkeeping."""
     return history.selectExpr(*UNIFIED_COLUMNS, "is_valid", "files[0] AS first_file", "bigint(size(files)) AS n_files")
+
+
+def _newest_per_spelling(table: DataFrame, market: Market, ranks: DataFrame) -> DataFrame:
+    """The parsed rows of `staging.newest_reports`, each with all the `files` that spell its key this way."""
+    own_ranks = ranks.where(F.col("mercado") == market.name)
+    ranked = table.join(own_ranks, "archivo_fuente").selectExpr("file_rank", *market.raw_schema.names)
+    newest = least_per_key(ranked, market.repeat_key, files=F.sort_array(F.collect_set("archivo_fuente")))
+    return staging.parse(newest, market, also=["files"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally import schemas
+from airtally import models, schemas
 from airtally.functions import classify, clock
 from airtally.markets import MEXICO, RawTables
 from airtally.plans.costs import impute_costs
@@ -14,6 +14,7 @@ from airtally.plans.reconcile import reconcile_raw
 from airtally.plans.unify import SHARED_COLUMNS
 from airtally.sources.inputs import Dictionaries, read_dictionaries, read_raw
 from airtally.sources.scratch import materialize
+from airtally.sources.warehouse import Warehouse
 
 # The unified columns that the mart is made from; the others needn't travel through reconciliation.
 SOURCE_COLUMNS = (*SHARED_COLUMNS, MEXICO.key_duration)
@@ -47,9 +48,12 @@ def build_mart(raw: RawTables, dictionaries: Dictionaries) -> DataFrame:
     return project_mart(enriched_spots(raw, dictionaries))
 
 
-def mart_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart's rows, from the input tables in a data folder."""
-    return build_mart(read_raw(spark, data_dir), read_dictionaries(spark, data_dir))
+def mart_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The published mart if `folder` is a warehouse that has one; else the mart of the input tables in it."""
+    published = models.MART.table(Warehouse.open(spark, folder))
+    if published.exists():
+        return published.read()
+    return build_mart(read_raw(spark, folder), read_dictionaries(spark, folder))
 
 
 def valid_spots(mart: DataFrame) -> DataFrame:
@@ -58,9 +62,5 @@ def valid_spots(mart: DataFrame) -> DataFrame:
 
 
 def cluster_for_storage(mart: DataFrame) -> DataFrame:
-    """Arrange the rows so that each file holds one contiguous range of `CLUSTER_ORDER`.
-
-    A hash of the row ends the range key, so a date or cluster of any size spreads over as many tasks as it needs.
-    """
-    spread = F.xxhash64("hora_emision", "canal_raw", "marca_raw", "version", "duracion_segundos")
-    return mart.repartitionByRange(*CLUSTER_ORDER, spread).sortWithinPartitions(*CLUSTER_ORDER)
+    """Bring the rows of each cluster together, in `CLUSTER_ORDER`. A rebalance splits one too large for a task."""
+    return mart.hint("rebalance", *CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)

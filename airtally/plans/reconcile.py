@@ -20,26 +20,25 @@ from airtally.plans.unify import UNIFIED_COLUMNS, unify
 SPOT_KEY = ("mercado", "fecha_emision", "hora_emision", "canal_raw", "marca_raw", "version", "key_duration")
 
 
-def spot_key() -> dict[str, Column]:
-    """The spot key of a unified row, by name. A missing version is read as empty text."""
-    durations = [F.when(F.col("mercado") == market.name, F.col(market.key_duration)) for market in MARKETS]
-    derived = {"version": F.coalesce("version", F.lit("")), "key_duration": F.coalesce(*durations)}
-    return {name: derived[name] if name in derived else F.col(name) for name in SPOT_KEY}
+def spot_key() -> list[Column | str]:
+    """The spot key of a unified row. A missing version is read as empty text."""
+    derived = _derived_key_parts()
+    return [derived.get(name, name) for name in SPOT_KEY]
 
 
 def with_spot_key(unified: DataFrame) -> DataFrame:
     """Unified rows with the columns of `SPOT_KEY` spelled out."""
-    return unified.withColumns(spot_key())
+    return unified.withColumns(_derived_key_parts())
 
 
 def one_row_per_spot(unified: DataFrame) -> DataFrame:
     """For each spot the row of the newest file that holds it; within that file, the least row."""
-    return first_per_key(unified, list(spot_key().values()), [F.desc("archivo_fuente"), *_least_row_first(unified)])
+    return first_per_key(unified, spot_key(), [F.desc("archivo_fuente"), *_least_row_first(unified)])
 
 
 def one_row_per_spot_and_file(unified: DataFrame) -> DataFrame:
     """For each spot its least row in every file that holds it."""
-    return first_per_key(unified, ["archivo_fuente", *spot_key().values()], _least_row_first(unified))
+    return first_per_key(unified, ["archivo_fuente", *spot_key()], _least_row_first(unified))
 
 
 def audit_cycle(unified: DataFrame) -> DataFrame:
@@ -95,6 +94,11 @@ def _cycle_of_files(raw: RawTables, files: staging.FileIds) -> DataFrame:
     )
 
 
+def _derived_key_parts() -> dict[str, Column]:
+    durations = " ".join(f"WHEN '{market.name}' THEN {market.key_duration}" for market in MARKETS)
+    return {"version": F.expr("coalesce(version, '')"), "key_duration": F.expr(f"CASE mercado {durations} END")}
+
+
 def _least_row_first(unified: DataFrame) -> list[Column]:
     equal_within_file = {"archivo_fuente", *SPOT_KEY} - {"version"}
     return least_first(name for name in unified.columns if name not in equal_within_file)

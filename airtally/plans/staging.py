@@ -49,10 +49,10 @@ def newest_reports(table: DataFrame, market: Market) -> DataFrame:
     return first_per_key(table, market.repeat_key, [F.desc("archivo_fuente"), *_least_report_first(market)])
 
 
-def parse(table: DataFrame, market: Market) -> DataFrame:
-    """Rename and type a market's raw columns. An unreadable value becomes null and its row stays."""
-    typed = table.withColumns({"mercado": F.lit(market.name), **market.derived()})
-    return typed.selectExpr(*(f"{market.raw_names.get(name, name)} AS {name}" for name in market.staged_columns))
+def parse(table: DataFrame, market: Market, also: Sequence[str] = ()) -> DataFrame:
+    """Rename and type a market's raw columns, keeping `also`. An unreadable value becomes null; its row stays."""
+    staged = [f"{market.raw_names.get(name, name)} AS {name}" for name in market.staged_columns]
+    return table.withColumns({"mercado": F.lit(market.name), **market.derived()}).selectExpr(*staged, *also)
 
 
 def stage(raw: RawTables) -> dict[Market, DataFrame]:

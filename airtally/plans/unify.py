@@ -1,6 +1,6 @@
 """One table for all markets."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ MARKET_COLUMNS = tuple(
 UNIFIED_COLUMNS = SHARED_COLUMNS + MARKET_COLUMNS
 
 
-def unify(staged: Iterable[DataFrame]) -> DataFrame:
-    """Stack the staged rows of all markets and translate their medium codes to the common list."""
+def unify(staged: Iterable[DataFrame], also: Sequence[str] = ()) -> DataFrame:
+    """Stack the staged rows of all markets and translate their medium codes to the common list, keeping `also`."""
     medium = classify.medium(F.col("mercado"), F.col("medio_raw"), F.col("canal_raw"))
-    return stack(staged).withColumn("medio", medium).selectExpr(*UNIFIED_COLUMNS)
+    return stack(staged).withColumn("medio", medium).selectExpr(*UNIFIED_COLUMNS, *also)

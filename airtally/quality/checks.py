@@ -64,7 +64,7 @@ Suite = Mapping[str, Sequence[Check]]
 def run_suite(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """One row per check, with its `failures` and whether it `passed`. A failed check stops no other."""
     outcomes = stack(_count_failures(model, tables[model], checks) for model, checks in suite.items())
-    return outcomes.selectExpr("model", "inline(outcomes)").withColumn("passed", F.col("failures") == 0)
+    return outcomes.selectExpr("inline(outcomes)").withColumn("passed", F.col("failures") == 0)
 
 
 def null_rows(rows: DataFrame, checks: Iterable[Check], shown: Sequence[str]) -> DataFrame:
@@ -78,23 +78,36 @@ def null_rows(rows: DataFrame, checks: Iterable[Check], shown: Sequence[str]) ->
 def unlisted_values(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """Each value that an `AcceptedValues` check of the suite rejects, and the number of rows that have it."""
     rejected = stack(
-        tables[model]
-        .where(check.unlisted())
-        .select(F.lit(model).alias("model"), F.lit(check.column).alias("column_name"), F.col(check.column).alias("bad_value"))
-        for model, checks in suite.items()
-        for check in checks
-        if isinstance(check, AcceptedValues)
+        tables[model].where(check.unlisted()).select(*_names(model, check), F.col(check.column).alias("bad_value"))
+        for model, check in _of_kind(suite, AcceptedValues)
     )
     return rejected.groupBy(*rejected.columns).agg(F.count("*").alias("n_rows"))
 
 
+def distinct_counts(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+    """For each `MaxDistinctValues` check of the suite, the exact `n_distinct` beside its `max_values`."""
+    return stack(
+        tables[model].agg(
+            *_names(model, check),
+            F.count_distinct(check.column).alias("n_distinct"),
+            F.lit(check.limit).alias("max_values"),
+            (check.failures() == 0).alias("passed"),
+        )
+        for model, check in _of_kind(suite, MaxDistinctValues)
+    )
+
+
+def _of_kind(suite: Suite, kind: type[Check]) -> list[tuple[str, Check]]:
+    return [(model, check) for model, checks in suite.items() for check in checks if isinstance(check, kind)]
+
+
+def _names(model: str, check: Check) -> list[Column]:
+    return [F.lit(model).alias("model"), F.lit(check.column).alias("column_name")]
+
+
 def _count_failures(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     outcomes = [
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            check.failures().alias("failures"),
-        )
+        F.struct(*_names(model, check), F.lit(check.name).alias("check_name"), check.failures().alias("failures"))
         for check in checks
     ]
-    return rows.agg(F.lit(model).alias("model"), F.array(*outcomes).alias("outcomes"))
+    return rows.agg(F.array(*outcomes).alias("outcomes"))

@@ -56,7 +56,8 @@ def link_airings(spots: DataFrame) -> DataFrame:
     """
     place = ["mercado", "fecha_emision", "localidad"]
     # Stored, so that the ids stay the same for every reader.
-    spots = materialize(spots.dropna(subset=[*place, "hora_emision"]).withColumn("node", F.monotonically_increasing_id()))
+    placed = spots.dropna(subset=[*place, "hora_emision"])
+    spots = materialize(placed.withColumn("node", F.monotonically_increasing_id()))
     has_link = "last_file < last_appeared OR first_file > first_vanished"
     extremes = [F.min("last_file").alias("first_vanished"), F.max("first_file").alias("last_appeared")]
 
@@ -81,7 +82,7 @@ def link_airings(spots: DataFrame) -> DataFrame:
 def spot_lifetimes(raw: RawTables) -> DataFrame:
     """Every spot ever reported, as `link_airings` needs it."""
     newest = {market.name: ids[0] for market, ids in staging.newest_files(raw, 1).items() if ids}
-    return with_spot_key(history.history_of(raw, mart.SOURCE_COLUMNS)).select(
+    return with_spot_key(history.history_of(raw, columns=mart.SOURCE_COLUMNS)).select(
         *SPOT_KEY,
         "localidad",
         F.col("files")[0].alias("first_file"),

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.classify import UNMARKED_AM_STATIONS
 from airtally.functions.measures import spend, spot_count
 from airtally.functions.text import fold_name
+from airtally.markets import BRASIL
 from airtally.operators.fuzzy import within_two_edits
 from airtally.operators.graphs import connected_components, follow_chains
 from airtally.operators.joins import join_null_safe, lookup, stack
 from airtally.plans import names
-from airtally.schemas import BRAND_TABLE, CHANNEL_TABLE
+from airtally.schemas import BRAND_TABLE, CHANNEL_TABLE, RADIO_AM
 from airtally.sources.inputs import Dictionaries
 from airtally.sources.scratch import materialize
 
@@ -48,6 +50,25 @@ def unmapped_names(spots: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     return channels.union(unmapped("brand", dictionaries.brands, names.BRAND_KEY))
 
 
+def doubtful_radio_bands(spots: DataFrame) -> DataFrame:
+    """Brazilian stations taken for AM only because a longer word of their name starts so, as `Radio America FM` is.
+
+    The band decides which average prices a station's `imputed_spots`.
+    """
+    station = F.col("canal_raw")
+    says_am = station.isin(*UNMARKED_AM_STATIONS) | station.rlike(r"(?i) AM(?!\p{L})")
+    return (
+        spots.where((F.col("mercado") == BRASIL.name) & (F.col("medio") == RADIO_AM) & ~says_am)
+        .groupBy("canal_raw")
+        .agg(
+            station.rlike(r"(?i) FM(?!\p{L})").alias("says_fm"),
+            spot_count(),
+            F.count_if(F.isnull("costo_usd_real")).alias("imputed_spots"),
+            spend(),
+        )
+    )
+
+
 def suggest_aliases(spots: DataFrame, brands: DataFrame) -> DataFrame:
     """For each brand spelling unknown to the dictionary, the nearest commercial name within two edits, if any.
 

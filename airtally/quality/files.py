@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from airtally.functions import clock
+from airtally.functions.measures import total
 from airtally.markets import MARKETS, Market, RawTables
 from airtally.operators.joins import stack
 from airtally.plans import staging
+from airtally.plans.cycles import AUDIT_FILE
 from airtally.sources import deliveries
 from airtally.sources.deliveries import DELIVERY
-
-AUDIT_FILE = ("mercado", "archivo_fuente")
+from airtally.sources.scratch import materialize
 
 
 def delivery_report(lines: DataFrame) -> DataFrame:
@@ -83,19 +84,7 @@ def file_coverage(raw: RawTables) -> DataFrame:
 
 def column_profile(raw: RawTables) -> DataFrame:
     """Per file and provider column: nulls, exact distinct values and, for text, empty values and greatest length."""
-    cells = stack(_cells(table, market) for market, table in raw.items())
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
-    text_columns = [
-        f"{market.name}.{field.name}" for market in raw for field in market.record_schema if field.dataType == StringType()
-    ]
-    is_text = F.concat_ws(".", "mercado", "column_name").isin(*text_columns)
-    return values.groupBy(*AUDIT_FILE, "column_name").agg(
-        F.sum("copies").alias("n_rows"),
-        F.expr("sum(IF(value IS NULL, copies, 0)) AS n_null"),
-        F.count("value").alias("n_distinct"),
-        F.when(is_text, F.expr("sum(IF(value = '', copies, 0))")).alias("n_empty"),
-        F.when(is_text, F.max(F.length("value"))).alias("max_length"),
-    )
+    return stack(_profile(table, market) for market, table in raw.items())
 
 
 def _market(market: Market) -> Column:
@@ -106,37 +95,59 @@ def _unreadable(table: DataFrame, market: Market) -> DataFrame:
     staged = market.derived()
     lost = [F.when(staged[target].isNull(), F.col(name)).alias(name) for name, target in market.parsed_into.items()]
     values = table.select(_market(market), "archivo_fuente", *lost)
-    return _one_row_per_cell(values, list(market.parsed_into), "raw_value").where("raw_value IS NOT NULL")
+    return values.unpivot(list(AUDIT_FILE), list(market.parsed_into), "column_name", "raw_value").dropna()
 
 
-def _cells(table: DataFrame, market: Market) -> DataFrame:
+def _profile(table: DataFrame, market: Market) -> DataFrame:
+    """All columns are profiled in one scan, and a task sends on each distinct value of a column only once."""
+    names = market.record_schema.names
+    textual = [field.dataType == StringType() for field in market.record_schema]
     # Adding 0 turns -0.0 into 0.0, so that equal numbers have equal text.
-    as_text = [
-        field.name if field.dataType == StringType() else f"string({field.name} + 0) AS {field.name}"
-        for field in market.record_schema
-    ]
-    values = table.select(_market(market), "*").selectExpr(*AUDIT_FILE, *as_text)
-    return _one_row_per_cell(values, market.record_schema.names, "value")
-
-
-def _one_row_per_cell(rows: DataFrame, columns: list[str], value_name: str) -> DataFrame:
-    return rows.unpivot(list(AUDIT_FILE), columns, "column_name", value_name)
+    cells = ", ".join(name if is_text else f"string({name} + 0)" for name, is_text in zip(names, textual))
+    values = table.selectExpr("archivo_fuente", f"posexplode(array({cells})) AS (position, value)")
+    is_text = F.get(F.lit(textual), "position")
+    return (
+        values.groupBy(*values.columns)
+        .count()
+        .groupBy(_market(market), "archivo_fuente", "position")
+        .agg(
+            F.get(F.lit(names), "position").alias("column_name"),
+            F.sum("count").alias("n_rows"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS n_null"),
+            F.count("value").alias("n_distinct"),
+            F.when(is_text, F.expr("sum(IF(value = '', count, 0))")).alias("n_empty"),
+            F.when(is_text, F.max(F.length("value"))).alias("max_length"),
+        )
+        .drop("position")
+    )
 
 
 def _duplicates(table: DataFrame, market: Market) -> DataFrame:
+    """A row whose key's hash occurs once in its file is no repeat, so only the others are shuffled and compared."""
     key = ["archivo_fuente", *market.repeat_key]
     city = market.raw_names.get("localidad", "localidad")
-    variants = table.groupBy("archivo_fuente", *market.record_schema.names).agg(F.count("*").alias("n_rows"))
-    # Aggregating text sorts by the grouping columns, which a leading hash makes much cheaper.
-    keys = variants.groupBy(F.xxhash64(*key), *key).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("variants"),
-        (F.min(city) < F.max(city)).alias("in_several_cities"),
+    hashed = table.withColumn("key_hash", F.xxhash64(*key))
+    recurring = materialize(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    repeats = (
+        hashed.join(recurring, "key_hash", "left_semi")
+        .groupBy("key_hash", "archivo_fuente", *market.record_schema.names)
+        .count()
+        .groupBy("key_hash", *key)
+        .agg(
+            F.sum("count").alias("reports"),
+            F.count("*").alias("variants"),
+            (F.min(city) < F.max(city)).alias("in_several_cities"),
+        )
     )
-    return keys.groupBy(_market(market), "archivo_fuente").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_keys"),
-        F.sum(F.col("n_rows") - F.col("variants")).alias("surplus_copies"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
-        F.count_if("in_several_cities").alias("multi_city_keys"),
+    sizes = table.groupBy("archivo_fuente").agg(F.count("*").alias("file_rows"))
+    return (
+        stack([sizes, repeats])
+        .groupBy(_market(market), "archivo_fuente")
+        .agg(
+            F.sum("file_rows").alias("n_rows"),
+            (F.sum("file_rows") - total(F.col("reports") - 1)).alias("n_keys"),
+            total(F.col("reports") - F.col("variants")).alias("surplus_copies"),
+            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+            F.count_if("in_several_cities").alias("multi_city_keys"),
+        )
     )

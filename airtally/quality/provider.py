@@ -11,6 +11,7 @@ from airtally.plans import cycles, mart, staging
 from airtally.plans.costs import impute_costs
 from airtally.plans.reconcile import SPOT_KEY, one_row_per_spot_and_file, with_spot_key
 from airtally.plans.unify import unify
+from airtally.sources.scratch import materialize
 
 # What a newer file can change about a spot without making it another spot, by the name it is reported under.
 _WATCHED = {"cost": "costo_usd_real", "seconds": "duracion_segundos", "sector": "sector"}
@@ -26,6 +27,31 @@ def cycle_summary(flags: DataFrame) -> DataFrame:
     return summary.selectExpr("*", "try_divide(retracted, confirmed + retracted) AS retraction_rate")
 
 
+def uncovered_retractions(flags: DataFrame) -> DataFrame:
+    """Per cycle and airing date, the spots that count as retracted although the newer file has nothing of that date.
+
+    Only the edge date is excused, so a skipped file or one stray early row turns a whole day of real airings into
+    false positives. These are the days on which that has happened.
+    """
+    days = (
+        flags.where("fecha_emision IS NOT NULL")
+        .groupBy(*cycles.CYCLE, "fecha_emision")
+        .agg(F.count("*").alias("retracted"), F.bool_or("is_valid").alias("covered"))
+    )
+    return days.where("NOT covered").drop("covered")
+
+
+def reinstated_spots(keys: DataFrame) -> DataFrame:
+    """Each time that a spot was missing from a file, `dropped_in`, but came back in a later one, `returned_in`."""
+    return (
+        cycles.files_per_spot(keys)
+        .selectExpr("*", "posexplode(files) AS (position, archivo_fuente)")
+        .join(materialize(cycles.file_calendar(keys)), list(cycles.AUDIT_FILE))
+        .selectExpr(*SPOT_KEY, "next_file AS dropped_in", "get(files, position + 1) AS returned_in")
+        .where("returned_in > dropped_in")
+    )
+
+
 def silent_corrections(raw: RawTables) -> DataFrame:
     """The spots in both current files whose cost, aired seconds or sector the newer file changed."""
     unified = unify(staging.stage(raw).values()).selectExpr(*mart.SOURCE_COLUMNS)

@@ -6,6 +6,7 @@ from airtally import models
 from airtally.jobs.build import build_layers
 from airtally.plans import cycles, staging
 from airtally.plans.mart import classified_spots, mart_from_folder, valid_spots
+from airtally.plans.reconcile import audit_cycle
 from airtally.plans.unify import unify
 from airtally.quality import checks, corrections, dictionaries, files, provider
 from airtally.quality.suite import SUITE, check_warehouse
@@ -41,6 +42,12 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unlisted_values(tables, SUITE)
 
 
+def check_max_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many audit files each staging model holds; with more than two, reconciliation would go wrong."""
+    staged = staging.stage(read_raw(spark, data_dir))
+    return checks.distinct_counts({models.STAGED[market.name].name: rows for market, rows in staged.items()}, SUITE)
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every delivery: loaded, skipped, bad, or rejected with a misnamed file."""
     return files.delivery_report(read_inbox(spark, data_dir))
@@ -66,11 +73,26 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.column_profile(read_raw(spark, data_dir))
 
 
+def current_audit_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two files and the edge date that each market's next build will use."""
+    return audit_cycle(cycles.reported_keys(staging.current_files(read_raw(spark, data_dir))))
+
+
 def audit_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of consecutive files, the spots confirmed, added, aged out and retracted."""
     return provider.cycle_summary(cycles.cycle_flags(cycles.reported_keys(read_raw(spark, data_dir))))
 
 
+def uncovered_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days flagged as false positives only because a file was skipped or held a stray early date."""
+    return provider.uncovered_retractions(cycles.cycle_flags(cycles.reported_keys(read_raw(spark, data_dir))))
+
+
+def reinstated_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spots that the provider dropped from one file and reported again in a later one."""
+    return provider.reinstated_spots(cycles.reported_keys(read_raw(spark, data_dir)))
+
+
 def spot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed spots whose cost, aired seconds or sector the newest file silently changed."""
     return provider.silent_corrections(read_raw(spark, data_dir))
@@ -108,6 +130,11 @@ def unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionaries.unmapped_names(spots, read_dictionaries(spark, data_dir))
 
 
+def doubtful_radio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brazilian stations that are probably FM but are classified, and priced, as AM because of their name."""
+    return dictionaries.doubtful_radio_bands(valid_spots(mart_from_folder(spark, data_dir)))
+
+
 def suggest_brand_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed dictionary entries for unmapped brand spellings that are close to a known name."""
     return dictionaries.suggest_aliases(valid_spots(mart_from_folder(spark, data_dir)), read_brands(spark, data_dir))

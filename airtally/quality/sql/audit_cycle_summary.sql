@@ -6,5 +6,6 @@ SELECT mercado, archivo_dia1, archivo_dia2, edge_date,
     count(*) FILTER (status = 'retracted') AS retracted,
     retracted / nullif(confirmed + retracted, 0) AS retraction_rate
 FROM reconcile_increment
-JOIN (SELECT DISTINCT mercado, archivo_fuente AS archivo_dia1, edge_date FROM spots_per_file) USING (mercado, archivo_dia1)
+JOIN (SELECT DISTINCT mercado, archivo_fuente AS archivo_dia1, edge_date FROM spots_per_file)
+    USING (mercado, archivo_dia1)
 GROUP BY mercado, archivo_dia1, archivo_dia2, edge_date

@@ -1,5 +1,2 @@
 -- needs: checked_cells
-SELECT model, column_name, cell AS bad_value, count(*) AS n_rows
-FROM checked_cells
-WHERE NOT list_contains(accepted, cell)
-GROUP BY ALL
+SELECT model, column_name, cell AS bad_value, count(*) AS n_rows FROM checked_cells WHERE is_unlisted GROUP BY ALL

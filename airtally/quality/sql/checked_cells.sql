@@ -1,40 +1,16 @@
--- One row per model, row and column that must not be null, with the value as text.
--- needs: stage_brasil, stage_mexico, unify_spots, build_mart
-WITH model_rows AS (
-    SELECT 'stage_brasil' AS model, true AS with_core, ['medio_raw'] AS more, to_json(m) AS cells FROM stage_brasil AS m
-    UNION ALL
-    SELECT 'stage_mexico', true, ['medio_raw', 'duracion_programada_segundos'], to_json(m) FROM stage_mexico AS m
-    UNION ALL
-    SELECT 'unify_spots', true, ['medio_raw', 'medio'], to_json(m) FROM unify_spots AS m
-    UNION ALL
-    SELECT 'reconcile_audits', true, ['medio', 'is_valid'], to_json(m) FROM reconcile_audits AS m
-    UNION ALL
-    SELECT 'assign_daypart', false, ['fecha_emision', 'hora_emision', 'is_valid', 'segmento_horario'], to_json(m)
-    FROM assign_daypart AS m
-    UNION ALL
-    SELECT 'impute_costs', false, ['costo_usd_final'], to_json(m) FROM impute_costs AS m
-    UNION ALL
-    SELECT 'normalize_channels', false, ['canal_raw', 'canal_normalizado'], to_json(m) FROM normalize_channels AS m
-    UNION ALL
-    SELECT 'normalize_brands', false, ['marca_raw', 'marca_comercial'], to_json(m) FROM normalize_brands AS m
-    UNION ALL
-    SELECT 'build_mart', true,
-        ['segmento_horario', 'medio', 'canal_normalizado', 'marca_comercial', 'costo_usd_final', 'is_valid'], to_json(m)
-    FROM build_mart AS m
-),
-named AS (
-    SELECT model, cells,
-        unnest(['mercado'] || more || IF(
-            with_core, ['archivo_fuente', 'fecha_emision', 'hora_emision', 'canal_raw', 'marca_raw', 'duracion_segundos'], []
-        )) AS column_name
-    FROM model_rows
+-- One row per checked column and row of its model, with the value as text.
+-- needs: declared_checks, stage_brasil, stage_mexico, unify_spots, build_mart
+WITH model_rows (model, cells) AS (
+    SELECT 'stage_brasil', to_json(stage_brasil) FROM stage_brasil
+    UNION ALL SELECT 'stage_mexico', to_json(stage_mexico) FROM stage_mexico
+    UNION ALL SELECT 'unify_spots', to_json(unify_spots) FROM unify_spots
+    UNION ALL SELECT 'reconcile_audits', to_json(reconcile_audits) FROM reconcile_audits
+    UNION ALL SELECT 'assign_daypart', to_json(assign_daypart) FROM assign_daypart
+    UNION ALL SELECT 'impute_costs', to_json(impute_costs) FROM impute_costs
+    UNION ALL SELECT 'normalize_channels', to_json(normalize_channels) FROM normalize_channels
+    UNION ALL SELECT 'normalize_brands', to_json(normalize_brands) FROM normalize_brands
+    UNION ALL SELECT 'build_mart', to_json(build_mart) FROM build_mart
 )
-SELECT model, column_name, json_extract_string(cells, column_name) AS cell,
-    CASE
-        WHEN column_name = 'mercado' AND model LIKE 'stage%' THEN [upper(model[7:])]
-        WHEN column_name = 'mercado' AND model IN ('unify_spots', 'reconcile_audits', 'build_mart')
-            THEN ['BRASIL', 'MEXICO']
-        WHEN column_name = 'medio' THEN ['TELEVISION_CABLE', 'TELEVISION_ABIERTA', 'RADIO_FM', 'RADIO_AM']
-        WHEN column_name = 'segmento_horario' THEN ['Primetime', 'Day', 'Greytime']
-    END AS accepted
-FROM named
+SELECT model, column_name, json_extract_string(cells, column_name) AS cell, cell IS NULL AS is_missing,
+    NOT list_contains(accepted, cell) AS is_unlisted
+FROM declared_checks JOIN model_rows USING (model)

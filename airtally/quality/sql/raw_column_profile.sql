@@ -8,7 +8,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (archivo_fuente))))
 ),
 typed AS (
-    SELECT *, column_name NOT IN ('duracion', 'valor_dolar', 'duracion_programada', 'seg_truncados') AS is_text FROM cells
+    SELECT *, column_name NOT IN ('duracion', 'valor_dolar', 'duracion_programada', 'seg_truncados') AS is_text
+    FROM cells
 )
 SELECT mercado, archivo_fuente, column_name, count(*) AS n_rows, count(*) - count(cell) AS n_null,
     count(DISTINCT cell) AS n_distinct, IF(is_text, count(*) FILTER (cell = ''), NULL) AS n_empty,

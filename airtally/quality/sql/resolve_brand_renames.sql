@@ -1,6 +1,9 @@
 -- needs: valid_spots
 WITH RECURSIVE renamings AS (
-    SELECT marca_raw AS name, min(marca_comercial) AS successor FROM ref_marcas GROUP BY ALL HAVING successor <> marca_raw
+    SELECT marca_raw AS name, min(marca_comercial) AS successor
+    FROM ref_marcas
+    GROUP BY ALL
+    HAVING successor <> marca_raw
 ),
 aired AS (
     SELECT marca_raw, count(*) AS spots, sum(cost) AS spend FROM valid_spots WHERE marca_raw IS NOT NULL GROUP BY ALL

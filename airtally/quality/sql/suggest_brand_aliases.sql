@@ -1,6 +1,7 @@
 -- needs: valid_spots
 WITH folded AS (
-    SELECT name, regexp_replace(translate(upper(name), 'ÁÀÂÃÉÊÍÓÔÕÚÜÇÑ', 'AAAAEEIOOOUUCN'), '[^A-Z0-9]', '', 'g') AS text
+    SELECT name,
+        regexp_replace(translate(upper(name), 'ÁÀÂÃÉÊÍÓÔÕÚÜÇÑ', 'AAAAEEIOOOUUCN'), '[^A-Z0-9]', '', 'g') AS text
     FROM (SELECT marca_raw AS name FROM valid_spots UNION SELECT marca_comercial FROM ref_marcas)
     WHERE text <> ''
 ),

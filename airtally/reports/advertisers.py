@@ -84,7 +84,8 @@ def share_of_voice(spots: DataFrame, days: int = 7) -> DataFrame:
 
     def trailing(seconds: Column, *key: str) -> Column:
         # One row per day in each window.
-        return F.sum(seconds).over(Window.partitionBy(*key).orderBy(F.unix_date("fecha_emision")).rangeBetween(1 - days, 0))
+        by_day = Window.partitionBy(*key).orderBy(F.unix_date("fecha_emision"))
+        return F.sum(seconds).over(by_day.rangeBetween(1 - days, 0))
 
     whole_sector = daily.groupBy(*sector, "fecha_emision").agg(
         F.sum("aired_seconds").alias("sector_day"), trailing(F.sum("aired_seconds"), *sector).alias("sector_week")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions import clock
 from airtally.functions.measures import spend, spot_count, total
 from airtally.operators import intervals
+from airtally.operators.joins import spread
 from airtally.sources.scratch import materialize
 
 # A feed is what one audience receives: a channel in a city.
@@ -62,6 +63,8 @@ def competitor_clashes(spots: DataFrame, brands_per_tile: int = BRANDS_PER_TILE)
     size. Equal tiles of a channel are merged with a weight, which also spreads the tiles of a crowded break over
     all tasks. Only then are brands paired, and each pair formed is a row of the result.
     """
+    if brands_per_tile < 2:
+        raise ValueError("A tile must hold at least two brands")
     arena = [*FEED, "run_start", "sector"]
     by_name = Window.partitionBy(*arena).orderBy("marca_comercial")
     line_ups = materialize(
@@ -72,15 +75,15 @@ def competitor_clashes(spots: DataFrame, brands_per_tile: int = BRANDS_PER_TILE)
         .withColumn("part", F.floor((F.row_number().over(by_name) - 1) / brands_per_tile))
         .groupBy(*arena, "part")
         .agg(F.sort_array(F.collect_list("marca_comercial")).alias("brands"))
-        .where(F.size("brands") + F.col("part") >= min(2, brands_per_tile))
+        .where("size(brands) > 1 OR part > 0")
     )
-    later_parts = line_ups.where("part > 0").selectExpr(*arena, "explode(sequence(0, part - 1)) AS part", "brands AS rivals")
-    tiles = line_ups.withColumn("rivals", F.col("brands")).unionByName(line_ups.join(later_parts, [*arena, "part"]))
+    rivals = line_ups.where("part > 0").selectExpr(*arena, "explode(sequence(0, part - 1)) AS part", "brands AS rivals")
+    tiles = line_ups.withColumn("rivals", F.col("brands")).unionByName(line_ups.join(rivals, [*arena, "part"]))
 
     contest = ["mercado", "sector"]
+    weighted = tiles.groupBy(*contest, "canal_normalizado", "brands", "rivals").agg(F.count("*").alias("breaks"))
     pairs = (
-        tiles.groupBy(*contest, "canal_normalizado", "brands", "rivals")
-        .agg(F.count("*").alias("breaks"))
+        spread(weighted, ["canal_normalizado", "brands", "rivals"])
         .withColumn("brand_a", F.explode("brands"))
         .withColumn("brand_b", F.explode("rivals"))
         .where("brand_a < brand_b")

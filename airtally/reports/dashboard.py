@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ COLUMNS = tuple(
 class View:
     """A setting of the five filters. `ALL` passes every spot; any other value must match exactly."""
 
+    CLOSED_LISTS: ClassVar = {
+        "validity": (VALID, FALSE_POSITIVE, ALL),
+        "duration_range": (*classify.DURATION_RANGES, ALL),
+    }
+
     mercado: str = ALL
     medio: str = ALL
     segmento_horario: str = ALL
@@ -35,8 +41,7 @@ class View:
     duration_range: str = ALL
 
     def __post_init__(self) -> None:
-        closed_lists = {"validity": (VALID, FALSE_POSITIVE, ALL), "duration_range": (*classify.DURATION_RANGES, ALL)}
-        for name, allowed in closed_lists.items():
+        for name, allowed in self.CLOSED_LISTS.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {getattr(self, name)!r}")
 

@@ -1,7 +1,8 @@
 """The reports, computed from the input tables of a data folder.
 
-Each of these builds the mart first. To run several, publish the mart once and pass it to the functions that
-they call. Unless it says otherwise, a report covers the valid spots.
+Each of these builds the mart first. To run several, publish the mart once and pass its warehouse as `data_dir`;
+only `truncation_loss`, `cost_averages` and `imputation_backtest` always start from the raw tables. Unless it says
+otherwise, a report covers the valid spots.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,5 +10,7 @@ SELECT *,
     sum(aired_seconds) OVER brand_week / sum(aired_seconds) OVER sector_week AS week_share
 FROM daily
 WINDOW
-    brand_week AS (PARTITION BY mercado, sector, marca_comercial ORDER BY fecha_emision RANGE INTERVAL 6 DAYS PRECEDING),
+    brand_week AS (
+        PARTITION BY mercado, sector, marca_comercial ORDER BY fecha_emision RANGE INTERVAL 6 DAYS PRECEDING
+    ),
     sector_week AS (PARTITION BY mercado, sector ORDER BY fecha_emision RANGE INTERVAL 6 DAYS PRECEDING)

@@ -1,10 +1,13 @@
 -- needs: assign_daypart
-WITH donors AS (SELECT * FROM assign_daypart WHERE is_valid AND costo_usd_real IS NOT NULL AND segmento_horario IS NOT NULL),
+WITH donors AS (
+    SELECT * FROM assign_daypart WHERE is_valid AND costo_usd_real IS NOT NULL AND segmento_horario IS NOT NULL
+),
 prices AS (
     SELECT 1 AS fallback_level, mercado, medio, segmento_horario, count(*) AS donors, avg(costo_usd_real) AS avg_cost
     FROM donors WHERE medio IS NOT NULL GROUP BY ALL
     UNION ALL
-    SELECT 2, NULL, medio, segmento_horario, count(*), avg(costo_usd_real) FROM donors WHERE medio IS NOT NULL GROUP BY ALL
+    SELECT 2, NULL, medio, segmento_horario, count(*), avg(costo_usd_real)
+    FROM donors WHERE medio IS NOT NULL GROUP BY ALL
     UNION ALL
     SELECT 3, NULL, NULL, segmento_horario, count(*), avg(costo_usd_real) FROM donors GROUP BY ALL
 ),

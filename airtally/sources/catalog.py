@@ -1,6 +1,6 @@
 """Making stored tables visible to SQL users."""
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from airtally.sources.table import Table
 
@@ -14,8 +14,7 @@ def register(table: Table, database: str, name: str) -> None:
     spark = table.spark
     manifest = table.manifest()
     (folder,) = table.folders()
-    stored = StructType.fromJson(manifest.schema)
-    columns = StructType([StructField(field.name, field.dataType, metadata=field.metadata) for field in stored])
+    columns = StructType.fromJson(manifest.schema)
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     target = f"{_identifier(database)}.{_identifier(name)}"
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import NumericType
 
 from airtally.functions import clock, text
 from airtally.markets import MARKETS, Market
+from airtally.sources.dialect import STANDARD_QUOTING
 
 DELIVERY = ("file_name", "received_at")
 
@@ -14,29 +15,23 @@ LOADED = "loaded"
 SKIPPED = "skipped"
 BAD = "bad"
 
-# Inner quotes are doubled, and a backslash is an ordinary character.
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+_FILE_NAME = rf"\Amercado_(?:{'|'.join(market.name.lower() for market in MARKETS)})_\d{{8}}\.csv\z"
+
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+_MAX_FIELDS = 20_480
 
 
 def identify(lines: DataFrame) -> DataFrame:
     """Add the `mercado` and `archivo_fuente` that the file name states; both are null for a misnamed file."""
-    name = F.col("file_name")
-    file_id = F.substring(name, -len("YYYYMMDD.csv"), 8)
-    market = F.coalesce(
-        *(
-            F.when(name == F.concat(F.lit(f"mercado_{market.name.lower()}_"), file_id, F.lit(".csv")), market.name)
-            for market in MARKETS
-        )
-    )
-    named = lines.withColumn("mercado", F.when(clock.file_date(file_id).isNotNull(), market))
-    return named.withColumn("archivo_fuente", F.when(F.isnotnull("mercado"), file_id))
+    market = F.coalesce(*(F.when(_is_named_for(market), market.name) for market in MARKETS))
+    stated = {"mercado": market, "archivo_fuente": _file_id()}
+    return lines.withColumns({name: F.when(_accepted(), value) for name, value in stated.items()})
 
 
 def misnamed_lines(lines: DataFrame) -> DataFrame:
     """The lines of files that aren't named `mercado_<market>_YYYYMMDD.csv` with a real date, with a `reason`."""
-    well_formed = rf"\Amercado_(?:{'|'.join(market.name.lower() for market in MARKETS)})_\d{{8}}\.csv\z"
-    reason = F.when(F.col("file_name").rlike(well_formed), "no such date in file name").otherwise("unknown file name")
-    return identify(lines).where("mercado IS NULL").select(*lines.columns, reason.alias("reason"))
+    reason = F.when(F.col("file_name").rlike(_FILE_NAME), "no such date in file name").otherwise("unknown file name")
+    return lines.where(~_accepted()).withColumn("reason", reason)
 
 
 def read_records(lines: DataFrame, market: Market) -> DataFrame:
@@ -46,14 +41,10 @@ def read_records(lines: DataFrame, market: Market) -> DataFrame:
     dates and times stay text until staging.
     """
     fields = market.record_schema.fields
-    as_text = ", ".join(f"{name} string" for name in [*market.record_schema.names, "_malformed"])
-    # The prefix test is implied by the other, but unlike it reaches the scan.
-    own = identify(lines.where(F.col("file_name").startswith(f"mercado_{market.name.lower()}_")))
-    records = own.where(F.col("mercado") == market.name).withColumn(
-        "record", F.from_csv("line_text", as_text, _CSV_OPTIONS)
-    )
+    stamps = {"mercado": F.lit(market.name), "archivo_fuente": _file_id(), "updated_at": F.col("received_at")}
+    records = lines.where(_is_named_for(market) & _accepted()).withColumns({**stamps, "record": _split(market)})
 
-    values, reason = {}, F.when(F.isnotnull("record._malformed"), f"not {len(fields)} fields")
+    values, reason = {}, F.when(F.expr("record IS NULL OR record._malformed IS NOT NULL"), f"not {len(fields)} fields")
     for field in fields:
         values[field.name] = cell = F.col(f"record.{field.name}")
         if isinstance(field.dataType, NumericType):
@@ -62,11 +53,32 @@ def read_records(lines: DataFrame, market: Market) -> DataFrame:
 
     judged = records.withColumns(values).withColumn("reason", F.when(~_is_filler(market), reason))
     outcome = F.when(_is_filler(market), SKIPPED).when(F.isnull("reason"), LOADED).otherwise(BAD)
-    return judged.withColumns({"outcome": outcome, "updated_at": F.col("received_at")}).select(
+    return judged.withColumn("outcome", outcome).select(
         *lines.columns, "mercado", "outcome", "reason", *market.raw_schema.names
     )
 
 
+def _split(market: Market) -> Column:
+    """A line's fields as text. With a wrong number of them, `_malformed` is set or the whole result is null."""
+    line, names = F.col("line_text"), market.record_schema.names
+    field = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+    safe = (F.octet_length(line) < _MAX_FIELDS) | line.rlike(rf"\A(?:{field},){{{len(names) - 1}}}{field}\z")
+    schema = ", ".join(f"{name} string" for name in [*names, "_malformed"])
+    return F.from_csv(F.when(safe, line), schema, {**STANDARD_QUOTING, "columnNameOfCorruptRecord": "_malformed"})
+
+
+def _accepted() -> Column:
+    return F.col("file_name").rlike(_FILE_NAME) & clock.file_date(_file_id()).isNotNull()
+
+
+def _is_named_for(market: Market) -> Column:
+    return F.col("file_name").startswith(f"mercado_{market.name.lower()}_")
+
+
+def _file_id() -> Column:
+    return F.substring("file_name", -len("YYYYMMDD.csv"), len("YYYYMMDD"))
+
+
 def _is_filler(market: Market) -> Column:
     """Null lines, empty lines and headers, wherever they stand."""
     return F.coalesce("line_text", F.lit("")).isin("", ",".join(market.record_schema.names))

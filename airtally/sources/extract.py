@@ -5,13 +5,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from airtally.sources.dialect import STANDARD_QUOTING
 from airtally.sources.table import Table
 
-# Standard CSV: inner quotes are doubled, a backslash is an ordinary character and white space is data.
 _DIALECT = {
+    **STANDARD_QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.markets import MARKETS, Market, RawTables
+from airtally.sources.dialect import STANDARD_QUOTING
 from airtally.sources.location import Location
 
 
@@ -87,4 +88,4 @@ def _read_hand_kept(spark: SparkSession, data_dir: str, name: str, schema: Struc
     reader = spark.read.schema(schema)
     if Location(spark, parquet).exists() or not Location(spark, csv).exists():
         return reader.parquet(parquet)
-    return reader.csv(csv, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(csv, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST", **STANDARD_QUOTING)

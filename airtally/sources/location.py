@@ -25,6 +25,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob `pattern`, if any does."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -43,9 +48,16 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was created by another writer")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, for as long as the application runs."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside `parent`, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/airtally-work-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

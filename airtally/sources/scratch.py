@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.sources.location import Location
+from airtally.sources.location import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -27,17 +32,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return a scan of the result.
 
     Unlike a cache, the result outlives any executor. As it is Parquet, each later use reads only the columns
-    it needs, and Spark decides whether to broadcast it from its measured size.
+    it needs, and Spark decides whether to broadcast it from its measured size. It lasts until the application
+    ends, or the enclosing `short_lived` block.
     """
     spark = rows.sparkSession
-    path = f"{_working_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Discard what the block materializes when it ends, so that a long-running application doesn't pile it up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.discard()
+
+
 @lru_cache(maxsize=8)
-def _working_folder(spark: SparkSession, parent: str) -> str:
-    """This run's own folder for intermediate results; it goes when the application ends."""
-    path = f"{parent}/airtally-work-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)

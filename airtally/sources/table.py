@@ -4,8 +4,8 @@ Spark's overwrite mode removes the old data before the new is complete, so a sto
 table cannot be rebuilt from itself. Here every write goes to a new folder, and a small manifest, written
 last, lists the folders that make up the table:
 
-    <table>/write=000002-1f0c9a7e/fecha_emision=2025-03-04/part-....parquet
-    <table>/_manifests/000002.json
+    <table>/write=00000002-1f0c9a7e/fecha_emision=2025-03-04/part-....parquet
+    <table>/_manifests/00000002.json
 
 Readers see the table before a write or after it, never in between. A table has one writer at a time.
 """
@@ -46,10 +46,10 @@ class Table:
     def manifest(self) -> Manifest:
         """The current state; an empty one before the first write."""
         folder = f"{self.path}/_manifests"
-        numbers = [int(name[:-5]) for name in Location(self.spark, folder).names() if name.endswith(".json")]
-        if not numbers:
+        latest = Location(self.spark, folder).last_name("*.json")
+        if latest is None:
             return Manifest()
-        return Manifest(**json.loads(self._manifest_file(max(numbers)).read_text()))
+        return Manifest(**json.loads(Location(self.spark, f"{folder}/{latest}").read_text()))
 
     def exists(self) -> bool:
         return self.manifest().number > 0
@@ -62,7 +62,7 @@ class Table:
         """Data folders of earlier states that the table no longer uses, for a retention policy to expire."""
         current = self.manifest()
         used = {folder.split("/")[0] for folder in current.folders.values()}
-        pending = f"write={current.number + 1:06d}"
+        pending = f"write={current.number + 1:08d}"
         written = [name for name in Location(self.spark, self.path).names() if name.startswith("write=")]
         return [f"{self.path}/{name}" for name in written if name not in used and not name.startswith(pending)]
 
@@ -75,7 +75,7 @@ class Table:
         paths = [f"{self.path}/{folder}" for label, folder in current.folders.items() if label != without]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self._read_files(paths, schema).selectExpr(*schema.names)
+        return self._read_files(paths, schema)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table, and return it as stored."""
@@ -88,7 +88,7 @@ class Table:
         current = self.manifest()
         folder = self._write(current, rows)
         self._publish(current, rows, {**current.folders, label or folder: folder}, notes)
-        return self._read_files([f"{self.path}/{folder}"], rows.schema).selectExpr(*rows.columns)
+        return self._read_files([f"{self.path}/{folder}"], rows.schema.toNullable())
 
     def replace_partitions(
         self, rows: DataFrame, cleared: Iterable[Sequence[str]] = (), notes: Notes | None = None
@@ -111,19 +111,19 @@ class Table:
         self._publish(current, rows, kept | {"/".join(values): path for values, path in written.items()}, notes)
 
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        # A scan puts partition columns last, `write` among them, and drops their descriptions.
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).to(schema)
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=list(self.partition_by) or None)
 
     def _write(self, current: Manifest, rows: DataFrame) -> str:
-        folder = f"write={current.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"write={current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         self._write_files(rows, f"{self.path}/{folder}")
         return folder
 
     def _publish(self, current: Manifest, rows: DataFrame, folders: dict[str, str], notes: Notes | None) -> None:
-        manifest = Manifest(current.number + 1, rows.schema.jsonValue(), folders, current.notes | (notes or {}))
-        self._manifest_file(manifest.number).create_text(json.dumps(asdict(manifest)))
-
-    def _manifest_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_manifests/{number:06d}.json")
+        schema = rows.schema.toNullable().jsonValue()
+        manifest = Manifest(current.number + 1, schema, folders, current.notes | (notes or {}))
+        file = Location(self.spark, f"{self.path}/_manifests/{manifest.number:08d}.json")
+        file.create_text(json.dumps(asdict(manifest)))

@@ -9,6 +9,7 @@ from airtally.markets import RawTables
 from airtally.operators.joins import stack
 from airtally.plans import cycles
 from airtally.plans.reconcile import SPOT_KEY
+from airtally.sources.scratch import materialize
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming import runner
@@ -27,18 +28,18 @@ def start(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> Str
     A batch is reduced to its distinct keys before any shuffle, which `dropDuplicates` on a stream would not do.
     Keys that no earlier batch had are the new spots; only the batch's range of dates is searched for them.
     """
-    seen, counts = warehouse.table("streaming", "keys_per_batch"), counts_table(warehouse)
+    seen, counts = warehouse.table("streaming", "counted_keys"), counts_table(warehouse)
 
     def count(batch: DataFrame, label: str) -> None:
         if counts.manifest().notes.get("last_batch") == label:
             return
-        distinct = batch.groupBy(*SPOT_KEY).agg(F.count("*").alias("reports"))
-        keys = seen.append(distinct.sortWithinPartitions("fecha_emision"), label)
+        keys = batch.groupBy(*SPOT_KEY).agg(F.count("*").alias("reports"))
         if counts.exists():
-            new_spots = _not_among(seen.read(without=label), keys)
+            keys = materialize(keys)
+            new_spots = _remember(seen, _not_among(seen.read(without=label), keys), label)
             parts = [counts.read(), _by_hour(keys, "reports", "0L"), _by_hour(new_spots, "0L", "1L")]
         else:
-            parts = [_by_hour(keys, "reports", "1L")]
+            parts = [_by_hour(_remember(seen, keys, label), "reports", "1L")]
         totals = stack(parts).groupBy(*HOUR).agg(F.sum("reports").alias("reports"), F.sum("spots").alias("spots"))
         counts.replace(totals, {"last_batch": label})
 
@@ -46,6 +47,11 @@ def start(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> Str
     return runner.start(timed, warehouse, "hourly", count, every)
 
 
+def _remember(seen: Table, keys: DataFrame, label: str) -> DataFrame:
+    # In date order, so that a search for some dates skips the row groups of all others.
+    return seen.append(keys.sortWithinPartitions("fecha_emision"), label)
+
+
 def _not_among(earlier: DataFrame, keys: DataFrame) -> DataFrame:
     first, last = (keys.agg(extreme("fecha_emision")).scalar() for extreme in (F.min, F.max))
     return keys.select(*SPOT_KEY).subtract(earlier.where(F.col("fecha_emision").between(first, last)).select(*SPOT_KEY))

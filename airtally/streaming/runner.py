@@ -10,6 +10,7 @@ from airtally.markets import MARKETS, RawTables
 from airtally.schemas import INBOX_LINES
 from airtally.sources.inputs import as_inbox_lines, table_path
 from airtally.sources.location import Location
+from airtally.sources.scratch import short_lived
 from airtally.sources.warehouse import Warehouse
 
 
@@ -39,7 +40,12 @@ def start(
     With an interval such as `"5 minutes"` for `every`, the query keeps running; without one it stops once it has
     caught up. The checkpoint lies in the warehouse, beside the tables whose progress it describes.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: process(rows, f"{name}-{number}"))
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        with short_lived(warehouse.spark):
+            process(rows, f"{name}-{number}")
+
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.path("checkpoints", name)).start()
 

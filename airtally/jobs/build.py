@@ -1,17 +1,20 @@
 """Building and publishing the mart."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally import models
+from airtally.concurrency import together
 from airtally.markets import RawTables
 from airtally.operators.joins import stack
 from airtally.plans import costs, mart, names, reconcile, staging
 from airtally.plans.unify import unify
 from airtally.sources import catalog
 from airtally.sources.inputs import Dictionaries
+from airtally.sources.scratch import short_lived
 from airtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,8 +22,13 @@ log = logging.getLogger(__name__)
 
 def publish_mart(raw: RawTables, dictionaries: Dictionaries, warehouse: Warehouse) -> DataFrame:
     """Replace the stored mart with one built from the inputs, without storing the steps, and return it."""
-    report_repeated_keys(warehouse, dictionaries.channels, dictionaries.brands)
-    return store_mart(mart.build_mart(raw, dictionaries), warehouse)
+    with short_lived(warehouse.spark):
+        rows, _ = together(
+            warehouse.spark,
+            partial(mart.build_mart, raw, dictionaries),
+            partial(report_repeated_keys, warehouse, dictionaries.channels, dictionaries.brands),
+        )
+        return store_mart(rows, warehouse)
 
 
 def store_mart(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -30,8 +38,11 @@ def store_mart(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def build_layers(raw: RawTables, dictionaries: Dictionaries, warehouse: Warehouse) -> DataFrame:
     """Replace all nine models, each built from the stored ones before it, and return the mart."""
-    report_repeated_keys(warehouse, dictionaries.channels, dictionaries.brands)
-    staged = [models.STAGED[market.name].store(warehouse, rows) for market, rows in staging.stage(raw).items()]
+    *staged, _ = together(
+        warehouse.spark,
+        *(partial(models.STAGED[market.name].store, warehouse, rows) for market, rows in staging.stage(raw).items()),
+        partial(report_repeated_keys, warehouse, dictionaries.channels, dictionaries.brands),
+    )
     spots = models.UNIFIED.store(warehouse, unify(staged))
     spots = models.RECONCILED.store(warehouse, reconcile.reconcile(spots))
     spots = models.WITH_DAYPARTS.store(warehouse, mart.assign_daypart(spots))

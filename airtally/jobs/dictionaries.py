@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airtally import models
+from airtally.concurrency import together
 from airtally.jobs.build import store_mart
 from airtally.plans import edits as edit_plans
 from airtally.schemas import BRAND_TABLE, CHANNEL_TABLE
@@ -17,9 +18,12 @@ def apply_edits(dictionaries: Dictionaries, edits: DataFrame, warehouse: Warehou
     """Store both dictionaries with the `edits` applied, set unusable edits aside, and return the entries."""
     entries = materialize(edit_plans.edited_entries(dictionaries, edits))
     updated = edit_plans.as_dictionaries(entries)
-    warehouse.table(_LAYER, "ignored_edits").replace(edit_plans.ignored_edits(edits))
-    warehouse.table(_LAYER, CHANNEL_TABLE).replace(updated.channels)
-    warehouse.table(_LAYER, BRAND_TABLE).replace(updated.brands)
+    together(
+        warehouse.spark,
+        lambda: warehouse.table(_LAYER, CHANNEL_TABLE).replace(updated.channels),
+        lambda: warehouse.table(_LAYER, BRAND_TABLE).replace(updated.brands),
+        lambda: warehouse.table(_LAYER, "ignored_edits").replace(edit_plans.ignored_edits(edits)),
+    )
     return entries
 
 

@@ -99,7 +99,7 @@ def update_history(raw: RawTables, table: Table) -> list[AuditFile]:
 
     merged.update(pending)
     is_valid = history.still_valid({market: file.file_id for market, file in _newest(merged).items()})
-    flagged = spots.withColumn("is_valid", is_valid).hint("rebalance", "fecha_emision")
+    flagged = spots.withColumn("is_valid", is_valid).hint("rebalance", "fecha_emision", "mercado")
     table.replace_partitions(flagged, notes={"files": sorted(merged)})
     return pending
 

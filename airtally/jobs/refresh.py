@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from airtally.concurrency import together
 from airtally.jobs.build import build_layers
 from airtally.jobs.ingest import load_deliveries
 from airtally.markets import RawTables
@@ -30,8 +31,7 @@ def refresh_daily(inbox: DataFrame, raw: RawTables, dictionaries: Dictionaries,
     """
     load_deliveries(inbox, warehouse)
     mart = build_layers(RawStore(warehouse).extend(raw), dictionaries, warehouse)
-    checks = check_warehouse(warehouse)
-    warehouse.extract.replace(mart)
+    checks, _ = together(warehouse.spark, lambda: check_warehouse(warehouse), lambda: warehouse.extract.replace(mart))
     return Refresh(mart, checks)
 
 

@@ -1,10 +1,13 @@
 """Segments of advertisers that buy alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.concurrency import together
 from airtally.functions.measures import spot_count
 from airtally.schemas import BROADCAST_TV, CABLE_TV, DAY, GREYTIME, PRIMETIME, RADIO_AM, RADIO_FM
 from airtally.sources.scratch import materialize
@@ -29,11 +32,12 @@ def buying_mix(spots: DataFrame, min_spots: int = 5) -> DataFrame:
     return brands.where(F.col("spots") >= min_spots)
 
 
-def segment_brands(mix: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+def segment_brands(mix: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Add `segment` to a `buying_mix`, by k-means. It can settle in a poor optimum, so the best of `starts` is kept."""
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(materialize(mix))
     if len(points.select(*SHARES).distinct().head(2)) < 2:
         return points.select(*mix.columns, F.lit(0).alias("segment"))
-    fits = [KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50).fit(points) for seed in range(starts)]
+    searches = [KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50) for seed in range(starts)]
+    fits = together(mix.sparkSession, *(partial(search.fit, points) for search in searches))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

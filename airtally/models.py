@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
@@ -27,8 +28,13 @@ class Model:
 
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Replace the model's table, descriptions included, and return it as stored."""
-        described = [F.col(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS[name]}) for name in rows.columns]
-        return self.table(warehouse).replace(rows.select(*described), {"description": self.description})
+        described = rows.select(*(_described(field) for field in rows.schema))
+        return self.table(warehouse).replace(described, {"description": self.description})
+
+
+def _described(field: StructField) -> Column | str:
+    metadata = {"comment": COLUMN_DESCRIPTIONS[field.name]}
+    return field.name if field.metadata == metadata else F.col(field.name).alias(field.name, metadata=metadata)
 
 
 STAGED = {

@@ -6,9 +6,10 @@ blocks that are processed apart and stitched together through one summary row pe
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import join_side
 from airtally.operators.ranking import running_sums
 from airtally.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ def label_runs(intervals: DataFrame, group: Sequence[str], max_gap: int, block_l
     by_start = Window.partitionBy(*stretch).orderBy("start")
     by_block = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
-    def if_clear(start: str, reach: str):
+    def if_clear(start: str, reach: str) -> Column:
         return F.expr(f"IF({reach} IS NULL OR {start} - {max_gap} > {reach}, {start}, NULL)")
 
     # Runs as they would be if nothing came before the block.
@@ -40,7 +41,7 @@ def label_runs(intervals: DataFrame, group: Sequence[str], max_gap: int, block_l
         .agg(F.max("opened").alias("opened"), F.max(F.max("end")).over(by_block).alias("reach"))
         .select(*stretch, "reach", F.max(if_clear("opened", "reach")).over(by_block).alias("ongoing"))
     )
-    runs = slots.join(materialize(inherited), stretch).select(
+    runs = slots.join(join_side(inherited), stretch).select(
         *group, "start", F.coalesce(if_clear("opened", "reach"), "ongoing").alias("run_start")
     )
     return intervals.join(runs, [*group, "start"])
@@ -68,4 +69,4 @@ def overlapping(intervals: DataFrame, group: Sequence[str], block_length: int) -
         .agg(F.expr("sum(IF(opens, -ended, started)) - 1 AS n_overlaps"))
         .where("n_overlaps > 0")
     )
-    return intervals.join(materialize(overlaps), span)
+    return intervals.join(join_side(overlaps), span)

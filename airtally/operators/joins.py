@@ -2,10 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.sources.location import Location
+from airtally.sources.scratch import materialize
+
+# The most that a join side may take on storage to be marked for broadcast.
+MAX_BROADCAST_BYTES = 2 * 1024 * 1024
+MAX_BROADCAST_FILES = 32
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null there."""
@@ -19,14 +27,24 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, F.xxhash64(*key))
 
 
+def join_side(summary: DataFrame) -> DataFrame:
+    """Materialize a summary for joining to a large table, marked for broadcast only if it proves to be small.
+
+    A larger one is left to an ordinary join, in which adaptive execution splits the other side's hot keys.
+    """
+    stored = materialize(summary)
+    return F.broadcast(stored) if _read_from_small_files(stored) else stored
+
+
 def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `summary` that was just aggregated by that key.
 
-    There is no broadcast hint: Spark broadcasts the summary only if its size is under the session's threshold.
-    Beyond that both sides are shuffled and adaptive execution splits the hot keys. It can do so only if the
+    Unlike `join_side` this computes nothing yet. The summary is broadcast if the files it is aggregated from are
+    small. Otherwise adaptive execution decides, and splits hot keys if it has to shuffle. It can do so only if the
     join doesn't reuse the aggregation's partitioning, which the repartition rules out.
     """
-    return rows.join(summary.repartition(F.xxhash64(*key)), list(key), how)
+    side = F.broadcast(summary) if _read_from_small_files(summary) else summary.repartition(F.xxhash64(*key))
+    return rows.join(side, list(key), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,3 +52,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     aliases = {name: f"_right_{name}" for name in key}
     condition = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def _read_from_small_files(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    if not 0 < len(files) <= MAX_BROADCAST_FILES:
+        return False
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files) <= MAX_BROADCAST_BYTES

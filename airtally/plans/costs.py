@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
 # What a spot must share with its donors at each fallback level. A null matches nothing.
@@ -42,14 +43,13 @@ def price_table(spots: DataFrame) -> DataFrame:
 def attach_prices(spots: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `avg_cost_<level>` and `donors_<level>` for each fallback level.
 
-    Pass a materialized price table. It normally has a few dozen rows, but every unknown medium code adds some,
-    so it carries no broadcast hint and Spark goes by its size.
+    Pass a materialized price table. It normally has a few dozen rows, but every unknown medium code adds some.
     """
     for level, columns in FALLBACK_LEVELS.items():
         # The groups are single rows. Grouping tells Spark so, which lets it drop the join if no cost is used.
         figures = [F.expr(f"max({name}) AS {name}_{level}") for name in ("avg_cost", "donors")]
         at_level = prices.where(f"fallback_level = {level}").groupBy(*columns).agg(*figures)
-        spots = spots.join(at_level, list(columns), "left")
+        spots = lookup(spots, at_level, columns)
     return spots
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from airtally.markets import Market, RawTables
 from airtally.operators.dedup import least_per_key
-from airtally.operators.joins import stack
+from airtally.operators.joins import join_side, stack
 from airtally.plans import cycles, staging
 from airtally.plans.cycles import AUDIT_FILE
 from airtally.plans.reconcile import spot_key
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
-from airtally.sources.scratch import materialize
 
 
 def history_of(raw: RawTables, stored: DataFrame | None = None, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
@@ -27,7 +26,7 @@ def history_of(raw: RawTables, stored: DataFrame | None = None, columns: Sequenc
     shuffled twice: once per spelling of a key, and once, together with the stored rows, per spot.
     """
     earlier = [] if stored is None else [stored.selectExpr(*columns, "files", "on_edge", "true AS was_stored")]
-    calendar = materialize(cycles.file_calendar(stack([cycles.reported_keys(raw), *earlier])))
+    calendar = join_side(cycles.file_calendar(stack([cycles.reported_keys(raw), *earlier])))
     ranks = calendar.select(*AUDIT_FILE, "file_rank")
 
     spellings = unify((_newest_per_spelling(table, market, ranks) for market, table in raw.items()), also=["files"])

@@ -62,5 +62,5 @@ def valid_spots(mart: DataFrame) -> DataFrame:
 
 
 def cluster_for_storage(mart: DataFrame) -> DataFrame:
-    """Bring the rows of each cluster together, in `CLUSTER_ORDER`. A rebalance splits one too large for a task."""
-    return mart.hint("rebalance", *CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)
+    """Give each file one market's rows of one date, in `CLUSTER_ORDER`. The rebalance splits any that are too many."""
+    return mart.hint("rebalance", "fecha_emision", "mercado").sortWithinPartitions(*CLUSTER_ORDER)

@@ -64,7 +64,7 @@ Suite = Mapping[str, Sequence[Check]]
 def run_suite(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """One row per check, with its `failures` and whether it `passed`. A failed check stops no other."""
     outcomes = stack(_count_failures(model, tables[model], checks) for model, checks in suite.items())
-    return outcomes.selectExpr("inline(outcomes)").withColumn("passed", F.col("failures") == 0)
+    return outcomes.withColumn("passed", F.col("failures") == 0)
 
 
 def null_rows(rows: DataFrame, checks: Iterable[Check], shown: Sequence[str]) -> DataFrame:
@@ -106,8 +106,10 @@ def _names(model: str, check: Check) -> list[Column]:
 
 
 def _count_failures(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    outcomes = [
-        F.struct(*_names(model, check), F.lit(check.name).alias("check_name"), check.failures().alias("failures"))
-        for check in checks
-    ]
-    return rows.agg(F.array(*outcomes).alias("outcomes"))
+    counted = rows.agg(
+        F.lit(model).alias("model"),
+        F.lit([check.column for check in checks]).alias("column_name"),
+        F.lit([check.name for check in checks]).alias("check_name"),
+        F.array(*(check.failures() for check in checks)).alias("failures"),
+    )
+    return counted.selectExpr("model", "inline(arrays_zip(column_name, check_name, failures))")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions import clock
+from airtally.functions.nulls import filled
 from airtally.markets import RawTables
 from airtally.operators.graphs import connected_components
-from airtally.operators.joins import lookup
+from airtally.operators.joins import join_side, lookup
 from airtally.plans import cycles, history, mart, staging
 from airtally.plans.reconcile import SPOT_KEY, with_spot_key
 from airtally.sources.scratch import materialize
@@ -20,16 +21,19 @@ from airtally.sources.scratch import materialize
 # A start time that moves by more seconds than this is another airing.
 MAX_SHIFT_SECONDS = 2
 
-# The key columns that can be corrected, most telling first, and what a correction of each is called.
+# The parts of a key that can be corrected, most telling first, and what a correction of each is called.
 CAUSES = {
     "key_duration": "duration_changed",
     "second": "time_shifted",
     "marca_raw": "brand_changed",
     "canal_raw": "channel_changed",
-    "version": "version_changed",
+    "creative": "version_changed",
 }
 WITHDRAWN = "withdrawn"
 
+# The columns that `_with_blanked_keys` adds. The hash only makes sorting by the blanked key cheap.
+_BLANKED = ["blanked_hash", "blanked"]
+
 
 def retraction_causes(flags: DataFrame) -> DataFrame:
     """Each retracted spot of `flags`, one cycle per market, with the first of `CAUSES` that an added spot shows."""
@@ -56,19 +60,19 @@ def link_airings(spots: DataFrame) -> DataFrame:
     """
     place = ["mercado", "fecha_emision", "localidad"]
     # Stored, so that the ids stay the same for every reader.
-    placed = spots.dropna(subset=[*place, "hora_emision"])
+    placed = spots.where(filled(*place, "hora_emision"))
     spots = materialize(placed.withColumn("node", F.monotonically_increasing_id()))
     has_link = "last_file < last_appeared OR first_file > first_vanished"
     extremes = [F.min("last_file").alias("first_vanished"), F.max("first_file").alias("last_appeared")]
 
     # Most spots are in every file that covers their day, and can't have a link at all.
-    suspects = spots.join(materialize(spots.groupBy(*place).agg(*extremes)), place).where(has_link)
+    suspects = spots.join(join_side(spots.groupBy(*place).agg(*extremes)), place).where(has_link)
     # Times at most two seconds apart are those that fall into one window of three seconds.
     members = _with_blanked_keys(suspects, place, range(MAX_SHIFT_SECONDS + 1)).select(
         *_BLANKED, "node", "first_file", "last_file"
     )
     hubs = members.groupBy(*_BLANKED).agg(*extremes, F.min_by("node", "last_file").alias("hub"))
-    edges = members.join(materialize(hubs.where("first_vanished < last_appeared")), _BLANKED).where(has_link)
+    edges = members.join(join_side(hubs.where("first_vanished < last_appeared")), _BLANKED).where(has_link)
 
     linked = materialize(spots.join(connected_components(edges.selectExpr("node AS a", "hub AS b")), "node"))
     airings = linked.groupBy("component").agg(
@@ -91,10 +95,6 @@ def spot_lifetimes(raw: RawTables) -> DataFrame:
     )
 
 
-# The hash only makes sorting by the blanked key cheap.
-_BLANKED = ["blanked_hash", "blanked"]
-
-
 def _with_blanked_keys(spots: DataFrame, place: list[str], shifts: Iterable[int]) -> DataFrame:
     """One row per spot and way of blanking its key. The time isn't blanked but moved by each of `shifts`."""
     variants = []
@@ -104,6 +104,8 @@ def _with_blanked_keys(spots: DataFrame, place: list[str], shifts: Iterable[int]
             variants.append(f"struct({cause} AS cause, {', '.join(fields)})")
     return (
         spots.withColumn("second", clock.second_of_day(F.col("hora_emision")))
+        # A long transcript is represented by the SHA-256 of all of it, or it would be copied into every variant.
+        .withColumn("creative", F.expr("IF(octet_length(version) < 64, version, sha2(version, 256))"))
         .selectExpr("*", f"explode(array({', '.join(variants)})) AS blanked")
         .withColumn("blanked_hash", F.xxhash64("blanked"))
     )

@@ -1,17 +1,19 @@
 """How reliable the provider is: what each audit retracts, changes, reports late or restates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.concurrency import together
 from airtally.functions import clock
 from airtally.functions.measures import spot_count, total
 from airtally.markets import RawTables
-from airtally.operators.joins import stack
+from airtally.operators.joins import join_side, stack
 from airtally.plans import cycles, mart, staging
 from airtally.plans.costs import impute_costs
 from airtally.plans.reconcile import SPOT_KEY, one_row_per_spot_and_file, with_spot_key
 from airtally.plans.unify import unify
-from airtally.sources.scratch import materialize
 
 # What a newer file can change about a spot without making it another spot, by the name it is reported under.
 _WATCHED = {"cost": "costo_usd_real", "seconds": "duracion_segundos", "sector": "sector"}
@@ -46,7 +48,7 @@ def reinstated_spots(keys: DataFrame) -> DataFrame:
     return (
         cycles.files_per_spot(keys)
         .selectExpr("*", "posexplode(files) AS (position, archivo_fuente)")
-        .join(materialize(cycles.file_calendar(keys)), list(cycles.AUDIT_FILE))
+        .join(join_side(cycles.file_calendar(keys)), list(cycles.AUDIT_FILE))
         .selectExpr(*SPOT_KEY, "next_file AS dropped_in", "get(files, position + 1) AS returned_in")
         .where("returned_in > dropped_in")
     )
@@ -93,10 +95,13 @@ def spend_restatement(raw: RawTables) -> DataFrame:
         "previous": staging.only_files(raw, {market: ids[1:] for market, ids in newest.items()}),
         "current": staging.only_files(raw, newest),
     }
-    spots = stack(
-        mart.valid_spots(impute_costs(mart.classified_spots(files))).withColumn("edition", F.lit(edition))
-        for edition, files in editions.items()
-    )
+
+    def build(edition: str) -> DataFrame:
+        priced = impute_costs(mart.classified_spots(editions[edition]))
+        return mart.valid_spots(priced).withColumn("edition", F.lit(edition))
+
+    spark = next(iter(raw.values())).sparkSession
+    spots = stack(together(spark, *(partial(build, edition) for edition in editions)))
     within = {edition: F.col("edition") == edition for edition in editions}
     counts = [F.count_if(test).alias(f"{name}_spots") for name, test in within.items()]
     sums = [total(F.when(test, F.col("costo_usd_final"))).alias(f"{name}_spend") for name, test in within.items()]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import highest_spend_first, spend, spot_count, total
+from airtally.functions.nulls import filled
 from airtally.markets import BRASIL, MEXICO
 from airtally.operators.joins import lookup
 from airtally.operators.ranking import rank_all, top_rows
@@ -79,7 +80,7 @@ def market_factor_scenarios(
 def share_of_voice(spots: DataFrame, days: int = 7) -> DataFrame:
     """Each brand's share of its sector's air time in a market: on each day it aired, and over the last `days`."""
     sector = ["mercado", "sector"]
-    aired = spots.dropna(subset=["sector", BRAND, "fecha_emision"]).where("duracion_segundos > 0")
+    aired = spots.where(filled("sector", BRAND, "fecha_emision")).where("duracion_segundos > 0")
     daily = aired.groupBy(*sector, BRAND, "fecha_emision").agg(F.sum("duracion_segundos").alias("aired_seconds"))
 
     def trailing(seconds: Column, *key: str) -> Column:
@@ -106,7 +107,7 @@ def campaign_flights(spots: DataFrame) -> DataFrame:
     creative = ["mercado", BRAND, "version"]
     on_channel = Window.partitionBy(*creative, "canal_normalizado").orderBy("fecha_emision")
     channel_days = (
-        spots.dropna(subset=[BRAND, "fecha_emision"])
+        spots.where(filled(BRAND, "fecha_emision"))
         .fillna({"version": ""})
         .groupBy(*creative, "canal_normalizado", "fecha_emision")
         .agg(spot_count(), spend(), F.lag("fecha_emision").over(on_channel).alias("aired_before"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions import clock
 from airtally.functions.measures import spend, spot_count, total
+from airtally.functions.nulls import filled
 from airtally.operators import intervals
 from airtally.operators.joins import spread
 from airtally.sources.scratch import materialize
@@ -21,7 +22,7 @@ BRANDS_PER_TILE = 200
 
 def timed_spots(spots: DataFrame) -> DataFrame:
     """The spots that can be placed on a feed's time line, with their `start` and `end` in local seconds."""
-    placed = spots.dropna(subset=[*FEED, "fecha_emision", "hora_emision"]).where("duracion_segundos > 0")
+    placed = spots.where(filled(*FEED, "fecha_emision", "hora_emision")).where("duracion_segundos > 0")
     start = clock.local_second(F.col("fecha_emision"), F.col("hora_emision"))
     return placed.withColumn("start", start).withColumn("end", F.expr("start + duracion_segundos"))
 
@@ -70,7 +71,7 @@ def competitor_clashes(spots: DataFrame, brands_per_tile: int = BRANDS_PER_TILE)
     line_ups = materialize(
         spots_in_breaks(spots)
         .select(*arena, "marca_comercial")
-        .dropna()
+        .where(filled("sector", "marca_comercial"))
         .distinct()
         .withColumn("part", F.floor((F.row_number().over(by_name) - 1) / brands_per_tile))
         .groupBy(*arena, "part")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions import classify, clock
 from airtally.functions.measures import highest_spend_first, spend, spot_count, total
+from airtally.functions.nulls import filled
 from airtally.operators.joins import stack
 from airtally.operators.ranking import top_rows, with_totals
 
@@ -147,12 +148,12 @@ def real_vs_estimated_spend(spots: DataFrame) -> DataFrame:
 
 def top_by_spend(spots: DataFrame, name: str, count: int = RANKING_LENGTH) -> DataFrame:
     """The non-null values of column `name` with the highest spend; ties go to the lesser name."""
-    return top_rows(spots.dropna(subset=name).groupBy(name).agg(spend()), count, highest_spend_first(name))
+    return top_rows(spots.where(filled(name)).groupBy(name).agg(spend()), count, highest_spend_first(name))
 
 
 def top_by_spots(spots: DataFrame, name: str, count: int = RANKING_LENGTH) -> DataFrame:
     """The non-null values of column `name` with the most spots; ties go to the lesser name."""
-    return top_rows(spots.dropna(subset=name).groupBy(name).agg(spot_count()), count, [F.desc("spots"), F.asc(name)])
+    return top_rows(spots.where(filled(name)).groupBy(name).agg(spot_count()), count, [F.desc("spots"), F.asc(name)])
 
 
 def figures(mart: DataFrame, view: View = OPENING_VIEW) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import highest_spend_first, spend, spot_count, total
+from airtally.functions.nulls import filled
 from airtally.operators.ranking import rank_all, with_totals
 from airtally.schemas import BROADCAST_TV, CABLE_TV, DAY, PRIMETIME
 
@@ -53,8 +54,8 @@ def concentration_curve(spots: DataFrame, name: str) -> DataFrame:
     order = [F.isnull(name), *highest_spend_first(name)]
     ranked = rank_all(spots.groupBy(name).agg(spend()), order, so_far=F.col("spend"))
     return (
-        ranked.where(F.isnotnull(name))
-        .withColumn("all_spend", spots.agg(spend()).scalar())
+        with_totals(ranked, all_spend=F.sum("spend"))
+        .where(F.isnotnull(name))
         .selectExpr(
             "rank_no",
             name,
@@ -104,7 +105,7 @@ def real_cost_coverage(spots: DataFrame) -> DataFrame:
 
 def _largest(spots: DataFrame, name: str, measure: Column, count: int) -> Column:
     """A scalar subquery: the `count` greatest values of `measure` per non-null `name`, as a descending array."""
-    amounts = spots.dropna(subset=name).groupBy(name).agg(measure.alias("amount"))
+    amounts = spots.where(filled(name)).groupBy(name).agg(measure.alias("amount"))
     leaders = amounts.orderBy(F.desc("amount")).limit(count)
     return leaders.agg(F.sort_array(F.collect_list("amount"), asc=False)).scalar()
 

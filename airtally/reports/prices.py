@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.joins import join_null_safe
+from airtally.functions.nulls import filled
+from airtally.operators.joins import join_null_safe, join_side
 from airtally.operators.median import exact_medians
 from airtally.plans.costs import FALLBACK_LEVELS, PRICE_COLUMNS, attach_prices, cost_donors, price_table
 from airtally.sources.scratch import materialize
@@ -47,7 +48,7 @@ def imputation_backtest(spots: DataFrame) -> DataFrame:
         for level in FALLBACK_LEVELS
     )
     return (
-        attach_prices(cost_donors(spots), materialize(price_table(spots)))
+        attach_prices(cost_donors(spots), join_side(price_table(spots)))
         .withColumn("error", F.expr(f"abs(coalesce({without_itself}) - costo_usd_real)"))
         .where("error IS NOT NULL")
         .groupBy("medio", "segmento_horario")
@@ -62,7 +63,7 @@ def imputation_backtest(spots: DataFrame) -> DataFrame:
 def cost_outliers(spots: DataFrame, factor: float = 5, min_peers: int = 5) -> DataFrame:
     """The real costs per second that are more than `factor` times above or below the median of their peers."""
     priced = (
-        spots.where(" AND ".join(f"{name} IS NOT NULL" for name in (*PEERS, "costo_usd_real")))
+        spots.where(filled(*PEERS, "costo_usd_real"))
         .where("duracion_segundos > 0")
         .select(*PEERS, "fecha_emision", "hora_emision", "marca_raw", "duracion_segundos", "costo_usd_real")
         .withColumn("cost_per_second", F.try_divide("costo_usd_real", "duracion_segundos"))
@@ -71,7 +72,7 @@ def cost_outliers(spots: DataFrame, factor: float = 5, min_peers: int = 5) -> Da
     price, usual = F.col("cost_per_second"), F.col("median")
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     return (
-        priced.join(materialize(medians), list(PEERS))
+        priced.join(join_side(medians), list(PEERS))
         .select(*priced.columns, usual.alias("peer_median"), direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import spot_count
+from airtally.functions.nulls import filled
 
 # 2^14 registers per HyperLogLog sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -15,7 +16,7 @@ def daily_sketches(spots: DataFrame) -> DataFrame:
     brand = F.xxhash64("marca_comercial")
     creative = F.xxhash64("marca_comercial", F.coalesce("version", F.lit("")))
     return (
-        spots.dropna(subset=["fecha_emision", "marca_comercial"])
+        spots.where(filled("fecha_emision", "marca_comercial"))
         .groupBy("mercado", "fecha_emision")
         .agg(
             spot_count(),

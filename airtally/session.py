@@ -11,12 +11,14 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One build generates more classes than the default cache holds, and most reports share them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 _ONE_MACHINE = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.sql.ui.explainMode": "simple",
@@ -31,5 +33,10 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine's `cores`."""
-    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # The two newest files lie in a fraction of an unpartitioned table's splits, which should still fill the cores.
+        "spark.sql.files.minPartitionNum": str(4 * cores),
+    }
     return cluster_session({**_ONE_MACHINE, **sizing, **(settings or {})})

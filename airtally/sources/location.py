@@ -19,6 +19,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions import clock
+from airtally.functions.nulls import filled
 from airtally.markets import RawTables
 from airtally.operators.joins import stack
 from airtally.plans import cycles
@@ -43,7 +44,7 @@ def start(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> Str
         totals = stack(parts).groupBy(*HOUR).agg(F.sum("reports").alias("reports"), F.sum("spots").alias("spots"))
         counts.replace(totals, {"last_batch": label})
 
-    timed = cycles.reported_keys(raw).dropna(subset=["fecha_emision", "hora_emision"])
+    timed = cycles.reported_keys(raw).where(filled("fecha_emision", "hora_emision"))
     return runner.start(timed, warehouse, "hourly", count, every)
 
 

@@ -1,8 +1,11 @@
 """Loading deliveries as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.concurrency import together
 from airtally.markets import MARKETS
 from airtally.operators.joins import stack
 from airtally.sources import deliveries
@@ -16,9 +19,11 @@ def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> S
     store = RawStore(warehouse)
 
     def load(batch: DataFrame, label: str) -> None:
-        for market in MARKETS:
-            store.append(batch, market, label)
-        store.misnamed.append(deliveries.misnamed_lines(batch), label)
+        together(
+            warehouse.spark,
+            *(partial(store.append, batch, market, label) for market in MARKETS),
+            partial(store.misnamed.append, deliveries.misnamed_lines(batch), label),
+        )
 
     return runner.start(lines, warehouse, "ingest", load, every)
 

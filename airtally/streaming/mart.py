@@ -1,12 +1,14 @@
 """Keeping the mart current without a scheduled run."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import models
+from airtally.concurrency import together
 from airtally.jobs.build import publish_mart
 from airtally.markets import Market, RawTables
 from airtally.operators.joins import stack
@@ -30,7 +32,10 @@ def start(
     def refresh(batch: DataFrame, label: str) -> None:
         arrived = {market: _rows_of(batch, market) for market in raw}
         newest = staging.newest_files(arrived)
-        changed = [_keep_if_current(arrived[market], newest[market], tables[market], label) for market in raw]
+        changed = together(
+            warehouse.spark,
+            *(partial(_keep_if_current, arrived[market], newest[market], tables[market], label) for market in raw),
+        )
         if any(changed) or not models.MART.table(warehouse).exists():
             publish_mart({market: table.read() for market, table in tables.items()}, read_dictionaries(), warehouse)
 

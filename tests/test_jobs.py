@@ -31,7 +31,8 @@ def test_layers_are_documented_catalog_tables(spark, built):
     for model in models.MODELS:
         name = f"airtally_{model.layer}.{model.table_name}"
         assert spark.catalog.getTable(name).description == model.description
-        for schema in (spark.table(name).schema, model.read(built).schema):
+        in_files = spark.read.parquet(model.read(built).inputFiles()[0])
+        for schema in (spark.table(name).schema, model.read(built).schema, in_files.schema):
             assert all(field.metadata["comment"] == models.COLUMN_DESCRIPTIONS[field.name] for field in schema)
     assert_same_rows(spark.table("airtally_marts.spots").select(*schemas.MART.names), models.MART.read(built))
 

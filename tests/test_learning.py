@@ -1,5 +1,8 @@
 """The models: accuracy on held-out data, no leaks from it, and sane results on odd or missing data."""
 
+import random
+from datetime import date
+
 import numpy
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +11,9 @@ from airtally.learning import brand_segments, market_factor, queries, retraction
 from airtally.learning.store import load_model, model_quality
 from airtally.plans.mart import valid_spots
 from airtally.plans.reconcile import SPOT_KEY
-from airtally.schemas import MART
+from airtally.schemas import MART, MEDIA
 from tests import tangled
-from tests.builders import frame, spot, tuples, write_folder
+from tests.builders import brasil, frame, spot, tuples, write_folder
 from tests.compare import assert_same_rows, stated
 
 
@@ -34,6 +37,42 @@ def test_learned_prices_beat_the_averages_and_the_model_is_kept(spark, sample_di
         assert 0 < row.predicted_cost < float("inf")
 
 
+def test_a_rate_card_is_recovered_despite_slipped_decimals(spark):
+    rng = random.Random(4)
+    base_prices, kinds = {"Uno": 4000, "Dos": 900, "Tres": 60}, {"normal": 1, "menção": 0.5}
+
+    def priced():
+        channel, kind = rng.choice(list(base_prices)), rng.choice(["normal"] * 3 + ["menção"])
+        seconds = rng.choice([10, 15, 30, 60])
+        cost = base_prices[channel] * kinds[kind] * (seconds / 30) ** 0.8
+        return spot(canal_normalizado=channel, spot_tipo=kind, duracion_segundos=seconds, costo_usd_real=cost)
+
+    slipped = [{**row, "costo_usd_real": row["costo_usd_real"] * 100} for row in (priced() for _ in range(12))]
+    odd = [spot(costo_usd_real=float("inf")), {"costo_usd_real": 5.0}]
+    model = spot_cost.fit(frame(spark, MART, [priced() for _ in range(600)] + slipped + odd))
+
+    unknown_kind = spot(canal_normalizado="UNO", spot_tipo="SPOT REGULAR", costo_usd_real=4000)
+    for row in spot_cost.predict(model, frame(spark, MART, [priced() for _ in range(50)] + [unknown_kind])).collect():
+        assert row.predicted_cost == pytest.approx(row.costo_usd_real, rel=0.1)
+
+
+def test_an_unreliable_channel_is_found(spark, tmp_path):
+    rng = random.Random(6)
+    chances = {"FIEL": 0.02, "FALSO": 0.3, None: 0.1}
+    aired = [(channel, f"10:{n // 60}:{n % 60}") for channel in chances for n in range(400)]
+    rows = []
+    for file_id in ("20240804", "20240805", "20240806", "20240807"):
+        rows += [brasil(file_id, "01/08/2024", None, emisora="FALSO")]
+        rows += [brasil(file_id, "02/08/2024", time, emisora=channel) for channel, time in aired]
+        aired = [(channel, time) for channel, time in aired if rng.random() > chances[channel]]
+
+    scored = queries.learn_retraction_risk(spark, write_folder(tmp_path, raw_brasil=rows))
+    for row in scored.where("archivo_fuente = '20240807'").collect():
+        on_edge = row.fecha_emision == date(2024, 8, 1)
+        assert row.retracted is None
+        assert row.risk == pytest.approx(0 if on_edge else chances[row.canal_raw], abs=0.05)
+
+
 def test_held_out_costs_influence_no_prediction(spark, tangled_dir, mart_of, monkeypatch):
     usual = queries.learn_spot_cost(spark, tangled_dir)
     inflated = F.expr("costo_usd_real * IF(split = 'test', 1000, 1)")
@@ -89,6 +128,21 @@ def test_segments_are_tight_and_all_used(spark, sample_dir):
     assert distances[numpy.arange(len(brands)), brands.segment].sum() <= 0.4 * overall
 
 
+def test_five_ways_of_buying_make_five_segments(spark):
+    rng = random.Random(8)
+    styles = [(medium, "Primetime") for medium in MEDIA] + [(None, None)]
+    aired = [
+        spot(marca_comercial=f"{style}-{brand}", medio=medium, segmento_horario=daypart)
+        for style, usual in enumerate(styles)
+        for brand in range(8)
+        for medium, daypart in [usual] * 9 + [rng.choice(styles)]
+    ]
+    ignored = [spot(marca_comercial="too few")] * 4 + [spot(marca_comercial=None)] * 5
+    segmented = brand_segments.segment_brands(brand_segments.buying_mix(frame(spark, MART, aired + ignored))).collect()
+    assert len(segmented) == 40
+    assert sorted(segment for _, segment in {(row.marca_comercial[0], row.segment) for row in segmented}) == [*range(5)]
+
+
 def test_fewer_mixes_than_segments(spark):
     aired = [spot(marca_comercial=brand, medio=medium) for brand in "AB" for medium in ["RADIO_FM"] * 4 + [None]]
     segmented = brand_segments.segment_brands(brand_segments.buying_mix(frame(spark, MART, aired)))

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from airtally.markets import MARKETS
 from airtally.plans import names

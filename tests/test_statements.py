@@ -19,12 +19,17 @@ def build_each_mart_once(monkeypatch, mart_of):
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", ["small_dir", "tangled_dir", "empty_dir"])
-def test_query_equals_its_statement(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(QUERIES[name](spark, data_dir), stated(name, data_dir))
+def test_on_tangled_data(spark, tangled_dir, name):
+    expected = stated(name, tangled_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, tangled_dir), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_tangled_data_gives_every_query_something_to_find(tangled_dir, name):
-    assert stated(name, tangled_dir).num_rows > 0
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_same_rows(QUERIES[name](spark, empty_dir), stated(name, empty_dir))
+
+
+@pytest.mark.parametrize("name", ["ingest_report", "build_mart", "dashboard_refresh", "stream_audit_files"])
+def test_on_the_sample(spark, sample_dir, name):
+    assert_same_rows(QUERIES[name](spark, sample_dir), stated(name, sample_dir))

@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs import queries as job_queries
@@ -25,6 +26,8 @@ from airtally.streaming import queries as streaming_queries
 CHECKS_FAILED = 1
 UNUSABLE_REQUEST = 2
 
+_WRONG_PATHS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's `queries` module."""
@@ -44,7 +47,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("airtally").setLevel(logging.INFO)
     try:
         return args.command(args) or 0
-    except (FileNotFoundError, argparse.ArgumentTypeError) as error:
+    except (FileNotFoundError, argparse.ArgumentTypeError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _WRONG_PATHS:
+            raise
         parser.exit(UNUSABLE_REQUEST, f"{parser.prog}: {error}\n")
 
 

@@ -11,8 +11,6 @@ from airtally.sources.inputs import Dictionaries
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Warehouse
 
-_LAYER = "dictionaries"
-
 
 def apply_edits(dictionaries: Dictionaries, edits: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store both dictionaries with the `edits` applied, set unusable edits aside, and return the entries."""
@@ -20,18 +18,13 @@ def apply_edits(dictionaries: Dictionaries, edits: DataFrame, warehouse: Warehou
     updated = edit_plans.as_dictionaries(entries)
     together(
         warehouse.spark,
-        lambda: warehouse.table(_LAYER, CHANNEL_TABLE).replace(updated.channels),
-        lambda: warehouse.table(_LAYER, BRAND_TABLE).replace(updated.brands),
-        lambda: warehouse.table(_LAYER, "ignored_edits").replace(edit_plans.ignored_edits(edits)),
+        lambda: warehouse.dictionary(CHANNEL_TABLE).replace(updated.channels),
+        lambda: warehouse.dictionary(BRAND_TABLE).replace(updated.brands),
+        lambda: warehouse.table("quality", "ignored_edits").replace(edit_plans.ignored_edits(edits)),
     )
     return entries
 
 
-def edited_dictionaries(warehouse: Warehouse) -> Dictionaries:
-    """The dictionaries as `apply_edits` last stored them."""
-    return Dictionaries(warehouse.table(_LAYER, CHANNEL_TABLE).read(), warehouse.table(_LAYER, BRAND_TABLE).read())
-
-
 def relabel_stored_mart(dictionaries: Dictionaries, warehouse: Warehouse) -> DataFrame:
     """Resolve the stored mart's names again without touching raw data; return its rows with `relabelled`."""
     relabelled = edit_plans.relabel(models.MART.read(warehouse), dictionaries)

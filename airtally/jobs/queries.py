@@ -1,7 +1,7 @@
 """The batch jobs, run on the input tables of a data folder.
 
 Each writes to the warehouse folder `target`, or without one to a new warehouse in the cluster's shared folder,
-and returns its result as stored.
+and returns its result as stored. Deliveries and dictionary edits that are already in the warehouse count as inputs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,11 @@ from airtally.markets import BRASIL, MEXICO, Market
 from airtally.plans import costs, cycles, history, mart, names, reconcile, staging
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
 from airtally.reports import dashboard
-from airtally.sources.inputs import read_channels, read_dictionaries, read_edits, read_inbox, read_raw
+from airtally.schemas import CHANNEL_TABLE
+from airtally.sources.inputs import read_edits, read_inbox
 from airtally.sources.raw_store import RawStore
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 
 
 def ingest_brasil_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -38,75 +40,78 @@ def set_aside_lines(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def stage_brasil(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage Brazil's two newest files: remove repeats, and type dates, times, costs and flags."""
-    return _stage(spark, data_dir, target, BRASIL)
+    return _stage(Workspace.open(spark, data_dir, target), BRASIL)
 
 
 def stage_mexico(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage Mexico's two newest files: remove repeats, and derive local date, local time and aired seconds."""
-    return _stage(spark, data_dir, target, MEXICO)
+    return _stage(Workspace.open(spark, data_dir, target), MEXICO)
 
 
 def unify_spots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Put both staged markets into one table, with one list of media."""
-    staged = staging.stage(read_raw(spark, data_dir))
-    return models.UNIFIED.store(Warehouse.open(spark, target), unify(staged.values()))
+    work = Workspace.open(spark, data_dir, target)
+    return models.UNIFIED.store(work.warehouse, unify(staging.stage(work.raw()).values()))
 
 
 def reconcile_audits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each market's two files into one row per spot, and flag those that the provider retracted."""
-    spots = reconcile.reconcile_raw(read_raw(spark, data_dir))
-    return models.RECONCILED.store(Warehouse.open(spark, target), spots)
+    work = Workspace.open(spark, data_dir, target)
+    return models.RECONCILED.store(work.warehouse, reconcile.reconcile_raw(work.raw()))
 
 
 def assign_daypart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every reconciled spot its daypart."""
-    spots = reconcile.reconcile_raw(read_raw(spark, data_dir))
-    return models.WITH_DAYPARTS.store(Warehouse.open(spark, target), mart.assign_daypart(spots))
+    work = Workspace.open(spark, data_dir, target)
+    return models.WITH_DAYPARTS.store(work.warehouse, mart.assign_daypart(reconcile.reconcile_raw(work.raw())))
 
 
 def impute_costs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimate every spot's cost from similar spots, and use the estimate where the real cost is missing."""
-    return models.WITH_COSTS.store(Warehouse.open(spark, target), _priced_spots(spark, data_dir))
+    work = Workspace.open(spark, data_dir, target)
+    return models.WITH_COSTS.store(work.warehouse, _priced_spots(work))
 
 
 def normalize_channels(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Resolve channel spellings to a canonical name and an owner group."""
-    warehouse, channels = Warehouse.open(spark, target), read_channels(spark, data_dir)
-    build.report_repeated_keys(warehouse, channels)
-    return models.WITH_CHANNELS.store(warehouse, names.normalize_channels(_priced_spots(spark, data_dir), channels))
+    work = Workspace.open(spark, data_dir, target)
+    channels = work.dictionary(CHANNEL_TABLE)
+    build.report_repeated_keys(work.warehouse, channels)
+    return models.WITH_CHANNELS.store(work.warehouse, names.normalize_channels(_priced_spots(work), channels))
 
 
 def normalize_brands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Resolve the brand spellings of both markets to commercial names."""
-    warehouse, both = Warehouse.open(spark, target), read_dictionaries(spark, data_dir)
-    build.report_repeated_keys(warehouse, both.channels, both.brands)
-    return models.WITH_BRANDS.store(warehouse, names.normalize_names(_priced_spots(spark, data_dir), both))
+    work = Workspace.open(spark, data_dir, target)
+    both = work.dictionaries()
+    build.report_repeated_keys(work.warehouse, both.channels, both.brands)
+    return models.WITH_BRANDS.store(work.warehouse, names.normalize_names(_priced_spots(work), both))
 
 
 def build_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the mart from the raw audit files and the dictionaries. This is the main job."""
-    warehouse = Warehouse.open(spark, target)
-    return build.publish_mart(read_raw(spark, data_dir), read_dictionaries(spark, data_dir), warehouse)
+    work = Workspace.open(spark, data_dir, target)
+    return build.publish_mart(work.raw(), work.dictionaries(), work.warehouse)
 
 
 def build_all_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all nine models as documented catalog tables, so that each step can be inspected; return their sizes."""
-    warehouse = Warehouse.open(spark, target)
-    build.build_layers(read_raw(spark, data_dir), read_dictionaries(spark, data_dir), warehouse)
-    build.register_layers(warehouse)
-    return build.layer_sizes(warehouse)
+    work = Workspace.open(spark, data_dir, target)
+    build.build_layers(work.raw(), work.dictionaries(), work.warehouse)
+    build.register_layers(work.warehouse)
+    return build.layer_sizes(work.warehouse)
 
 
 def export_mart_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the mart as the dashboard's CSV extract, and return it as read back."""
-    return Warehouse.open(spark, target).extract.replace(mart.mart_from_folder(spark, data_dir))
+    work = Workspace.open(spark, data_dir, target)
+    return work.warehouse.extract.replace(mart.build_mart(work.raw(), work.dictionaries()))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the inbox, rebuild the mart over yesterday's, check it and replace the extract; return the mart."""
-    warehouse = _with_published_mart(spark, data_dir, target)
-    inbox, raw = read_inbox(spark, data_dir), read_raw(spark, data_dir)
-    return refresh.refresh_daily(inbox, raw, read_dictionaries(spark, data_dir), warehouse).mart
+    work = _with_published_mart(Workspace.open(spark, data_dir, target))
+    return refresh.refresh_daily(read_inbox(spark, data_dir), work).mart
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -118,20 +123,23 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = N
 
 def dashboard_filter_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the scorecards for every setting of the five filters, so that the dashboard needn't load spots."""
-    totals = dashboard.filter_totals(mart.mart_from_folder(spark, data_dir))
-    return Warehouse.open(spark, target).table("marts", "filter_totals").replace(totals)
+    work = Workspace.open(spark, data_dir, target)
+    totals = dashboard.filter_totals(mart.build_mart(work.raw(), work.dictionaries()))
+    return work.warehouse.table("marts", "filter_totals").replace(totals)
 
 
 def reconcile_increment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compare each audit file with its predecessor once, and keep the flags per market and cycle."""
-    table = incremental.cycle_table(Warehouse.open(spark, target))
-    incremental.update_cycles(cycles.reported_keys(read_raw(spark, data_dir)), table)
+    work = Workspace.open(spark, data_dir, target)
+    table = incremental.cycle_table(work.warehouse)
+    incremental.update_cycles(cycles.reported_keys(work.raw()), table)
     return table.read()
 
 
 def merge_spot_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the audit files into a lasting table of spots. A first run backfills the earlier files beforehand."""
-    raw, table = read_raw(spark, data_dir), incremental.history_table(Warehouse.open(spark, target))
+    work = Workspace.open(spark, data_dir, target)
+    raw, table = work.raw(), incremental.history_table(work.warehouse)
     if not table.exists():
         newest = staging.newest_files(raw, 1)
         earlier = {market: rows.where(~F.col("archivo_fuente").isin(*newest[market])) for market, rows in raw.items()}
@@ -141,30 +149,28 @@ def merge_spot_history(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def apply_lookup_edits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the business team's inserts, changes and deletions into both dictionaries."""
-    warehouse = Warehouse.open(spark, target)
-    return dictionaries.apply_edits(read_dictionaries(spark, data_dir), read_edits(spark, data_dir), warehouse)
+    """Merge the business team's inserts, changes and deletions into both dictionaries, ready for the next run."""
+    work = Workspace.open(spark, data_dir, target)
+    return dictionaries.apply_edits(work.dictionaries(), read_edits(spark, data_dir), work.warehouse)
 
 
 def relabel_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Carry the dictionary edits into the published mart, and mark the spots whose names change."""
-    warehouse = _with_published_mart(spark, data_dir, target)
-    apply_lookup_edits(spark, data_dir, warehouse.root)
-    return dictionaries.relabel_stored_mart(dictionaries.edited_dictionaries(warehouse), warehouse)
+    work = _with_published_mart(Workspace.open(spark, data_dir, target))
+    apply_lookup_edits(spark, data_dir, work.warehouse.root)
+    return dictionaries.relabel_stored_mart(work.dictionaries(), work.warehouse)
 
 
-def _stage(spark: SparkSession, data_dir: str, target: str | None, market: Market) -> DataFrame:
-    staged = staging.stage(read_raw(spark, data_dir, [market]))
-    return models.STAGED[market.name].store(Warehouse.open(spark, target), staged[market])
+def _stage(work: Workspace, market: Market) -> DataFrame:
+    return models.STAGED[market.name].store(work.warehouse, staging.stage(work.raw([market]))[market])
 
 
-def _priced_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return costs.impute_costs(mart.classified_spots(read_raw(spark, data_dir), UNIFIED_COLUMNS))
+def _priced_spots(work: Workspace) -> DataFrame:
+    return costs.impute_costs(mart.classified_spots(work.raw(), UNIFIED_COLUMNS))
 
 
-def _with_published_mart(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
-    """The warehouse, after publishing a first mart if it has none."""
-    warehouse = Warehouse.open(spark, target)
-    if not models.MART.table(warehouse).exists():
-        build_mart(spark, data_dir, warehouse.root)
-    return warehouse
+def _with_published_mart(work: Workspace) -> Workspace:
+    """The workspace, after publishing a first mart if its warehouse has none."""
+    if not models.MART.table(work.warehouse).exists():
+        build.publish_mart(work.raw(), work.dictionaries(), work.warehouse)
+    return work

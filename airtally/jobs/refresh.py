@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from airtally.concurrency import together
 from airtally.jobs.build import build_layers
 from airtally.jobs.ingest import load_deliveries
-from airtally.markets import RawTables
 from airtally.quality.suite import CheckReport, check_warehouse
 from airtally.reports import dashboard
-from airtally.sources.inputs import Dictionaries
-from airtally.sources.raw_store import RawStore
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -24,13 +22,14 @@ class Refresh:
     checks: CheckReport
 
 
-def refresh_daily(inbox: DataFrame, raw: RawTables, dictionaries: Dictionaries, warehouse: Warehouse) -> Refresh:
+def refresh_daily(inbox: DataFrame, work: Workspace) -> Refresh:
     """Load new deliveries, rebuild every layer, check it and replace the extract.
 
     Failed checks are reported but don't hold back publication: the provider's files are never wholly clean.
     """
+    warehouse = work.warehouse
     load_deliveries(inbox, warehouse)
-    mart = build_layers(RawStore(warehouse).extend(raw), dictionaries, warehouse)
+    mart = build_layers(work.raw(), work.dictionaries(), warehouse)
     checks, _ = together(warehouse.spark, lambda: check_warehouse(warehouse), lambda: warehouse.extract.replace(mart))
     return Refresh(mart, checks)
 

@@ -16,6 +16,7 @@ from airtally.plans.reconcile import SPOT_KEY
 from airtally.sources.inputs import read_raw
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,11 @@ def learn_spot_cost(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def learn_retraction_risk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn from earlier cycles which spots get retracted, and score those of each market's two newest files."""
-    sightings = materialize(retraction_risk.sightings(read_raw(spark, data_dir)))
+    work = Workspace.open(spark, data_dir, target)
+    sightings = materialize(retraction_risk.sightings(work.raw()))
     model = retraction_risk.fit(sightings.where("file_rank > 2"))
     scored = retraction_risk.score(model, sightings.where("file_rank <= 2"))
-    warehouse = Warehouse.open(spark, target)
-    quality = publish_model(warehouse, retraction_risk.NAME, model, retraction_risk.evaluate(scored))
+    quality = publish_model(work.warehouse, retraction_risk.NAME, model, retraction_risk.evaluate(scored))
     log.info("Quality on the newest cycle: %s", quality.first().asDict())
     return scored.select("mercado", "archivo_fuente", *SPOT_KEY[1:], "retracted", "risk")
 

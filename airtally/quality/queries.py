@@ -10,8 +10,9 @@ from airtally.plans.reconcile import audit_cycle
 from airtally.plans.unify import unify
 from airtally.quality import checks, corrections, dictionaries, files, provider
 from airtally.quality.suite import SUITE, check_warehouse
-from airtally.sources.inputs import read_brands, read_dictionaries, read_inbox, read_raw
-from airtally.sources.warehouse import Warehouse
+from airtally.schemas import BRAND_TABLE
+from airtally.sources.inputs import read_dictionaries, read_dictionary, read_inbox, read_raw
+from airtally.sources.workspace import Workspace
 
 # What it takes to find a spot in the provider's files.
 TRACE_COLUMNS = tuple(
@@ -21,9 +22,9 @@ TRACE_COLUMNS = tuple(
 
 def run_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the nine models, run the 73 data checks on them, and report each outcome."""
-    warehouse = Warehouse.open(spark, target)
-    build_layers(read_raw(spark, data_dir), read_dictionaries(spark, data_dir), warehouse)
-    return check_warehouse(warehouse).outcomes
+    work = Workspace.open(spark, data_dir, target)
+    build_layers(work.raw(), work.dictionaries(), work.warehouse)
+    return check_warehouse(work.warehouse).outcomes
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +138,14 @@ def doubtful_radio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_brand_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed dictionary entries for unmapped brand spellings that are close to a known name."""
-    return dictionaries.suggest_aliases(valid_spots(mart_from_folder(spark, data_dir)), read_brands(spark, data_dir))
+    spots = valid_spots(mart_from_folder(spark, data_dir))
+    return dictionaries.suggest_aliases(spots, read_dictionary(spark, data_dir, BRAND_TABLE))
 
 
 def resolve_brand_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's current name at the end of its chain of renamings, which a single lookup misses."""
-    return dictionaries.resolve_renames(valid_spots(mart_from_folder(spark, data_dir)), read_brands(spark, data_dir))
+    spots = valid_spots(mart_from_folder(spark, data_dir))
+    return dictionaries.resolve_renames(spots, read_dictionary(spark, data_dir, BRAND_TABLE))
 
 
 def channel_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ MART = _schema(
 # Names of the two hand-kept dictionaries.
 CHANNEL_TABLE = "ref_canales"
 BRAND_TABLE = "ref_marcas"
+DICTIONARIES = {CHANNEL_TABLE: CHANNEL_DICTIONARY, BRAND_TABLE: BRAND_DICTIONARY}
 
 # Values of `medio`.
 CABLE_TV = "TELEVISION_CABLE"

@@ -38,19 +38,17 @@ def read_raw(spark: SparkSession, data_dir: str, markets: Iterable[Market] = MAR
     }
 
 
-def read_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel dictionary."""
-    return _read_hand_kept(spark, data_dir, schemas.CHANNEL_TABLE, schemas.CHANNEL_DICTIONARY)
-
-
-def read_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand dictionary."""
-    return _read_hand_kept(spark, data_dir, schemas.BRAND_TABLE, schemas.BRAND_DICTIONARY)
+def read_dictionary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The channel or the brand dictionary."""
+    return _read_hand_kept(spark, data_dir, name, schemas.DICTIONARIES[name])
 
 
 def read_dictionaries(spark: SparkSession, data_dir: str) -> Dictionaries:
     """Both dictionaries."""
-    return Dictionaries(read_channels(spark, data_dir), read_brands(spark, data_dir))
+    return Dictionaries(
+        channels=read_dictionary(spark, data_dir, schemas.CHANNEL_TABLE),
+        brands=read_dictionary(spark, data_dir, schemas.BRAND_TABLE),
+    )
 
 
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from airtally.sources.extract import CsvExtract
+from airtally.sources.location import Location
 from airtally.sources.scratch import shared_folder
 from airtally.sources.table import Table
 
@@ -22,7 +23,7 @@ class Warehouse:
         """The warehouse at `root`, or without one a new, empty warehouse in the cluster's shared folder."""
         if root is None:
             root = f"{shared_folder(spark)}/airtally-warehouse-{uuid.uuid4().hex}"
-        return cls(spark, str(root).rstrip("/"))
+        return cls(spark, Location(spark, str(root)).qualified())
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -30,6 +31,10 @@ class Warehouse:
     def table(self, layer: str, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.path(layer, name), partition_by)
 
+    def dictionary(self, name: str) -> Table:
+        """A dictionary with the business team's edits applied."""
+        return self.table("dictionaries", name)
+
     @property
     def extract(self) -> CsvExtract:
         """The mart as CSV, which the dashboard reads."""

@@ -7,8 +7,8 @@ Run again on the same warehouse, a job goes on from its checkpoint and reads onl
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import models
-from airtally.sources.inputs import read_dictionaries
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 from airtally.streaming import hourly, ingest, mart, retractions
 from airtally.streaming.runner import inbox_stream, raw_streams
 
@@ -29,9 +29,9 @@ def stream_retractions(spark: SparkSession, data_dir: str, target: str | None =
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the published mart current as raw rows stream in."""
-    warehouse = Warehouse.open(spark, target)
-    mart.start(raw_streams(spark, data_dir), lambda: read_dictionaries(spark, data_dir), warehouse).awaitTermination()
-    return models.MART.read(warehouse)
+    work = Workspace.open(spark, data_dir, target)
+    mart.start(raw_streams(spark, data_dir), work.dictionaries, work.warehouse).awaitTermination()
+    return models.MART.read(work.warehouse)
 
 
 def stream_hourly_spots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

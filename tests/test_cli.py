@@ -33,6 +33,7 @@ def test_dashboard_takes_filters(spark, warehouse, tmp_path):
     [
         (["run", "nonsense", "--data"], "there is no query"),
         (["run", "top_brands", "--warehouse", "somewhere", "--data"], "stores nothing"),
+        (["run", "top_brands", "--data"], "raw_brasil.parquet"),
         (["dashboard", "--warehouse"], "extracts/spots"),
     ],
 )

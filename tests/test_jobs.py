@@ -1,5 +1,6 @@
 """What the batch jobs leave in a warehouse, also after a stop."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -7,13 +8,13 @@ import pyarrow.parquet
 import pytest
 
 from airtally import cli, models, schemas
-from airtally.jobs import dictionaries, queries
+from airtally.jobs import queries
 from airtally.quality.checks import AcceptedValues, MaxDistinctValues, NotNull, run_suite
 from airtally.quality.suite import SUITE, check_warehouse
 from airtally.reports import queries as reports
-from airtally.sources.inputs import read_edits
 from airtally.sources.raw_store import RawStore
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 from tests import tangled
 from tests.builders import frame, tuples, write_folder
 from tests.compare import assert_same_rows, stated
@@ -21,10 +22,10 @@ from tests.compare import assert_same_rows, stated
 
 @pytest.fixture(scope="module")
 def built(spark, tangled_dir, tmp_path_factory):
-    """A warehouse with all nine models."""
-    warehouse = Warehouse.open(spark, str(tmp_path_factory.mktemp("built")))
-    queries.build_all_layers(spark, tangled_dir, warehouse.root)
-    return warehouse
+    """A warehouse with all nine models, given by a relative path."""
+    target = os.path.relpath(tmp_path_factory.mktemp("built"))
+    queries.build_all_layers(spark, tangled_dir, target)
+    return Warehouse.open(spark, target)
 
 
 def test_layers_are_documented_catalog_tables(spark, built):
@@ -38,7 +39,8 @@ def test_layers_are_documented_catalog_tables(spark, built):
 
 
 def test_mart_is_partitioned_by_date_and_clustered(built):
-    files = list(Path(models.MART.table(built).folders()[0]).glob("fecha_emision=*/*.parquet"))
+    (folder,) = models.MART.table(built).folders()
+    files = list(Path(folder.removeprefix("file:")).glob("fecha_emision=*/*.parquet"))
     assert len(files) > 1
     for file in files:
         rows = pyarrow.parquet.ParquetFile(file).read(["mercado", "medio", "segmento_horario"]).to_pylist()
@@ -102,7 +104,7 @@ def test_daily_refresh_restarts_to_the_mart_of_the_extended_tables(spark, tangle
     assert tuples(RawStore(warehouse).set_aside(), "line_id") == sorted((line["line_id"],) for line in unusable)
 
 
-def test_relabelling_needs_no_raw_data_and_can_be_repeated(spark, tangled_dir, warehouse, tmp_path):
+def test_relabelling_needs_no_raw_data_and_equals_the_next_build(spark, tangled_dir, warehouse, tmp_path):
     tables = {name: rows for name, rows in tangled.tables(seed=1).items() if name.startswith("ref_")}
     without_raw = write_folder(tmp_path / "dictionaries", **tables)
     expected = stated("relabel_mart", tangled_dir)
@@ -111,13 +113,14 @@ def test_relabelling_needs_no_raw_data_and_can_be_repeated(spark, tangled_dir, w
     assert_same_rows(queries.relabel_mart(spark, without_raw, warehouse.root), expected)
     assert queries.relabel_mart(spark, without_raw, warehouse.root).where("relabelled").isEmpty()
     assert_same_rows(models.MART.read(warehouse), expected.drop_columns("relabelled"))
+    assert_same_rows(queries.build_mart(spark, tangled_dir, warehouse.root), expected.drop_columns("relabelled"))
 
 
 def test_edits_applied_again_change_nothing(spark, tangled_dir, warehouse):
     once = queries.apply_lookup_edits(spark, tangled_dir, warehouse.root)
-    edited = dictionaries.edited_dictionaries(warehouse)
+    edited = Workspace(tangled_dir, warehouse).dictionaries()
     assert edited.channels.columns == schemas.CHANNEL_DICTIONARY.names
     assert edited.brands.columns == schemas.BRAND_DICTIONARY.names
-    assert_same_rows(dictionaries.apply_edits(edited, read_edits(spark, tangled_dir), warehouse), once)
-    reasons = {row.reason for row in warehouse.table("dictionaries", "ignored_edits").read().collect()}
+    assert_same_rows(queries.apply_lookup_edits(spark, tangled_dir, warehouse.root), once)
+    reasons = {row.reason for row in warehouse.table("quality", "ignored_edits").read().collect()}
     assert reasons == {"unknown dictionary", "unknown action", "incomplete key"}

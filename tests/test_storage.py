@@ -11,7 +11,7 @@ import pytest
 from airtally import schemas
 from airtally.jobs.refresh import dashboard_from_extract
 from airtally.sources import scratch
-from airtally.sources.inputs import read_brands
+from airtally.sources.inputs import read_dictionary
 from tests.builders import frame, spot, tuples
 from tests.compare import assert_same_rows
 
@@ -71,7 +71,7 @@ def test_the_extract_gives_back_every_value(spark, warehouse):
     mart = frame(spark, schemas.MART, spots).repartition(3)
 
     assert_same_rows(warehouse.extract.replace(mart), mart)
-    files = sorted(Path(warehouse.extract.folders()[0]).glob("*.csv"))
+    files = sorted(Path(warehouse.extract.folders()[0].removeprefix("file:")).glob("*.csv"))
     assert len(files) == 3
     versions = []
     for file in files:
@@ -88,7 +88,7 @@ def test_a_missing_extract_is_named(warehouse):
 def test_a_dictionary_may_be_a_csv_file_and_is_read_afresh(spark, tmp_path):
     for name in ("Acme", "Acme, S.A."):
         (tmp_path / "ref_marcas.csv").write_text(f'marca_raw,marca_comercial\nACME,"{name}"\n')
-        assert tuples(read_brands(spark, str(tmp_path))) == [("ACME", name)]
+        assert tuples(read_dictionary(spark, str(tmp_path), "ref_marcas")) == [("ACME", name)]
 
 
 def test_working_space_is_shared_and_only_its_own_part_is_discarded(spark, rows):

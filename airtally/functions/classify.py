@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.schemas import BROADCAST_TV, CABLE_TV, DAY, GREYTIME, PRIMETIME, RADIO_AM, RADIO_FM
 
-# The provider's medium codes, by market. Brazil's radio code is not listed: it doesn't tell the band.
+# The provider's medium codes, by market.
 MEDIUM_CODES = {
     "BRASIL": {
         "TC": CABLE_TV,
@@ -20,7 +20,8 @@ MEDIUM_CODES = {
     },
 }
 
-# Brazilian AM stations whose name doesn't say so.
+# Brazil's code for radio of either band, and its AM stations whose name doesn't say so.
+BRAZILIAN_RADIO_CODE = "RD"
 UNMARKED_AM_STATIONS = ("RADIO ITATIAIA BH",)
 
 # Duration ranges in ascending order, each with the longest duration in seconds that it holds.
@@ -36,13 +37,12 @@ def radio_band(station: Column) -> Column:
 
 def medium(market: Column, code: Column, channel: Column) -> Column:
     """The common medium for a market's code. An unknown code stays visible as `UNMAPPED_<market>_<code>`."""
-    qualified = F.concat(market, F.lit("_"), code)
-    known = F.when(qualified == "BRASIL_RD", radio_band(channel))
+    known = F.when((market == "BRASIL") & (code == BRAZILIAN_RADIO_CODE), radio_band(channel))
     for name, codes in MEDIUM_CODES.items():
         in_market = market == name
         for listed, common in codes.items():
             known = known.when(in_market & (code == listed), common)
-    return known.otherwise(F.concat(F.lit("UNMAPPED_"), qualified))
+    return known.otherwise(F.concat(F.lit("UNMAPPED_"), market, F.lit("_"), code))
 
 
 def daypart(hour: Column) -> Column:

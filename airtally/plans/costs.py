@@ -1,9 +1,10 @@
 """Cost imputation: price a spot by the mean real cost of the most similar spots that have one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
 # What a spot must share with its donors at each fallback level. A null matches nothing.
@@ -14,6 +15,8 @@ FALLBACK_LEVELS = {
 }
 PRICE_COLUMNS = FALLBACK_LEVELS[1]
 
+MAX_CONSTANT_PRICES = 200
+
 
 def cost_donors(spots: DataFrame) -> DataFrame:
     """The spots that prices are learned from: valid ones with a real cost."""
@@ -40,16 +43,22 @@ def price_table(spots: DataFrame) -> DataFrame:
     return groups.where(nulls < F.col("fallback_level"))
 
 
-def attach_prices(spots: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `avg_cost_<level>` and `donors_<level>` for each fallback level.
+def attach_prices(spots: DataFrame, prices: DataFrame, figures: Sequence[str] = ("avg_cost",)) -> DataFrame:
+    """Add the `figures` of the price table for each fallback level, as `<figure>_<level>`.
 
-    Pass a materialized price table. It normally has a few dozen rows, but every unknown medium code adds some.
+    The table normally has a few dozen rows, which become constants of the plan. But every unknown medium code adds
+    some, so beyond `MAX_CONSTANT_PRICES` it is joined instead.
     """
+    few = prices.take(MAX_CONSTANT_PRICES + 1)
+    if len(few) <= MAX_CONSTANT_PRICES:
+        return spots.withColumns(
+            {f"{name}_{level}": _look_up(few, level, name) for level in FALLBACK_LEVELS for name in figures}
+        )
+    stored = materialize(prices)
     for level, columns in FALLBACK_LEVELS.items():
-        # The groups are single rows. Grouping tells Spark so, which lets it drop the join if no cost is used.
-        figures = [F.expr(f"max({name}) AS {name}_{level}") for name in ("avg_cost", "donors")]
-        at_level = prices.where(f"fallback_level = {level}").groupBy(*columns).agg(*figures)
-        spots = lookup(spots, at_level, columns)
+        renamed = [f"{name} AS {name}_{level}" for name in figures]
+        at_level = stored.where(f"fallback_level = {level}").selectExpr(*columns, *renamed)
+        spots = spots.join(at_level, list(columns), "left")
     return spots
 
 
@@ -60,8 +69,18 @@ def impute_costs(spots: DataFrame) -> DataFrame:
     checks then report. `spots` is read twice, so it should be stored.
     """
     estimates = ", ".join(f"avg_cost_{level}" for level in FALLBACK_LEVELS)
-    return attach_prices(spots, materialize(price_table(spots))).selectExpr(
+    return attach_prices(spots, price_table(spots)).selectExpr(
         *spots.columns,
         f"coalesce({estimates}) AS costo_usd_estimado",
         f"coalesce(costo_usd_real, {estimates}) AS costo_usd_final",
     )
+
+
+def _look_up(prices: Sequence[Row], level: int, figure: str) -> Column:
+    # Only the medium is free text, so the joined key is unambiguous. A null in it makes it null, and matches nothing.
+    columns = FALLBACK_LEVELS[level]
+    known = {"/".join(row[name] for name in columns): row[figure] for row in prices if row.fallback_level == level}
+    if not known:
+        return F.lit(None).cast("double")
+    key = F.expr(" || '/' || ".join(columns))
+    return F.try_element_at(F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values()))), key)

@@ -28,7 +28,7 @@ def cost_averages(spots: DataFrame) -> DataFrame:
         for name in PRICE_COLUMNS
     ]
     demand = (
-        attach_prices(unpriced, prices)
+        attach_prices(unpriced, prices, ["donors"])
         .groupBy(level.alias("fallback_level"), *used_columns)
         .agg(F.sum("count").alias("imputed_spots"))
     )
@@ -48,7 +48,7 @@ def imputation_backtest(spots: DataFrame) -> DataFrame:
         for level in FALLBACK_LEVELS
     )
     return (
-        attach_prices(cost_donors(spots), join_side(price_table(spots)))
+        attach_prices(cost_donors(spots), price_table(spots), ["avg_cost", "donors"])
         .withColumn("error", F.expr(f"abs(coalesce({without_itself}) - costo_usd_real)"))
         .where("error IS NOT NULL")
         .groupBy("medio", "segmento_horario")

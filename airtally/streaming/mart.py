@@ -53,6 +53,10 @@ def _keep_if_current(rows: DataFrame, their_newest: list[str], table: Table, lab
     known = table.manifest().notes.get("current_files", [])
     current = sorted({*known, *their_newest})[-staging.FILES_PER_CYCLE :]
     affected = any(file_id in current for file_id in their_newest)
-    if affected or not table.exists():
-        table.append(rows.where(F.col("archivo_fuente").isin(*current)), label, {"current_files": current})
+    is_current, notes = F.col("archivo_fuente").isin(*current), {"current_files": current}
+    if any(file_id not in current for file_id in known):
+        # Shed the overtaken file. A replay would append these rows again, but repeats don't change the mart.
+        table.replace(table.read().union(rows).where(is_current), notes)
+    elif affected or not table.exists():
+        table.append(rows.where(is_current), label, notes)
     return affected

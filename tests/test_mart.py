@@ -7,13 +7,14 @@ import pytest
 
 from airtally import schemas
 from airtally.markets import BRASIL, MEXICO
+from airtally.plans import costs
 from airtally.plans.mart import build_mart, valid_spots
 from airtally.plans.reconcile import reconcile_raw
 from airtally.reports import dashboard
 from airtally.sources.inputs import Dictionaries
 from tests import tangled
 from tests.builders import brasil, frame, mexico, tuples, write_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stated
 
 OLD, DIA1, DIA2 = "20240830", "20240831", "20240901"
 
@@ -138,6 +139,12 @@ def test_repeats_are_settled_in_raw_order_and_spellings_in_unified_order(spark):
     assert tuples(spots, "fecha_emision", "red", "localidad") == [(date(2024, 8, 1), "C", "Recife")]
 
 
+def test_a_price_table_too_large_for_constants_gives_the_same_costs(spark, tangled_dir, monkeypatch):
+    monkeypatch.setattr(costs, "MAX_CONSTANT_PRICES", 5)
+    spots = spark.createDataFrame(stated("assign_daypart", tangled_dir).drop_columns("updated_at"))
+    assert_same_rows(costs.impute_costs(spots), stated("impute_costs", tangled_dir).drop_columns("updated_at"))
+
+
 def test_row_order_copies_old_files_and_session_settings_change_nothing(tmp_path, tangled_dir, mart_of, settings):
     usual = mart_of(tangled_dir)
     tables = {name: random.Random(3).sample(rows * 2, 2 * len(rows)) for name, rows in tangled.tables(seed=1).items()}

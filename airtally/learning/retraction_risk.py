@@ -11,7 +11,7 @@ from airtally.functions import clock
 from airtally.functions.text import fold_name
 from airtally.markets import RawTables
 from airtally.operators.dedup import first_per_key, least_first
-from airtally.operators.joins import join_side
+from airtally.operators.joins import lookup
 from airtally.plans import cycles
 from airtally.plans.mart import assign_daypart
 from airtally.plans.reconcile import SPOT_KEY
@@ -43,7 +43,7 @@ def sightings(raw: RawTables) -> DataFrame:
     return (
         first_per_key(keys, ["archivo_fuente", *SPOT_KEY], least_first(traits))
         .withColumns(neighbours)
-        .join(join_side(cycles.file_calendar(keys)), list(cycles.AUDIT_FILE))
+        .transform(lookup, materialize(cycles.file_calendar(keys)), cycles.AUDIT_FILE)
         .withColumn("on_edge", F.expr("coalesce(fecha_emision = edge_date, false)"))
         .selectExpr(
             *keys.columns,

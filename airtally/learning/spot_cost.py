@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.text import fold_name
-from airtally.operators.joins import join_side
+from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
 NAME = "spot_cost"
@@ -89,7 +89,7 @@ def _features(spots: DataFrame) -> DataFrame:
 
 
 def _tame_outliers(examples: DataFrame) -> DataFrame:
-    rates = join_side(examples.groupBy("channel", "slot").agg(F.expr("avg(label - log_length) AS rate")))
+    rates = materialize(examples.groupBy("channel", "slot").agg(F.expr("avg(label - log_length) AS rate")))
     usual, leeway = F.expr("rate + log_length"), F.log(F.lit(_OUTLIER_FACTOR))
     held = F.least(F.greatest("label", usual - leeway), usual + leeway)
-    return examples.join(rates, ["channel", "slot"]).withColumn("label", held)
+    return lookup(examples, rates, ["channel", "slot"]).withColumn("label", held)

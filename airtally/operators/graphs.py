@@ -38,7 +38,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while under_way not in (0, before):
         onward = walks.selectExpr("node AS reached", "struct(reached, hops, ended) AS onward")
         walks = materialize(
-            walks.join(onward, "reached", "left").selectExpr(
+            lookup(walks, onward, ["reached"]).selectExpr(
                 "node",
                 "coalesce(onward.reached, reached) AS reached",
                 "hops + coalesce(onward.hops, 0) AS hops",

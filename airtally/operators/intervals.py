@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.operators.joins import join_side
+from airtally.operators.joins import lookup
 from airtally.operators.ranking import running_sums
 from airtally.sources.scratch import materialize
 
@@ -41,10 +41,10 @@ def label_runs(intervals: DataFrame, group: Sequence[str], max_gap: int, block_l
         .agg(F.max("opened").alias("opened"), F.max(F.max("end")).over(by_block).alias("reach"))
         .select(*stretch, "reach", F.max(if_clear("opened", "reach")).over(by_block).alias("ongoing"))
     )
-    runs = slots.join(join_side(inherited), stretch).select(
+    runs = lookup(slots, materialize(inherited), stretch).select(
         *group, "start", F.coalesce(if_clear("opened", "reach"), "ongoing").alias("run_start")
     )
-    return intervals.join(runs, [*group, "start"])
+    return lookup(intervals, runs, [*group, "start"])
 
 
 def overlapping(intervals: DataFrame, group: Sequence[str], block_length: int) -> DataFrame:
@@ -69,4 +69,4 @@ def overlapping(intervals: DataFrame, group: Sequence[str], block_length: int) -
         .agg(F.expr("sum(IF(opens, -ended, started)) - 1 AS n_overlaps"))
         .where("n_overlaps > 0")
     )
-    return intervals.join(join_side(overlaps), span)
+    return lookup(intervals, materialize(overlaps), span, "inner")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.sources.location import Location
-from airtally.sources.scratch import materialize
 
-# The most that a join side may take on storage to be marked for broadcast.
+# The most that the files behind a join side may hold for it to be marked for broadcast.
 MAX_BROADCAST_BYTES = 2 * 1024 * 1024
 MAX_BROADCAST_FILES = 32
 
@@ -27,24 +26,18 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, F.xxhash64(*key))
 
 
-def join_side(summary: DataFrame) -> DataFrame:
-    """Materialize a summary for joining to a large table, marked for broadcast only if it proves to be small.
-
-    A larger one is left to an ordinary join, in which adaptive execution splits the other side's hot keys.
-    """
-    stored = materialize(summary)
-    return F.broadcast(stored) if _read_from_small_files(stored) else stored
-
-
 def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a `summary` that was just aggregated by that key.
+    """Join `rows`, in which one key may be very frequent, to a `summary` with one row per `key`.
 
-    Unlike `join_side` this computes nothing yet. The summary is broadcast if the files it is aggregated from are
-    small. Otherwise adaptive execution decides, and splits hot keys if it has to shuffle. It can do so only if the
-    join doesn't reuse the aggregation's partitioning, which the repartition rules out.
+    The summary is broadcast if the files it is read or aggregated from are small; materialize it to have it judged
+    by its own size. Otherwise both sides may be shuffled, and adaptive execution splits the hot keys. Spark refuses
+    to do that when an aggregation before or after the join shares its partitioning, so the join also matches on the
+    key's hash, which gives it a partitioning of its own.
     """
-    side = F.broadcast(summary) if _read_from_small_files(summary) else summary.repartition(F.xxhash64(*key))
-    return rows.join(side, list(key), how)
+    if _read_from_small_files(summary):
+        return rows.join(F.broadcast(summary), list(key), how)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, summary))
+    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.operators.joins import join_side
+from airtally.operators.joins import lookup
+from airtally.sources.scratch import materialize
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
@@ -18,12 +19,12 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, accuracy: i
     margin = min(3 / accuracy, 0.5)
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
     # Stored, because a sketch depends on the order of merging: a retried task must get the same bracket.
-    brackets = join_side(rows.groupBy(*group).agg(F.count("*").alias("n"), bracket.alias("bracket")))
+    brackets = materialize(rows.groupBy(*group).agg(F.count("*").alias("n"), bracket.alias("bracket")))
 
     inside_or_null = F.when(F.col(value) >= F.col("bracket")[0], F.col(value)).alias("candidate")
     ascending = Window.partitionBy(*group).orderBy(F.asc_nulls_first("candidate"))
     candidates = (
-        rows.join(brackets, list(group))
+        lookup(rows, brackets, group)
         .where(F.col(value) <= F.col("bracket")[1])
         .groupBy(*group, "n", inside_or_null)
         .agg(F.count("*").alias("copies"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
 # What a spot must share with its donors at each fallback level. A null matches nothing.
@@ -52,13 +53,13 @@ def attach_prices(spots: DataFrame, prices: DataFrame, figures: Sequence[str] =
     few = prices.take(MAX_CONSTANT_PRICES + 1)
     if len(few) <= MAX_CONSTANT_PRICES:
         return spots.withColumns(
-            {f"{name}_{level}": _look_up(few, level, name) for level in FALLBACK_LEVELS for name in figures}
+            {f"{name}_{level}": _constant_price(few, level, name) for level in FALLBACK_LEVELS for name in figures}
         )
     stored = materialize(prices)
     for level, columns in FALLBACK_LEVELS.items():
         renamed = [f"{name} AS {name}_{level}" for name in figures]
         at_level = stored.where(f"fallback_level = {level}").selectExpr(*columns, *renamed)
-        spots = spots.join(at_level, list(columns), "left")
+        spots = lookup(spots, at_level, columns)
     return spots
 
 
@@ -76,7 +77,7 @@ def impute_costs(spots: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(prices: Sequence[Row], level: int, figure: str) -> Column:
+def _constant_price(prices: Sequence[Row], level: int, figure: str) -> Column:
     # Only the medium is free text, so the joined key is unambiguous. A null in it makes it null, and matches nothing.
     columns = FALLBACK_LEVELS[level]
     known = {"/".join(row[name] for name in columns): row[figure] for row in prices if row.fallback_level == level}

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.markets import RawTables
-from airtally.operators.joins import join_side
+from airtally.operators.joins import lookup
 from airtally.plans import staging
 from airtally.plans.reconcile import SPOT_KEY, with_spot_key
 from airtally.plans.unify import unify
+from airtally.sources.scratch import materialize
 
 AUDIT_FILE = ("mercado", "archivo_fuente")
 CYCLE = ("mercado", "archivo_dia1", "archivo_dia2")
@@ -62,7 +63,7 @@ def cycle_flags(keys: DataFrame) -> DataFrame:
     return (
         files_per_spot(keys)
         .withColumn("archivo_fuente", F.explode("files"))
-        .join(join_side(file_calendar(keys)), list(AUDIT_FILE))
+        .transform(lookup, materialize(file_calendar(keys)), AUDIT_FILE)
         .selectExpr(*SPOT_KEY, verdicts)
         .where("status IS NOT NULL")
         .selectExpr(*CYCLE, *SPOT_KEY[1:], "status", f"status <> '{RETRACTED}' AS is_valid")

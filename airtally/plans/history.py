@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from airtally.markets import Market, RawTables
 from airtally.operators.dedup import least_per_key
-from airtally.operators.joins import join_side, stack
+from airtally.operators.joins import lookup, stack
 from airtally.plans import cycles, staging
 from airtally.plans.cycles import AUDIT_FILE
 from airtally.plans.reconcile import spot_key
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
+from airtally.sources.scratch import materialize
 
 
 def history_of(raw: RawTables, stored: DataFrame | None = None, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
@@ -26,14 +27,14 @@ def history_of(raw: RawTables, stored: DataFrame | None = None, columns: Sequenc
     shuffled twice: once per spelling of a key, and once, together with the stored rows, per spot.
     """
     earlier = [] if stored is None else [stored.selectExpr(*columns, "files", "on_edge", "true AS was_stored")]
-    calendar = join_side(cycles.file_calendar(stack([cycles.reported_keys(raw), *earlier])))
+    calendar = materialize(cycles.file_calendar(stack([cycles.reported_keys(raw), *earlier])))
     ranks = calendar.select(*AUDIT_FILE, "file_rank")
 
     spellings = unify((_newest_per_spelling(table, market, ranks) for market, table in raw.items()), also=["files"])
-    incoming = spellings.join(calendar, list(AUDIT_FILE)).selectExpr(
+    incoming = lookup(spellings, calendar, AUDIT_FILE).selectExpr(
         "file_rank", "false AS was_stored", *columns, "coalesce(fecha_emision = edge_date, false) AS on_edge", "files"
     )
-    reports = stack([incoming, *(rows.join(ranks, list(AUDIT_FILE)) for rows in earlier)])
+    reports = stack([incoming, *(lookup(rows, ranks, AUDIT_FILE) for rows in earlier)])
     all_files = F.sort_array(F.array_distinct(F.flatten(F.collect_set("files"))))
     return least_per_key(reports, spot_key(), files=all_files).select(*columns, "files", "on_edge")
 
@@ -54,6 +55,6 @@ def published_history(history: DataFrame) -> DataFrame:
 def _newest_per_spelling(table: DataFrame, market: Market, ranks: DataFrame) -> DataFrame:
     """The parsed rows of `staging.newest_reports`, each with all the `files` that spell its key this way."""
     own_ranks = ranks.where(F.col("mercado") == market.name)
-    ranked = table.join(own_ranks, "archivo_fuente").selectExpr("file_rank", *market.raw_schema.names)
+    ranked = lookup(table, own_ranks, ["archivo_fuente"]).selectExpr("file_rank", *market.raw_schema.names)
     newest = least_per_key(ranked, market.repeat_key, files=F.sort_array(F.collect_set("archivo_fuente")))
     return staging.parse(newest, market, also=["files"])

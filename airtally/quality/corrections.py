@@ -13,7 +13,7 @@ from airtally.functions import clock
 from airtally.functions.nulls import filled
 from airtally.markets import RawTables
 from airtally.operators.graphs import connected_components
-from airtally.operators.joins import join_side, lookup
+from airtally.operators.joins import lookup
 from airtally.plans import cycles, history, mart, staging
 from airtally.plans.reconcile import SPOT_KEY, with_spot_key
 from airtally.sources.scratch import materialize
@@ -66,13 +66,13 @@ def link_airings(spots: DataFrame) -> DataFrame:
     extremes = [F.min("last_file").alias("first_vanished"), F.max("first_file").alias("last_appeared")]
 
     # Most spots are in every file that covers their day, and can't have a link at all.
-    suspects = spots.join(join_side(spots.groupBy(*place).agg(*extremes)), place).where(has_link)
+    suspects = lookup(spots, materialize(spots.groupBy(*place).agg(*extremes)), place).where(has_link)
     # Times at most two seconds apart are those that fall into one window of three seconds.
     members = _with_blanked_keys(suspects, place, range(MAX_SHIFT_SECONDS + 1)).select(
         *_BLANKED, "node", "first_file", "last_file"
     )
     hubs = members.groupBy(*_BLANKED).agg(*extremes, F.min_by("node", "last_file").alias("hub"))
-    edges = members.join(join_side(hubs.where("first_vanished < last_appeared")), _BLANKED).where(has_link)
+    edges = lookup(members, materialize(hubs.where("first_vanished < last_appeared")), _BLANKED).where(has_link)
 
     linked = materialize(spots.join(connected_components(edges.selectExpr("node AS a", "hub AS b")), "node"))
     airings = linked.groupBy("component").agg(

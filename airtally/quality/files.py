@@ -7,11 +7,12 @@ from pyspark.sql.types import StringType
 from airtally.functions import clock
 from airtally.functions.measures import total
 from airtally.markets import MARKETS, Market, RawTables
-from airtally.operators.joins import join_side, stack
+from airtally.operators.joins import lookup, stack
 from airtally.plans import staging
 from airtally.plans.cycles import AUDIT_FILE
 from airtally.sources import deliveries
 from airtally.sources.deliveries import DELIVERY
+from airtally.sources.scratch import materialize
 
 
 def delivery_report(lines: DataFrame) -> DataFrame:
@@ -126,9 +127,9 @@ def _duplicates(table: DataFrame, market: Market) -> DataFrame:
     key = ["archivo_fuente", *market.repeat_key]
     city = market.raw_names.get("localidad", "localidad")
     hashed = table.withColumn("key_hash", F.xxhash64(*key))
-    recurring = join_side(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    recurring = materialize(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
     repeats = (
-        hashed.join(recurring, "key_hash", "left_semi")
+        lookup(hashed, recurring, ["key_hash"], "left_semi")
         .groupBy("key_hash", "archivo_fuente", *market.record_schema.names)
         .count()
         .groupBy("key_hash", *key)

@@ -9,11 +9,12 @@ from airtally.concurrency import together
 from airtally.functions import clock
 from airtally.functions.measures import spot_count, total
 from airtally.markets import RawTables
-from airtally.operators.joins import join_side, stack
+from airtally.operators.joins import lookup, stack
 from airtally.plans import cycles, mart, staging
 from airtally.plans.costs import impute_costs
 from airtally.plans.reconcile import SPOT_KEY, one_row_per_spot_and_file, with_spot_key
 from airtally.plans.unify import unify
+from airtally.sources.scratch import materialize
 
 # What a newer file can change about a spot without making it another spot, by the name it is reported under.
 _WATCHED = {"cost": "costo_usd_real", "seconds": "duracion_segundos", "sector": "sector"}
@@ -48,7 +49,7 @@ def reinstated_spots(keys: DataFrame) -> DataFrame:
     return (
         cycles.files_per_spot(keys)
         .selectExpr("*", "posexplode(files) AS (position, archivo_fuente)")
-        .join(join_side(cycles.file_calendar(keys)), list(cycles.AUDIT_FILE))
+        .transform(lookup, materialize(cycles.file_calendar(keys)), cycles.AUDIT_FILE)
         .selectExpr(*SPOT_KEY, "next_file AS dropped_in", "get(files, position + 1) AS returned_in")
         .where("returned_in > dropped_in")
     )

@@ -61,8 +61,8 @@ def competitor_clashes(spots: DataFrame, brands_per_tile: int = BRANDS_PER_TILE)
     """For every two brands of a sector that met in a break: in how many breaks, and on how many channels.
 
     Spots are never paired. A break is reduced to its distinct brands per sector, and those to tiles of bounded
-    size. Equal tiles of a channel are merged with a weight, which also spreads the tiles of a crowded break over
-    all tasks. Only then are brands paired, and each pair formed is a row of the result.
+    size. Equal tiles of a channel are merged with a weight, and the tiles of a crowded break are spread over all
+    tasks. Only then are brands paired, since those pairs are the result.
     """
     if brands_per_tile < 2:
         raise ValueError("A tile must hold at least two brands")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.nulls import filled
-from airtally.operators.joins import join_null_safe, join_side
+from airtally.operators.joins import join_null_safe, lookup
 from airtally.operators.median import exact_medians
 from airtally.plans.costs import FALLBACK_LEVELS, PRICE_COLUMNS, attach_prices, cost_donors, price_table
 from airtally.sources.scratch import materialize
@@ -72,7 +72,7 @@ def cost_outliers(spots: DataFrame, factor: float = 5, min_peers: int = 5) -> Da
     price, usual = F.col("cost_per_second"), F.col("median")
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     return (
-        priced.join(join_side(medians), list(PEERS))
+        lookup(priced, materialize(medians), PEERS, "inner")
         .select(*priced.columns, usual.alias("peer_median"), direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _EVERYWHERE = {
-    # Hot join keys are split even where the next step then needs a shuffle of its own.
+    # Adaptive execution is what splits hot join keys and oversized output partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One build generates more classes than the default cache holds, and most reports share them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

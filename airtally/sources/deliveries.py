@@ -1,5 +1,7 @@
 """Reading the provider's CSV deliveries line by line. A delivery is a `file_name` with a `received_at`."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -20,6 +22,10 @@ _FILE_NAME = rf"\Amercado_(?:{'|'.join(market.name.lower() for market in MARKETS
 # Spark's CSV parser fails the whole job on a line with more fields than this.
 _MAX_FIELDS = 20_480
 
+# It also ends a record at this character and takes the rest for the next line, so it gets a stand-in for it.
+_END_OF_RECORD = "\uffff"
+_STAND_IN = f"<{uuid.uuid4().hex}>"
+
 
 def identify(lines: DataFrame) -> DataFrame:
     """Add the `mercado` and `archivo_fuente` that the file name states; both are null for a misnamed file."""
@@ -46,7 +52,7 @@ def read_records(lines: DataFrame, market: Market) -> DataFrame:
 
     values, reason = {}, F.when(F.expr("record IS NULL OR record._malformed IS NOT NULL"), f"not {len(fields)} fields")
     for field in fields:
-        values[field.name] = cell = F.col(f"record.{field.name}")
+        values[field.name] = cell = F.expr(f"replace(record.{field.name}, '{_STAND_IN}', '{_END_OF_RECORD}')")
         if isinstance(field.dataType, NumericType):
             values[field.name] = text.strict_number(cell, field.dataType)
             reason = reason.when(cell.isNotNull() & F.isnull(field.name), f"unreadable number in {field.name}")
@@ -64,7 +70,8 @@ def _split(market: Market) -> Column:
     field = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
     safe = (F.octet_length(line) < _MAX_FIELDS) | line.rlike(rf"\A(?:{field},){{{len(names) - 1}}}{field}\z")
     schema = ", ".join(f"{name} string" for name in [*names, "_malformed"])
-    return F.from_csv(F.when(safe, line), schema, {**STANDARD_QUOTING, "columnNameOfCorruptRecord": "_malformed"})
+    readable = F.when(safe, F.replace(line, F.lit(_END_OF_RECORD), F.lit(_STAND_IN)))
+    return F.from_csv(readable, schema, {**STANDARD_QUOTING, "columnNameOfCorruptRecord": "_malformed"})
 
 
 def _accepted() -> Column:

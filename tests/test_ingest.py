@@ -22,7 +22,7 @@ GOOD = csv_line(BRASIL, {"marca": "ACME", "duracion": 30, "valor_dolar": 12.5})
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_any_text_survives_in_any_field(spark, quoting):
     rng = random.Random(quoting)
-    pieces = ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "#", "\0", "'", "é", "😀", "a"]
+    pieces = ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "#", "\0", "\uffff", "'", "é", "😀", "a"]
     columns = ["pais", "fecha", "version", "es_primera"]
     records = [{name: "".join(rng.choices(pieces, k=rng.randrange(5))) for name in columns} for _ in range(3000)]
     lines = frame(spark, INBOX_LINES, delivery(BRAZILIAN_FILE, [csv_line(BRASIL, row, quoting) for row in records]))
@@ -30,6 +30,16 @@ def test_any_text_survives_in_any_field(spark, quoting):
     assert parsed == [(n, "loaded", *(row[name] or None for name in columns)) for n, row in enumerate(records, 1)]
 
 
+def test_garbage_neither_fails_the_job_nor_touches_the_next_line(spark):
+    rng = random.Random(9)
+    quoted = GOOD.replace("ACME", '"A ""B"", C"')
+    garbage = ["".join(rng.choices('"",,\\ \r\n\0a\uffff', k=rng.randrange(1, 18))) for _ in range(5000)]
+    lines = frame(spark, INBOX_LINES, delivery(BRAZILIAN_FILE, [line for junk in garbage for line in (junk, quoted)]))
+    judged = tuples(deliveries.read_records(lines, BRASIL), "line_id", "outcome", "marca")
+    assert {outcome for _, outcome, _ in judged[0::2]} == {"bad"}
+    assert {row[1:] for row in judged[1::2]} == {("loaded", 'A "B", C')}
+
+
 def test_each_line_is_judged_on_its_own(spark):
     verdicts = {
         GOOD: ("loaded", None),

@@ -64,6 +64,7 @@ def test_a_dictionary_too_large_to_broadcast_has_its_hot_keys_split(spark, setti
     a_third_alike = "string(IF(id % 3 = 0, 0, id % 5000)) AS marca_raw"
     spots = spark.range(90_000, numPartitions=8).selectExpr(a_third_alike, "md5(string(id)) AS version")
     brands = spark.range(5000).selectExpr("string(id) AS marca_raw", "'Acme' AS marca_comercial")
-    resolved = names.normalize_brands(spots, brands).selectExpr("max(version)", "count_if(marca_comercial = 'Acme')")
+    # Aggregating by the join key afterwards is the case in which Spark would rather not split.
+    resolved = names.normalize_brands(spots, brands).distinct()
     assert "SortMergeJoin(skew=true)" in final_plan(resolved)
-    assert resolved.first()[1] == 90_000
+    assert resolved.where("marca_comercial = 'Acme'").count() == 90_000

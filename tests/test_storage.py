@@ -59,7 +59,7 @@ def test_replacing_partitions_keeps_the_others(table, rows):
 def test_the_extract_gives_back_every_value(spark, warehouse):
     # Deliberately awkward text, made up for the test.
     rng = random.Random(5)
-    pieces = ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", " ", "é", "😀", "a"]
+    pieces = ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "\u2028", "\uffff", "é", "😀", "a"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(3000)]
     texts += [None, "", '""', "null", "\\N", "x" * 50_000]
     moment = datetime(2025, 11, 2, 5, 30, 0, 123456, tzinfo=UTC)

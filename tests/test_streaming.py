@@ -5,7 +5,7 @@ import pytest
 from airtally import models
 from airtally.markets import BRASIL
 from airtally.sources.raw_store import RawStore
-from airtally.streaming import ingest, queries, runner
+from airtally.streaming import hourly, ingest, queries, runner
 from tests import tangled
 from tests.builders import add_file, brasil, csv_line, tuples, write_folder
 from tests.compare import assert_same_rows, stated
@@ -46,6 +46,16 @@ def test_stream_catches_up_after_a_stop(spark, tmp_path, warehouse, tangled_dir,
     assert_same_rows(query(spark, folder, warehouse.root), stated(query.__name__, tangled_dir))
 
 
+def test_batch_boundaries_do_not_matter(spark, tmp_path, warehouse, tangled_dir):
+    folder = write_folder(tmp_path / "inputs")
+    for wave in range(3):
+        deliver(folder, wave)
+    query = hourly.start(runner.raw_streams(spark, folder, files_per_batch=1), warehouse)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 4
+    assert_same_rows(hourly.counts_table(warehouse).read(), stated("stream_hourly_spots", tangled_dir))
+
+
 def test_a_late_old_file_does_not_republish_the_mart(spark, tmp_path, warehouse):
     old, *current = (brasil(file_id, "01/08/2024", "10:00:00") for file_id in ("20240802", "20240803", "20240804"))
     folder = write_folder(tmp_path / "inputs", raw_brasil=current)

@@ -5,18 +5,15 @@ that publishes its rows, the counts it was computed from. A run works on the dif
 file, a late file, late rows of an old file or the remainder of a run that stopped.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Sequence
 from itertools import batched, pairwise
-from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.markets import RawTables
 from airtally.plans import cycles, history, staging
+from airtally.plans.audit_files import AuditFile, file_sizes, in_files, newest_of
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 
@@ -24,17 +21,6 @@ from airtally.sources.warehouse import Warehouse
 CYCLES_PER_STEP = 16
 
 
-class AuditFile(NamedTuple):
-    market: str
-    file_id: str
-    n_rows: int
-
-
-class Cycle(NamedTuple):
-    older: AuditFile
-    newer: AuditFile
-
-
 def cycle_table(warehouse: Warehouse, name: str = "cycle_flags") -> Table:
     """A table with one partition per market and cycle."""
     return warehouse.table("history", name, "mercado", "archivo_dia2")
@@ -45,35 +31,27 @@ def history_table(warehouse: Warehouse) -> Table:
     return warehouse.table("history", "spots", "fecha_emision")
 
 
-def audit_files(keys: DataFrame) -> list[AuditFile]:
-    """The files among `cycles.reported_keys`, in order: one entry per market and day, whatever their size."""
-    return sorted(AuditFile(*row) for row in keys.groupBy("mercado", "archivo_fuente").count().collect())
-
-
 def update_cycles(
-    keys: DataFrame, table: Table, statuses: Iterable[str] = cycles.STATUSES, cycles_per_step: int = CYCLES_PER_STEP
-) -> list[Cycle]:
-    """Compute and store the flags of the cycles that are missing or out of date, and return those cycles.
+    keys: DataFrame, table: Table, statuses: Sequence[str] = cycles.STATUSES, cycles_per_step: int = CYCLES_PER_STEP
+) -> list[AuditFile]:
+    """Compute and store the flags of the cycles that are missing or out of date; return their newer files.
 
     Only rows with one of the `statuses` are stored. Other cycles' partitions are neither read nor rewritten.
     """
-    wanted = [Cycle(older, newer) for older, newer in pairwise(audit_files(keys)) if older.market == newer.market]
-    stored = {Cycle(AuditFile(*older), AuditFile(*newer)) for older, newer in table.manifest().notes.get("cycles", [])}
-    done = [cycle for cycle in wanted if cycle in stored]
-    pending = [cycle for cycle in wanted if cycle not in stored]
-
-    steps = list(batched(pending, cycles_per_step))
-    if not steps and not table.exists():
-        steps = [()]
-    for step in steps:
-        newer = [cycle.newer for cycle in step]
-        flags = cycles.cycle_flags(keys.where(_in_files(file for cycle in step for file in cycle)))
-        done += step
-        table.replace_partitions(
-            flags.where(_in_files(newer, "archivo_dia2") & F.col("status").isin(*statuses)),
-            cleared=[(file.market, file.file_id) for file in newer],
-            notes={"cycles": done},
-        )
+    sizes = file_sizes(keys)
+    predecessor = {newer: older for older, newer in pairwise(sizes) if older.market == newer.market}
+    basis = {newer: [*older, sizes[older], newer.file_id, sizes[newer]] for newer, older in predecessor.items()}
+    done = [stored for stored in table.manifest().notes.get("cycles", []) if stored in basis.values()]
+    pending = [newer for newer in predecessor if basis[newer] not in done]
+    if table.exists() and not pending:
+        return []
+
+    # Without any cycle, one empty step still creates the table.
+    for step in list(batched(pending, cycles_per_step)) or [()]:
+        flags = cycles.cycle_flags(keys.where(in_files([*step, *map(predecessor.get, step)])))
+        done += map(basis.get, step)
+        wanted = in_files(step, "archivo_dia2") & F.col("status").isin(*statuses)
+        table.replace_partitions(flags.where(wanted), cleared=step, notes={"cycles": done})
     return pending
 
 
@@ -84,38 +62,26 @@ def update_history(raw: RawTables, table: Table) -> list[AuditFile]:
     that this touches are rewritten.
     """
     keys = cycles.reported_keys(raw)
-    merged = {AuditFile(*file) for file in table.manifest().notes.get("files", [])}
-    pending = [file for file in audit_files(keys) if file not in merged]
-    if table.exists() and not pending:
-        return []
+    sizes = file_sizes(keys)
+    merged = {AuditFile(*file): n_rows for file, n_rows in table.manifest().notes.get("files", [])}
+    pending = [file for file in sizes if sizes[file] != merged.get(file)]
 
     stored = table.read() if table.exists() else None
     if stored is not None:
+        if not pending:
+            return []
         # Spots of the files that were newest so far may lose their validity without being reported again.
-        at_risk = stored.where(_in_files(_newest(merged).values())).select("fecha_emision")
-        stored = stored.where(_on_dates_of(at_risk.union(keys.where(_in_files(pending)).select("fecha_emision"))))
+        at_risk = stored.where(in_files(newest_of(merged))).select("fecha_emision")
+        stored = stored.where(_on_dates_of(at_risk.union(keys.where(in_files(pending)).select("fecha_emision"))))
     ids = {market: [file.file_id for file in pending if file.market == market.name] for market in raw}
     spots = history.history_of(staging.only_files(raw, ids), stored)
 
-    merged.update(pending)
-    is_valid = history.still_valid({market: file.file_id for market, file in _newest(merged).items()})
-    flagged = spots.withColumn("is_valid", is_valid).hint("rebalance", "fecha_emision", "mercado")
-    table.replace_partitions(flagged, notes={"files": sorted(merged)})
+    merged |= sizes
+    flagged = spots.withColumn("is_valid", history.still_valid(merged)).hint("rebalance", "fecha_emision", "mercado")
+    table.replace_partitions(flagged, notes={"files": sorted(merged.items())})
     return pending
 
 
-def _newest(files: Iterable[AuditFile]) -> dict[str, AuditFile]:
-    return {file.market: file for file in sorted(files)}
-
-
-def _in_files(files: Iterable[AuditFile], column: str = "archivo_fuente") -> Column:
-    ids = defaultdict(set)
-    for file in files:
-        ids[file.market].add(file.file_id)
-    tests = [(F.col("mercado") == market) & F.col(column).isin(*sorted(own)) for market, own in ids.items()]
-    return reduce(or_, tests, F.lit(False))
-
-
 def _on_dates_of(rows: DataFrame) -> Column:
     """A partition filter for the airing dates among `rows`, of which the calendar allows only so many."""
     dates = [row.day for row in rows.distinct().selectExpr("string(fecha_emision) AS day").collect()]

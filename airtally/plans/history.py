@@ -5,7 +5,7 @@ aired on the earliest date of the file it was taken from. With these two, files
 number of times.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from airtally.markets import Market, RawTables
 from airtally.operators.dedup import least_per_key
 from airtally.operators.joins import lookup, stack
 from airtally.plans import cycles, staging
+from airtally.plans.audit_files import AuditFile, in_files, newest_of
 from airtally.plans.cycles import AUDIT_FILE
 from airtally.plans.reconcile import spot_key
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
@@ -39,12 +40,9 @@ def history_of(raw: RawTables, stored: DataFrame | None = None, columns: Sequenc
     return least_per_key(reports, spot_key(), files=all_files).select(*columns, "files", "on_edge")
 
 
-def still_valid(newest_file: Mapping[str, str]) -> Column:
-    """Whether a history row is valid, given the greatest file id of each market by name."""
-    valid = F.col("on_edge")
-    for market, file_id in newest_file.items():
-        valid |= (F.col("mercado") == market) & (F.col("archivo_fuente") == file_id)
-    return valid
+def still_valid(files: Iterable[AuditFile]) -> Column:
+    """Whether a row of the history of these `files` is valid: it is in its market's newest, or slid out of coverage."""
+    return in_files(newest_of(files)) | F.col("on_edge")
 
 
 def published_history(history: DataFrame) -> DataFrame:

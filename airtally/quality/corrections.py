@@ -14,7 +14,8 @@ from airtally.functions.nulls import filled
 from airtally.markets import RawTables
 from airtally.operators.graphs import connected_components
 from airtally.operators.joins import lookup
-from airtally.plans import cycles, history, mart, staging
+from airtally.plans import cycles, history, mart
+from airtally.plans.audit_files import file_sizes
 from airtally.plans.reconcile import SPOT_KEY, with_spot_key
 from airtally.sources.scratch import materialize
 
@@ -85,13 +86,12 @@ def link_airings(spots: DataFrame) -> DataFrame:
 
 def spot_lifetimes(raw: RawTables) -> DataFrame:
     """Every spot ever reported, as `link_airings` needs it."""
-    newest = {market.name: ids[0] for market, ids in staging.newest_files(raw, 1).items() if ids}
     return with_spot_key(history.history_of(raw, columns=mart.SOURCE_COLUMNS)).select(
         *SPOT_KEY,
         "localidad",
         F.col("files")[0].alias("first_file"),
         F.col("archivo_fuente").alias("last_file"),
-        history.still_valid(newest).alias("is_valid"),
+        history.still_valid(file_sizes(cycles.reported_keys(raw))).alias("is_valid"),
     )
 
 

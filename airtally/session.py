@@ -17,7 +17,7 @@ _EVERYWHERE = {
 }
 
 _ONE_MACHINE = {
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.sql.ui.explainMode": "simple",

@@ -1,18 +1,17 @@
 """Keeping the mart current without a scheduled run."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import models
-from airtally.concurrency import together
 from airtally.jobs.build import publish_mart
 from airtally.markets import Market, RawTables
 from airtally.operators.joins import stack
-from airtally.plans import staging
+from airtally.plans.audit_files import AuditFile, file_sizes, in_files, newest_of
+from airtally.plans.staging import FILES_PER_CYCLE
 from airtally.sources.inputs import Dictionaries
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
@@ -27,17 +26,12 @@ def start(
     The whole mart is rebuilt, with the dictionaries as they are then, because one Brazilian cost moves the
     estimates of both markets. Rows of older files are not even stored.
     """
-    tables = {market: warehouse.table("streaming", f"recent_{market.raw_table}", "archivo_fuente") for market in raw}
+    recent = warehouse.table("streaming", "recent_files", "mercado", "archivo_fuente")
 
     def refresh(batch: DataFrame, label: str) -> None:
-        arrived = {market: _rows_of(batch, market) for market in raw}
-        newest = staging.newest_files(arrived)
-        changed = together(
-            warehouse.spark,
-            *(partial(_keep_if_current, arrived[market], newest[market], tables[market], label) for market in raw),
-        )
-        if any(changed) or not models.MART.table(warehouse).exists():
-            publish_mart({market: table.read() for market, table in tables.items()}, read_dictionaries(), warehouse)
+        if _keep_if_current(batch, recent, label) or not models.MART.table(warehouse).exists():
+            stored = runner.read_by_file(recent)
+            publish_mart({market: _rows_of(stored, market) for market in raw}, read_dictionaries(), warehouse)
 
     # One query for all markets, so that the mart has a single writer.
     tagged = stack(rows.withColumn("mercado", F.lit(market.name)) for market, rows in raw.items())
@@ -48,15 +42,15 @@ def _rows_of(tagged: DataFrame, market: Market) -> DataFrame:
     return tagged.where(F.col("mercado") == market.name).selectExpr(*market.raw_schema.names)
 
 
-def _keep_if_current(rows: DataFrame, their_newest: list[str], table: Table, label: str) -> bool:
-    """Store the rows that belong to the market's two newest files so far; tell whether there were any."""
-    known = table.manifest().notes.get("current_files", [])
-    current = sorted({*known, *their_newest})[-staging.FILES_PER_CYCLE :]
-    affected = any(file_id in current for file_id in their_newest)
-    is_current, notes = F.col("archivo_fuente").isin(*current), {"current_files": current}
-    if any(file_id not in current for file_id in known):
-        # Shed the overtaken file. A replay would append these rows again, but repeats don't change the mart.
-        table.replace(table.read().union(rows).where(is_current), notes)
-    elif affected or not table.exists():
-        table.append(rows.where(is_current), label, notes)
+def _keep_if_current(batch: DataFrame, recent: Table, label: str) -> bool:
+    """Store the rows that belong to their market's two newest files so far; tell whether there were any."""
+    known = {AuditFile(*file) for file in recent.manifest().notes.get("files", [])}
+    arrived = set(file_sizes(batch))
+    current = newest_of(known | arrived, FILES_PER_CYCLE)
+    affected = not arrived.isdisjoint(current)
+    if not known.issubset(current):
+        # Shed the overtaken file. A replay would append the batch again, but repeats don't change the mart.
+        recent.replace(runner.read_by_file(recent).union(batch).where(in_files(current)), {"files": current})
+    elif affected or not recent.exists():
+        recent.append(batch.where(in_files(current)), label, {"files": current})
     return affected

@@ -19,10 +19,11 @@ def start(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> Str
     just the cycles on either side of it, which also withdraws any flags that they disprove.
     """
     seen = warehouse.table("streaming", "keys_per_file", "mercado", "archivo_fuente")
+    retracted = incremental.cycle_table(warehouse, _NAME)
 
     def reconcile(keys: DataFrame, label: str) -> None:
         seen.append(keys, label)
-        incremental.update_cycles(seen.read(), incremental.cycle_table(warehouse, _NAME), [cycles.RETRACTED])
+        incremental.update_cycles(runner.read_by_file(seen), retracted, [cycles.RETRACTED])
 
     return runner.start(cycles.reported_keys(raw), warehouse, _NAME, reconcile, every)
 

@@ -11,6 +11,7 @@ from airtally.schemas import INBOX_LINES
 from airtally.sources.inputs import as_inbox_lines, table_path
 from airtally.sources.location import Location
 from airtally.sources.scratch import short_lived
+from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 
 
@@ -32,6 +33,11 @@ def drop_folder_stream(spark: SparkSession, folder: str, line_separator: str | N
     return as_inbox_lines(spark.readStream.text(folder, lineSep=line_separator))
 
 
+def read_by_file(table: Table) -> DataFrame:
+    """A table that is partitioned by `archivo_fuente`, with an empty id restored: partitions store it as null."""
+    return table.read().fillna({"archivo_fuente": ""})
+
+
 def start(
     stream: DataFrame, warehouse: Warehouse, name: str, process: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:

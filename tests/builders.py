@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally import schemas
-from airtally.markets import Market
+from airtally.markets import BRASIL, MEXICO, Market, RawTables
 
 LOADED_AT = datetime(2024, 9, 1, 10, tzinfo=UTC)
 
@@ -83,6 +83,10 @@ def frame(spark: SparkSession, schema: StructType | str, rows: list[dict] | list
     return spark.createDataFrame(_arrow(schema, named), schema)
 
 
+def raw_tables(spark: SparkSession, brazilian: list[dict], mexican: list[dict] | None = None) -> RawTables:
+    return {BRASIL: frame(spark, BRASIL.raw_schema, brazilian), MEXICO: frame(spark, MEXICO.raw_schema, mexican or [])}
+
+
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     """Add one Parquet file to an input table of a data folder."""
     path = Path(folder, f"{table}.parquet")

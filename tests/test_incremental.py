@@ -5,10 +5,9 @@ from datetime import date
 import pytest
 
 from airtally.jobs import incremental
-from airtally.markets import BRASIL, MEXICO
 from airtally.plans import cycles, history
 from airtally.sources.inputs import read_raw
-from tests.builders import brasil, frame, tuples
+from tests.builders import brasil, raw_tables, tuples
 from tests.compare import assert_same_rows, stated
 
 # One file is missing, and the newest lacks some rows.
@@ -21,17 +20,13 @@ def raw(spark, tangled_dir):
     return lambda condition="true": {market: rows.where(condition) for market, rows in tables.items()}
 
 
-def newer_files(computed):
-    return [(cycle.newer.market, cycle.newer.file_id) for cycle in computed]
-
-
 def test_a_new_file_adds_only_its_cycle(raw, warehouse, tangled_dir):
     table = incremental.cycle_table(warehouse)
     incremental.update_cycles(cycles.reported_keys(raw("archivo_fuente < '20250310'")), table)
     earlier = set(table.folders())
 
     computed = incremental.update_cycles(cycles.reported_keys(raw()), table)
-    assert newer_files(computed) == [("BRASIL", "20250310"), ("MEXICO", "20250310")]
+    assert computed == [("BRASIL", "20250310"), ("MEXICO", "20250310")]
     assert earlier < set(table.folders())
     assert incremental.update_cycles(cycles.reported_keys(raw()), table) == []
     assert_same_rows(table.read(), stated("reconcile_increment", tangled_dir))
@@ -42,10 +37,18 @@ def test_late_files_and_rows_replace_their_cycles_and_a_restart_does_the_rest(ra
     incremental.update_cycles(cycles.reported_keys(raw(INCOMPLETE)), table)
     with stopping("cycle_flags", nth=2):
         incremental.update_cycles(cycles.reported_keys(raw()), table, cycles_per_step=3)
-    assert newer_files(incremental.update_cycles(cycles.reported_keys(raw()), table)) == [("MEXICO", "20250310")]
+    assert incremental.update_cycles(cycles.reported_keys(raw()), table) == [("MEXICO", "20250310")]
     assert_same_rows(table.read(), stated("reconcile_increment", tangled_dir))
 
 
+def test_a_cycle_whose_retractions_are_all_disproved_is_emptied(spark, warehouse):
+    rows = [brasil(file_id, f"{day}/8/2024", "10:00:00") for file_id in ("20240803", "20240804") for day in (1, 2)]
+    table = incremental.cycle_table(warehouse)
+    for arrived, retracted in [(rows[:-1], [(date(2024, 8, 2),)]), (rows, [])]:
+        incremental.update_cycles(cycles.reported_keys(raw_tables(spark, arrived)), table, [cycles.RETRACTED])
+        assert tuples(table.read(), "fecha_emision") == retracted
+
+
 def test_history_takes_late_files_and_rows_and_survives_a_stop(raw, warehouse, tangled_dir, stopping):
     table = incremental.history_table(warehouse)
     incremental.update_history(raw(INCOMPLETE), table)
@@ -67,8 +70,7 @@ def test_history_flags_a_dropped_day_and_rewrites_no_settled_one(spark, warehous
     table = incremental.history_table(warehouse)
 
     def merge(brazilian):
-        tables = {BRASIL: frame(spark, BRASIL.raw_schema, brazilian), MEXICO: frame(spark, MEXICO.raw_schema, [])}
-        incremental.update_history(tables, table)
+        incremental.update_history(raw_tables(spark, brazilian), table)
         return table.manifest().folders["2024-08-01"]
 
     assert merge(rows[:-2]) == merge(rows)

@@ -6,14 +6,13 @@ from datetime import date
 import pytest
 
 from airtally import schemas
-from airtally.markets import BRASIL, MEXICO
 from airtally.plans import costs
 from airtally.plans.mart import build_mart, valid_spots
 from airtally.plans.reconcile import reconcile_raw
 from airtally.reports import dashboard
 from airtally.sources.inputs import Dictionaries
 from tests import tangled
-from tests.builders import brasil, frame, mexico, tuples, write_folder
+from tests.builders import brasil, frame, mexico, raw_tables, tuples, write_folder
 from tests.compare import assert_same_rows, stated
 
 OLD, DIA1, DIA2 = "20240830", "20240831", "20240901"
@@ -40,10 +39,6 @@ MEXICAN = [
 ]
 
 
-def raw_tables(spark, brazilian, mexican=()):
-    return {BRASIL: frame(spark, BRASIL.raw_schema, brazilian), MEXICO: frame(spark, MEXICO.raw_schema, mexican)}
-
-
 @pytest.fixture(scope="module")
 def mart(spark):
     channels = [

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from airtally.markets import MARKETS
-from airtally.plans import names
+from airtally.plans import cycles, names
+from airtally.plans.audit_files import AuditFile, in_files
 from airtally.plans.mart import mart_from_folder, valid_spots
 from airtally.plans.reconcile import reconcile_raw
 from airtally.reports import dashboard
@@ -14,8 +15,9 @@ from tests.compare import assert_same_rows, stated
 
 
 @pytest.fixture
-def final_plan(capsys):
+def final_plan(capsys, settings):
     """The plan that a DataFrame ends up being executed with."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
 
     def plan(rows):
         rows.collect()
@@ -25,13 +27,16 @@ def final_plan(capsys):
     return plan
 
 
-def test_reconciliation_skips_old_partitions_and_reduces_before_each_shuffle(
-    spark, tangled_dir, tmp_path, final_plan, settings
-):
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, tangled_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("partitioned"))
     for market, rows in read_raw(spark, tangled_dir).items():
-        rows.write.parquet(table_path(str(tmp_path), market.raw_table), partitionBy="archivo_fuente")
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-    spots = reconcile_raw(read_raw(spark, str(tmp_path)))
+        rows.write.parquet(table_path(folder, market.raw_table), partitionBy="archivo_fuente")
+    return folder
+
+
+def test_reconciliation_skips_old_files_and_reduces_before_shuffling(spark, tangled_dir, partitioned_dir, final_plan):
+    spots = reconcile_raw(read_raw(spark, partitioned_dir))
     plan = final_plan(spots)
 
     scans = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
@@ -41,6 +46,13 @@ def test_reconciliation_skips_old_partitions_and_reduces_before_each_shuffle(
     assert_same_rows(spots, stated("reconcile_audits", tangled_dir))
 
 
+def test_a_new_cycle_reads_only_its_two_files(spark, partitioned_dir, final_plan):
+    files = [AuditFile("BRASIL", "20250309"), AuditFile("BRASIL", "20250310"), AuditFile("MEXICO", "20250307")]
+    plan = final_plan(cycles.reported_keys(read_raw(spark, partitioned_dir)).where(in_files(files)))
+    scans = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+    assert [re.findall(r"2025\d{4}", scan) for scan in scans] == [["20250309", "20250310"], ["20250307"]]
+
+
 def test_a_report_pays_only_for_the_columns_and_lookups_it_uses(spark, tangled_dir, final_plan):
     spots = valid_spots(mart_from_folder(spark, tangled_dir))
     counting = final_plan(dashboard.hourly_heatmap(spots))

@@ -6,6 +6,7 @@ from airtally import sql
 from airtally.cli import named_queries
 from airtally.quality import queries as quality_queries
 from airtally.reports import queries as report_queries
+from tests.builders import brasil, mexico, write_folder
 from tests.compare import assert_same_rows, stated
 
 QUERIES = named_queries()
@@ -30,6 +31,16 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), stated(name, empty_dir))
 
 
+@pytest.mark.parametrize("name", ["merge_spot_history", "stream_retractions", "stream_mart_refresh", "export_mart_csv"])
+def test_on_ids_and_dates_that_make_awkward_partitions(spark, tmp_path, name):
+    # Made up for the test.
+    days = ["1/1/0001", "10/10/1582", "31/12/9999", None]
+    brazilian = [brasil(file_id, day, "10:00:00", marca=file_id) for file_id in ("", "2025/03 [*]%41") for day in days]
+    mexican = [mexico(file_id, "2025-03-09 02:30:00", marca=file_id) for file_id in ("007", "1e3", "7")]
+    data_dir = write_folder(tmp_path, raw_brasil=brazilian, raw_mexico=mexican)
+    assert_same_rows(QUERIES[name](spark, data_dir), stated(name, data_dir))
+
+
 @pytest.mark.parametrize("name", ["ingest_report", "build_mart", "dashboard_refresh", "stream_audit_files"])
 def test_on_the_sample(spark, sample_dir, name):
     assert_same_rows(QUERIES[name](spark, sample_dir), stated(name, sample_dir))

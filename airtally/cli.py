@@ -62,9 +62,12 @@ def _run(args: argparse.Namespace) -> None:
     query = named_queries().get(args.query)
     if query is None:
         raise argparse.ArgumentTypeError(f"there is no query {args.query!r}; `list` shows them all")
-    options = {"target": args.warehouse} if args.warehouse else {}
-    if options and "target" not in inspect.signature(query).parameters:
+    accepted = inspect.signature(query).parameters
+    if args.warehouse and "target" not in accepted:
         raise argparse.ArgumentTypeError(f"{args.query} stores nothing; to report on a warehouse, pass it as --data")
+    if args.every and "every" not in accepted:
+        raise argparse.ArgumentTypeError(f"{args.query} is not a stream")
+    options = {name: value for name, value in [("target", args.warehouse), ("every", args.every)] if value}
     _deliver(query(_session(args), args.data, **options), args)
 
 
@@ -120,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--warehouse", help="where a job keeps its tables; by default a new folder")
+    run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, and look for new files this often")
 
     ingest = add("ingest", _ingest, "load the provider's CSV files that aren't loaded yet", stored)
     ingest.add_argument("folder", help="the folder that the files are delivered to")

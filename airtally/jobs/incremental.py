@@ -32,17 +32,23 @@ def history_table(warehouse: Warehouse) -> Table:
 
 
 def update_cycles(
-    keys: DataFrame, table: Table, statuses: Sequence[str] = cycles.STATUSES, cycles_per_step: int = CYCLES_PER_STEP
+    keys: DataFrame,
+    table: Table,
+    statuses: Sequence[str] = cycles.STATUSES,
+    redo: Sequence[AuditFile] = (),
+    cycles_per_step: int = CYCLES_PER_STEP,
 ) -> list[AuditFile]:
     """Compute and store the flags of the cycles that are missing or out of date; return their newer files.
 
-    Only rows with one of the `statuses` are stored. Other cycles' partitions are neither read nor rewritten.
+    The cycles that end in a file of `redo` are repeated in any case. Only rows with one of the `statuses` are
+    stored. Other cycles' partitions are neither read nor rewritten.
     """
     sizes = file_sizes(keys)
     predecessor = {newer: older for older, newer in pairwise(sizes) if older.market == newer.market}
     basis = {newer: [*older, sizes[older], newer.file_id, sizes[newer]] for newer, older in predecessor.items()}
-    done = [stored for stored in table.manifest().notes.get("cycles", []) if stored in basis.values()]
-    pending = [newer for newer in predecessor if basis[newer] not in done]
+    stored = table.manifest().notes.get("cycles", [])
+    pending = [newer for newer in basis if basis[newer] not in stored or newer in redo]
+    done = [basis[newer] for newer in basis if newer not in pending]
     if table.exists() and not pending:
         return []
 

@@ -114,11 +114,13 @@ def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     return refresh.refresh_daily(read_inbox(spark, data_dir), work).mart
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the mart and compute every figure of the dashboard's opening view from the extract."""
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: dashboard.View = dashboard.OPENING_VIEW
+) -> DataFrame:
+    """Export the mart and compute every figure of a dashboard view, by default all valid spots, from the extract."""
     warehouse = Warehouse.open(spark, target)
     export_mart_csv(spark, data_dir, warehouse.root)
-    return refresh.dashboard_from_extract(warehouse)
+    return refresh.dashboard_from_extract(warehouse, view)
 
 
 def dashboard_filter_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -34,6 +34,7 @@ def test_dashboard_takes_filters(spark, warehouse, tmp_path):
         (["run", "nonsense", "--data"], "there is no query"),
         (["run", "top_brands", "--warehouse", "somewhere", "--data"], "stores nothing"),
         (["run", "top_brands", "--data"], "raw_brasil.parquet"),
+        (["run", "build_mart", "--every", "1 minute", "--data"], "not a stream"),
         (["dashboard", "--warehouse"], "extracts/spots"),
     ],
 )

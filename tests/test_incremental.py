@@ -20,7 +20,7 @@ def raw(spark, tangled_dir):
     return lambda condition="true": {market: rows.where(condition) for market, rows in tables.items()}
 
 
-def test_a_new_file_adds_only_its_cycle(raw, warehouse, tangled_dir):
+def test_a_new_file_adds_only_its_cycle_and_repeating_it_doubles_nothing(raw, warehouse, tangled_dir):
     table = incremental.cycle_table(warehouse)
     incremental.update_cycles(cycles.reported_keys(raw("archivo_fuente < '20250310'")), table)
     earlier = set(table.folders())
@@ -29,6 +29,7 @@ def test_a_new_file_adds_only_its_cycle(raw, warehouse, tangled_dir):
     assert computed == [("BRASIL", "20250310"), ("MEXICO", "20250310")]
     assert earlier < set(table.folders())
     assert incremental.update_cycles(cycles.reported_keys(raw()), table) == []
+    assert incremental.update_cycles(cycles.reported_keys(raw()), table, redo=computed[:1]) == computed[:1]
     assert_same_rows(table.read(), stated("reconcile_increment", tangled_dir))
 
 

@@ -56,15 +56,15 @@ def sightings(raw: RawTables) -> DataFrame:
     )
 
 
-def fit(history: DataFrame) -> PipelineModel:
-    """Fit the model to the `sightings` whose outcome is known."""
+def fit(history: DataFrame, hash_slots: int = 2**16) -> PipelineModel:
+    """Fit the model to the `sightings` whose outcome is known. `hash_slots` should far outnumber the channels."""
     examples = _features(history.where("retracted IS NOT NULL"), next_audit=clock.file_date(F.col("next_file")))
     observed = examples.groupBy(*_FEATURES, F.col("retracted").cast("double").alias("label")).count()
     # One featureless example of each outcome keeps the fit defined when history shows only one, or none.
     prior = history.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
     cells = materialize(observed.unionByName(prior, allowMissingColumns=True))
 
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**16)
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=hash_slots)
     penalty = _PRIOR_PRECISION / cells.agg(F.sum("count")).first()[0]
     regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30)
     return PipelineModel([hasher, regression.fit(hasher.transform(cells))])

@@ -36,8 +36,11 @@ def with_split(spots: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     return spots.withColumn("split", F.when(priced & recent, "test").when(priced, "train").otherwise("unpriced"))
 
 
-def fit(priced: DataFrame) -> PipelineModel:
-    """Fit the model to spots with a positive real cost. Without any, it predicts one dollar."""
+def fit(priced: DataFrame, hash_slots: int = 2**17) -> PipelineModel:
+    """Fit the model to spots with a positive real cost. Without any, it predicts one dollar.
+
+    Effects are hashed into `hash_slots`, which should be well above the number of channels and cities.
+    """
     examples = _features(priced.where("costo_usd_real < double('inf')")).withColumn("label", F.log("costo_usd_real"))
     cells = materialize(
         _tame_outliers(examples).groupBy(*_FEATURES).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
@@ -51,7 +54,7 @@ def fit(priced: DataFrame) -> PipelineModel:
     # The usual kind of spot gets no effect of its own, so another market's unknown kinds are priced like it.
     baseline = SQLTransformer(statement=f"SELECT *, nullif(kind, '{usual_kind}') AS unusual_kind FROM __THIS__")
     inputs = [name if name != "kind" else "unusual_kind" for name in _FEATURES]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**17)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=hash_slots)
     regression = LinearRegression(
         weightCol="weight", regParam=_PRIOR_SPOTS / (n_spots or 1), standardization=False, solver="l-bfgs", maxIter=30
     )

@@ -55,6 +55,25 @@ def reinstated_spots(keys: DataFrame) -> DataFrame:
     )
 
 
+def multi_city_airings(raw: RawTables) -> DataFrame:
+    """Per audit file and channel, the spots seen in several cities, each of which the mart counts only once.
+
+    `uncounted_cost` is their real cost in all cities but the dearest, taking each city's highest reported cost.
+    """
+    sighting = ["archivo_fuente", *SPOT_KEY]
+    return (
+        cycles.reported_keys(raw, also=["localidad", "costo_usd_real"])
+        .where("localidad IS NOT NULL")
+        .groupBy(*sighting, "localidad")
+        .agg(F.max("costo_usd_real").alias("cost"))
+        .groupBy(*sighting)
+        .agg(F.expr("count(*) - 1 AS other_cities"), F.expr("sum(cost) - max(cost) AS other_cost"))
+        .where("other_cities > 0")
+        .groupBy(*cycles.AUDIT_FILE, "canal_raw")
+        .agg(spot_count(), F.sum("other_cities").alias("extra_airings"), total("other_cost").alias("uncounted_cost"))
+    )
+
+
 def silent_corrections(raw: RawTables) -> DataFrame:
     """The spots in both current files whose cost, aired seconds or sector the newer file changed."""
     unified = unify(staging.stage(raw).values()).selectExpr(*mart.SOURCE_COLUMNS)

@@ -94,6 +94,11 @@ def reinstated_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider.reinstated_spots(cycles.reported_keys(read_raw(spark, data_dir)))
 
 
+def multi_city_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airings and cost per channel that the mart leaves out because a spot seen in two cities is one spot."""
+    return provider.multi_city_airings(read_raw(spark, data_dir))
+
+
 def spot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed spots whose cost, aired seconds or sector the newest file silently changed."""
     return provider.silent_corrections(read_raw(spark, data_dir))

@@ -45,12 +45,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, content: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):

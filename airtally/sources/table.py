@@ -126,4 +126,4 @@ class Table:
         schema = rows.schema.toNullable().jsonValue()
         manifest = Manifest(current.number + 1, schema, folders, current.notes | (notes or {}))
         file = Location(self.spark, f"{self.path}/_manifests/{manifest.number:08d}.json")
-        file.create_text(json.dumps(asdict(manifest)))
+        file.create(json.dumps(asdict(manifest)).encode())

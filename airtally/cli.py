@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs import queries as job_queries
 from airtally.jobs.ingest import load_deliveries
-from airtally.jobs.refresh import dashboard_from_extract
+from airtally.jobs.refresh import chart_table, dashboard_from_extract
 from airtally.learning import queries as learning_queries
+from airtally.markets import MARKETS
 from airtally.quality import queries as quality_queries
 from airtally.quality.suite import check_warehouse
+from airtally.reports import charts
 from airtally.reports import queries as report_queries
 from airtally.reports.dashboard import View
 from airtally.session import cluster_session, local_session
-from airtally.sources.inputs import read_drop_folder
+from airtally.sources.drop_folder import read_drop_folder
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming import queries as streaming_queries
+from airtally.streaming.ingest import watch
 
 # Exit statuses besides 0.
 CHECKS_FAILED = 1
@@ -28,6 +31,14 @@ UNUSABLE_REQUEST = 2
 
 _WRONG_PATHS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
+# What to say of a query that is given an option which it doesn't have.
+_REFUSALS = {
+    "every": "is not a stream",
+    "view": "takes no filters",
+    "factors": "takes no factor",
+    "known_spend": "takes no known spend",
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's `queries` module."""
@@ -62,19 +73,25 @@ def _run(args: argparse.Namespace) -> None:
     query = named_queries().get(args.query)
     if query is None:
         raise argparse.ArgumentTypeError(f"there is no query {args.query!r}; `list` shows them all")
-    accepted = inspect.signature(query).parameters
-    if args.warehouse and "target" not in accepted:
-        raise argparse.ArgumentTypeError(f"{args.query} stores nothing; to report on a warehouse, pass it as --data")
-    if args.every and "every" not in accepted:
-        raise argparse.ArgumentTypeError(f"{args.query} is not a stream")
-    options = {name: value for name, value in [("target", args.warehouse), ("every", args.every)] if value}
+    options = {
+        "target": args.warehouse,
+        "every": args.every,
+        "view": _view(args),
+        "factors": dict(args.factor),
+        "known_spend": dict(args.known_spend),
+    }
+    options = {name: value for name, value in options.items() if value}
+    for name in options.keys() - inspect.signature(query).parameters.keys():
+        raise argparse.ArgumentTypeError(f"{args.query} {_REFUSALS[name]}")
     _deliver(query(_session(args), args.data, **options), args)
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    spark = _session(args)
-    lines = read_drop_folder(spark, args.folder, "\r\n" if args.crlf else None)
-    for market, rows in load_deliveries(lines, Warehouse.open(spark, args.warehouse)).items():
+    warehouse = Warehouse.open(_session(args), args.warehouse)
+    if args.every:
+        watch(args.folder, warehouse, args.every).awaitTermination()
+        return
+    for market, rows in load_deliveries(read_drop_folder(warehouse.spark, args.folder), warehouse).items():
         print(f"{market.name}: {rows.count()} new rows")
 
 
@@ -85,8 +102,28 @@ def _check(args: argparse.Namespace) -> int:
 
 
 def _dashboard(args: argparse.Namespace) -> None:
-    view = View(**{field.name: getattr(args, field.name) for field in dataclasses.fields(View)})
-    _deliver(dashboard_from_extract(Warehouse.open(_session(args), args.warehouse), view), args)
+    warehouse, view = Warehouse.open(_session(args), args.warehouse), _view(args) or View()
+    if args.panel:
+        _deliver(charts.one_chart(chart_table(warehouse).read(), args.panel, view), args)
+    else:
+        _deliver(dashboard_from_extract(warehouse, view), args)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in Warehouse.open(_session(args), args.warehouse).superseded_folders():
+        print(folder)
+
+
+def _view(args: argparse.Namespace) -> View | None:
+    chosen = {field.name: value for field in dataclasses.fields(View) if (value := getattr(args, field.name))}
+    return View(**chosen) if chosen else None
+
+
+def _market_figure(text: str) -> tuple[str, float]:
+    name, _, figure = text.partition("=")
+    if name not in (market.name for market in MARKETS):
+        raise argparse.ArgumentTypeError(f"there is no market {name!r}")
+    return name, float(figure)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -112,6 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the whole result to this new folder, as Parquet")
     result.add_argument("--rows", type=int, default=20, help="without --output, how many rows to show")
 
+    view = argparse.ArgumentParser(add_help=False)
+    for field in dataclasses.fields(View):
+        view.add_argument(f"--{field.name.replace('_', '-')}", choices=View.CLOSED_LISTS.get(field.name))
+
     def add(name: str, command: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, parents=list(parents))
         subparser.set_defaults(command=command)
@@ -119,20 +160,23 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", _list, "list the queries")
 
-    run = add("run", _run, "run a query or job by name", session, result)
+    run = add("run", _run, "run a query or job by name", session, result, view)
     run.add_argument("query")
     run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--warehouse", help="where a job keeps its tables; by default a new folder")
+    run.add_argument("--warehouse", help="the folder of stored tables; by default a new one")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, and look for new files this often")
+    per_market = {"action": "append", "default": [], "type": _market_figure, "metavar": "MARKET=NUMBER"}
+    run.add_argument("--factor", help="a market's price factor, instead of one fitted to bills", **per_market)
+    run.add_argument("--known-spend", help="a market's total spend, to fit its price factor to", **per_market)
 
     ingest = add("ingest", _ingest, "load the provider's CSV files that aren't loaded yet", stored)
     ingest.add_argument("folder", help="the folder that the files are delivered to")
-    ingest.add_argument("--crlf", action="store_true", help="only CR LF ends a record, so fields may hold line feeds")
+    ingest.add_argument("--every", metavar="INTERVAL", help="keep running, and look for new files this often")
 
     add("check", _check, "run the data checks on the stored models; exit with 1 if any fails", stored)
 
-    dashboard = add("dashboard", _dashboard, "compute the dashboard's figures from the CSV extract", stored, result)
-    for field in dataclasses.fields(View):
-        option = f"--{field.name.replace('_', '-')}"
-        dashboard.add_argument(option, default=field.default, choices=View.CLOSED_LISTS.get(field.name))
+    dashboard = add("dashboard", _dashboard, "compute the dashboard's figures from the extract", stored, result, view)
+    dashboard.add_argument("--panel", choices=charts.CHARTS, help="look up one of the stored charts instead")
+
+    add("superseded", _superseded, "list the data folders that no table uses any more", stored)
     return parser

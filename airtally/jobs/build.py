@@ -8,54 +8,54 @@ from pyspark.sql import functions as F
 
 from airtally import models
 from airtally.concurrency import together
-from airtally.markets import RawTables
 from airtally.operators.joins import stack
 from airtally.plans import costs, mart, names, reconcile, staging
 from airtally.plans.unify import unify
-from airtally.sources import catalog
-from airtally.sources.inputs import Dictionaries
 from airtally.sources.scratch import short_lived
+from airtally.sources.table import Notes
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def publish_mart(raw: RawTables, dictionaries: Dictionaries, warehouse: Warehouse) -> DataFrame:
+def publish_mart(work: Workspace) -> DataFrame:
     """Replace the stored mart with one built from the inputs, without storing the steps, and return it."""
+    warehouse, inputs, dictionaries = work.warehouse, work.state(), work.dictionaries()
     with short_lived(warehouse.spark):
         rows, _ = together(
             warehouse.spark,
-            partial(mart.build_mart, raw, dictionaries),
+            partial(mart.build_mart, work.recent_raw(), dictionaries),
             partial(report_repeated_keys, warehouse, dictionaries.channels, dictionaries.brands),
         )
-        return store_mart(rows, warehouse)
+        return store_mart(rows, warehouse, inputs)
 
 
-def store_mart(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_mart(rows: DataFrame, warehouse: Warehouse, inputs: Notes | None = None) -> DataFrame:
     """Replace the stored mart, partitioned by date and clustered by market, medium and daypart."""
-    return models.MART.store(warehouse, mart.cluster_for_storage(mart.project_mart(rows)))
+    return models.MART.store(warehouse, mart.cluster_for_storage(mart.project_mart(rows)), inputs)
 
 
-def build_layers(raw: RawTables, dictionaries: Dictionaries, warehouse: Warehouse) -> DataFrame:
+def build_layers(work: Workspace) -> DataFrame:
     """Replace all nine models, each built from the stored ones before it, and return the mart."""
+    warehouse, inputs, dictionaries = work.warehouse, work.state(), work.dictionaries()
+
+    def store(model: models.Model, rows: DataFrame) -> DataFrame:
+        return model.store(warehouse, rows, inputs)
+
+    markets = staging.stage(work.recent_raw())
     *staged, _ = together(
         warehouse.spark,
-        *(partial(models.STAGED[market.name].store, warehouse, rows) for market, rows in staging.stage(raw).items()),
+        *(partial(store, models.STAGED[market.name], rows) for market, rows in markets.items()),
         partial(report_repeated_keys, warehouse, dictionaries.channels, dictionaries.brands),
     )
-    spots = models.UNIFIED.store(warehouse, unify(staged))
-    spots = models.RECONCILED.store(warehouse, reconcile.reconcile(spots))
-    spots = models.WITH_DAYPARTS.store(warehouse, mart.assign_daypart(spots))
-    spots = models.WITH_COSTS.store(warehouse, costs.impute_costs(spots))
-    spots = models.WITH_CHANNELS.store(warehouse, names.normalize_channels(spots, dictionaries.channels))
-    spots = models.WITH_BRANDS.store(warehouse, names.normalize_brands(spots, dictionaries.brands))
-    return store_mart(spots, warehouse)
-
-
-def register_layers(warehouse: Warehouse, prefix: str = "airtally") -> None:
-    """Show the stored models in the session's catalog, as `<prefix>_<layer>.<table>`."""
-    for model in models.MODELS:
-        catalog.register(model.table(warehouse), f"{prefix}_{model.layer}", model.table_name)
+    spots = store(models.UNIFIED, unify(staged))
+    spots = store(models.RECONCILED, reconcile.reconcile(spots))
+    spots = store(models.WITH_DAYPARTS, mart.assign_daypart(spots))
+    spots = store(models.WITH_COSTS, costs.impute_costs(spots))
+    spots = store(models.WITH_CHANNELS, names.normalize_channels(spots, dictionaries.channels))
+    spots = store(models.WITH_BRANDS, names.normalize_brands(spots, dictionaries.brands))
+    return store_mart(spots, warehouse, inputs)
 
 
 def layer_sizes(warehouse: Warehouse) -> DataFrame:

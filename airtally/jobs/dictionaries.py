@@ -6,15 +6,24 @@ from airtally import models
 from airtally.concurrency import together
 from airtally.jobs.build import store_mart
 from airtally.plans import edits as edit_plans
+from airtally.plans.names import all_entries
 from airtally.schemas import BRAND_TABLE, CHANNEL_TABLE
-from airtally.sources.inputs import Dictionaries
+from airtally.sources.inputs import read_dictionaries
 from airtally.sources.scratch import materialize
-from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 
 
-def apply_edits(dictionaries: Dictionaries, edits: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store both dictionaries with the `edits` applied, set unusable edits aside, and return the entries."""
-    entries = materialize(edit_plans.edited_entries(dictionaries, edits))
+def apply_edits(edits: DataFrame, work: Workspace) -> DataFrame:
+    """Add the `edits` to those applied before, set unusable ones aside, and return the entries that result.
+
+    The edits are kept, not merged away: every later run lays them over the hand-kept dictionaries as these are then.
+    """
+    warehouse = work.warehouse
+    known = edits.unionByName(warehouse.edits.read()) if warehouse.edits.exists() else edits
+    deciding = warehouse.edits.replace(edit_plans.deciding_edits(known))
+    kept = read_dictionaries(warehouse.spark, work.data_dir)
+    entries = edit_plans.overlay(all_entries(kept.channels, kept.brands), deciding)
+    entries = materialize(edit_plans.one_entry_per_key(entries))
     updated = edit_plans.as_dictionaries(entries)
     together(
         warehouse.spark,
@@ -25,8 +34,10 @@ def apply_edits(dictionaries: Dictionaries, edits: DataFrame, warehouse: Warehou
     return entries
 
 
-def relabel_stored_mart(dictionaries: Dictionaries, warehouse: Warehouse) -> DataFrame:
+def relabel_stored_mart(work: Workspace) -> DataFrame:
     """Resolve the stored mart's names again without touching raw data; return its rows with `relabelled`."""
-    relabelled = edit_plans.relabel(models.MART.read(warehouse), dictionaries)
-    store_mart(relabelled, warehouse)
+    built = models.MART.built_from(work.warehouse)
+    inputs = built and built | {"names": work.state()["names"]}
+    relabelled = materialize(edit_plans.relabel(models.MART.read(work.warehouse), work.dictionaries()))
+    store_mart(relabelled, work.warehouse, inputs)
     return relabelled

@@ -1,21 +1,23 @@
 """Tables that outlast the two-file window, updated at the cost of what is new.
 
-Raw tables only grow, so a file's row count tells whether it has changed. Each table remembers, in the same step
-that publishes its rows, the counts it was computed from. A run works on the difference, whether that is today's
-file, a late file, late rows of an old file or the remainder of a run that stopped.
+Raw tables only grow, so a file's size tells whether it has changed; see `Workspace.audit_files`. Each table remembers,
+in the same step that publishes its rows, the sizes it was computed from. A run works on the difference, whether that is
+today's file, a late file, late rows of an old file or the remainder of a run that stopped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.markets import RawTables
+from airtally.operators.joins import stack
 from airtally.plans import cycles, history, staging
-from airtally.plans.audit_files import AuditFile, file_sizes, in_files, newest_of
+from airtally.plans.audit_files import AuditFile, FileSizes, file_sizes, in_files, newest_of, on_dates_of
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
 
 # A backlog is worked off in steps of this many cycles, each kept if a later one fails.
 CYCLES_PER_STEP = 16
@@ -37,15 +39,14 @@ def update_cycles(
     statuses: Sequence[str] = cycles.STATUSES,
     redo: Sequence[AuditFile] = (),
     cycles_per_step: int = CYCLES_PER_STEP,
+    sizes: FileSizes | None = None,
 ) -> list[AuditFile]:
     """Compute and store the flags of the cycles that are missing or out of date; return their newer files.
 
     The cycles that end in a file of `redo` are repeated in any case. Only rows with one of the `statuses` are
-    stored. Other cycles' partitions are neither read nor rewritten.
+    stored. Other cycles' partitions are neither read nor rewritten, unless the files' `sizes` have to be counted.
     """
-    sizes = file_sizes(keys)
-    predecessor = {newer: older for older, newer in pairwise(sizes) if older.market == newer.market}
-    basis = {newer: [*older, sizes[older], newer.file_id, sizes[newer]] for newer, older in predecessor.items()}
+    basis = _cycle_bases(file_sizes(keys) if sizes is None else sizes)
     stored = table.manifest().notes.get("cycles", [])
     pending = [newer for newer in basis if basis[newer] not in stored or newer in redo]
     done = [basis[newer] for newer in basis if newer not in pending]
@@ -54,21 +55,32 @@ def update_cycles(
 
     # Without any cycle, one empty step still creates the table.
     for step in list(batched(pending, cycles_per_step)) or [()]:
-        flags = cycles.cycle_flags(keys.where(in_files([*step, *map(predecessor.get, step)])))
+        flags = _flags_of(keys, {newer: basis[newer] for newer in step})
         done += map(basis.get, step)
-        wanted = in_files(step, "archivo_dia2") & F.col("status").isin(*statuses)
-        table.replace_partitions(flags.where(wanted), cleared=step, notes={"cycles": done})
+        table.replace_partitions(flags.where(F.col("status").isin(*statuses)), cleared=step, notes={"cycles": done})
     return pending
 
 
-def update_history(raw: RawTables, table: Table) -> list[AuditFile]:
+def current_flags(work: Workspace, newest_only: bool = False) -> DataFrame:
+    """The flags of all cycles, or of each market's newest: as stored where that is up to date, else computed."""
+    table, basis = cycle_table(work.warehouse), _cycle_bases(work.audit_files())
+    wanted = newest_of(basis) if newest_only else list(basis)
+    stored = table.manifest().notes.get("cycles", [])
+    missing = {newer: basis[newer] for newer in wanted if basis[newer] not in stored}
+    parts = [table.read().where(in_files(set(wanted) - set(missing), "archivo_dia2"))] if table.exists() else []
+    if missing or not parts:
+        parts.append(_flags_of(cycles.reported_keys(work.raw()), missing))
+    return stack(parts)
+
+
+def update_history(raw: RawTables, table: Table, sizes: FileSizes | None = None) -> list[AuditFile]:
     """Merge the files that are new or have grown into the spot history, and return those files.
 
     New spots are inserted, reported ones updated and dropped ones flagged; none is deleted. Only the airing dates
     that this touches are rewritten.
     """
     keys = cycles.reported_keys(raw)
-    sizes = file_sizes(keys)
+    sizes = file_sizes(keys) if sizes is None else sizes
     merged = {AuditFile(*file): n_rows for file, n_rows in table.manifest().notes.get("files", [])}
     pending = [file for file in sizes if sizes[file] != merged.get(file)]
 
@@ -78,7 +90,7 @@ def update_history(raw: RawTables, table: Table) -> list[AuditFile]:
             return []
         # Spots of the files that were newest so far may lose their validity without being reported again.
         at_risk = stored.where(in_files(newest_of(merged))).select("fecha_emision")
-        stored = stored.where(_on_dates_of(at_risk.union(keys.where(in_files(pending)).select("fecha_emision"))))
+        stored = stored.where(on_dates_of(at_risk.union(keys.where(in_files(pending)).select("fecha_emision"))))
     ids = {market: [file.file_id for file in pending if file.market == market.name] for market in raw}
     spots = history.history_of(staging.only_files(raw, ids), stored)
 
@@ -88,8 +100,15 @@ def update_history(raw: RawTables, table: Table) -> list[AuditFile]:
     return pending
 
 
-def _on_dates_of(rows: DataFrame) -> Column:
-    """A partition filter for the airing dates among `rows`, of which the calendar allows only so many."""
-    dates = [row.day for row in rows.distinct().selectExpr("string(fecha_emision) AS day").collect()]
-    listed = F.col("fecha_emision").isin(*(F.lit(day).cast("date") for day in dates if day))
-    return listed | F.isnull("fecha_emision") if None in dates else listed
+def _cycle_bases(sizes: FileSizes) -> dict[AuditFile, list]:
+    """By its newer file, what each cycle is computed from: the market, and both files with their sizes."""
+    return {
+        newer: [*older, sizes[older], newer.file_id, sizes[newer]]
+        for older, newer in pairwise(sorted(sizes))
+        if older.market == newer.market
+    }
+
+
+def _flags_of(keys: DataFrame, bases: Mapping[AuditFile, list]) -> DataFrame:
+    older = [AuditFile(market, file_id) for market, file_id, *_ in bases.values()]
+    return cycles.cycle_flags(keys.where(in_files([*bases, *older]))).where(in_files(bases, "archivo_dia2"))

@@ -5,37 +5,36 @@ and returns its result as stored. Deliveries and dictionary edits that are alrea
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally import models
-from airtally.jobs import build, dictionaries, incremental, refresh
+from airtally.jobs import build, dictionaries, incremental, lasting_mart, refresh
 from airtally.jobs.ingest import load_deliveries
 from airtally.markets import BRASIL, MEXICO, Market
 from airtally.plans import costs, cycles, history, mart, names, reconcile, staging
+from airtally.plans.audit_files import newest_of
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
-from airtally.reports import dashboard
+from airtally.reports import charts, dashboard
 from airtally.schemas import CHANNEL_TABLE
 from airtally.sources.inputs import read_edits, read_inbox
 from airtally.sources.raw_store import RawStore
-from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import Workspace
 
 
 def ingest_brasil_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the Brazilian deliveries to the raw table, stamped with audit date and load time."""
-    return load_deliveries(read_inbox(spark, data_dir), Warehouse.open(spark, target), [BRASIL])[BRASIL]
+    return _ingest(Workspace.open(spark, data_dir, target), BRASIL)
 
 
 def ingest_mexico_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the Mexican deliveries to the raw table, stamped with audit date and load time."""
-    return load_deliveries(read_inbox(spark, data_dir), Warehouse.open(spark, target), [MEXICO])[MEXICO]
+    return _ingest(Workspace.open(spark, data_dir, target), MEXICO)
 
 
 def set_aside_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load all deliveries, and list the lines that couldn't be used, each with a reason, to send to the provider."""
-    warehouse = Warehouse.open(spark, target)
-    load_deliveries(read_inbox(spark, data_dir), warehouse)
-    return RawStore(warehouse).set_aside()
+    work = Workspace.open(spark, data_dir, target)
+    load_deliveries(read_inbox(spark, work.data_dir), work.warehouse)
+    return RawStore(work.warehouse).set_aside()
 
 
 def stage_brasil(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -51,19 +50,19 @@ def stage_mexico(spark: SparkSession, data_dir: str, target: str | None = None)
 def unify_spots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Put both staged markets into one table, with one list of media."""
     work = Workspace.open(spark, data_dir, target)
-    return models.UNIFIED.store(work.warehouse, unify(staging.stage(work.raw()).values()))
+    return models.UNIFIED.store(work.warehouse, unify(staging.stage(work.recent_raw()).values()))
 
 
 def reconcile_audits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each market's two files into one row per spot, and flag those that the provider retracted."""
     work = Workspace.open(spark, data_dir, target)
-    return models.RECONCILED.store(work.warehouse, reconcile.reconcile_raw(work.raw()))
+    return models.RECONCILED.store(work.warehouse, reconcile.reconcile_raw(work.recent_raw()))
 
 
 def assign_daypart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every reconciled spot its daypart."""
     work = Workspace.open(spark, data_dir, target)
-    return models.WITH_DAYPARTS.store(work.warehouse, mart.assign_daypart(reconcile.reconcile_raw(work.raw())))
+    return models.WITH_DAYPARTS.store(work.warehouse, mart.assign_daypart(reconcile.reconcile_raw(work.recent_raw())))
 
 
 def impute_costs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -90,89 +89,108 @@ def normalize_brands(spark: SparkSession, data_dir: str, target: str | None = No
 
 def build_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the mart from the raw audit files and the dictionaries. This is the main job."""
-    work = Workspace.open(spark, data_dir, target)
-    return build.publish_mart(work.raw(), work.dictionaries(), work.warehouse)
+    return build.publish_mart(Workspace.open(spark, data_dir, target))
 
 
 def build_all_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all nine models as documented catalog tables, so that each step can be inspected; return their sizes."""
     work = Workspace.open(spark, data_dir, target)
-    build.build_layers(work.raw(), work.dictionaries(), work.warehouse)
-    build.register_layers(work.warehouse)
+    build.build_layers(Workspace(work.data_dir, work.warehouse.in_catalog()))
     return build.layer_sizes(work.warehouse)
 
 
 def export_mart_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the mart as the dashboard's CSV extract, and return it as read back."""
     work = Workspace.open(spark, data_dir, target)
-    return work.warehouse.extract.replace(mart.build_mart(work.raw(), work.dictionaries()))
+    return work.warehouse.extract.replace(mart.current_mart(work))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the inbox, rebuild the mart over yesterday's, check it and replace the extract; return the mart."""
     work = _with_published_mart(Workspace.open(spark, data_dir, target))
-    return refresh.refresh_daily(read_inbox(spark, data_dir), work).mart
+    return refresh.refresh_daily(read_inbox(spark, work.data_dir), work).mart
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, view: dashboard.View = dashboard.OPENING_VIEW
 ) -> DataFrame:
-    """Export the mart and compute every figure of a dashboard view, by default all valid spots, from the extract."""
-    warehouse = Warehouse.open(spark, target)
-    export_mart_csv(spark, data_dir, warehouse.root)
-    return refresh.dashboard_from_extract(warehouse, view)
+    """Compute every figure of a dashboard view, by default all valid spots, from the extract.
+
+    A given warehouse must have an extract. Without one, the mart of the data folder is exported first.
+    """
+    work = Workspace.open(spark, data_dir, target)
+    if target is None and work.data_dir == data_dir:
+        work.warehouse.extract.replace(mart.current_mart(work))
+    return refresh.dashboard_from_extract(work.warehouse, view)
 
 
 def dashboard_filter_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the scorecards for every setting of the five filters, so that the dashboard needn't load spots."""
     work = Workspace.open(spark, data_dir, target)
-    totals = dashboard.filter_totals(mart.build_mart(work.raw(), work.dictionaries()))
-    return work.warehouse.table("marts", "filter_totals").replace(totals)
+    totals = dashboard.filter_totals(mart.current_mart(work, dashboard.COLUMNS))
+    return work.warehouse.served("marts", "filter_totals").replace(totals)
+
+
+def dashboard_filter_charts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store all ten charts for every setting of the five filters, so that any panel can be looked up."""
+    work = Workspace.open(spark, data_dir, target)
+    figures = charts.filter_charts(mart.current_mart(work, dashboard.COLUMNS))
+    return refresh.chart_table(work.warehouse).replace(figures)
 
 
 def reconcile_increment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compare each audit file with its predecessor once, and keep the flags per market and cycle."""
     work = Workspace.open(spark, data_dir, target)
-    table = incremental.cycle_table(work.warehouse)
-    incremental.update_cycles(cycles.reported_keys(work.raw()), table)
+    sizes, table = work.audit_files(), incremental.cycle_table(work.warehouse)
+    incremental.update_cycles(cycles.reported_keys(work.raw()), table, sizes=sizes)
     return table.read()
 
 
 def merge_spot_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the audit files into a lasting table of spots. A first run backfills the earlier files beforehand."""
     work = Workspace.open(spark, data_dir, target)
-    raw, table = work.raw(), incremental.history_table(work.warehouse)
+    sizes, raw, table = work.audit_files(), work.raw(), incremental.history_table(work.warehouse)
     if not table.exists():
-        newest = staging.newest_files(raw, 1)
-        earlier = {market: rows.where(~F.col("archivo_fuente").isin(*newest[market])) for market, rows in raw.items()}
-        incremental.update_history(earlier, table)
-    incremental.update_history(raw, table)
+        newest = newest_of(sizes)
+        incremental.update_history(raw, table, {file: size for file, size in sizes.items() if file not in newest})
+    incremental.update_history(raw, table, sizes)
     return history.published_history(table.read())
 
 
+def incremental_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Grow a lasting mart day by day from the stored cycle flags, keeping older spots as they were last published."""
+    work = Workspace.open(spark, data_dir, target)
+    lasting_mart.update_lasting_mart(work)
+    return lasting_mart.lasting_table(work.warehouse).read()
+
+
 def apply_lookup_edits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the business team's inserts, changes and deletions into both dictionaries, ready for the next run."""
     work = Workspace.open(spark, data_dir, target)
-    return dictionaries.apply_edits(work.dictionaries(), read_edits(spark, data_dir), work.warehouse)
+    return dictionaries.apply_edits(read_edits(spark, work.data_dir), work)
 
 
 def relabel_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Carry the dictionary edits into the published mart, and mark the spots whose names change."""
     work = _with_published_mart(Workspace.open(spark, data_dir, target))
-    apply_lookup_edits(spark, data_dir, work.warehouse.root)
-    return dictionaries.relabel_stored_mart(work.dictionaries(), work.warehouse)
+    dictionaries.apply_edits(read_edits(spark, work.data_dir), work)
+    return dictionaries.relabel_stored_mart(work)
+
+
+def _ingest(work: Workspace, market: Market) -> DataFrame:
+    return load_deliveries(read_inbox(work.warehouse.spark, work.data_dir), work.warehouse, [market])[market]
 
 
 def _stage(work: Workspace, market: Market) -> DataFrame:
-    return models.STAGED[market.name].store(work.warehouse, staging.stage(work.raw([market]))[market])
+    return models.STAGED[market.name].store(work.warehouse, staging.stage(work.recent_raw([market]))[market])
 
 
 def _priced_spots(work: Workspace) -> DataFrame:
-    return costs.impute_costs(mart.classified_spots(work.raw(), UNIFIED_COLUMNS))
+    return costs.impute_costs(mart.classified_spots(work.recent_raw(), UNIFIED_COLUMNS))
 
 
 def _with_published_mart(work: Workspace) -> Workspace:
     """The workspace, after publishing a first mart if its warehouse has none."""
     if not models.MART.table(work.warehouse).exists():
-        build.publish_mart(work.raw(), work.dictionaries(), work.warehouse)
+        build.publish_mart(work)
     return work

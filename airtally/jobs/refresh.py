@@ -8,8 +8,9 @@ from airtally.concurrency import together
 from airtally.jobs.build import build_layers
 from airtally.jobs.ingest import load_deliveries
 from airtally.quality.suite import CheckReport, check_warehouse
-from airtally.reports import dashboard
-from airtally.sources.scratch import materialize
+from airtally.reports import charts, dashboard
+from airtally.sources.scratch import short_lived
+from airtally.sources.table import ServedTable
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import Workspace
 
@@ -28,13 +29,18 @@ def refresh_daily(inbox: DataFrame, work: Workspace) -> Refresh:
     Failed checks are reported but don't hold back publication: the provider's files are never wholly clean.
     """
     warehouse = work.warehouse
-    load_deliveries(inbox, warehouse)
-    mart = build_layers(work.raw(), work.dictionaries(), warehouse)
+    with short_lived(warehouse.spark):
+        load_deliveries(inbox, warehouse)
+        mart = build_layers(work)
     checks, _ = together(warehouse.spark, lambda: check_warehouse(warehouse), lambda: warehouse.extract.replace(mart))
     return Refresh(mart, checks)
 
 
+def chart_table(warehouse: Warehouse) -> ServedTable:
+    """The figures of every chart for every view; `charts.one_chart` looks one up."""
+    return warehouse.served("marts", "filter_charts")
+
+
 def dashboard_from_extract(warehouse: Warehouse, view: dashboard.View = dashboard.OPENING_VIEW) -> DataFrame:
     """Every figure of one dashboard view, from the CSV extract. Fails, naming the place, if that is missing."""
-    # The CSV is parsed once; each panel then scans only its own few columns.
-    return dashboard.figures(materialize(warehouse.extract.read().selectExpr(*dashboard.COLUMNS)), view)
+    return charts.figures(warehouse.extract.read().selectExpr(*dashboard.COLUMNS), view)

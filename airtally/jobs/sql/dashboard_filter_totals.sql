@@ -1,25 +1,10 @@
--- needs: build_mart
-WITH spots AS (
-    SELECT *,
-        IF(is_valid, 'valid', 'false_positive') AS validity,
-        ['0-15', '16-30', '31-45', '46-60', '61+'][
-            1 + (duracion_segundos > 15)::INT + (duracion_segundos > 30)::INT
-                + (duracion_segundos > 45)::INT + (duracion_segundos > 60)::INT
-        ] AS duration_range
-    FROM build_mart
-)
-SELECT a.setting AS mercado, b.setting AS medio, c.setting AS segmento_horario, d.setting AS validity,
-    e.setting AS duration_range,
+-- needs: spots_per_setting
+SELECT setting.*,
     count(*) AS total_spots,
     sum(ifnull(costo_usd_final, 0)) AS total_spend,
     total_spend / total_spots AS avg_cost_per_spot,
     sum(ifnull(duracion_segundos, 0)) / 3600 AS total_hours,
     count(DISTINCT marca_comercial) AS unique_brands,
     100 * (count(*) - count(costo_usd_real)) / count(*) AS pct_spots_estimated
-FROM spots,
-    unnest([spots.mercado, 'ALL']) AS a (setting),
-    unnest([spots.medio, 'ALL']) AS b (setting),
-    unnest([spots.segmento_horario, 'ALL']) AS c (setting),
-    unnest([spots.validity, 'ALL']) AS d (setting),
-    unnest([spots.duration_range, 'ALL']) AS e (setting)
-GROUP BY 1, 2, 3, 4, 5
+FROM spots_per_setting
+GROUP BY setting

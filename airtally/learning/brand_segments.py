@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.concurrency import together
 from airtally.functions.measures import spot_count
+from airtally.learning.fitting import MAX_ITERATIONS, convergence
 from airtally.schemas import BROADCAST_TV, CABLE_TV, DAY, GREYTIME, PRIMETIME, RADIO_AM, RADIO_FM
 from airtally.sources.scratch import materialize
 
@@ -37,7 +38,8 @@ def segment_brands(mix: DataFrame, segments: int = 5, starts: int = 3) -> DataFr
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(materialize(mix))
     if len(points.select(*SHARES).distinct().head(2)) < 2:
         return points.select(*mix.columns, F.lit(0).alias("segment"))
-    searches = [KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50) for seed in range(starts)]
+    searches = [KMeans(k=segments, seed=n, predictionCol="segment", maxIter=MAX_ITERATIONS) for n in range(starts)]
     fits = together(mix.sparkSession, *(partial(search.fit, points) for search in searches))
     best = min(fits, key=lambda model: model.summary.trainingCost)
+    convergence(best)
     return best.transform(points).drop("features")

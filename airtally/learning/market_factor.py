@@ -1,104 +1,94 @@
 """A factor per market by which to correct its imputed spend.
 
-The fallback averages price a Mexican spot like the mean Brazilian spot of its medium and daypart. The factor
-replaces that assumption with the best evidence at hand, which its `basis` names:
-
-`known_spend`
-    A total that the caller knows from outside, such as invoices. The factor makes the market add up to it.
-`own_prices`
-    The market's own prices per second, channel by channel.
-`foreign_prices`
-    The prices per second that the same channels, or else the same medium, charge in other markets. This corrects
-    for the market's own spot lengths and choice of channels. It cannot reveal that one channel is cheaper in one
-    country; only the first two can.
-`none`
-    No evidence. The factor is 1.
+The fallback averages price a Mexican spot like the mean Brazilian spot of its medium and daypart. Some advertisers
+share their invoices. The factor is what their spots were billed, divided by what the averages make of the same spots,
+so the market's adjusted spend no longer depends on Brazil's price level.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import total
-from airtally.functions.text import fold_name
+from airtally.functions.measures import spend, total
+from airtally.functions.nulls import filled
+from airtally.markets import MARKETS
+from airtally.operators.dedup import first_per_key
 from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
-# What a spot must share with priced spots to take their price per second, best evidence first.
-_COMPARISONS = {
-    "own_channel": ("mercado", "medio", "segmento_horario", "channel"),
-    "own_medium": ("mercado", "medio", "segmento_horario"),
-    "foreign_channel": ("medio", "segmento_horario", "channel"),
-    "foreign_medium": ("medio", "segmento_horario"),
+# The mart columns that a factor is fitted to.
+COLUMNS = tuple(
+    """mercado fecha_emision hora_emision canal_raw marca_raw costo_usd_real costo_usd_estimado costo_usd_final
+    is_valid""".split()
+)
+
+ByMarket = Mapping[str, float]
+
+# A bill's columns, and the spot's values that they must equal.
+_AIRING = {
+    "mercado": "mercado",
+    "fecha": "string(fecha_emision)",
+    "hora": "hora_emision",
+    "canal": "canal_raw",
+    "marca": "marca_raw",
 }
 
 
-def market_factors(spots: DataFrame, known_spend: Mapping[str, float] | None = None) -> DataFrame:
-    """One row per market of the valid, imputed `spots`: its `factor`, the evidence, and its spend before and after.
+def with_billed_prices(spots: DataFrame, bills: DataFrame) -> DataFrame:
+    """Add `billed_price`: the amount of the airing's last bill, if that is positive and finite."""
+    last = first_per_key(bills.where(filled(*_AIRING)), list(_AIRING), [F.desc("billed_at"), F.desc("bill_id")])
+    prices = last.where("importe_usd > 0 AND importe_usd < double('inf')")
+    prices = materialize(prices.selectExpr(*_AIRING, "importe_usd AS billed_price"))
+    keyed = spots.withColumns({name: F.expr(value) for name, value in _AIRING.items()})
+    return lookup(keyed, prices, list(_AIRING)).select(*spots.columns, "billed_price")
+
+
+def market_factors(spots: DataFrame, factors: ByMarket | None = None, known_spend: ByMarket | None = None) -> DataFrame:
+    """Per market of the valid `spots`, which have billed prices: the factor, its evidence, and spend before and after.
 
-    `compared_spots` of its `imputed_spots` could be priced like for like, `same_channel_spots` of them by their
-    own channel.
+    A market in `factors` gets that factor. One in `known_spend` gets the factor that makes it add up to that total.
+    Without any evidence the factor is 1.
     """
-    imputed = "costo_usd_real IS NULL AND costo_usd_final IS NOT NULL"
-    comparable = f"{imputed} AND duracion_segundos > 0"
-    priced = "costo_usd_real IS NOT NULL AND duracion_segundos > 0"
-    cells = materialize(
-        spots.groupBy("mercado", "medio", "segmento_horario", "canal_raw").agg(
-            F.nullif(fold_name(F.col("canal_raw")), F.lit("")).alias("channel"),
-            F.expr("sum(costo_usd_real) AS real_spend"),
-            F.expr(f"count_if({imputed}) AS imputed_spots"),
-            F.expr(f"sum(costo_usd_final) FILTER (WHERE {imputed}) AS imputed_spend"),
-            F.expr(f"count_if({comparable}) AS comparable_spots"),
-            F.expr(f"sum(costo_usd_final) FILTER (WHERE {comparable}) AS comparable_spend"),
-            F.expr(f"sum(duracion_segundos) FILTER (WHERE {comparable}) AS comparable_seconds"),
-            F.expr(f"sum(costo_usd_real) FILTER (WHERE {priced}) AS priced_spend"),
-            F.expr(f"sum(duracion_segundos) FILTER (WHERE {priced}) AS priced_seconds"),
-        )
+    unpriced, billed = F.isnull("costo_usd_real"), F.isnotnull("billed_price")
+    matched = unpriced & billed & F.isnotnull("costo_usd_estimado")
+    markets = spots.groupBy("mercado").agg(
+        F.count_if(matched).alias("matched_spots"),
+        total(F.when(matched, F.col("billed_price"))).alias("billed_spend"),
+        total(F.when(matched, F.col("costo_usd_estimado"))).alias("matched_estimate"),
+        spend(),
+        total(F.coalesce("costo_usd_real", "billed_price")).alias("certain"),
+        total(F.when(unpriced & ~billed, F.col("costo_usd_estimado"))).alias("imputed"),
     )
-    rated = cells
-    for name, shared in _COMPARISONS.items():
-        rates = cells.groupBy(*shared).agg(F.expr(f"sum(priced_spend) / sum(priced_seconds) AS {name}"))
-        rated = lookup(rated, rates, shared)
-
-    markets = (
-        rated.withColumn("rate", F.coalesce(*_COMPARISONS))
-        .groupBy("mercado")
-        .agg(
-            F.sum("imputed_spots").alias("imputed_spots"),
-            total(F.expr("IF(rate IS NULL, 0, comparable_spots)")).alias("compared_spots"),
-            F.expr("sum(IF(rate IN (own_channel, foreign_channel), comparable_spots, 0)) AS same_channel_spots"),
-            total("real_spend").alias("real_spend"),
-            total("imputed_spend").alias("imputed_spend"),
-            F.expr("try_divide(sum(rate * comparable_seconds), sum(IF(rate IS NULL, 0, comparable_spend))) AS fitted"),
-            F.expr("count(own_medium) > 0 AS has_prices"),
-        )
-    )
-    totals = [F.when(F.col("mercado") == name, float(amount)) for name, amount in (known_spend or {}).items()]
-    anchored = F.try_divide(F.coalesce(*totals, F.lit(None).cast("double")) - F.col("real_spend"), "imputed_spend")
-    return (
-        markets.withColumn("anchored", anchored)
-        .withColumn("factor", F.coalesce("anchored", "fitted", F.lit(1.0)))
-        .selectExpr(
-            "mercado",
-            "factor",
-            """CASE WHEN anchored IS NOT NULL THEN 'known_spend'
-                    WHEN fitted IS NULL THEN 'none'
-                    WHEN has_prices THEN 'own_prices'
-                    ELSE 'foreign_prices' END AS basis""",
-            "imputed_spots",
-            "compared_spots",
-            "same_channel_spots",
-            "real_spend",
-            "imputed_spend",
-            "real_spend + factor * imputed_spend AS adjusted_spend",
-        )
+    anchored = F.try_divide(_of_market(known_spend) - F.col("certain"), "imputed")
+    fitted = F.expr("IF(matched_estimate > 0, billed_spend / matched_estimate, 1)")
+    return markets.withColumn("market_factor", F.coalesce(_of_market(factors), anchored, fitted)).selectExpr(
+        "mercado",
+        "matched_spots",
+        "billed_spend",
+        "matched_estimate",
+        "market_factor",
+        "spend",
+        "certain + market_factor * imputed AS adjusted_spend",
     )
 
 
-def apply_factors(spots: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add `costo_usd_ajustado`: the real cost, or else the estimate times the market's factor."""
-    adjusted = "coalesce(costo_usd_real, costo_usd_estimado * coalesce(factor, 1)) AS costo_usd_ajustado"
+def reprice(spots: DataFrame, factors: DataFrame) -> DataFrame:
+    """Replace `billed_price` by the `market_factor`, the `cost_source` and the adjusted cost, `costo_usd_ajustado`."""
+    sources = {"real": "costo_usd_real", "billed": "billed_price", "adjusted": "costo_usd_estimado * market_factor"}
+    cases = " ".join(f"WHEN {cost} IS NOT NULL THEN '{name}'" for name, cost in sources.items())
     # One row per market.
-    per_market = F.broadcast(factors.select("mercado", "factor"))
-    return spots.join(per_market, "mercado", "left").selectExpr(*spots.columns, adjusted)
+    factored = spots.join(F.broadcast(factors.select("mercado", "market_factor")), "mercado", "left")
+    return factored.withColumn("market_factor", F.coalesce("market_factor", F.lit(1.0))).selectExpr(
+        *spots.drop("billed_price").columns,
+        "market_factor",
+        f"CASE {cases} ELSE 'none' END AS cost_source",
+        f"coalesce({', '.join(sources.values())}) AS costo_usd_ajustado",
+    )
+
+
+def _of_market(values: ByMarket | None) -> Column:
+    if unknown := set(values or {}) - {market.name for market in MARKETS}:
+        raise ValueError(f"There is no market {', '.join(sorted(unknown))}")
+    given = [F.when(F.col("mercado") == name, float(value)) for name, value in (values or {}).items()]
+    return F.coalesce(*given, F.lit(None).cast("double"))

@@ -8,14 +8,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally import models
 from airtally.learning import brand_segments, market_factor, retraction_risk, spot_cost
+from airtally.learning.market_factor import ByMarket
 from airtally.learning.store import publish_model
-from airtally.plans.costs import impute_costs
-from airtally.plans.mart import classified_spots, mart_from_folder, valid_spots
+from airtally.plans.mart import cluster_for_storage, mart_from_folder, valid_spots
 from airtally.plans.reconcile import SPOT_KEY
-from airtally.sources.inputs import read_raw
+from airtally.sources.inputs import read_bills
 from airtally.sources.scratch import materialize
-from airtally.sources.warehouse import Warehouse
+from airtally.sources.table import Table
 from airtally.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -28,10 +29,11 @@ _PREDICTION_COLUMNS = tuple(
 
 def learn_spot_cost(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn prices from the known costs, holding out the last three days, and predict every valid spot's cost."""
-    spots = spot_cost.with_split(valid_spots(mart_from_folder(spark, data_dir)))
+    spots = spot_cost.with_split(valid_spots(mart_from_folder(spark, data_dir, target)))
     model = spot_cost.fit(spots.where("split = 'train'"))
     predicted = spot_cost.predict(model, spots)
-    quality = publish_model(Warehouse.open(spark, target), spot_cost.NAME, model, spot_cost.evaluate(predicted))
+    warehouse = Workspace.open(spark, data_dir, target).warehouse
+    quality = publish_model(warehouse, spot_cost.NAME, model, spot_cost.evaluate(predicted))
     log.info("Median relative errors on the held-out days: %s", quality.first().asDict())
     return predicted.select(*_PREDICTION_COLUMNS)
 
@@ -47,11 +49,46 @@ def learn_retraction_risk(spark: SparkSession, data_dir: str, target: str | None
     return scored.select("mercado", "archivo_fuente", *SPOT_KEY[1:], "retracted", "risk")
 
 
-def cluster_brands_by_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_brands_by_mix(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sort the brands into five segments by how they spread their spots over media and dayparts."""
-    return brand_segments.segment_brands(brand_segments.buying_mix(valid_spots(mart_from_folder(spark, data_dir))))
+    mart = mart_from_folder(spark, data_dir, target, ["marca_comercial", "medio", "segmento_horario", "is_valid"])
+    return brand_segments.segment_brands(brand_segments.buying_mix(valid_spots(mart)))
 
 
-def calibrate_market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a factor per market that corrects its imputed spend for its own channels and spot lengths."""
-    return market_factor.market_factors(valid_spots(impute_costs(classified_spots(read_raw(spark, data_dir)))))
+def calibrate_market_factor(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    factors: ByMarket | None = None,
+    known_spend: ByMarket | None = None,
+) -> DataFrame:
+    """Fit and store a factor per market that brings its imputed spend to the level of the advertisers' bills.
+
+    A market's entry in `factors`, or its total in `known_spend`, takes the place of the bills.
+    """
+    work = Workspace.open(spark, data_dir, target)
+    spots = valid_spots(mart_from_folder(spark, data_dir, target, market_factor.COLUMNS))
+    billed = market_factor.with_billed_prices(spots, read_bills(spark, work.data_dir))
+    supplied = {"supplied": sorted({*(factors or {}), *(known_spend or {})})}
+    return _factor_table(work).replace(market_factor.market_factors(billed, factors, known_spend), supplied)
+
+
+def apply_market_factor(
+    spark: SparkSession, data_dir: str, target: str | None = None, factors: ByMarket | None = None
+) -> DataFrame:
+    """Publish a repriced mart: billed prices where there are any, and each market's factor on the other estimates.
+
+    A market's factor is its entry in `factors`; else what was supplied to the last calibration; else fitted anew.
+    """
+    work = Workspace.open(spark, data_dir, target)
+    supplied = _factor_table(work).manifest().notes.get("supplied")
+    rows = _factor_table(work).read().collect() if supplied else []
+    given = {row.mercado: row.market_factor for row in rows if row.mercado in supplied} | dict(factors or {})
+    mart = mart_from_folder(spark, data_dir, target)
+    billed = market_factor.with_billed_prices(mart, read_bills(spark, work.data_dir))
+    repriced = market_factor.reprice(billed, market_factor.market_factors(valid_spots(billed), given))
+    return models.REPRICED_MART.store(work.warehouse, cluster_for_storage(repriced))
+
+
+def _factor_table(work: Workspace) -> Table:
+    return work.warehouse.table("models", "market_factors")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions import clock
 from airtally.functions.text import fold_name
+from airtally.learning.fitting import MAX_ITERATIONS, hash_slots
 from airtally.markets import RawTables
 from airtally.operators.dedup import first_per_key, least_first
 from airtally.operators.joins import lookup
@@ -19,8 +20,7 @@ from airtally.sources.scratch import materialize
 
 NAME = "retraction_risk"
 
-# An audit file covers this many days before its date.
-COVERAGE_DAYS = 14
+_TOLERANCE = 1e-4
 
 # The inverse of the variance expected of an effect on the log-odds.
 _PRIOR_PRECISION = 5.0
@@ -56,17 +56,19 @@ def sightings(raw: RawTables) -> DataFrame:
     )
 
 
-def fit(history: DataFrame, hash_slots: int = 2**16) -> PipelineModel:
-    """Fit the model to the `sightings` whose outcome is known. `hash_slots` should far outnumber the channels."""
+def fit(history: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
+    """Fit the model to the `sightings` whose outcome is known."""
     examples = _features(history.where("retracted IS NOT NULL"), next_audit=clock.file_date(F.col("next_file")))
     observed = examples.groupBy(*_FEATURES, F.col("retracted").cast("double").alias("label")).count()
     # One featureless example of each outcome keeps the fit defined when history shows only one, or none.
     prior = history.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
     cells = materialize(observed.unionByName(prior, allowMissingColumns=True))
 
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=hash_slots)
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=hash_slots(cells, _FEATURES))
     penalty = _PRIOR_PRECISION / cells.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30)
+    regression = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, tol=_TOLERANCE, maxIter=max_iterations
+    )
     return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
 
 
@@ -108,7 +110,7 @@ def _features(rows: DataFrame, next_audit: Column) -> DataFrame:
             "age": age,
             "novelty": F.concat_ws("/", F.col("is_new").cast("string"), age),
             # After a skipped file or a stray early date, whole days are dropped without being on the edge date.
-            "uncovered": F.datediff(next_audit, "fecha_emision") > COVERAGE_DAYS,
+            "uncovered": F.datediff(next_audit, "fecha_emision") > cycles.COVERAGE_DAYS,
             "channel": fold_name(F.col("canal_raw")),
             "length": F.floor(F.log2(F.col("key_duration") / 5)).cast("string"),
             "untitled": F.col("version") == "",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.text import fold_name
+from airtally.learning.fitting import MAX_ITERATIONS, hash_slots
 from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
@@ -25,6 +26,8 @@ _PRIOR_SPOTS = 1.0
 # Costs slip by factors of 100. Per second, each is held within this factor of its channel's and daypart's mean.
 _OUTLIER_FACTOR = 4
 
+_TOLERANCE = 1e-4
+
 _FEATURES = ("slot", "tier", "channel", "city", "kind", "weekday", "length", "log_length")
 
 
@@ -36,11 +39,8 @@ def with_split(spots: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     return spots.withColumn("split", F.when(priced & recent, "test").when(priced, "train").otherwise("unpriced"))
 
 
-def fit(priced: DataFrame, hash_slots: int = 2**17) -> PipelineModel:
-    """Fit the model to spots with a positive real cost. Without any, it predicts one dollar.
-
-    Effects are hashed into `hash_slots`, which should be well above the number of channels and cities.
-    """
+def fit(priced: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
+    """Fit the model to spots with a positive real cost. Without any, it predicts one dollar."""
     examples = _features(priced.where("costo_usd_real < double('inf')")).withColumn("label", F.log("costo_usd_real"))
     cells = materialize(
         _tame_outliers(examples).groupBy(*_FEATURES).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
@@ -54,9 +54,14 @@ def fit(priced: DataFrame, hash_slots: int = 2**17) -> PipelineModel:
     # The usual kind of spot gets no effect of its own, so another market's unknown kinds are priced like it.
     baseline = SQLTransformer(statement=f"SELECT *, nullif(kind, '{usual_kind}') AS unusual_kind FROM __THIS__")
     inputs = [name if name != "kind" else "unusual_kind" for name in _FEATURES]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=hash_slots)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=hash_slots(cells, _FEATURES))
     regression = LinearRegression(
-        weightCol="weight", regParam=_PRIOR_SPOTS / (n_spots or 1), standardization=False, solver="l-bfgs", maxIter=30
+        weightCol="weight",
+        regParam=_PRIOR_SPOTS / (n_spots or 1),
+        standardization=False,
+        solver="l-bfgs",
+        tol=_TOLERANCE,
+        maxIter=max_iterations,
     )
     return PipelineModel([baseline, hasher, regression.fit(hasher.transform(baseline.transform(cells)))])
 

@@ -4,14 +4,17 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airtally.learning.fitting import convergence
 from airtally.sources.warehouse import Warehouse
 
 _LAYER = "models"
 
 
 def publish_model(warehouse: Warehouse, name: str, model: PipelineModel, quality: DataFrame) -> DataFrame:
-    """Store a model with the report of its quality, and return that report. Both take effect in one step."""
+    """Store a new model with the report of its quality and convergence, in one step, and return that report."""
+    quality = quality.withColumns({name: F.lit(value) for name, value in convergence(model.stages[-1]).items()})
     folder = f"fitted/{uuid.uuid4().hex}"
     model.save(f"{warehouse.path(_LAYER, name)}/{folder}")
     return warehouse.table(_LAYER, name).replace(quality, {"model": folder})

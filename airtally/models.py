@@ -1,4 +1,4 @@
-"""The nine stored models, and what their columns mean."""
+"""The stored models, and what their columns mean."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from airtally.sources.table import Table
+from airtally.sources import catalog
+from airtally.sources.table import Notes, Table
 from airtally.sources.warehouse import Warehouse
 
 
@@ -21,15 +22,26 @@ class Model:
     partition_by: tuple[str, ...] = ()
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(self.layer, self.table_name, *self.partition_by)
+        kind = warehouse.served if self.layer == "marts" else warehouse.table
+        return kind(self.layer, self.table_name, *self.partition_by)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return self.table(warehouse).read()
 
-    def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Replace the model's table, descriptions included, and return it as stored."""
-        described = rows.select(*(_described(field) for field in rows.schema))
-        return self.table(warehouse).replace(described, {"description": self.description})
+    def store(self, warehouse: Warehouse, rows: DataFrame, inputs: Notes | None = None) -> DataFrame:
+        """Replace the model's table and its catalog entry, descriptions included, and return it as stored.
+
+        `inputs` is the `Workspace.state` that the rows were built from, if later jobs are to use them as they are.
+        """
+        table, described = self.table(warehouse), rows.select(*(_described(field) for field in rows.schema))
+        stored = table.replace(described, {"description": self.description, "inputs": inputs})
+        if warehouse.catalog_prefix:
+            catalog.register(table, f"{warehouse.catalog_prefix}_{self.layer}", self.table_name)
+        return stored
+
+    def built_from(self, warehouse: Warehouse) -> Notes | None:
+        """The `inputs` with which the model was last stored."""
+        return self.table(warehouse).manifest().notes.get("inputs")
 
 
 def _described(field: StructField) -> Column | str:
@@ -55,6 +67,14 @@ MART = Model(
     partition_by=("fecha_emision",),
 )
 
+REPRICED_MART = Model(
+    "apply_market_factor",
+    "marts",
+    "repriced_spots",
+    "The mart with billed prices, and with each market's factor on the costs that remain imputed.",
+    partition_by=("fecha_emision",),
+)
+
 MODELS = (*STAGED.values(), UNIFIED, RECONCILED, WITH_DAYPARTS, WITH_COSTS, WITH_CHANNELS, WITH_BRANDS, MART)
 
 COLUMN_DESCRIPTIONS = {
@@ -81,6 +101,9 @@ COLUMN_DESCRIPTIONS = {
     "costo_usd_real": "Cost in USD that the provider states; null if unknown, as always in Mexico.",
     "costo_usd_estimado": "Mean real cost of the most similar valid spots; also given where the cost is known.",
     "costo_usd_final": "The real cost, else the estimate. Spend is the sum of this column.",
+    "market_factor": "The factor by which the market's imputed costs are corrected.",
+    "cost_source": "Where the adjusted cost comes from: real, billed, adjusted or none.",
+    "costo_usd_ajustado": "The real cost, else the billed price, else the estimate times the market's factor.",
     "is_valid": "False if the newer audit file dropped the spot although it covers its date.",
     "segmento_horario": "Daypart: Primetime 18:00-01:59, Greytime 02:00-07:59 or Day 08:00-17:59.",
     "red": "Network of the channel. Brazil only.",

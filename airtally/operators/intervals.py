@@ -19,6 +19,13 @@ def label_runs(intervals: DataFrame, group: Sequence[str], max_gap: int, block_l
 
     An interval opens a run if it starts more than `max_gap` after the latest end of all that start earlier.
     """
+    starts = intervals.groupBy(*group, "start").agg(F.max("end").alias("end"))
+    runs = label_sparse_runs(starts, group, max_gap, block_length)
+    return lookup(intervals, runs.drop("end"), [*group, "start"])
+
+
+def label_sparse_runs(intervals: DataFrame, group: Sequence[str], max_gap: int, block_length: int) -> DataFrame:
+    """`label_runs` for intervals that are aggregated so far that few share a start, and so need no join back."""
     stretch = [*group, "block"]
     by_start = Window.partitionBy(*stretch).orderBy("start")
     by_block = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -28,9 +35,7 @@ def label_runs(intervals: DataFrame, group: Sequence[str], max_gap: int, block_l
 
     # Runs as they would be if nothing came before the block.
     slots = materialize(
-        intervals.groupBy(*group, "start")
-        .agg(F.max("end").alias("end"))
-        .withColumn("block", F.floor(F.col("start") / block_length))
+        intervals.withColumn("block", F.floor(F.col("start") / block_length))
         .withColumn("reach", F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("opened", F.max(if_clear("start", "reach")).over(by_start))
         .drop("reach")
@@ -41,10 +46,9 @@ def label_runs(intervals: DataFrame, group: Sequence[str], max_gap: int, block_l
         .agg(F.max("opened").alias("opened"), F.max(F.max("end")).over(by_block).alias("reach"))
         .select(*stretch, "reach", F.max(if_clear("opened", "reach")).over(by_block).alias("ongoing"))
     )
-    runs = lookup(slots, materialize(inherited), stretch).select(
-        *group, "start", F.coalesce(if_clear("opened", "reach"), "ongoing").alias("run_start")
+    return lookup(slots, materialize(inherited), stretch).select(
+        *intervals.columns, F.coalesce(if_clear("opened", "reach"), "ongoing").alias("run_start")
     )
-    return lookup(intervals, runs, [*group, "start"])
 
 
 def overlapping(intervals: DataFrame, group: Sequence[str], block_length: int) -> DataFrame:

@@ -17,7 +17,11 @@ class AuditFile(NamedTuple):
     file_id: str
 
 
-def file_sizes(rows: DataFrame) -> dict[AuditFile, int]:
+# For each file, a number that grows whenever the file does.
+FileSizes = dict[AuditFile, int]
+
+
+def file_sizes(rows: DataFrame) -> FileSizes:
     """The number of rows of each file, in file order: one entry per market and day, whatever their size."""
     counted = rows.groupBy("mercado", "archivo_fuente").count().collect()
     return {AuditFile(market, file_id): n_rows for market, file_id, n_rows in sorted(counted)}
@@ -34,6 +38,13 @@ def in_files(files: Iterable[AuditFile], column: str = "archivo_fuente") -> Colu
     return reduce(or_, tests, F.lit(False))
 
 
+def on_dates_of(rows: DataFrame) -> Column:
+    """A partition filter for the airing dates among `rows`, of which the calendar allows only so many."""
+    dates = [day for (day,) in rows.select("fecha_emision").distinct().selectExpr("string(fecha_emision)").collect()]
+    listed = F.col("fecha_emision").isin(*(F.lit(day).cast("date") for day in dates if day))
+    return listed | F.isnull("fecha_emision") if None in dates else listed
+
+
 def _by_market(files: Iterable[AuditFile]) -> dict[str, list[str]]:
     ids = defaultdict(list)
     for market, file_id in sorted(set(files)):

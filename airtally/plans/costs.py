@@ -1,10 +1,9 @@
 """Cost imputation: price a spot by the mean real cost of the most similar spots that have one."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.nulls import filled
 from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
@@ -16,12 +15,12 @@ FALLBACK_LEVELS = {
 }
 PRICE_COLUMNS = FALLBACK_LEVELS[1]
 
-MAX_CONSTANT_PRICES = 200
+_IS_DONOR = "is_valid AND costo_usd_real IS NOT NULL"
 
 
 def cost_donors(spots: DataFrame) -> DataFrame:
     """The spots that prices are learned from: valid ones with a real cost."""
-    return spots.where("is_valid AND costo_usd_real IS NOT NULL")
+    return spots.where(_IS_DONOR)
 
 
 def price_table(spots: DataFrame) -> DataFrame:
@@ -44,23 +43,22 @@ def price_table(spots: DataFrame) -> DataFrame:
     return groups.where(nulls < F.col("fallback_level"))
 
 
-def attach_prices(spots: DataFrame, prices: DataFrame, figures: Sequence[str] = ("avg_cost",)) -> DataFrame:
-    """Add the `figures` of the price table for each fallback level, as `<figure>_<level>`.
+def attach_prices(rows: DataFrame, spots: DataFrame) -> DataFrame:
+    """Add `donors_<level>` and `avg_cost_<level>` to some of the `spots`; both are null for a level without donors.
 
-    The table normally has a few dozen rows, which become constants of the plan. But every unknown medium code adds
-    some, so beyond `MAX_CONSTANT_PRICES` it is joined instead.
+    All levels are settled for each combination of `PRICE_COLUMNS` first, so the `rows` take part in a single join.
     """
-    few = prices.take(MAX_CONSTANT_PRICES + 1)
-    if len(few) <= MAX_CONSTANT_PRICES:
-        return spots.withColumns(
-            {f"{name}_{level}": _constant_price(few, level, name) for level in FALLBACK_LEVELS for name in figures}
-        )
-    stored = materialize(prices)
+    cost = F.when(F.expr(_IS_DONOR), F.col("costo_usd_real"))
+    figures = []
     for level, columns in FALLBACK_LEVELS.items():
-        renamed = [f"{name} AS {name}_{level}" for name in figures]
-        at_level = stored.where(f"fallback_level = {level}").selectExpr(*columns, *renamed)
-        spots = lookup(spots, at_level, columns)
-    return spots
+        peers = Window.partitionBy(*reversed(columns))
+        donors = F.when(filled(*columns), F.nullifzero(F.sum("donors").over(peers)))
+        figures += [donors.alias(f"donors_{level}"), (F.sum("cost").over(peers) / donors).alias(f"avg_cost_{level}")]
+    cell = F.struct(*PRICE_COLUMNS)
+    cells = spots.groupBy(*PRICE_COLUMNS).agg(F.count(cost).alias("donors"), F.sum(cost).alias("cost"))
+    # A few dozen rows, and three more per market for each unknown medium code.
+    prices = materialize(cells.coalesce(1).select(cell.alias("_cell"), *figures))
+    return lookup(rows.withColumn("_cell", cell), prices, ["_cell"]).drop("_cell")
 
 
 def impute_costs(spots: DataFrame) -> DataFrame:
@@ -70,18 +68,8 @@ def impute_costs(spots: DataFrame) -> DataFrame:
     checks then report. `spots` is read twice, so it should be stored.
     """
     estimates = ", ".join(f"avg_cost_{level}" for level in FALLBACK_LEVELS)
-    return attach_prices(spots, price_table(spots)).selectExpr(
+    return attach_prices(spots, spots).selectExpr(
         *spots.columns,
         f"coalesce({estimates}) AS costo_usd_estimado",
         f"coalesce(costo_usd_real, {estimates}) AS costo_usd_final",
     )
-
-
-def _constant_price(prices: Sequence[Row], level: int, figure: str) -> Column:
-    # Only the medium is free text, so the joined key is unambiguous. A null in it makes it null, and matches nothing.
-    columns = FALLBACK_LEVELS[level]
-    known = {"/".join(row[name] for name in columns): row[figure] for row in prices if row.fallback_level == level}
-    if not known:
-        return F.lit(None).cast("double")
-    key = F.expr(" || '/' || ".join(columns))
-    return F.try_element_at(F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values()))), key)

@@ -15,6 +15,9 @@ from airtally.sources.scratch import materialize
 AUDIT_FILE = ("mercado", "archivo_fuente")
 CYCLE = ("mercado", "archivo_dia1", "archivo_dia2")
 
+# An audit file covers this many days before its date.
+COVERAGE_DAYS = 14
+
 # A spot's status in a cycle: in both files, only in the newer, or only in the older with or without excuse.
 CONFIRMED = "confirmed"
 ADDED = "added"

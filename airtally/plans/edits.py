@@ -23,25 +23,27 @@ def ignored_edits(edits: DataFrame) -> DataFrame:
     return edits.withColumn("reason", F.expr(_WHY_IGNORED)).where("reason IS NOT NULL")
 
 
-def edited_entries(dictionaries: Dictionaries, edits: DataFrame) -> DataFrame:
-    """One entry per remaining key, shaped as `names.all_entries`, with the `last_edit_id` that decided it.
-
-    The last edit of a key decides alone, so applying the same edits to the result changes nothing.
-    """
-    existing = names.all_entries(dictionaries.channels, dictionaries.brands).where(names.HAS_WHOLE_KEY)
-    changes = edits.where(f"{_WHY_IGNORED} IS NULL").selectExpr(
-        "tabla",
-        f"IF(tabla = '{CHANNEL_TABLE}', mercado, NULL) AS mercado",
-        "nombre_raw",
-        "nombre_nuevo AS nombre",
-        f"IF(tabla = '{CHANNEL_TABLE}', grupo_nuevo, NULL) AS grupo",
-        "edit_id AS last_edit_id",
-        "edited_at",
-        "accion",
+def deciding_edits(edits: DataFrame) -> DataFrame:
+    """The last usable edit of each key, deletions included. A brand's has no market or group, whatever it said."""
+    for_channels = {name: F.when(F.col("tabla") == CHANNEL_TABLE, F.col(name)) for name in ("mercado", "grupo_nuevo")}
+    usable = edits.where(f"{_WHY_IGNORED} IS NULL").withColumns(for_channels)
+    order = [F.desc("edited_at"), F.desc("edit_id"), *least_first(["nombre_nuevo", "grupo_nuevo"])]
+    return first_per_key(usable, names.ENTRY_KEY, order)
+
+
+def overlay(entries: DataFrame, deciding: DataFrame) -> DataFrame:
+    """`names.all_entries` with the `deciding_edits` laid over them, and the `last_edit_id` of each edited one."""
+    edited = deciding.select(F.struct(*names.ENTRY_KEY).alias("key"))
+    untouched = entries.withColumn("key", F.struct(*names.ENTRY_KEY)).join(edited, "key", "left_anti").drop("key")
+    upserts = deciding.where("accion = 'upsert'").selectExpr(
+        *names.ENTRY_KEY, "nombre_nuevo AS nombre", "grupo_nuevo AS grupo", "edit_id AS last_edit_id"
     )
-    order = [F.desc_nulls_last("edited_at"), F.desc_nulls_last("last_edit_id"), *least_first(["nombre", "grupo"])]
-    decided = first_per_key(stack([existing, changes]), names.ENTRY_KEY, order)
-    return decided.where("accion IS DISTINCT FROM 'delete'").drop("edited_at", "accion")
+    return stack([untouched, upserts])
+
+
+def one_entry_per_key(entries: DataFrame) -> DataFrame:
+    """The entry that counts for each whole key."""
+    return first_per_key(entries.where(names.HAS_WHOLE_KEY), names.ENTRY_KEY, least_first(["nombre", "grupo"]))
 
 
 def as_dictionaries(entries: DataFrame) -> Dictionaries:

@@ -1,6 +1,6 @@
 """The mart: one row per spot in each market's two newest files, false positives included."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from airtally import models, schemas
 from airtally.functions import classify, clock
 from airtally.markets import MEXICO, RawTables
-from airtally.plans.costs import impute_costs
-from airtally.plans.names import normalize_names
+from airtally.plans.costs import PRICE_COLUMNS, impute_costs
+from airtally.plans.edits import LABELS
+from airtally.plans.names import BRAND_KEY, CHANNEL_KEY, normalize_names
 from airtally.plans.reconcile import reconcile_raw
 from airtally.plans.unify import SHARED_COLUMNS
-from airtally.sources.inputs import Dictionaries, read_dictionaries, read_raw
+from airtally.sources.inputs import Dictionaries
 from airtally.sources.scratch import materialize
-from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import Workspace
+
+MART_COLUMNS = tuple(schemas.MART.names)
 
 # The unified columns that the mart is made from; the others needn't travel through reconciliation.
 SOURCE_COLUMNS = (*SHARED_COLUMNS, MEXICO.key_duration)
@@ -38,22 +41,23 @@ def classified_spots(raw: RawTables, columns: Sequence[str] = SOURCE_COLUMNS) ->
     return materialize(assign_daypart(reconcile_raw(raw, columns)))
 
 
-def enriched_spots(raw: RawTables, dictionaries: Dictionaries, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-    """Reconciled spots with daypart, costs and resolved names, carrying the given unified `columns`."""
-    return normalize_names(impute_costs(classified_spots(raw, columns)), dictionaries)
+def build_mart(raw: RawTables, dictionaries: Dictionaries, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
+    """The mart's rows, from raw audit files and the dictionaries; `columns` may also be any of `SOURCE_COLUMNS`."""
+    return _with_names(raw, lambda: dictionaries, columns)
 
 
-def build_mart(raw: RawTables, dictionaries: Dictionaries) -> DataFrame:
-    """The mart's rows, from raw audit files and the dictionaries."""
-    return project_mart(enriched_spots(raw, dictionaries))
+def mart_from_folder(
+    spark: SparkSession, data_dir: str, target: str | None = None, columns: Sequence[str] = MART_COLUMNS
+) -> DataFrame:
+    """The `current_mart` of a data folder and a warehouse; see `Workspace.open`."""
+    return current_mart(Workspace.open(spark, data_dir, target), columns)
 
 
-def mart_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The published mart if `folder` is a warehouse that has one; else the mart of the input tables in it."""
-    published = models.MART.table(Warehouse.open(spark, folder))
-    if published.exists():
-        return published.read()
-    return build_mart(read_raw(spark, folder), read_dictionaries(spark, folder))
+def current_mart(work: Workspace, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
+    """These `columns` of the published mart if its inputs haven't changed since; else of one built from them."""
+    if set(columns) <= set(MART_COLUMNS) and work.has_current(models.MART):
+        return models.MART.read(work.warehouse).selectExpr(*columns)
+    return _with_names(work.recent_raw(), work.dictionaries, columns)
 
 
 def valid_spots(mart: DataFrame) -> DataFrame:
@@ -64,3 +68,19 @@ def valid_spots(mart: DataFrame) -> DataFrame:
 def cluster_for_storage(mart: DataFrame) -> DataFrame:
     """Give each file one market's rows of one date, in `CLUSTER_ORDER`. The rebalance splits any that are too many."""
     return mart.hint("rebalance", "fecha_emision", "mercado").sortWithinPartitions(*CLUSTER_ORDER)
+
+
+def _with_names(raw: RawTables, read_dictionaries: Callable[[], Dictionaries], columns: Sequence[str]) -> DataFrame:
+    if set(columns).isdisjoint(LABELS):
+        return _with_costs(raw, columns).selectExpr(*columns)
+    spots = _with_costs(raw, [*columns, *CHANNEL_KEY, *BRAND_KEY])
+    return normalize_names(spots, read_dictionaries()).selectExpr(*columns)
+
+
+def _with_costs(raw: RawTables, wanted: Sequence[str]) -> DataFrame:
+    """Reconciled spots with a daypart. Only if costs are `wanted` are they priced, and stored as far as that takes."""
+    spots = assign_daypart(reconcile_raw(raw, SOURCE_COLUMNS))
+    if {"costo_usd_estimado", "costo_usd_final"}.isdisjoint(wanted):
+        return spots
+    needed = {*wanted, *PRICE_COLUMNS, "is_valid", "costo_usd_real"}
+    return impute_costs(materialize(spots.selectExpr(*(name for name in spots.columns if name in needed))))

@@ -84,19 +84,6 @@ def unlisted_values(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     return rejected.groupBy(*rejected.columns).agg(F.count("*").alias("n_rows"))
 
 
-def distinct_counts(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
-    """For each `MaxDistinctValues` check of the suite, the exact `n_distinct` beside its `max_values`."""
-    return stack(
-        tables[model].agg(
-            *_names(model, check),
-            F.count_distinct(check.column).alias("n_distinct"),
-            F.lit(check.limit).alias("max_values"),
-            (check.failures() == 0).alias("passed"),
-        )
-        for model, check in _of_kind(suite, MaxDistinctValues)
-    )
-
-
 def _of_kind(suite: Suite, kind: type[Check]) -> list[tuple[str, Check]]:
     return [(model, check) for model, checks in suite.items() for check in checks if isinstance(check, kind)]
 

@@ -44,7 +44,7 @@ def retraction_causes(flags: DataFrame) -> DataFrame:
     retracted = _with_blanked_keys(changed.where(F.col("status") == cycles.RETRACTED), place, shifts)
     added = _with_blanked_keys(changed.where(F.col("status") == cycles.ADDED), place, [0])
 
-    successors = added.groupBy(*_BLANKED).agg(F.min("blanked.cause").alias("cause"))
+    successors = materialize(added.groupBy(*_BLANKED).agg(F.min("blanked.cause").alias("cause")))
     first_cause = F.get(F.lit(list(CAUSES.values())), F.min("cause"))
     explained = lookup(retracted, successors, _BLANKED).groupBy(*SPOT_KEY)
     return explained.agg(F.coalesce(first_cause, F.lit(WITHDRAWN)).alias("cause"))

@@ -82,6 +82,28 @@ def file_coverage(raw: RawTables) -> DataFrame:
     )
 
 
+def file_id_report(raw: RawTables) -> DataFrame:
+    """Per market: its `raw_files`, the `staged_files` of them, and those whose id is no date, which fail the check.
+
+    Staging takes the two greatest ids as text, so an id that is no date can displace a real file for good.
+    """
+    file_id = F.col("archivo_fuente")
+    undated = F.when(clock.file_date(file_id).isNull(), file_id)
+    return stack(
+        table.select(file_id)
+        .distinct()
+        .agg(
+            _market(market),
+            F.count("*").alias("raw_files"),
+            F.least(F.count("*"), F.lit(staging.FILES_PER_CYCLE)).alias("staged_files"),
+            F.count(undated).alias("undated_files"),
+            F.max(undated).alias("greatest_undated"),
+            (F.count(undated) == 0).alias("passed"),
+        )
+        for market, table in raw.items()
+    )
+
+
 def column_profile(raw: RawTables) -> DataFrame:
     """Per file and provider column: nulls, exact distinct values and, for text, empty values and greatest length."""
     return stack(_profile(table, market) for market, table in raw.items())

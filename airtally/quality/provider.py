@@ -31,17 +31,14 @@ def cycle_summary(flags: DataFrame) -> DataFrame:
 
 
 def uncovered_retractions(flags: DataFrame) -> DataFrame:
-    """Per cycle and airing date, the spots that count as retracted although the newer file has nothing of that date.
+    """Per cycle and airing date, the spots that count as retracted although the newer file doesn't cover that date.
 
     Only the edge date is excused, so a skipped file or one stray early row turns a whole day of real airings into
-    false positives. These are the days on which that has happened.
+    false positives. What a file covers follows from its date, so no stray row in it can hide such a day.
     """
-    days = (
-        flags.where("fecha_emision IS NOT NULL")
-        .groupBy(*cycles.CYCLE, "fecha_emision")
-        .agg(F.count("*").alias("retracted"), F.bool_or("is_valid").alias("covered"))
-    )
-    return days.where("NOT covered").drop("covered")
+    age = F.datediff(clock.file_date(F.col("archivo_dia2")), "fecha_emision")
+    uncovered = flags.where((F.col("status") == cycles.RETRACTED) & (age > cycles.COVERAGE_DAYS))
+    return uncovered.groupBy(*cycles.CYCLE, "fecha_emision").agg(F.count("*").alias("retracted"))
 
 
 def reinstated_spots(keys: DataFrame) -> DataFrame:
@@ -56,21 +53,23 @@ def reinstated_spots(keys: DataFrame) -> DataFrame:
 
 
 def multi_city_airings(raw: RawTables) -> DataFrame:
-    """Per audit file and channel, the spots seen in several cities, each of which the mart counts only once.
+    """Per audit file and channel, the mart's valid spots that their file also saw in cities other than the one kept.
 
-    `uncounted_cost` is their real cost in all cities but the dearest, taking each city's highest reported cost.
+    `uncounted_cost` values each of these `extra_airings` at its city's highest real cost, or else at the spot's
+    estimate. A spot without a city has no other cities.
     """
-    sighting = ["archivo_fuente", *SPOT_KEY]
+    sighting = F.struct("archivo_fuente", *SPOT_KEY).alias("sighting")
+    spots = with_spot_key(mart.valid_spots(impute_costs(mart.classified_spots(raw))))
+    kept = spots.select(sighting, F.col("localidad").alias("kept_city"), "costo_usd_estimado")
+    reports = cycles.reported_keys(staging.current_files(raw), also=["localidad", "costo_usd_real"])
+    cities = reports.groupBy(sighting, "localidad").agg(F.max("costo_usd_real").alias("cost"))
     return (
-        cycles.reported_keys(raw, also=["localidad", "costo_usd_real"])
-        .where("localidad IS NOT NULL")
-        .groupBy(*sighting, "localidad")
-        .agg(F.max("costo_usd_real").alias("cost"))
-        .groupBy(*sighting)
-        .agg(F.expr("count(*) - 1 AS other_cities"), F.expr("sum(cost) - max(cost) AS other_cost"))
-        .where("other_cities > 0")
-        .groupBy(*cycles.AUDIT_FILE, "canal_raw")
-        .agg(spot_count(), F.sum("other_cities").alias("extra_airings"), total("other_cost").alias("uncounted_cost"))
+        lookup(cities, kept, ["sighting"], "inner")
+        .where("localidad <> kept_city")
+        .groupBy("sighting")
+        .agg(F.count("*").alias("cities"), total(F.coalesce("cost", "costo_usd_estimado")).alias("cost"))
+        .groupBy(*(f"sighting.{name}" for name in (*cycles.AUDIT_FILE, "canal_raw")))
+        .agg(spot_count(), F.sum("cities").alias("extra_airings"), F.sum("cost").alias("uncounted_cost"))
     )
 
 

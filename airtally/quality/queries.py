@@ -1,17 +1,19 @@
-"""The checks and audits, run on the input tables of a data folder."""
+"""The checks and audits, run on a data folder and the warehouse `target`; see `Workspace.open`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import models
 from airtally.jobs.build import build_layers
+from airtally.jobs.incremental import current_flags
 from airtally.plans import cycles, staging
-from airtally.plans.mart import classified_spots, mart_from_folder, valid_spots
-from airtally.plans.reconcile import audit_cycle
+from airtally.plans.mart import SOURCE_COLUMNS, assign_daypart, mart_from_folder, valid_spots
+from airtally.plans.reconcile import audit_cycle, reconcile
 from airtally.plans.unify import unify
 from airtally.quality import checks, corrections, dictionaries, files, provider
 from airtally.quality.suite import SUITE, check_warehouse
 from airtally.schemas import BRAND_TABLE
-from airtally.sources.inputs import read_dictionaries, read_dictionary, read_inbox, read_raw
+from airtally.sources.inputs import read_inbox
+from airtally.sources.scratch import materialize
 from airtally.sources.workspace import Workspace
 
 # What it takes to find a spot in the provider's files.
@@ -19,140 +21,152 @@ TRACE_COLUMNS = tuple(
     "mercado archivo_fuente fecha_emision hora_emision canal_raw marca_raw version duracion_segundos".split()
 )
 
+_SPELLINGS = ("mercado", "canal_raw", "marca_raw")
+
 
 def run_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build and store the nine models, run the 73 data checks on them, and report each outcome."""
+    """Run the 73 data checks on the nine stored models, building them unless they are current; report each outcome."""
     work = Workspace.open(spark, data_dir, target)
-    build_layers(work.raw(), work.dictionaries(), work.warehouse)
+    if not work.has_current(*models.MODELS):
+        build_layers(work)
     return check_warehouse(work.warehouse).outcomes
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The mart's rows that fail a not-null check, so that they can be traced to the provider's files."""
-    return checks.null_rows(mart_from_folder(spark, data_dir), SUITE[models.MART.name], TRACE_COLUMNS)
+    return checks.null_rows(mart_from_folder(spark, data_dir, target), SUITE[models.MART.name], TRACE_COLUMNS)
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The values outside the market, medium and daypart lists in any model, which reveal new provider codes."""
-    raw = read_raw(spark, data_dir)
-    staged = staging.stage(raw)
+    work = Workspace.open(spark, data_dir, target)
+    if work.has_current(*models.MODELS):
+        return checks.unlisted_values({model.name: model.read(work.warehouse) for model in models.MODELS}, SUITE)
+    unified = materialize(unify(staging.stage(work.recent_raw()).values()).selectExpr(*SOURCE_COLUMNS))
     # Later steps change neither the rows nor the checked columns, so one table stands for all of them.
-    tables = dict.fromkeys((model.name for model in models.MODELS), classified_spots(raw))
-    tables |= {models.STAGED[market.name].name: rows for market, rows in staged.items()}
-    tables[models.UNIFIED.name] = unify(staged.values())
+    spots = materialize(assign_daypart(reconcile(unified)).select("mercado", "medio", "segmento_horario"))
+    tables = {model.name: spots for model in models.MODELS} | {models.UNIFIED.name: unified}
+    tables |= {model.name: unified.where(unified["mercado"] == market) for market, model in models.STAGED.items()}
     return checks.unlisted_values(tables, SUITE)
 
 
-def check_max_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many audit files each staging model holds; with more than two, reconciliation would go wrong."""
-    staged = staging.stage(read_raw(spark, data_dir))
-    return checks.distinct_counts({models.STAGED[market.name].name: rows for market, rows in staged.items()}, SUITE)
+def check_max_distinct(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How many audit files each market has and stages, and the ids that are no date and can displace a real file."""
+    return files.file_id_report(Workspace.open(spark, data_dir, target).raw())
 
 
-def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Account for every line of every delivery: loaded, skipped, bad, or rejected with a misnamed file."""
-    return files.delivery_report(read_inbox(spark, data_dir))
+    return files.delivery_report(read_inbox(spark, Workspace.open(spark, data_dir, target).data_dir))
 
 
-def unreadable_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_raw_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The dates, times and flags in the raw files that staging can't read."""
-    return files.unreadable_values(read_raw(spark, data_dir))
+    return files.unreadable_values(Workspace.open(spark, data_dir, target).raw())
 
 
-def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per audit file, how many repeats are harmless copies and how many keys have conflicting rows."""
-    return files.duplicate_report(read_raw(spark, data_dir))
+    return files.duplicate_report(Workspace.open(spark, data_dir, target).raw())
 
 
-def audit_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_file_coverage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whether files come daily, cover consecutive days and overlap their predecessor, as reconciliation assumes."""
-    return files.file_coverage(read_raw(spark, data_dir))
+    return files.file_coverage(Workspace.open(spark, data_dir, target).raw())
 
 
-def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A profile of every provider column in every audit file."""
-    return files.column_profile(read_raw(spark, data_dir))
+    return files.column_profile(Workspace.open(spark, data_dir, target).raw())
 
 
-def current_audit_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_audit_cycle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The two files and the edge date that each market's next build will use."""
-    return audit_cycle(cycles.reported_keys(staging.current_files(read_raw(spark, data_dir))))
+    work = Workspace.open(spark, data_dir, target)
+    return audit_cycle(cycles.reported_keys(staging.current_files(work.recent_raw())))
 
 
-def audit_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_cycle_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """For each pair of consecutive files, the spots confirmed, added, aged out and retracted."""
-    return provider.cycle_summary(cycles.cycle_flags(cycles.reported_keys(read_raw(spark, data_dir))))
+    return provider.cycle_summary(current_flags(Workspace.open(spark, data_dir, target)))
 
 
-def uncovered_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncovered_retractions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whole days flagged as false positives only because a file was skipped or held a stray early date."""
-    return provider.uncovered_retractions(cycles.cycle_flags(cycles.reported_keys(read_raw(spark, data_dir))))
+    return provider.uncovered_retractions(current_flags(Workspace.open(spark, data_dir, target)))
 
 
-def reinstated_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def reinstated_spots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The spots that the provider dropped from one file and reported again in a later one."""
-    return provider.reinstated_spots(cycles.reported_keys(read_raw(spark, data_dir)))
+    return provider.reinstated_spots(cycles.reported_keys(Workspace.open(spark, data_dir, target).raw()))
 
 
-def multi_city_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_city_spend(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The airings and cost per channel that the mart leaves out because a spot seen in two cities is one spot."""
-    return provider.multi_city_airings(read_raw(spark, data_dir))
+    return provider.multi_city_airings(Workspace.open(spark, data_dir, target).recent_raw())
 
 
-def spot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_corrections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The confirmed spots whose cost, aired seconds or sector the newest file silently changed."""
-    return provider.silent_corrections(read_raw(spark, data_dir))
+    return provider.silent_corrections(Workspace.open(spark, data_dir, target).recent_raw())
 
 
-def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_lag(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How many days the provider takes to first report a spot, and so when a day's figures can be trusted."""
-    return provider.reporting_lag(read_raw(spark, data_dir))
+    return provider.reporting_lag(Workspace.open(spark, data_dir, target).raw())
 
 
-def spend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_restatement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How the newest files restated each day's spots and spend."""
-    return provider.spend_restatement(read_raw(spark, data_dir))
+    work = Workspace.open(spark, data_dir, target)
+    return provider.spend_restatement(work.recent_raw(files=staging.FILES_PER_CYCLE + 1))
 
 
-def false_positive_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_positive_causes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """For each current false positive, whether it was withdrawn or only had one field of its key corrected."""
-    keys = cycles.reported_keys(staging.current_files(read_raw(spark, data_dir)))
-    return corrections.retraction_causes(cycles.cycle_flags(keys))
+    return corrections.retraction_causes(current_flags(Workspace.open(spark, data_dir, target), newest_only=True))
 
 
-def link_corrected_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_corrected_spots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Trace each real airing through the corrections that gave it new spot keys."""
-    return corrections.link_airings(corrections.spot_lifetimes(read_raw(spark, data_dir)))
+    return corrections.link_airings(corrections.spot_lifetimes(Workspace.open(spark, data_dir, target).raw()))
 
 
-def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_key_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Repeated, conflicting and unused dictionary keys, with the number of spots that each one touches."""
-    return dictionaries.key_audit(mart_from_folder(spark, data_dir), read_dictionaries(spark, data_dir))
+    mart = mart_from_folder(spark, data_dir, target, _SPELLINGS)
+    return dictionaries.key_audit(mart, Workspace.open(spark, data_dir, target).dictionaries())
 
 
-def unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_names(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Channel and brand spellings of valid spots that have no dictionary entry, with their spots and spend."""
-    spots = valid_spots(mart_from_folder(spark, data_dir))
-    return dictionaries.unmapped_names(spots, read_dictionaries(spark, data_dir))
+    spots = _spots(spark, data_dir, target, *_SPELLINGS, "costo_usd_final")
+    return dictionaries.unmapped_names(spots, Workspace.open(spark, data_dir, target).dictionaries())
 
 
-def doubtful_radio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def doubtful_radio_bands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Brazilian stations that are probably FM but are classified, and priced, as AM because of their name."""
-    return dictionaries.doubtful_radio_bands(valid_spots(mart_from_folder(spark, data_dir)))
+    spots = _spots(spark, data_dir, target, "mercado", "medio", "canal_raw", "costo_usd_real", "costo_usd_final")
+    return dictionaries.doubtful_radio_bands(spots)
 
 
-def suggest_brand_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_brand_aliases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Proposed dictionary entries for unmapped brand spellings that are close to a known name."""
-    spots = valid_spots(mart_from_folder(spark, data_dir))
-    return dictionaries.suggest_aliases(spots, read_dictionary(spark, data_dir, BRAND_TABLE))
+    spots = materialize(_spots(spark, data_dir, target, "marca_raw"))
+    return dictionaries.suggest_aliases(spots, Workspace.open(spark, data_dir, target).dictionary(BRAND_TABLE))
 
 
-def resolve_brand_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_brand_renames(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each brand's current name at the end of its chain of renamings, which a single lookup misses."""
-    spots = valid_spots(mart_from_folder(spark, data_dir))
-    return dictionaries.resolve_renames(spots, read_dictionary(spark, data_dir, BRAND_TABLE))
+    spots = _spots(spark, data_dir, target, "marca_raw", "costo_usd_final")
+    return dictionaries.resolve_renames(spots, Workspace.open(spark, data_dir, target).dictionary(BRAND_TABLE))
 
 
-def channel_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_alias_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Families of channel spellings that probably mean the same channel."""
-    return dictionaries.channel_families(mart_from_folder(spark, data_dir))
+    mart = mart_from_folder(spark, data_dir, target, ["mercado", "canal_raw", "canal_normalizado"])
+    return dictionaries.channel_families(materialize(mart))
+
+
+def _spots(spark: SparkSession, data_dir: str, target: str | None, *columns: str) -> DataFrame:
+    return valid_spots(mart_from_folder(spark, data_dir, target, [*columns, "is_valid"]))

@@ -1,23 +1,25 @@
--- needs: parsed_brasil, parsed_mexico
-WITH reports (mercado, archivo_fuente, canal_raw, rest_of_key, city, cost) AS (
-    SELECT 'BRASIL', archivo_fuente, emisora, (fecha_emision, hora_emision, marca, ifnull(version, ''), duracion),
+-- needs: parsed_brasil, parsed_mexico, impute_costs
+WITH reports (sighting, city, cost) AS (
+    SELECT ('BRASIL', archivo_fuente, emisora, fecha_emision, hora_emision, marca, ifnull(version, ''), duracion),
         plaza, nullif(valor_dolar, 0)
     FROM parsed_brasil
     UNION ALL
-    SELECT 'MEXICO', archivo_fuente, canal,
-        (fecha_emision, hora_emision, marca, ifnull(version, ''), duracion_programada), localidad, NULL
+    SELECT
+        ('MEXICO', archivo_fuente, canal, fecha_emision, hora_emision, marca, ifnull(version, ''), duracion_programada),
+        localidad, NULL
     FROM parsed_mexico
 ),
-cities AS (
-    SELECT mercado, archivo_fuente, canal_raw, max(cost) AS cost,
-        row_number() OVER (PARTITION BY mercado, archivo_fuente, canal_raw, rest_of_key ORDER BY max(cost) DESC)
-            AS place
-    FROM reports
-    WHERE city IS NOT NULL
-    GROUP BY mercado, archivo_fuente, canal_raw, rest_of_key, city
+left_out AS (
+    SELECT mercado, archivo_fuente, canal_raw, sighting, coalesce(max(cost), max(costo_usd_estimado), 0) AS worth
+    FROM impute_costs
+    JOIN reports ON sighting IS NOT DISTINCT FROM (
+        mercado, archivo_fuente, canal_raw, fecha_emision, hora_emision, marca_raw, ifnull(version, ''),
+        IF(mercado = 'BRASIL', duracion_segundos, duracion_programada_segundos)
+    )
+    WHERE is_valid AND city <> localidad
+    GROUP BY mercado, archivo_fuente, canal_raw, sighting, city
 )
-SELECT mercado, archivo_fuente, canal_raw, count(*) FILTER (place = 2) AS spots, count(*) AS extra_airings,
-    sum(ifnull(cost, 0)) AS uncounted_cost
-FROM cities
-WHERE place > 1
+SELECT mercado, archivo_fuente, canal_raw, count(DISTINCT sighting) AS spots, count(*) AS extra_airings,
+    sum(worth) AS uncounted_cost
+FROM left_out
 GROUP BY ALL

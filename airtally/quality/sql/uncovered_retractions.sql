@@ -1,8 +1,6 @@
 -- needs: reconcile_increment
 SELECT mercado, archivo_dia1, archivo_dia2, fecha_emision, count(*) AS retracted
-FROM reconcile_increment AS flag
-WHERE status = 'retracted' AND fecha_emision IS NOT NULL AND NOT EXISTS (
-    FROM unified_files
-    WHERE mercado = flag.mercado AND archivo_fuente = flag.archivo_dia2 AND fecha_emision = flag.fecha_emision
-)
+FROM reconcile_increment
+WHERE status = 'retracted' AND archivo_dia2 SIMILAR TO '\d{8}'
+    AND fecha_emision < try_strptime(archivo_dia2, '%Y%m%d')::DATE - 14
 GROUP BY ALL

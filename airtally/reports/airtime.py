@@ -13,6 +13,9 @@ from airtally.sources.scratch import materialize
 # A feed is what one audience receives: a channel in a city.
 FEED = ("mercado", "canal_normalizado", "localidad")
 
+# What it takes to place a spot on its feed's time line.
+TIMING = (*FEED, "fecha_emision", "hora_emision", "duracion_segundos")
+
 # Silence of more seconds than this ends a commercial break.
 MAX_GAP_SECONDS = 10
 
@@ -41,14 +44,16 @@ def spots_in_breaks(spots: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFra
 
 def ad_breaks(spots: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """One row per commercial break: when it starts, how long it lasts, and its spots, brands and spend."""
+    starts = timed_spots(spots).groupBy(*FEED, "start", "marca_comercial")
+    starts = starts.agg(F.max("end").alias("end"), spot_count(), spend())
     breaks = (
-        spots_in_breaks(spots, max_gap)
+        intervals.label_sparse_runs(starts, FEED, max_gap, clock.SECONDS_PER_DAY)
         .groupBy(*FEED, "run_start")
         .agg(
             F.expr("max(end) - run_start AS length_seconds"),
-            spot_count(),
+            F.sum("spots").alias("spots"),
             F.count_distinct("marca_comercial").alias("brands"),
-            spend(),
+            F.sum("spend").alias("spend"),
         )
     )
     date, time = clock.date_and_time_at(F.col("run_start"))

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from airtally.functions import classify, clock
 from airtally.functions.measures import highest_spend_first, spend, spot_count, total
 from airtally.functions.nulls import filled
-from airtally.operators.joins import stack
 from airtally.operators.ranking import top_rows, with_totals
 
 ALL = "ALL"
@@ -19,6 +20,8 @@ FALSE_POSITIVE = "false_positive"
 
 RANKING_LENGTH = 10
 
+FILTER_COLUMNS = ("mercado", "medio", "segmento_horario", "is_valid", "duracion_segundos")
+
 # The mart columns that any figure or filter uses.
 COLUMNS = tuple(
     """mercado fecha_emision hora_emision segmento_horario medio canal_normalizado grupo_canal marca_comercial
@@ -52,15 +55,18 @@ OPENING_VIEW = View()
 
 def filter_spots(mart: DataFrame, view: View = OPENING_VIEW) -> DataFrame:
     """The mart's rows behind a view. Filters act on the finished mart, so they change no cost or validity."""
-    for name, value in _filter_values().items():
-        if getattr(view, name) != ALL:
-            mart = mart.where(value == getattr(view, name))
-    return mart
+    return mart.where(selects(view))
+
+
+def selects(view: View) -> Column:
+    """Whether a row of the mart passes all filters of the view."""
+    tests = [value == getattr(view, name) for name, value in filter_values().items() if getattr(view, name) != ALL]
+    return reduce(and_, tests, F.lit(True))
 
 
 def scorecards(spots: DataFrame) -> DataFrame:
     """One row: spots, spend, cost per spot, hours aired, distinct brands and percentage of imputed costs."""
-    return _scorecard_sums(spots, []).agg(*_scorecards())
+    return _scorecard_sums(spots, []).agg(*scorecard_figures())
 
 
 def filter_totals(mart: DataFrame) -> DataFrame:
@@ -68,10 +74,10 @@ def filter_totals(mart: DataFrame) -> DataFrame:
 
     The 32 combinations of set and unset filters multiply per-brand sums, not spots.
     """
-    filters = _filter_values()
+    filters = filter_values()
     sums = _scorecard_sums(mart.withColumns(filters), list(filters))
     or_all = [F.when(F.grouping(name) == 1, ALL).otherwise(F.col(name)).alias(name) for name in filters]
-    views = sums.cube(*filters).agg(F.struct(*or_all).alias("view"), F.struct(*_scorecards()).alias("figures"))
+    views = sums.cube(*filters).agg(F.struct(*or_all).alias("view"), F.struct(*scorecard_figures()).alias("figures"))
     return views.select("view.*", "figures.*")
 
 
@@ -106,7 +112,11 @@ def duration_mix(spots: DataFrame) -> DataFrame:
 
 def daily_volume(spots: DataFrame) -> DataFrame:
     """Spots per market on every day from the first airing date to the last, 0 on days without any."""
-    counts = spots.where("fecha_emision IS NOT NULL").groupBy("fecha_emision", "mercado").agg(spot_count())
+    return on_every_day(spots.where("fecha_emision IS NOT NULL").groupBy("fecha_emision", "mercado").agg(spot_count()))
+
+
+def on_every_day(counts: DataFrame) -> DataFrame:
+    """The `spots` per `fecha_emision` and `mercado`, with a 0 wherever a market lacks a day of the period."""
     period = counts.agg(
         F.min(F.unix_date("fecha_emision")).alias("first"),
         F.max(F.unix_date("fecha_emision")).alias("last"),
@@ -156,44 +166,7 @@ def top_by_spots(spots: DataFrame, name: str, count: int = RANKING_LENGTH) -> Da
     return top_rows(spots.where(filled(name)).groupBy(name).agg(spot_count()), count, [F.desc("spots"), F.asc(name)])
 
 
-def figures(mart: DataFrame, view: View = OPENING_VIEW) -> DataFrame:
-    """Every number that the dashboard shows for a view, as `panel`, `label`, `sublabel` and `metric_value`."""
-    spots = filter_spots(mart, view)
-    cards = scorecards(spots)
-    split = ["real_spend", "estimated_spend", "estimated_share"]
-    panels = [
-        _panel("dashboard_scorecards", cards.unpivot([], cards.columns, "card", "figure"), "figure", "card"),
-        _panel("false_positive_rate", false_positive_rate(mart), "rate", "mercado"),
-        _panel("spend_by_market_daypart", spend_by_market_daypart(spots), "spend", "mercado", "segmento_horario"),
-        _panel("medium_mix", spot_shares(spots, "medio"), "spot_share", "medio"),
-        _panel("duration_mix", duration_mix(spots), "spot_share", "duration_range"),
-        _panel("daily_volume", daily_volume(spots), "spots", "mercado", "fecha_emision"),
-        _panel("hourly_heatmap", hourly_heatmap(spots), "spots", "mercado", "hour_of_day"),
-        _panel("top_brands", top_by_spend(spots, "marca_comercial"), "spend", "marca_comercial"),
-        _panel("top_sectors", top_by_spend(spots, "sector"), "spend", "sector"),
-        _panel("top_channels", top_by_spots(spots, "canal_normalizado"), "spots", "canal_normalizado"),
-        _panel("top_channel_groups", top_by_spots(spots, "grupo_canal"), "spots", "grupo_canal"),
-        _panel(
-            "real_vs_estimated_spend",
-            real_vs_estimated_spend(spots).unpivot("mercado", split, "part", "figure"),
-            "figure",
-            "mercado",
-            "part",
-        ),
-    ]
-    return stack(panels)
-
-
-def _panel(name: str, rows: DataFrame, value: str, label: str, sublabel: str = "NULL") -> DataFrame:
-    return rows.selectExpr(
-        f"'{name}' AS panel",
-        f"string({label}) AS label",
-        f"string({sublabel}) AS sublabel",
-        f"double({value}) AS metric_value",
-    )
-
-
-def _filter_values() -> dict[str, Column]:
+def filter_values() -> dict[str, Column]:
     """A spot's value for each field of `View`."""
     return {
         "mercado": F.col("mercado"),
@@ -204,17 +177,8 @@ def _filter_values() -> dict[str, Column]:
     }
 
 
-def _scorecard_sums(spots: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sums per brand from which the scorecards of any union of groups follow exactly."""
-    return spots.groupBy(*by, "marca_comercial").agg(
-        spot_count(),
-        spend(),
-        total(F.col("duracion_segundos").cast("double")).alias("seconds"),
-        F.count_if(F.isnull("costo_usd_real")).alias("imputed"),
-    )
-
-
-def _scorecards() -> list[Column]:
+def scorecard_figures() -> list[Column]:
+    """The six scorecards, as aggregates of the `spots`, `spend`, `seconds` and `imputed` spots of each brand."""
     spots = total("spots")
     return [
         spots.alias("total_spots"),
@@ -224,3 +188,13 @@ def _scorecards() -> list[Column]:
         F.count_distinct("marca_comercial").alias("unique_brands"),
         F.try_divide(100 * F.sum("imputed"), spots).alias("pct_spots_estimated"),
     ]
+
+
+def _scorecard_sums(spots: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sums per brand from which the scorecards of any union of groups follow exactly."""
+    return spots.groupBy(*by, "marca_comercial").agg(
+        spot_count(),
+        spend(),
+        total(F.col("duracion_segundos").cast("double")).alias("seconds"),
+        F.count_if(F.isnull("costo_usd_real")).alias("imputed"),
+    )

@@ -10,6 +10,10 @@ from airtally.functions.nulls import filled
 from airtally.operators.ranking import rank_all, with_totals
 from airtally.schemas import BROADCAST_TV, CABLE_TV, DAY, PRIMETIME
 
+SUMMARY_COLUMNS = tuple(
+    "fecha_emision segmento_horario medio grupo_canal marca_comercial sector duracion_segundos costo_usd_final".split()
+)
+
 
 def summary(spots: DataFrame) -> DataFrame:
     """One row of headline figures: period, concentration, price gaps and the share of short spots."""

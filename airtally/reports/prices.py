@@ -13,6 +13,7 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # Spots whose prices per second are comparable.
 PEERS = ("mercado", "canal_normalizado", "segmento_horario")
+OUTLIER_COLUMNS = (*PEERS, "fecha_emision", "hora_emision", "marca_raw", "duracion_segundos", "costo_usd_real")
 
 
 def cost_averages(spots: DataFrame) -> DataFrame:
@@ -20,7 +21,6 @@ def cost_averages(spots: DataFrame) -> DataFrame:
 
     `spots` includes the false positives: they give no price but do receive one.
     """
-    prices = materialize(price_table(spots))
     unpriced = spots.where("costo_usd_real IS NULL").groupBy(*PRICE_COLUMNS).count()
     level = F.coalesce(*(F.when(F.isnotnull(f"donors_{level}"), level) for level in FALLBACK_LEVELS))
     used_columns = [
@@ -28,12 +28,12 @@ def cost_averages(spots: DataFrame) -> DataFrame:
         for name in PRICE_COLUMNS
     ]
     demand = (
-        attach_prices(unpriced, prices, ["donors"])
+        attach_prices(unpriced, spots)
         .groupBy(level.alias("fallback_level"), *used_columns)
         .agg(F.sum("count").alias("imputed_spots"))
     )
     key = ["fallback_level", *PRICE_COLUMNS]
-    return join_null_safe(prices, demand, key, "left").selectExpr(
+    return join_null_safe(price_table(spots), demand, key, "left").selectExpr(
         *key, "donors", "avg_cost", "coalesce(imputed_spots, 0) AS imputed_spots"
     )
 
@@ -48,7 +48,7 @@ def imputation_backtest(spots: DataFrame) -> DataFrame:
         for level in FALLBACK_LEVELS
     )
     return (
-        attach_prices(cost_donors(spots), price_table(spots), ["avg_cost", "donors"])
+        attach_prices(cost_donors(spots), spots)
         .withColumn("error", F.expr(f"abs(coalesce({without_itself}) - costo_usd_real)"))
         .where("error IS NOT NULL")
         .groupBy("medio", "segmento_horario")
@@ -65,7 +65,7 @@ def cost_outliers(spots: DataFrame, factor: float = 5, min_peers: int = 5) -> Da
     priced = (
         spots.where(filled(*PEERS, "costo_usd_real"))
         .where("duracion_segundos > 0")
-        .select(*PEERS, "fecha_emision", "hora_emision", "marca_raw", "duracion_segundos", "costo_usd_real")
+        .select(*OUTLIER_COLUMNS)
         .withColumn("cost_per_second", F.try_divide("costo_usd_real", "duracion_segundos"))
     )
     medians = exact_medians(priced, PEERS, "cost_per_second").where((F.col("n") >= min_peers) & (F.col("median") > 0))

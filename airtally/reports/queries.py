@@ -1,208 +1,253 @@
-"""The reports, computed from the input tables of a data folder.
+"""The reports, computed from a data folder and the warehouse `target`; see `Workspace.open`.
 
-Each of these builds the mart first. To run several, publish the mart once and pass its warehouse as `data_dir`;
-only `truncation_loss`, `cost_averages` and `imputation_backtest` always start from the raw tables. Unless it says
-otherwise, a report covers the valid spots.
+Each reads the published mart if that is current, and otherwise builds just the columns that it needs. To run several,
+publish the mart first. Unless it says otherwise, a report covers the valid spots; the dashboard's panels take a `view`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.markets import BRASIL
-from airtally.plans.mart import classified_spots, enriched_spots, mart_from_folder, valid_spots
+from airtally.markets import BRASIL, MEXICO
+from airtally.plans.costs import PRICE_COLUMNS
+from airtally.plans.cycles import AUDIT_FILE
+from airtally.plans.mart import mart_from_folder
 from airtally.reports import advertisers, airtime, dashboard, market, prices, reach
+from airtally.reports.dashboard import OPENING_VIEW, View
 from airtally.schemas import CABLE_TV, DAY, PRIMETIME
-from airtally.sources.inputs import read_dictionaries, read_raw
-from airtally.sources.warehouse import Warehouse
+from airtally.sources.scratch import materialize
+from airtally.sources.workspace import Workspace
+
+BRASIL_CABLE_PRIMETIME = View(BRASIL.name, CABLE_TV, PRIMETIME, dashboard.VALID, "16-30")
 
-BRASIL_CABLE_PRIMETIME = dashboard.View(BRASIL.name, CABLE_TV, PRIMETIME, dashboard.VALID, "16-30")
+_BRAND = "marca_comercial"
+_COST = "costo_usd_final"
+_REAL_COST = "costo_usd_real"
+_CREATIVE = ("mercado", _BRAND, "version")
+_DURATIONS = (MEXICO.key_duration, "duracion_segundos")
 
 
-def dashboard_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_scorecards(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """Spots, spend, cost per spot, hours aired, distinct brands and the percentage of imputed costs."""
-    return dashboard.scorecards(_spots(spark, data_dir))
+    return dashboard.scorecards(_spots(spark, data_dir, target, [_BRAND, "duracion_segundos", _REAL_COST, _COST], view))
 
 
-def filter_spots(spark: SparkSession, data_dir: str, view: dashboard.View = BRASIL_CABLE_PRIMETIME) -> DataFrame:
+def filter_spots(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = BRASIL_CABLE_PRIMETIME
+) -> DataFrame:
     """The mart's rows behind one dashboard view; by default Brazil's standard-length prime-time cable spots."""
-    return dashboard.filter_spots(mart_from_folder(spark, data_dir), view)
+    return dashboard.filter_spots(mart_from_folder(spark, data_dir, target), view)
 
 
-def false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_positive_rate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per market, the share of all spots that the next audit file retracted."""
-    return dashboard.false_positive_rate(mart_from_folder(spark, data_dir))
+    return dashboard.false_positive_rate(mart_from_folder(spark, data_dir, target, ["mercado", "is_valid"]))
 
 
-def false_positive_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_positive_rate_by_file(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The same rate per audit file. Confirmed spots count under the newer file, whose rate is thus always 0."""
-    return dashboard.false_positive_rate(mart_from_folder(spark, data_dir), by=["mercado", "archivo_fuente"])
+    mart = mart_from_folder(spark, data_dir, target, [*AUDIT_FILE, "is_valid"])
+    return dashboard.false_positive_rate(mart, by=AUDIT_FILE)
 
 
-def spend_by_market_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_by_market_daypart(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """Advertising spend by market and daypart, real and imputed costs together."""
-    return dashboard.spend_by_market_daypart(_spots(spark, data_dir))
+    spots = _spots(spark, data_dir, target, ["mercado", "segmento_horario", _COST], view)
+    return dashboard.spend_by_market_daypart(spots)
 
 
-def medium_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def medium_mix(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """The share of spots that each medium carries."""
-    return dashboard.spot_shares(_spots(spark, data_dir), "medio")
+    return dashboard.spot_shares(_spots(spark, data_dir, target, ["medio"], view), "medio")
 
 
-def duration_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_mix(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """The share and the cumulative share of spots in each 15-second duration range."""
-    return dashboard.duration_mix(_spots(spark, data_dir))
+    return dashboard.duration_mix(_spots(spark, data_dir, target, ["duracion_segundos"], view))
 
 
-def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """Spots per airing date and market, days without airings included."""
-    return dashboard.daily_volume(_spots(spark, data_dir))
+    return dashboard.daily_volume(_spots(spark, data_dir, target, ["mercado", "fecha_emision"], view))
 
 
-def real_vs_estimated_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_vs_estimated_spend(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """Each market's spend, split into real and imputed money."""
-    return dashboard.real_vs_estimated_spend(_spots(spark, data_dir))
+    return dashboard.real_vs_estimated_spend(_spots(spark, data_dir, target, ["mercado", _REAL_COST, _COST], view))
 
 
-def hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_heatmap(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """Spots by market and local hour, with each hour's daypart and relative intensity."""
-    return dashboard.hourly_heatmap(_spots(spark, data_dir))
+    return dashboard.hourly_heatmap(_spots(spark, data_dir, target, ["mercado", "hora_emision"], view))
 
 
-def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_brands(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """The ten brands that spend most."""
-    return dashboard.top_by_spend(_spots(spark, data_dir), "marca_comercial")
+    return dashboard.top_by_spend(_spots(spark, data_dir, target, [_BRAND, _COST], view), _BRAND)
 
 
-def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_channels(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """The ten channels that air most spots."""
-    return dashboard.top_by_spots(_spots(spark, data_dir), "canal_normalizado")
+    return dashboard.top_by_spots(_spots(spark, data_dir, target, ["canal_normalizado"], view), "canal_normalizado")
 
 
-def top_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sectors(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """The ten sectors that spend most."""
-    return dashboard.top_by_spend(_spots(spark, data_dir), "sector")
+    return dashboard.top_by_spend(_spots(spark, data_dir, target, ["sector", _COST], view), "sector")
 
 
-def top_channel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_channel_groups(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: View = OPENING_VIEW
+) -> DataFrame:
     """The ten owner groups whose channels air most spots."""
-    return dashboard.top_by_spots(_spots(spark, data_dir), "grupo_canal")
+    return dashboard.top_by_spots(_spots(spark, data_dir, target, ["grupo_canal"], view), "grupo_canal")
 
 
-def market_analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_analysis_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The period's headline figures: coverage, concentration, price gaps and the share of short spots."""
-    return market.summary(_spots(spark, data_dir))
+    return market.summary(_spots(spark, data_dir, target, [*market.SUMMARY_COLUMNS]))
 
 
-def sector_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_concentration(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every sector's share of spend, and the running share from the largest down."""
-    return market.concentration_curve(_spots(spark, data_dir), "sector")
+    return market.concentration_curve(_spots(spark, data_dir, target, ["sector", _COST]), "sector")
 
 
-def brand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_concentration(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The share of spend that the four and the ten largest brands hold."""
-    return market.brand_concentration(_spots(spark, data_dir))
+    return market.brand_concentration(_spots(spark, data_dir, target, [_BRAND, _COST]))
 
 
-def channel_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_group_share(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The share of the aired inventory that each owner group holds."""
-    return dashboard.spot_shares(_spots(spark, data_dir), "grupo_canal")
+    return dashboard.spot_shares(_spots(spark, data_dir, target, ["grupo_canal"]), "grupo_canal")
 
 
-def medium_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def medium_cost_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Volume, spend and cost per spot of each medium, and its price relative to cable TV."""
-    return market.cost_profile(_spots(spark, data_dir), "medio", CABLE_TV, "ratio_to_cable")
+    return market.cost_profile(_spots(spark, data_dir, target, ["medio", _COST]), "medio", CABLE_TV, "ratio_to_cable")
 
 
-def daypart_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daypart_cost_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Volume, spend and cost per spot of each daypart, and its price relative to daytime."""
-    return market.cost_profile(_spots(spark, data_dir), "segmento_horario", DAY, "ratio_to_day")
+    spots = _spots(spark, data_dir, target, ["segmento_horario", _COST])
+    return market.cost_profile(spots, "segmento_horario", DAY, "ratio_to_day")
 
 
-def real_cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_cost_coverage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How far each market's figures rest on real costs, in spots and in money."""
-    return market.real_cost_coverage(_spots(spark, data_dir))
+    return market.real_cost_coverage(_spots(spark, data_dir, target, ["mercado", _REAL_COST, _COST]))
 
 
-def brand_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_unit_cost(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Spots and cost per spot of the ten top spenders."""
-    return advertisers.unit_cost(_spots(spark, data_dir))
+    return advertisers.unit_cost(_spots(spark, data_dir, target, [_BRAND, _COST]))
 
 
-def brand_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_share_of_voice(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each brand's share of its sector's air time per market, by day and over the last seven days."""
-    return advertisers.share_of_voice(_spots(spark, data_dir))
+    spots = _spots(spark, data_dir, target, ["mercado", "fecha_emision", "sector", _BRAND, "duracion_segundos"])
+    return advertisers.share_of_voice(spots)
 
 
-def brand_media_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_media_plan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Where each brand buys, by market, medium and daypart, and at what price and spot length."""
-    return advertisers.media_plan(_spots(spark, data_dir))
+    return advertisers.media_plan(_spots(spark, data_dir, target, [_BRAND, *PRICE_COLUMNS, "duracion_segundos", _COST]))
 
 
-def brand_group_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_group_dependency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How much each brand depends on a single owner group."""
-    return advertisers.group_dependency(_spots(spark, data_dir))
+    return advertisers.group_dependency(_spots(spark, data_dir, target, [_BRAND, "grupo_canal", _COST]))
 
 
-def cross_market_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_market_brands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The brands that advertise in both Brazil and Mexico, side by side."""
-    return advertisers.cross_market_brands(_spots(spark, data_dir))
+    return advertisers.cross_market_brands(_spots(spark, data_dir, target, [_BRAND, "mercado", _COST]))
 
 
-def market_factor_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_factor_scenarios(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How the brand ranking moves if Mexican prices are 50% to 150% of the Brazilian ones they are imputed from."""
-    return advertisers.market_factor_scenarios(_spots(spark, data_dir))
+    return advertisers.market_factor_scenarios(_spots(spark, data_dir, target, [_BRAND, "mercado", _COST]))
 
 
-def campaign_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each creative's unbroken runs of days on air, with their channels and spend."""
-    return advertisers.campaign_flights(_spots(spark, data_dir))
+    spots = _spots(spark, data_dir, target, [*_CREATIVE, "fecha_emision", "canal_normalizado", _COST])
+    return advertisers.campaign_flights(spots)
 
 
-def overlapping_airings(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_airings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Spots that claim the same air time on one channel in one city."""
-    return airtime.overlapping_airings(_spots(spark, data_dir))
+    spots = _spots(spark, data_dir, target, [*airtime.TIMING, "marca_raw", "version"])
+    return airtime.overlapping_airings(materialize(spots))
 
 
-def ad_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_breaks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The commercial breaks of each channel and city, with their length, crowding and spend."""
-    return airtime.ad_breaks(_spots(spark, data_dir))
+    return airtime.ad_breaks(_spots(spark, data_dir, target, [*airtime.TIMING, _BRAND, _COST]))
 
 
-def competitor_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_clashes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How often rival brands of one sector air in the same commercial break."""
-    return airtime.competitor_clashes(_spots(spark, data_dir))
+    return airtime.competitor_clashes(materialize(_spots(spark, data_dir, target, [*airtime.TIMING, _BRAND, "sector"])))
 
 
-def truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def truncation_loss(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Air time that Mexican advertisers booked but didn't get, per brand and channel."""
-    spots = enriched_spots(read_raw(spark, data_dir), read_dictionaries(spark, data_dir))
-    return airtime.truncation_loss(valid_spots(spots))
+    return airtime.truncation_loss(_spots(spark, data_dir, target, [_BRAND, "canal_normalizado", *_DURATIONS, _COST]))
 
 
-def cost_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_averages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The price table behind the imputation, with the spots, valid or not, that depend on each price."""
-    return prices.cost_averages(classified_spots(read_raw(spark, data_dir)))
+    mart = mart_from_folder(spark, data_dir, target, [*PRICE_COLUMNS, _REAL_COST, "is_valid"])
+    return prices.cost_averages(materialize(mart))
 
 
-def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_backtest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How wrong the fallback averages are, found by estimating each known cost as if it were missing."""
-    return prices.imputation_backtest(classified_spots(read_raw(spark, data_dir)))
+    return prices.imputation_backtest(materialize(_spots(spark, data_dir, target, [*PRICE_COLUMNS, _REAL_COST])))
 
 
-def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_outliers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Real costs far from their channel's usual price, which distort the averages."""
-    return prices.cost_outliers(_spots(spark, data_dir))
+    return prices.cost_outliers(materialize(_spots(spark, data_dir, target, [*prices.OUTLIER_COLUMNS])))
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cost_quantiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The spread of real prices that each imputation average hides."""
-    return prices.cost_quantiles(_spots(spark, data_dir))
+    return prices.cost_quantiles(_spots(spark, data_dir, target, [*PRICE_COLUMNS, _REAL_COST]))
 
 
 def approx_unique_brands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a small summary per market and day, and estimate distinct brands and creatives from those alone."""
-    table = Warehouse.open(spark, target).table("marts", "daily_sketches")
-    return reach.unique_counts(table.replace(reach.daily_sketches(_spots(spark, data_dir))))
+    spots = _spots(spark, data_dir, target, [*_CREATIVE, "fecha_emision"])
+    table = Workspace.open(spark, data_dir, target).warehouse.table("marts", "daily_sketches")
+    return reach.unique_counts(table.replace(reach.daily_sketches(spots)))
 
 
-def _spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_spots(mart_from_folder(spark, data_dir))
+def _spots(
+    spark: SparkSession, data_dir: str, target: str | None, columns: Sequence[str], view: View = OPENING_VIEW
+) -> DataFrame:
+    filtered_by = ["is_valid"] if view == OPENING_VIEW else dashboard.FILTER_COLUMNS
+    mart = mart_from_folder(spark, data_dir, target, list(dict.fromkeys([*columns, *filtered_by])))
+    return dashboard.filter_spots(mart, view)

@@ -46,6 +46,13 @@ DICTIONARY_EDITS = _schema(
     edited_at=TimestampType(),
 )
 
+BILLED_SPOTS = _schema(
+    "bill_id billed_at mercado fecha hora canal marca importe_usd",
+    bill_id=LongType(),
+    billed_at=TimestampType(),
+    importe_usd=DoubleType(),
+)
+
 MART = _schema(
     """mercado archivo_fuente fecha_emision hora_emision segmento_horario medio canal_raw canal_normalizado
     grupo_canal localidad spot_tipo marca_raw marca_comercial producto version sector subsector

@@ -1,14 +1,12 @@
 """Reading the provider's CSV deliveries line by line. A delivery is a `file_name` with a `received_at`."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from airtally.functions import clock, text
 from airtally.markets import MARKETS, Market
-from airtally.sources.dialect import STANDARD_QUOTING
+from airtally.sources import dialect
 
 DELIVERY = ("file_name", "received_at")
 
@@ -19,13 +17,6 @@ BAD = "bad"
 
 _FILE_NAME = rf"\Amercado_(?:{'|'.join(market.name.lower() for market in MARKETS)})_\d{{8}}\.csv\z"
 
-# Spark's CSV parser fails the whole job on a line with more fields than this.
-_MAX_FIELDS = 20_480
-
-# It also ends a record at this character and takes the rest for the next line, so it gets a stand-in for it.
-_END_OF_RECORD = "\uffff"
-_STAND_IN = f"<{uuid.uuid4().hex}>"
-
 
 def identify(lines: DataFrame) -> DataFrame:
     """Add the `mercado` and `archivo_fuente` that the file name states; both are null for a misnamed file."""
@@ -43,16 +34,17 @@ def misnamed_lines(lines: DataFrame) -> DataFrame:
 def read_records(lines: DataFrame, market: Market) -> DataFrame:
     """Every line of a market's deliveries with its `outcome`, the `reason` if it is bad, and its raw columns.
 
-    Each line is parsed on its own, so a cut line or a stray quote affects no other. Only numbers are checked;
-    dates and times stay text until staging.
+    Each line is parsed on its own and by one rule, whatever its length, so a cut line or a stray quote affects no
+    other. Only numbers are checked; dates and times stay text until staging.
     """
     fields = market.record_schema.fields
     stamps = {"mercado": F.lit(market.name), "archivo_fuente": _file_id(), "updated_at": F.col("received_at")}
-    records = lines.where(_is_named_for(market) & _accepted()).withColumns({**stamps, "record": _split(market)})
+    records = lines.where(_is_named_for(market) & _accepted())
+    records = records.withColumns({**stamps, "fields": dialect.split_fields(F.col("line_text"))})
 
-    values, reason = {}, F.when(F.expr("record IS NULL OR record._malformed IS NOT NULL"), f"not {len(fields)} fields")
-    for field in fields:
-        values[field.name] = cell = F.expr(f"replace(record.{field.name}, '{_STAND_IN}', '{_END_OF_RECORD}')")
+    values, reason = {}, F.when(F.size("fields") != len(fields), f"not {len(fields)} fields")
+    for position, field in enumerate(fields):
+        values[field.name] = cell = dialect.field_text(F.get("fields", position))
         if isinstance(field.dataType, NumericType):
             values[field.name] = text.strict_number(cell, field.dataType)
             reason = reason.when(cell.isNotNull() & F.isnull(field.name), f"unreadable number in {field.name}")
@@ -64,16 +56,6 @@ def read_records(lines: DataFrame, market: Market) -> DataFrame:
     )
 
 
-def _split(market: Market) -> Column:
-    """A line's fields as text. With a wrong number of them, `_malformed` is set or the whole result is null."""
-    line, names = F.col("line_text"), market.record_schema.names
-    field = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-    safe = (F.octet_length(line) < _MAX_FIELDS) | line.rlike(rf"\A(?:{field},){{{len(names) - 1}}}{field}\z")
-    schema = ", ".join(f"{name} string" for name in [*names, "_malformed"])
-    readable = F.when(safe, F.replace(line, F.lit(_END_OF_RECORD), F.lit(_STAND_IN)))
-    return F.from_csv(readable, schema, {**STANDARD_QUOTING, "columnNameOfCorruptRecord": "_malformed"})
-
-
 def _accepted() -> Column:
     return F.col("file_name").rlike(_FILE_NAME) & clock.file_date(_file_id()).isNotNull()
 

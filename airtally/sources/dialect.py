@@ -1,4 +1,37 @@
 """The CSV dialect of deliveries, dictionaries and the extract."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Inner quotes are doubled. No other character is special, whereas Spark's defaults make backslash and NUL so.
 STANDARD_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# A quote counts only at the start of a field. Every repetition is possessive, so text of any length is matched alike.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_UNQUOTED = '(?!")[^,]*+'
+_CLOSED_FIELD = f'(?:"{_INSIDE_QUOTES}"[^,]*+|{_UNQUOTED})'
+_CLEAN_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a record as they are written. A quote that is never closed runs to the end."""
+    pattern = f',("{_INSIDE_QUOTES}(?:"[^,]*+)?|[^,]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(pattern), 1)
+
+
+def field_text(field: Column) -> Column:
+    """What one of `split_fields` says; null if it is empty. With text after its closing quote, it stays as written."""
+    enclosed = rf'\A"({_INSIDE_QUOTES})"?\z'
+    inside = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"') & field.rlike(enclosed), inside).otherwise(field)
+    return F.when(~field.isin("", '"', '""'), text)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the beginning of a record stops in the middle of a quoted field."""
+    return text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def is_cleanly_quoted(text: Column) -> Column:
+    """Whether in the beginning of a record every closing quote is also the end of its field."""
+    return text.rlike(rf'\A(?:{_CLEAN_FIELD},)*+(?:{_CLEAN_FIELD}\r?|"{_INSIDE_QUOTES})\z')

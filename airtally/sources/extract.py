@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from airtally.sources.dialect import STANDARD_QUOTING
-from airtally.sources.table import Table
+from airtally.sources.table import ServedTable
 
 _DIALECT = {
     **STANDARD_QUOTING,
@@ -22,7 +22,7 @@ _DIALECT = {
 _ROWS_PER_FILE = 250_000
 
 
-class CsvExtract(Table):
+class CsvExtract(ServedTable):
     """A table kept as CSV files, each with a header. Null is an empty field; empty text is `""`."""
 
     def _write_files(self, rows: DataFrame, path: str) -> None:

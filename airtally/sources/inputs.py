@@ -4,11 +4,12 @@ Schemas are declared, never inferred: a raw table partitioned by `archivo_fuente
 with integer file ids. Inputs are read afresh on every call and never written to.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally import schemas
@@ -16,6 +17,8 @@ from airtally.markets import MARKETS, Market, RawTables
 from airtally.sources.dialect import STANDARD_QUOTING
 from airtally.sources.location import Location
 
+_AUDIT_FILE_PARTITION = re.compile(r"/archivo_fuente=([0-9]+)/[^/]*$")
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -61,23 +64,15 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.INBOX_LINES).parquet(table_path(data_dir, "inbox_lines"))
 
 
-def read_drop_folder(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
-    """The provider's CSV files themselves, as inbox lines.
-
-    Any line break ends a record by default. If records end in `\\r\\n` and transcripts hold bare line feeds,
-    pass that separator.
-    """
-    return as_inbox_lines(spark.read.text(folder, lineSep=line_separator))
+def read_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice lines that some advertisers share."""
+    return spark.read.schema(schemas.BILLED_SPOTS).parquet(table_path(data_dir, "billed_spots"))
 
 
-def as_inbox_lines(text_files: DataFrame) -> DataFrame:
-    """Shape a batch or streaming text scan as inbox lines. A file's modification time is its arrival."""
-    return text_files.select(
-        F.lit(None).cast("long").alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("line_text"),
-    )
+def listed_audit_files(data_files: Iterable[str]) -> Counter[str] | None:
+    """How many of a table's `data_files` each audit file has, if the table is partitioned so that their paths tell."""
+    partitions = [_AUDIT_FILE_PARTITION.search(file) for file in data_files]
+    return Counter(partition[1] for partition in partitions) if all(partitions) else None
 
 
 def _read_hand_kept(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

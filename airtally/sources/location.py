@@ -27,6 +27,13 @@ class Location:
         """The length of this file in bytes."""
         return self._files.getFileStatus(self._path).getLen()
 
+    def signature(self) -> list[int]:
+        """Figures that change when this file does, or when this folder gains or loses one; none if it is absent."""
+        if not self.exists():
+            return []
+        content, status = self._files.getContentSummary(self._path), self._files.getFileStatus(self._path)
+        return [content.getFileCount(), content.getLength(), status.getModificationTime()]
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
@@ -56,6 +63,15 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was created by another writer")
 
+    def move_to(self, place: "Location") -> None:
+        """Give this folder another path, at which there must be nothing yet."""
+        if place.exists() or not self._files.rename(self._path, place._path):
+            raise FileExistsError(f"{place.qualified()} is in the way")
+
+    def remove(self) -> None:
+        """Remove this folder. Only for folders that this process has made itself."""
+        self._files.delete(self._path, True)
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder inside `parent`, which goes when the application ends at the latest."""
@@ -67,5 +83,5 @@ class TemporaryFolder(Location):
         self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
-        self._files.delete(self._path, True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._path)

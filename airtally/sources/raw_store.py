@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from airtally.markets import MARKETS, Market, RawTables
+from airtally.markets import MARKETS, Market
 from airtally.operators.joins import stack
 from airtally.schemas import INBOX_LINES
 from airtally.sources import deliveries
@@ -34,25 +34,20 @@ class RawStore:
     def misnamed(self) -> Table:
         return self.warehouse.table("raw", "misnamed_files")
 
-    def append(self, lines: DataFrame, market: Market, label: str | None = None) -> DataFrame:
+    def append(self, lines: DataFrame, market: Market) -> DataFrame:
         """Store the market's share of the inbox `lines`, and return the raw rows that this adds."""
         records = deliveries.read_records(lines, market)
         text_if_bad = F.when(F.col("outcome") == deliveries.BAD, F.col("line_text"))
-        stored = self.table(market).append(records.withColumn("line_text", text_if_bad), label)
+        stored = self.table(market).append(records.withColumn("line_text", text_if_bad))
         return _with_outcome(stored, deliveries.LOADED).selectExpr(*market.raw_schema.names)
 
-    def loaded_lines(self, market: Market) -> DataFrame:
-        """The good lines stored so far: the raw columns, and the delivery and line that each came from."""
-        return _with_outcome(self.table(market).read(), deliveries.LOADED)
-
-    def extend(self, raw: RawTables) -> RawTables:
-        """Working copies of the `raw` tables: their rows, read in place, plus everything loaded here."""
-        return {
-            market: table.unionByName(self.loaded_lines(market).selectExpr(*table.columns))
-            if self.table(market).exists()
-            else table
-            for market, table in raw.items()
-        }
+    def loaded_lines(self, market: Market, loads: slice = slice(None)) -> DataFrame:
+        """The good lines of all or some `loads`: the raw columns, and the delivery and line that each came from."""
+        return _with_outcome(self.table(market).read(loads), deliveries.LOADED)
+
+    def loaded_files(self, market: Market) -> list[str]:
+        """The data files that hold the good lines."""
+        return [file for file in self.table(market).read().inputFiles() if f"/outcome={deliveries.LOADED}/" in file]
 
     def set_aside(self) -> DataFrame:
         """The bad lines and the lines of misnamed files, as they arrived, each with a `reason`."""

@@ -8,10 +8,14 @@ last, lists the folders that make up the table:
     <table>/_manifests/00000002.json
 
 Readers see the table before a write or after it, never in between. A table has one writer at a time.
+
+A process removes the folders that it wrote itself once they are two states old. It never removes those of another run,
+but `superseded_folders` lists them.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -24,6 +28,9 @@ from airtally.sources.location import Location
 
 Notes = dict[str, Any]
 
+# By table, the data folders that this process has written and that still exist.
+_written_here: defaultdict[str, set[str]] = defaultdict(set)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -45,7 +52,7 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The current state; an empty one before the first write."""
-        folder = f"{self.path}/_manifests"
+        folder = f"{self._home}/_manifests"
         latest = Location(self.spark, folder).last_name("*.json")
         if latest is None:
             return Manifest()
@@ -56,23 +63,23 @@ class Table:
 
     def folders(self) -> list[str]:
         """Where the current data lies, for tools that read the files directly."""
-        return [f"{self.path}/{folder}" for folder in self.manifest().folders.values()]
+        return [self._place_of(folder) for folder in self.manifest().folders.values()]
 
     def superseded_folders(self) -> list[str]:
         """Data folders of earlier states that the table no longer uses, for a retention policy to expire."""
         current = self.manifest()
         used = {folder.split("/")[0] for folder in current.folders.values()}
         pending = f"write={current.number + 1:08d}"
-        written = [name for name in Location(self.spark, self.path).names() if name.startswith("write=")]
-        return [f"{self.path}/{name}" for name in written if name not in used and not name.startswith(pending)]
+        written = [name for name in Location(self.spark, self._home).names() if name.startswith("write=")]
+        return [f"{self._home}/{name}" for name in written if name not in used and not name.startswith(pending)]
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The current rows, optionally `without` those appended under one label."""
+    def read(self, appends: slice = slice(None)) -> DataFrame:
+        """The current rows, or only those of some `appends`, counted in the order in which they were made."""
         current = self.manifest()
         if current.schema is None:
             raise FileNotFoundError(f"Nothing has been published at {self.path}; run the job that writes it")
         schema = StructType.fromJson(current.schema)
-        paths = [f"{self.path}/{folder}" for label, folder in current.folders.items() if label != without]
+        paths = [self._place_of(folder) for folder in current.folders.values()][appends]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self._read_files(paths, schema)
@@ -88,7 +95,7 @@ class Table:
         current = self.manifest()
         folder = self._write(current, rows)
         self._publish(current, rows, {**current.folders, label or folder: folder}, notes)
-        return self._read_files([f"{self.path}/{folder}"], rows.schema.toNullable())
+        return self._read_files([self._place_of(folder)], rows.schema.toNullable())
 
     def replace_partitions(
         self, rows: DataFrame, cleared: Iterable[Sequence[str]] = (), notes: Notes | None = None
@@ -103,13 +110,25 @@ class Table:
             written = {
                 (*values, unquote(name.removeprefix(f"{column}="))): f"{folder}/{name}"
                 for values, folder in written.items()
-                for name in Location(self.spark, f"{self.path}/{folder}").names()
+                for name in Location(self.spark, self._place_of(folder)).names()
                 if name.startswith(f"{column}=")
             }
         gone = {"/".join(values) for values in cleared}
         kept = {label: folder for label, folder in current.folders.items() if label not in gone}
         self._publish(current, rows, kept | {"/".join(values): path for values, path in written.items()}, notes)
 
+    def annotate(self, notes: Notes) -> None:
+        """Change only what the table remembers."""
+        current = self.manifest()
+        self._commit(Manifest(current.number + 1, current.schema, current.folders, current.notes | notes))
+
+    @property
+    def _home(self) -> str:
+        return self.path
+
+    def _place_of(self, folder: str) -> str:
+        return f"{self._home}/{folder}"
+
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
         # A scan puts partition columns last, `write` among them, and drops their descriptions.
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).to(schema)
@@ -119,11 +138,53 @@ class Table:
 
     def _write(self, current: Manifest, rows: DataFrame) -> str:
         folder = f"write={current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        self._write_files(rows, f"{self.path}/{folder}")
+        self._write_files(rows, f"{self._home}/{folder}")
         return folder
 
     def _publish(self, current: Manifest, rows: DataFrame, folders: dict[str, str], notes: Notes | None) -> None:
         schema = rows.schema.toNullable().jsonValue()
-        manifest = Manifest(current.number + 1, schema, folders, current.notes | (notes or {}))
-        file = Location(self.spark, f"{self.path}/_manifests/{manifest.number:08d}.json")
+        self._commit(Manifest(current.number + 1, schema, folders, current.notes | (notes or {})))
+        before, after, own = set(current.folders.values()), set(folders.values()), _written_here[self.path]
+        own |= after - before
+        for folder in own - before - after:
+            Location(self.spark, f"{self._home}/{folder}").remove()
+            own.remove(folder)
+
+    def _commit(self, manifest: Manifest) -> None:
+        file = Location(self.spark, f"{self._home}/_manifests/{manifest.number:08d}.json")
         file.create(json.dumps(asdict(manifest)).encode())
+
+
+class ServedTable(Table):
+    """A table for readers that know nothing of manifests: `path` holds its current files, and nothing else.
+
+    It is only ever replaced whole. Writes and manifests go to `<path>.history`, and a committed write then changes
+    places with its predecessor. If a stop comes in between, `read` finds it, and the next write completes the move.
+    """
+
+    @property
+    def _home(self) -> str:
+        return f"{self.path}.history"
+
+    def _place_of(self, folder: str) -> str:
+        waiting = super()._place_of(folder)
+        return waiting if Location(self.spark, waiting).exists() else self.path
+
+    def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths).to(schema)
+
+    def _publish(self, current: Manifest, rows: DataFrame, folders: dict[str, str], notes: Notes | None) -> None:
+        if not current.folders and Location(self.spark, self.path).exists():
+            raise FileExistsError(f"{self.path} holds files that this table didn't publish")
+        self._serve(current)
+        super()._publish(current, rows, folders, {**(notes or {}), "replaces": current.folders.get("all")})
+        self._serve(self.manifest())
+
+    def _serve(self, manifest: Manifest) -> None:
+        served = Location(self.spark, self.path)
+        for folder in manifest.folders.values():
+            waiting = Location(self.spark, f"{self._home}/{folder}")
+            if waiting.exists():
+                if served.exists():
+                    served.move_to(Location(self.spark, f"{self._home}/{manifest.notes['replaces']}"))
+                waiting.move_to(served)

@@ -1,29 +1,39 @@
 """The folder in which jobs keep their results, one subfolder per layer."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from airtally.sources.extract import CsvExtract
 from airtally.sources.location import Location
 from airtally.sources.scratch import shared_folder
-from airtally.sources.table import Table
+from airtally.sources.table import ServedTable, Table
+
+CATALOG_PREFIX_SETTING = "spark.airtally.catalogPrefix"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """All stored tables, models and stream checkpoints of one deployment."""
+    """All stored tables, models and stream checkpoints of one deployment.
+
+    With a `catalog_prefix`, every model that is stored is shown in the session's catalog as `<prefix>_<layer>.<table>`.
+    """
 
     spark: SparkSession
     root: str
+    catalog_prefix: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
-        """The warehouse at `root`, or without one a new, empty warehouse in the cluster's shared folder."""
-        if root is None:
-            root = f"{shared_folder(spark)}/airtally-warehouse-{uuid.uuid4().hex}"
-        return cls(spark, Location(spark, str(root)).qualified())
+        """The warehouse at `root`, `in_catalog`; or without one a new, empty one in the cluster's shared folder."""
+        place = f"{shared_folder(spark)}/airtally-warehouse-{uuid.uuid4().hex}" if root is None else str(root)
+        warehouse = cls(spark, Location(spark, place).qualified())
+        return warehouse if root is None else warehouse.in_catalog()
+
+    def in_catalog(self) -> "Warehouse":
+        """This warehouse with the prefix that the session's settings name, by default `airtally`."""
+        return replace(self, catalog_prefix=self.spark.conf.get(CATALOG_PREFIX_SETTING, "airtally"))
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -31,10 +41,27 @@ class Warehouse:
     def table(self, layer: str, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.path(layer, name), partition_by)
 
+    def served(self, layer: str, name: str, *partition_by: str) -> ServedTable:
+        return ServedTable(self.spark, self.path(layer, name), partition_by)
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders of all tables that no reader uses any more, for a retention policy to expire."""
+        return [
+            folder
+            for layer in Location(self.spark, self.root).names()
+            for name in Location(self.spark, f"{self.root}/{layer}").names()
+            for folder in self.table(layer, name).superseded_folders()
+        ]
+
     def dictionary(self, name: str) -> Table:
-        """A dictionary with the business team's edits applied."""
+        """A dictionary as it stood when edits were last applied, for people to look at."""
         return self.table("dictionaries", name)
 
+    @property
+    def edits(self) -> Table:
+        """For each dictionary key that the business team has edited, the edit that decides it."""
+        return self.table("dictionaries", "deciding_edits")
+
     @property
     def extract(self) -> CsvExtract:
         """The mart as CSV, which the dashboard reads."""

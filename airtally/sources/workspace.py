@@ -1,14 +1,23 @@
-"""What a job works on: a folder of inputs, and the warehouse that earlier jobs have filled."""
+"""What every job, report and audit works on: a folder of inputs, and the warehouse that earlier jobs have filled."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airtally import models
 from airtally.markets import MARKETS, Market, RawTables
-from airtally.schemas import BRAND_TABLE, CHANNEL_TABLE
+from airtally.operators.joins import stack
+from airtally.plans import edits, names
+from airtally.plans.audit_files import AuditFile, FileSizes, file_sizes
+from airtally.plans.staging import FILES_PER_CYCLE
+from airtally.schemas import CHANNEL_TABLE, DICTIONARIES
 from airtally.sources import inputs
+from airtally.sources.location import Location
 from airtally.sources.raw_store import RawStore
+from airtally.sources.table import Notes
 from airtally.sources.warehouse import Warehouse
 
 
@@ -21,17 +30,79 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, target: str | None = None) -> "Workspace":
-        """The inputs in `data_dir` with the warehouse at `target`; see `Warehouse.open`."""
+        """The inputs in `data_dir` with the warehouse at `target`; see `Warehouse.open`.
+
+        A warehouse with a mart may be given alone, as `data_dir`. It remembers where its inputs are.
+        """
+        if target is None and (built := models.MART.built_from(Warehouse(spark, data_dir))):
+            data_dir, target = built["data_dir"], data_dir
         return cls(data_dir, Warehouse.open(spark, target))
 
     def raw(self, markets: Iterable[Market] = MARKETS) -> RawTables:
         """The data folder's raw rows, and those of all deliveries loaded into the warehouse."""
-        return RawStore(self.warehouse).extend(inputs.read_raw(self.warehouse.spark, self.data_dir, markets))
+        return {market: stack(rows for rows, _ in self._raw_parts(market)) for market in markets}
+
+    def recent_raw(self, markets: Iterable[Market] = MARKETS, files: int = FILES_PER_CYCLE) -> RawTables:
+        """At least the `raw` rows of each market's newest `files`. Of a partitioned table, no older one is opened."""
+        return {
+            market: stack(
+                rows if listed is None else rows.where(F.col("archivo_fuente").isin(*sorted(listed)[-files:]))
+                for rows, listed in self._raw_parts(market)
+            )
+            for market in markets
+        }
+
+    def audit_files(self) -> FileSizes:
+        """Every audit file, in order, with a number that grows with it. Only an unpartitioned table is scanned."""
+        sizes, unlisted = Counter(), []
+        for market in MARKETS:
+            for rows, listed in self._raw_parts(market):
+                if listed is None:
+                    unlisted.append(rows.select(F.lit(market.name).alias("mercado"), "archivo_fuente"))
+                else:
+                    sizes.update({AuditFile(market.name, file_id): size for file_id, size in listed.items()})
+        if unlisted:
+            sizes.update(file_sizes(stack(unlisted)))
+        return dict(sorted(sizes.items()))
 
     def dictionary(self, name: str) -> DataFrame:
-        """One dictionary: the warehouse's once edits have been applied there, and until then the data folder's."""
-        edited = self.warehouse.dictionary(name)
-        return edited.read() if edited.exists() else inputs.read_dictionary(self.warehouse.spark, self.data_dir, name)
+        """One of the `dictionaries`."""
+        if not self.warehouse.edits.exists():
+            return inputs.read_dictionary(self.warehouse.spark, self.data_dir, name)
+        both = self.dictionaries()
+        return both.channels if name == CHANNEL_TABLE else both.brands
 
     def dictionaries(self) -> inputs.Dictionaries:
-        return inputs.Dictionaries(self.dictionary(CHANNEL_TABLE), self.dictionary(BRAND_TABLE))
+        """The data folder's dictionaries as they are now, under the edits that were applied in the warehouse."""
+        kept = inputs.read_dictionaries(self.warehouse.spark, self.data_dir)
+        if not self.warehouse.edits.exists():
+            return kept
+        entries = names.all_entries(kept.channels, kept.brands)
+        return edits.as_dictionaries(edits.overlay(entries, self.warehouse.edits.read()))
+
+    def state(self) -> Notes:
+        """A description of the mart's inputs that changes whenever they do. It takes no scan."""
+        spark, store = self.warehouse.spark, RawStore(self.warehouse)
+        raw = [Location(spark, inputs.table_path(self.data_dir, market.raw_table)).signature() for market in MARKETS]
+        # Unlike raw data, a dictionary may be edited in place, so each of its files is looked at.
+        kept = [f"{self.data_dir}/{name}.{kind}" for name in DICTIONARIES for kind in ("parquet", "csv")]
+        folders = [path for path in kept if Location(spark, path).is_folder()]
+        kept += [f"{folder}/{name}" for folder in folders for name in Location(spark, folder).names()]
+        return {
+            "data_dir": Location(spark, self.data_dir).qualified(),
+            "raw": [*raw, *(store.table(market).manifest().number for market in MARKETS)],
+            "names": [*(Location(spark, path).signature() for path in kept), self.warehouse.edits.manifest().number],
+        }
+
+    def has_current(self, *stored: models.Model) -> bool:
+        """Whether the warehouse has these models, built from the inputs as they stand."""
+        first, *others = (model.built_from(self.warehouse) for model in stored)
+        return first is not None and all(built == first for built in others) and first == self.state()
+
+    def _raw_parts(self, market: Market) -> Iterator[tuple[DataFrame, Counter[str] | None]]:
+        """The tables that hold a market's raw rows, each with its `inputs.listed_audit_files`."""
+        given, store = inputs.read_raw(self.warehouse.spark, self.data_dir, [market])[market], RawStore(self.warehouse)
+        yield given, inputs.listed_audit_files(given.inputFiles())
+        if store.table(market).exists():
+            loaded = store.loaded_lines(market).selectExpr(*market.raw_schema.names)
+            yield loaded, inputs.listed_audit_files(store.loaded_files(market))

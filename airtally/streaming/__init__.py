@@ -2,5 +2,5 @@
 
 A retraction is an absence from a whole file, files arrive in any order, and no row may be dropped for being
 late. No watermark could ever release state under these rules, so the jobs keep theirs in partitioned tables
-rather than in executor memory. Every write carries its micro-batch's label, which makes a replay harmless.
+rather than in executor memory. Every job recognises what it has stored before, which makes a replay harmless.
 """

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.functions import clock
 from airtally.functions.nulls import filled
 from airtally.markets import RawTables
-from airtally.operators.joins import stack
-from airtally.plans import cycles
+from airtally.plans.audit_files import on_dates_of
 from airtally.plans.reconcile import SPOT_KEY
 from airtally.sources.scratch import materialize
 from airtally.sources.table import Table
@@ -26,38 +25,25 @@ def counts_table(warehouse: Warehouse) -> Table:
 def start(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `counts_table` exact while overlapping files report each spot again and again.
 
-    A batch is reduced to its distinct keys before any shuffle, which `dropDuplicates` on a stream would not do.
-    Keys that no earlier batch had are the new spots; only the batch's range of dates is searched for them.
+    A batch is reduced to its distinct keys before any shuffle, which `dropDuplicates` on a stream would not do. The
+    keys so far are kept by airing date, and only the dates of the batch are read, merged with it and counted again.
     """
-    seen, counts = warehouse.table("streaming", "counted_keys"), counts_table(warehouse)
+    seen, counts = warehouse.table("streaming", "counted_keys", "fecha_emision"), counts_table(warehouse)
 
     def count(batch: DataFrame, label: str) -> None:
-        if counts.manifest().notes.get("last_batch") == label:
-            return
-        keys = batch.groupBy(*SPOT_KEY).agg(F.count("*").alias("reports"))
-        if counts.exists():
-            keys = materialize(keys)
-            new_spots = _remember(seen, _not_among(seen.read(without=label), keys), label)
-            parts = [counts.read(), _by_hour(keys, "reports", "0L"), _by_hour(new_spots, "0L", "1L")]
-        else:
-            parts = [_by_hour(_remember(seen, keys, label), "reports", "1L")]
-        totals = stack(parts).groupBy(*HOUR).agg(F.sum("reports").alias("reports"), F.sum("spots").alias("spots"))
-        counts.replace(totals, {"last_batch": label})
-
-    timed = cycles.reported_keys(raw).where(filled("fecha_emision", "hora_emision"))
-    return runner.start(timed, warehouse, "hourly", count, every)
-
-
-def _remember(seen: Table, keys: DataFrame, label: str) -> DataFrame:
-    # In date order, so that a search for some dates skips the row groups of all others.
-    return seen.append(keys.sortWithinPartitions("fecha_emision"), label)
-
-
-def _not_among(earlier: DataFrame, keys: DataFrame) -> DataFrame:
-    first, last = (keys.agg(extreme("fecha_emision")).scalar() for extreme in (F.min, F.max))
-    return keys.select(*SPOT_KEY).subtract(earlier.where(F.col("fecha_emision").between(first, last)).select(*SPOT_KEY))
-
-
-def _by_hour(keys: DataFrame, reports: str, spots: str) -> DataFrame:
-    hourly = keys.withColumn("hour_of_day", clock.hour_of(F.col("hora_emision")))
-    return hourly.selectExpr(*HOUR, f"{reports} AS reports", f"{spots} AS spots")
+        keys = _one_row_per_spot(batch.where(filled("fecha_emision", "hora_emision")).withColumn("reports", F.lit(1)))
+        touched = F.lit(True)
+        if seen.exists():
+            touched = on_dates_of(keys := materialize(keys))
+            keys = _one_row_per_spot(keys.unionByName(seen.read().where(touched)))
+        if seen.manifest().notes.get("last_batch") != label:
+            seen.replace_partitions(keys, notes={"last_batch": label})
+        hourly = seen.read().where(touched).withColumn("hour_of_day", clock.hour_of(F.col("hora_emision")))
+        totals = hourly.groupBy(*HOUR).agg(F.sum("reports").alias("reports"), F.count("*").alias("spots"))
+        counts.replace(totals.unionByName(counts.read().where(~touched)) if counts.exists() else totals)
+
+    return runner.start_raw(raw, warehouse, "hourly", count, every)
+
+
+def _one_row_per_spot(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(*SPOT_KEY).agg(F.sum("reports").alias("reports"))

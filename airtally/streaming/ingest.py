@@ -1,31 +1,32 @@
 """Loading deliveries as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.concurrency import together
+from airtally.jobs.ingest import load_deliveries
 from airtally.markets import MARKETS
 from airtally.operators.joins import stack
-from airtally.sources import deliveries
+from airtally.sources import drop_folder
 from airtally.sources.raw_store import RawStore
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming import runner
 
 
 def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each line of a stream of inbox `lines` to its market's raw table, or set it aside, exactly once."""
-    store = RawStore(warehouse)
+    """Append each line of a stream of inbox `lines` to its market's raw table, or set it aside, exactly once.
 
-    def load(batch: DataFrame, label: str) -> None:
-        together(
-            warehouse.spark,
-            *(partial(store.append, batch, market, label) for market in MARKETS),
-            partial(store.misnamed.append, deliveries.misnamed_lines(batch), label),
-        )
+    Lines that are stored already are skipped, whether a replayed batch or the batch job brought them.
+    """
+    return runner.start(lines, warehouse, "ingest", lambda batch, _: load_deliveries(batch, warehouse), every)
+
+
+def watch(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """`start` for the provider's CSV files, as they appear in a drop folder."""
+
+    def load(scanned: DataFrame, _: str) -> None:
+        load_deliveries(drop_folder.as_inbox_lines(scanned), warehouse)
 
-    return runner.start(lines, warehouse, "ingest", load, every)
+    return runner.start(drop_folder.scan_lines(warehouse.spark.readStream, folder), warehouse, "watch", load, every)
 
 
 def loaded_lines(warehouse: Warehouse) -> DataFrame:

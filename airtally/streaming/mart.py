@@ -1,56 +1,31 @@
 """Keeping the mart current without a scheduled run."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import models
 from airtally.jobs.build import publish_mart
-from airtally.markets import Market, RawTables
-from airtally.operators.joins import stack
-from airtally.plans.audit_files import AuditFile, file_sizes, in_files, newest_of
-from airtally.plans.staging import FILES_PER_CYCLE
-from airtally.sources.inputs import Dictionaries
-from airtally.sources.table import Table
-from airtally.sources.warehouse import Warehouse
+from airtally.markets import RawTables
+from airtally.plans import staging
+from airtally.plans.audit_files import AuditFile, file_sizes
+from airtally.sources.workspace import Workspace
 from airtally.streaming import runner
 
 
-def start(
-    raw: RawTables, read_dictionaries: Callable[[], Dictionaries], warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Republish the mart whenever streamed `raw` rows belong to one of their market's two newest files.
+def start(raw: RawTables, work: Workspace, every: str | None = None) -> StreamingQuery:
+    """Republish the mart whenever new rows of the workspace's `raw` streams belong to their market's newest files.
 
-    The whole mart is rebuilt, with the dictionaries as they are then, because one Brazilian cost moves the
-    estimates of both markets. Rows of older files are not even stored.
+    The streams tell when to rebuild. The mart is then built whole, from all that the workspace has by then, because
+    one Brazilian cost moves the estimates of both markets. So working off a backlog never sets the mart back.
     """
-    recent = warehouse.table("streaming", "recent_files", "mercado", "archivo_fuente")
-
-    def refresh(batch: DataFrame, label: str) -> None:
-        if _keep_if_current(batch, recent, label) or not models.MART.table(warehouse).exists():
-            stored = runner.read_by_file(recent)
-            publish_mart({market: _rows_of(stored, market) for market in raw}, read_dictionaries(), warehouse)
-
-    # One query for all markets, so that the mart has a single writer.
-    tagged = stack(rows.withColumn("mercado", F.lit(market.name)) for market, rows in raw.items())
-    return runner.start(tagged, warehouse, "mart", refresh, every)
-
-
-def _rows_of(tagged: DataFrame, market: Market) -> DataFrame:
-    return tagged.where(F.col("mercado") == market.name).selectExpr(*market.raw_schema.names)
 
+    def refresh(keys: DataFrame, _: str) -> None:
+        arrived = file_sizes(keys)
+        if work.has_current(models.MART):
+            return
+        newest = staging.newest_files(work.recent_raw())
+        affected = any(AuditFile(market.name, file_id) in arrived for market in newest for file_id in newest[market])
+        if affected or not models.MART.table(work.warehouse).exists():
+            publish_mart(work)
 
-def _keep_if_current(batch: DataFrame, recent: Table, label: str) -> bool:
-    """Store the rows that belong to their market's two newest files so far; tell whether there were any."""
-    known = {AuditFile(*file) for file in recent.manifest().notes.get("files", [])}
-    arrived = set(file_sizes(batch))
-    current = newest_of(known | arrived, FILES_PER_CYCLE)
-    affected = not arrived.isdisjoint(current)
-    if not known.issubset(current):
-        # Shed the overtaken file. A replay would append the batch again, but repeats don't change the mart.
-        recent.replace(runner.read_by_file(recent).union(batch).where(in_files(current)), {"files": current})
-    elif affected or not recent.exists():
-        recent.append(batch.where(in_files(current)), label, {"files": current})
-    return affected
+    return runner.start_raw(raw, work.warehouse, "mart", refresh, every)

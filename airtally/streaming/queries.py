@@ -2,13 +2,13 @@
 
 Each writes to the warehouse folder `target`, or without one to a new warehouse in the cluster's shared folder.
 Run again on the same warehouse, a job goes on from its checkpoint and reads only files that are new. With an
-interval such as `"5 minutes"` for `every`, it keeps looking for new files instead of stopping.
+interval such as `"5 minutes"` for `every`, it keeps looking for new files instead of stopping. Deliveries that were
+loaded into the warehouse, by batch or by stream, count as raw rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import models
-from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import Workspace
 from airtally.streaming import hourly, ingest, mart, retractions
 from airtally.streaming.runner import inbox_stream, raw_streams
@@ -18,18 +18,18 @@ def stream_audit_files(
     spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load both markets' deliveries as a stream, appending each line to its raw table exactly once."""
-    warehouse = Warehouse.open(spark, target)
-    ingest.start(inbox_stream(spark, data_dir), warehouse, every).awaitTermination()
-    return ingest.loaded_lines(warehouse)
+    work = Workspace.open(spark, data_dir, target)
+    ingest.start(inbox_stream(spark, work.data_dir), work.warehouse, every).awaitTermination()
+    return ingest.loaded_lines(work.warehouse)
 
 
 def stream_retractions(
     spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the list of retracted spots, per market and cycle, as audit files stream in."""
-    warehouse = Warehouse.open(spark, target)
-    retractions.start(raw_streams(spark, data_dir), warehouse, every).awaitTermination()
-    return retractions.retractions(warehouse)
+    work = Workspace.open(spark, data_dir, target)
+    retractions.start(raw_streams(spark, work.data_dir), work.warehouse, every).awaitTermination()
+    return retractions.retractions(work.warehouse)
 
 
 def stream_mart_refresh(
@@ -37,7 +37,7 @@ def stream_mart_refresh(
 ) -> DataFrame:
     """Keep the published mart current as raw rows stream in."""
     work = Workspace.open(spark, data_dir, target)
-    mart.start(raw_streams(spark, data_dir), work.dictionaries, work.warehouse, every).awaitTermination()
+    mart.start(raw_streams(spark, work.data_dir), work, every).awaitTermination()
     return models.MART.read(work.warehouse)
 
 
@@ -45,6 +45,6 @@ def stream_hourly_spots(
     spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep an exact count of distinct spots per market and airing hour as raw rows stream in."""
-    warehouse = Warehouse.open(spark, target)
-    hourly.start(raw_streams(spark, data_dir), warehouse, every).awaitTermination()
-    return hourly.counts_table(warehouse).read()
+    work = Workspace.open(spark, data_dir, target)
+    hourly.start(raw_streams(spark, work.data_dir), work.warehouse, every).awaitTermination()
+    return hourly.counts_table(work.warehouse).read()

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.jobs import incremental
-from airtally.markets import RawTables
+from airtally.markets import MARKETS, RawTables
 from airtally.plans import cycles
+from airtally.plans.audit_files import AuditFile, FileSizes
+from airtally.sources.inputs import listed_audit_files
+from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming import runner
 
@@ -23,11 +26,22 @@ def start(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> Str
 
     def reconcile(keys: DataFrame, label: str) -> None:
         seen.append(keys, label)
-        incremental.update_cycles(runner.read_by_file(seen), retracted, [cycles.RETRACTED])
+        incremental.update_cycles(runner.read_by_file(seen), retracted, [cycles.RETRACTED], sizes=_listed_sizes(seen))
 
-    return runner.start(cycles.reported_keys(raw), warehouse, _NAME, reconcile, every)
+    return runner.start_raw(raw, warehouse, _NAME, reconcile, every)
 
 
 def retractions(warehouse: Warehouse) -> DataFrame:
     """The stored list: one row per cycle and spot key that it retracted."""
     return incremental.cycle_table(warehouse, _NAME).read().drop("status", "is_valid")
+
+
+def _listed_sizes(seen: Table) -> FileSizes | None:
+    """How many data files each audit file has so far, if the paths tell; no key is read for that."""
+    data_files, sizes = seen.read().inputFiles(), {}
+    for market in MARKETS:
+        listed = listed_audit_files(file for file in data_files if f"/mercado={market.name}/" in file)
+        if listed is None:
+            return None
+        sizes |= {AuditFile(market.name, file_id): size for file_id, size in listed.items()}
+    return sizes

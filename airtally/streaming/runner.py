@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airtally.markets import MARKETS, RawTables
+from airtally.markets import MARKETS, Market, RawTables
+from airtally.plans import cycles
 from airtally.schemas import INBOX_LINES
-from airtally.sources.inputs import as_inbox_lines, table_path
+from airtally.sources.inputs import table_path
 from airtally.sources.location import Location
+from airtally.sources.raw_store import RawStore
 from airtally.sources.scratch import short_lived
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 
+# Unless a number of files is given, a backlog is worked off in batches of this much of each input.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def raw_streams(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> RawTables:
     """The raw tables of a data folder as streams."""
@@ -28,11 +33,6 @@ def inbox_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None
     return _stream(spark, table_path(data_dir, "inbox_lines"), INBOX_LINES, files_per_batch)
 
 
-def drop_folder_stream(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
-    """The provider's CSV files as a stream of inbox lines; see `inputs.read_drop_folder`."""
-    return as_inbox_lines(spark.readStream.text(folder, lineSep=line_separator))
-
-
 def read_by_file(table: Table) -> DataFrame:
     """A table that is partitioned by `archivo_fuente`, with an empty id restored: partitions store it as null."""
     return table.read().fillna({"archivo_fuente": ""})
@@ -56,10 +56,45 @@ def start(
     return writer.option("checkpointLocation", warehouse.path("checkpoints", name)).start()
 
 
+def start_raw(
+    raw: RawTables, warehouse: Warehouse, name: str, process: Callable[[DataFrame, str], None], every: str | None
+) -> StreamingQuery:
+    """`start` on the `cycles.reported_keys` of the `raw` streams, and of the deliveries loaded into the warehouse.
+
+    A load counts once its manifest exists, so the manifests are watched, not the data files. A new one sets off a
+    batch, which then takes the loads that no earlier batch has.
+    """
+    store = RawStore(warehouse)
+    keys = cycles.reported_keys(raw)
+    for market in raw:
+        manifests = warehouse.spark.readStream.text(f"{store.table(market).path}/_manifests/*.json")
+        keys = keys.unionByName(manifests.where("false"), allowMissingColumns=True).drop("value")
+
+    def with_loads(batch: DataFrame, label: str) -> None:
+        loads = _claim_loads(store, warehouse.table("streaming", f"{name}_loads"), label)
+        if loads:
+            nothing = {market: warehouse.spark.createDataFrame([], market.raw_schema) for market in MARKETS}
+            loaded = {market: store.loaded_lines(market, own) for market, own in loads.items()}
+            batch = batch.unionByName(cycles.reported_keys(nothing | loaded))
+        process(batch, label)
+
+    return start(keys, warehouse, name, with_loads, every)
+
+
+def _claim_loads(store: RawStore, progress: Table, label: str) -> dict[Market, slice]:
+    """The loads that belong to the batch with this label. They are noted first, so that a replay gets the same."""
+    notes = progress.manifest().notes
+    if notes.get("batch") != label:
+        so_far = [len(store.table(market).manifest().folders) for market in MARKETS]
+        notes = {"batch": label, "from": notes.get("to", [0] * len(MARKETS)), "to": so_far}
+        progress.annotate(notes)
+    claimed = zip(MARKETS, notes["from"], notes["to"])
+    return {market: slice(first, stop) for market, first, stop in claimed if first < stop}
+
+
 def _stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(schema).options(**limit)
     location = Location(spark, path)
     if location.exists() and not location.is_folder():
         # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.

@@ -24,6 +24,7 @@ INPUT_SCHEMAS = {
     "ref_canales": schemas.CHANNEL_DICTIONARY,
     "ref_marcas": schemas.BRAND_DICTIONARY,
     "ref_edits": schemas.DICTIONARY_EDITS,
+    "billed_spots": schemas.BILLED_SPOTS,
 }
 
 

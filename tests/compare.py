@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from airtally import sql
 
-INPUT_TABLES = ("raw_brasil", "raw_mexico", "inbox_lines", "ref_canales", "ref_marcas", "ref_edits")
+INPUT_TABLES = ("raw_brasil", "raw_mexico", "inbox_lines", "ref_canales", "ref_marcas", "ref_edits", "billed_spots")
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from airtally.plans.mart import mart_from_folder
+from airtally.plans.mart import MART_COLUMNS, mart_from_folder
 from airtally.session import local_session
 from airtally.sources.scratch import materialize
 from airtally.sources.table import Table
@@ -59,6 +59,18 @@ def mart_of(spark):
     return cache(lambda data_dir: materialize(mart_from_folder(spark, data_dir)))
 
 
+@pytest.fixture
+def share_marts(monkeypatch, mart_of):
+    """Lets the queries of a module take the columns that they ask for from `mart_of`, instead of building them."""
+
+    def shared(spark, data_dir, target=None, columns=MART_COLUMNS):
+        if set(columns) <= set(MART_COLUMNS):
+            return mart_of(data_dir).select(*columns)
+        return mart_from_folder(spark, data_dir, target, columns)
+
+    return lambda module: monkeypatch.setattr(module, "mart_from_folder", shared)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""

@@ -7,7 +7,7 @@ import random
 from datetime import timedelta
 
 from airtally.markets import BRASIL, MEXICO, Market
-from tests.builders import LOADED_AT, csv_line, delivery
+from tests.builders import LOADED_AT, brasil, csv_line, delivery
 
 CHANNELS = ["SPORT2", "Sport 2", "SPÓRT-2", "RADIO SOL AM", "Radio America FM", "RADIO ITATIAIA BH", "+", "", None]
 BRANDS = ["ACME", "Acme", "ACMÉ S.A.", "AKME", "Zeta", "ZETAS", "Yo", "Ómega", "Omega Mais", "😀", "￮", "", None]
@@ -40,12 +40,12 @@ _FILES = {
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
-    """All six input tables."""
+    """All seven input tables."""
     rng = random.Random(seed)
     names = ["Sport 2", "Sol", "SPORT2", "", None]
     markets = ["BRASIL", "MEXICO", "Brasil", None]
     return {
-        "raw_brasil": _raw(rng, BRASIL),
+        "raw_brasil": _raw(rng, BRASIL) + [brasil("20250307", f"{day}/02/2025", "08:00:00") for day in (1, 2)],
         "raw_mexico": _raw(rng, MEXICO),
         "inbox_lines": _inbox(rng),
         "ref_canales": _draw(rng, 20, canal_raw=CHANNELS, mercado=markets, canal_normalizado=names, grupo_canal=names),
@@ -66,6 +66,22 @@ def tables(seed: int) -> dict[str, list[dict]]:
                 )
             )
         ],
+        "billed_spots": [
+            {"bill_id": bill_id, **bill}
+            for bill_id, bill in enumerate(
+                _draw(
+                    rng,
+                    400,
+                    billed_at=[LOADED_AT, LOADED_AT + timedelta(hours=1)],
+                    mercado=markets + ["MEXICO", "BRASIL"],
+                    fecha=[*(f"2025-03-0{day}" for day in range(5, 10)), "2025-3-7", None],
+                    hora=TIMES,
+                    canal=CHANNELS[:1] * 4 + CHANNELS[-2:],
+                    marca=BRANDS[:1] * 4 + BRANDS[-2:],
+                    importe_usd=[12.0, 70.5, 900.0, 0.0, -3.0, float("nan"), float("inf"), None],
+                )
+            )
+        ],
     }
 
 

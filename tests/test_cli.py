@@ -32,7 +32,8 @@ def test_dashboard_takes_filters(spark, warehouse, tmp_path):
     ("arguments", "message"),
     [
         (["run", "nonsense", "--data"], "there is no query"),
-        (["run", "top_brands", "--warehouse", "somewhere", "--data"], "stores nothing"),
+        (["run", "ad_breaks", "--mercado", "MEXICO", "--data"], "takes no filters"),
+        (["run", "apply_market_factor", "--factor", "CHILE=2", "--data"], "no market 'CHILE'"),
         (["run", "top_brands", "--data"], "raw_brasil.parquet"),
         (["run", "build_mart", "--every", "1 minute", "--data"], "not a stream"),
         (["dashboard", "--warehouse"], "extracts/spots"),

@@ -10,7 +10,7 @@ from airtally.jobs.ingest import load_deliveries
 from airtally.markets import BRASIL, MEXICO
 from airtally.schemas import INBOX_LINES
 from airtally.sources import deliveries
-from airtally.sources.inputs import read_drop_folder
+from airtally.sources.drop_folder import read_drop_folder
 from airtally.sources.raw_store import RawStore
 from tests.builders import LOADED_AT, csv_line, delivery, frame, tuples
 
@@ -88,10 +88,40 @@ def test_no_delivery_is_loaded_twice_across_stops_and_reruns(spark, warehouse, s
     assert earlier_files < set(store.loaded_lines(BRASIL).inputFiles())
 
 
-def test_files_are_loaded_from_a_drop_folder(spark, warehouse, tmp_path):
-    transcript = 'primera línea,\n"segunda" línea'
-    lines = [",".join(MEXICO.record_schema.names), csv_line(MEXICO, {"version": transcript, "duracion_programada": 20})]
-    (tmp_path / "drop").mkdir()
-    (tmp_path / "drop" / MEXICAN_FILE).write_bytes("\r\n".join(lines).encode())
-    added = load_deliveries(read_drop_folder(spark, str(tmp_path / "drop"), "\r\n"), warehouse, [MEXICO])
-    assert tuples(added[MEXICO], "archivo_fuente", "version", "duracion_programada") == [("20240901", transcript, 20)]
+def test_a_record_is_judged_alike_whatever_its_length(spark):
+    brands = {"ACME": "ACME", '"A, ""B"""': 'A, "B"', '"ACME" SA': '"ACME" SA', '"ACME" ': '"ACME" ', "A,B": None}
+    cases = [(written, length) for written in brands for length in (100, 21_000, 300_000)]
+    texts = [csv_line(MEXICO, {"marca": "@", "version": "y," * (n // 2)}).replace("@", brand) for brand, n in cases]
+    judged = deliveries.read_records(frame(spark, INBOX_LINES, delivery(MEXICAN_FILE, texts)), MEXICO)
+    for (written, length), row in zip(cases, judged.orderBy("line_id").collect(), strict=True):
+        if brands[written]:
+            assert (row.outcome, row.marca, len(row.version)) == ("loaded", brands[written], length)
+        else:
+            assert (row.outcome, row.reason) == ("bad", "not 17 fields")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_splits_are_loaded_whole(spark, warehouse, tmp_path, settings, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    rng = random.Random(3)
+    pieces = ['"', '"', ",", "," * 16, "\\", " ", "\n", "\n", "\r", "\r\n", "é", "a"]
+    transcripts = ["".join(rng.choices(pieces, k=rng.randrange(1, 9))) for _ in range(300)] + ["sin comillas\n" * 400]
+    lines = [csv_line(MEXICO, {"version": text, "seg_truncados": n}) for n, text in enumerate(transcripts)]
+    for subfolder in ("a", "b"):
+        (tmp_path / "drop" / subfolder).mkdir(parents=True)
+        content = line_end.join([",".join(MEXICO.record_schema.names), *lines])
+        (tmp_path / "drop" / subfolder / MEXICAN_FILE).write_bytes(content.encode())
+
+    def load():
+        return load_deliveries(read_drop_folder(spark, str(tmp_path / "drop")), warehouse, [MEXICO])[MEXICO]
+
+    assert tuples(load(), "seg_truncados", "version") == sorted(2 * list(enumerate(transcripts)))
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert load().isEmpty() and RawStore(warehouse).set_aside().isEmpty()
+
+
+def test_a_line_cut_inside_quotes_swallows_no_other(spark, tmp_path):
+    cut, spanning = 'BRASIL,"cut off', GOOD.replace("ACME", '"two\nlines"')
+    records = [cut, GOOD, spanning, cut, GOOD]
+    (tmp_path / BRAZILIAN_FILE).write_text("\n".join(records))
+    assert tuples(read_drop_folder(spark, str(tmp_path)), "line_text") == sorted((text,) for text in records)

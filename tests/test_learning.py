@@ -7,7 +7,7 @@ import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.learning import brand_segments, market_factor, queries, retraction_risk, spot_cost
+from airtally.learning import brand_segments, fitting, queries, retraction_risk, spot_cost
 from airtally.learning.store import load_model, model_quality
 from airtally.plans.mart import valid_spots
 from airtally.plans.reconcile import SPOT_KEY
@@ -18,8 +18,8 @@ from tests.compare import assert_same_rows, stated
 
 
 @pytest.fixture(autouse=True)
-def build_each_mart_once(monkeypatch, mart_of):
-    monkeypatch.setattr(queries, "mart_from_folder", lambda spark, data_dir: mart_of(data_dir))
+def build_each_mart_once(share_marts):
+    share_marts(queries)
 
 
 def test_learned_prices_beat_the_averages_and_the_model_is_kept(spark, sample_dir, warehouse):
@@ -30,7 +30,8 @@ def test_learned_prices_beat_the_averages_and_the_model_is_kept(spark, sample_di
     assert held_out.fecha_emision.nunique() == 3
     assert model < 0.4 * fallback
     reported = model_quality(warehouse, spot_cost.NAME).first()
-    assert tuple(reported) == pytest.approx((len(held_out), model, fallback), rel=0.02)
+    assert reported[:3] == pytest.approx((len(held_out), model, fallback), rel=0.02)
+    assert reported.converged
 
     strange = frame(spark, MART, [{}, spot(medio="unheard of", duracion_segundos=2**62), spot(duracion_segundos=-1)])
     for row in spot_cost.predict(load_model(warehouse, spot_cost.NAME), strange).collect():
@@ -79,7 +80,7 @@ def test_held_out_costs_influence_no_prediction(spark, tangled_dir, mart_of, mon
     altered = spot_cost.with_split(valid_spots(mart_of(tangled_dir))).withColumns(
         {"costo_usd_real": inflated, "costo_usd_estimado": inflated, "costo_usd_final": inflated}
     )
-    monkeypatch.setattr(queries, "mart_from_folder", lambda spark, data_dir: altered.drop("split"))
+    monkeypatch.setattr(queries, "mart_from_folder", lambda *_: altered.drop("split"))
     costs = ["costo_usd_real", "costo_usd_estimado"]
     assert_same_rows(queries.learn_spot_cost(spark, tangled_dir).drop(*costs), usual.drop(*costs))
 
@@ -90,7 +91,7 @@ def test_risk_ranks_and_matches_the_newest_cycle(spark, sample_dir, warehouse):
     gone, kept = (scored.risk[scored.retracted == outcome].to_numpy() for outcome in (True, False))
     auc = (gone[:, None] > kept).mean() + (gone[:, None] == kept).mean() / 2
     quality = model_quality(warehouse, retraction_risk.NAME).first()
-    assert auc >= 0.6
+    assert auc >= 0.6 and quality.converged
     assert quality.auc == pytest.approx(auc, abs=0.001)
     assert quality.retraction_rate == len(gone) / (len(gone) + len(kept))
     assert 0.5 < quality.mean_risk / quality.retraction_rate < 2
@@ -162,28 +163,13 @@ def test_nothing_to_learn_from(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.fixture(scope="module")
-def two_markets(spark):
-    """Brazil sells a cheap and a dear channel; Mexico airs only half-length spots on the cheap one."""
-    estimate = {"costo_usd_estimado": 200.0, "costo_usd_final": 200.0}
-    costs = {"CINE2": 100, "GOL": 300}
-    priced = [spot(canal_raw=name, costo_usd_real=cost, costo_usd_final=cost) for name, cost in costs.items()]
-    imputed = [spot(mercado="MEXICO", canal_raw="Cine 2", duracion_segundos=15, **estimate)] * 4
-    return frame(spark, MART, priced + imputed + [spot(canal_raw="GOL", **estimate)])
+def test_a_fit_that_is_cut_short_says_so(spark, tangled_dir, mart_of, caplog):
+    model = spot_cost.fit(mart_of(tangled_dir).where("costo_usd_real > 0"), max_iterations=1)
+    assert fitting.convergence(model.stages[-1]) == {"iterations": 1, "converged": False}
+    assert "without converging" in caplog.text
 
 
-def test_factor_corrects_for_channels_and_lengths(two_markets):
-    factors = market_factor.market_factors(two_markets)
-    factors = factors.withColumn("factor", F.round("factor", 9))
-    assert tuples(factors, "mercado", "factor", "basis", "same_channel_spots") == [
-        ("BRASIL", 1.5, "own_prices", 1),
-        ("MEXICO", 0.25, "foreign_prices", 4),
-    ]
-
-
-def test_known_spend_overrides_borrowed_prices(two_markets):
-    factors = market_factor.market_factors(two_markets, known_spend={"MEXICO": 600})
-    mexican = market_factor.apply_factors(two_markets, factors).where("mercado = 'MEXICO'")
-    anchored = factors.where("basis = 'known_spend'")
-    assert tuples(anchored, "mercado", "factor", "adjusted_spend") == [("MEXICO", 0.75, 600)]
-    assert tuples(mexican, "costo_usd_ajustado") == [(150,)] * 4
+def test_hash_slots_grow_with_the_distinct_values(spark):
+    stations = spark.range(50_000).selectExpr("id AS station", "id % 3 AS kind")
+    assert fitting.hash_slots(stations, ["kind"]) == 2**14
+    assert fitting.hash_slots(stations, ["kind", "station"]) == 2**21

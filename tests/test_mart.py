@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from airtally import schemas
+from airtally.operators import joins
 from airtally.plans import costs
 from airtally.plans.mart import build_mart, valid_spots
 from airtally.plans.reconcile import reconcile_raw
-from airtally.reports import dashboard
+from airtally.reports import charts, dashboard
 from airtally.sources.inputs import Dictionaries
 from tests import tangled
 from tests.builders import brasil, frame, mexico, raw_tables, tuples, write_folder
@@ -103,7 +104,7 @@ def test_filters(mart, view, labels):
 
 
 def test_filters_leave_the_false_positive_rate_alone(mart):
-    figures = {row[:3]: row.metric_value for row in dashboard.figures(mart, dashboard.View(mercado="MEXICO")).collect()}
+    figures = {row[:3]: row.metric_value for row in charts.figures(mart, dashboard.View(mercado="MEXICO")).collect()}
     assert figures["dashboard_scorecards", "total_spots", None] == 2
     assert figures["false_positive_rate", "BRASIL", None] == 1 / 8
 
@@ -134,8 +135,9 @@ def test_repeats_are_settled_in_raw_order_and_spellings_in_unified_order(spark):
     assert tuples(spots, "fecha_emision", "red", "localidad") == [(date(2024, 8, 1), "C", "Recife")]
 
 
-def test_a_price_table_too_large_for_constants_gives_the_same_costs(spark, tangled_dir, monkeypatch):
-    monkeypatch.setattr(costs, "MAX_CONSTANT_PRICES", 5)
+def test_a_price_table_too_large_to_broadcast_gives_the_same_costs(spark, tangled_dir, monkeypatch, settings):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     spots = spark.createDataFrame(stated("assign_daypart", tangled_dir).drop_columns("updated_at"))
     assert_same_rows(costs.impute_costs(spots), stated("impute_costs", tangled_dir).drop_columns("updated_at"))
 

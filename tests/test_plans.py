@@ -54,13 +54,14 @@ def test_a_new_cycle_reads_only_its_two_files(spark, partitioned_dir, final_plan
 
 
 def test_a_report_pays_only_for_the_columns_and_lookups_it_uses(spark, tangled_dir, final_plan):
-    spots = valid_spots(mart_from_folder(spark, tangled_dir))
-    counting = final_plan(dashboard.hourly_heatmap(spots))
-    assert "Join" not in counting
-    assert "ReadSchema: struct<mercado:string,hora_emision:string,is_valid:boolean>" in counting
-
-    ranking = final_plan(dashboard.top_by_spots(spots, "canal_normalizado"))
-    assert re.findall(r"\w+Join", ranking) == ["BroadcastHashJoin"]
+    unpriced = mart_from_folder(spark, tangled_dir, columns=["mercado", "hora_emision", "is_valid"])
+    assert all("/raw_" in file for file in unpriced.inputFiles())
+
+    spots = valid_spots(mart_from_folder(spark, tangled_dir, None, ["marca_comercial", "costo_usd_final", "is_valid"]))
+    assert all("version" not in spark.read.parquet(file).columns for file in spots.inputFiles())
+    ranking = final_plan(dashboard.top_by_spend(spots, "marca_comercial"))
+    # The prices and the brands, but not the channels.
+    assert re.findall(r"\w+Join", ranking) == ["BroadcastHashJoin"] * 2
     assert "TakeOrderedAndProject" in ranking
 
 

@@ -14,9 +14,9 @@ STATED = [name for name in QUERIES if name in sql.statements()]
 
 
 @pytest.fixture(autouse=True)
-def build_each_mart_once(monkeypatch, mart_of):
-    for module in (quality_queries, report_queries):
-        monkeypatch.setattr(module, "mart_from_folder", lambda spark, data_dir: mart_of(data_dir))
+def build_each_mart_once(share_marts):
+    share_marts(quality_queries)
+    share_marts(report_queries)
 
 
 @pytest.mark.parametrize("name", STATED)

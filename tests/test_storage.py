@@ -2,6 +2,7 @@
 
 import csv
 import random
+from collections import defaultdict
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from airtally import schemas
 from airtally.jobs.refresh import dashboard_from_extract
 from airtally.sources import scratch
 from airtally.sources.inputs import read_dictionary
+from airtally.sources.location import Location
 from tests.builders import frame, spot, tuples
 from tests.compare import assert_same_rows
 
@@ -47,7 +49,7 @@ def test_appending_under_the_same_label_doubles_nothing(table, rows):
     for label, n in [("first", 1), ("second", 2), ("second", 3)]:
         table.append(rows(("a", n)), label)
     assert tuples(table.read()) == [("a", 1), ("a", 3)]
-    assert tuples(table.read(without="first")) == [("a", 3)]
+    assert tuples(table.read(slice(1, None))) == [("a", 3)]
 
 
 def test_replacing_partitions_keeps_the_others(table, rows):
@@ -56,6 +58,48 @@ def test_replacing_partitions_keeps_the_others(table, rows):
     assert tuples(table.read()) == [("kept", 1), ("redone", 5), (None, 6)]
 
 
+def test_a_served_path_holds_only_current_rows_and_storage_stays_bounded(spark, warehouse, rows):
+    served = warehouse.served("marts", "numbers", "part")
+    for n in range(10):
+        served.replace(rows((f"day{n}", n)))
+        assert tuples(spark.read.parquet(served.path)) == [(n, f"day{n}")]
+    assert len(list(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))) == 2
+    assert warehouse.superseded_folders() == served.superseded_folders() != []
+
+
+def test_a_stop_between_commit_and_move_loses_nothing(spark, warehouse, rows, monkeypatch):
+    served, move = warehouse.served("marts", "numbers"), Location.move_to
+    served.replace(rows(("a", 1)))
+
+    def move_and_stop(location, place):
+        move(location, place)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Location, "move_to", move_and_stop)
+        served.replace(rows(("a", 2)))
+    assert tuples(served.read()) == [("a", 2)]
+    served.replace(served.read().selectExpr("part", "n + 1 AS n"))
+    assert tuples(spark.read.parquet(served.path)) == [("a", 3)]
+
+
+def test_folders_of_another_run_are_listed_but_never_removed(table, rows, monkeypatch):
+    table.replace(rows(("a", 0)))
+    earlier = table.folders()
+    monkeypatch.setattr("airtally.sources.table._written_here", defaultdict(set))
+    for n in range(1, 5):
+        table.replace(rows(("a", n)))
+    assert table.superseded_folders()[:-1] == earlier
+
+
+def test_a_served_table_leaves_foreign_files_alone(spark, warehouse, rows):
+    served = warehouse.served("marts", "numbers")
+    rows(("a", 1)).write.parquet(served.path)
+    with pytest.raises(FileExistsError):
+        served.replace(rows(("a", 2)))
+    assert tuples(spark.read.parquet(served.path)) == [("a", 1)]
+
+
 def test_the_extract_gives_back_every_value(spark, warehouse):
     # Deliberately awkward text, made up for the test.
     rng = random.Random(5)

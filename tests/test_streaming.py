@@ -3,11 +3,12 @@
 import pytest
 
 from airtally import models
+from airtally.jobs.queries import ingest_brasil_files
 from airtally.markets import BRASIL
 from airtally.sources.raw_store import RawStore
 from airtally.streaming import hourly, ingest, queries, runner
 from tests import tangled
-from tests.builders import add_file, brasil, csv_line, tuples, write_folder
+from tests.builders import add_file, brasil, csv_line, delivery, tuples, write_folder
 from tests.compare import assert_same_rows, stated
 
 TABLES = tangled.tables(seed=1)
@@ -69,7 +70,7 @@ def test_a_late_old_file_does_not_republish_the_mart(spark, tmp_path, warehouse)
 def test_a_running_stream_picks_up_dropped_files(spark, tmp_path, warehouse):
     drop = tmp_path / "drop"
     drop.mkdir()
-    query = ingest.start(runner.drop_folder_stream(spark, str(drop)), warehouse, every="100 milliseconds")
+    query = ingest.watch(str(drop), warehouse, every="100 milliseconds")
     try:
         for day in ("20240901", "20240902"):
             upload = tmp_path / f"mercado_brasil_{day}.csv"
@@ -79,3 +80,33 @@ def test_a_running_stream_picks_up_dropped_files(spark, tmp_path, warehouse):
     finally:
         query.stop()
     assert tuples(RawStore(warehouse).loaded_lines(BRASIL), "archivo_fuente") == [("20240901",), ("20240902",)]
+
+
+@pytest.mark.parametrize("batch_first", [True, False])
+def test_batch_and_stream_share_a_delivery_that_comes_in_parts(spark, tmp_path, warehouse, batch_first):
+    lines = delivery("mercado_brasil_20240901.csv", [csv_line(BRASIL, {"marca": "ACME"})] * 10)
+    first, second = [ingest_brasil_files, queries.stream_audit_files][:: 1 if batch_first else -1]
+    folder = write_folder(tmp_path / "inputs", inbox_lines=lines[:4])
+    first(spark, folder, warehouse.root)
+    add_file(folder, "inbox_lines", lines[4:])
+    second(spark, folder, warehouse.root)
+    first(spark, folder, warehouse.root)
+    assert tuples(RawStore(warehouse).loaded_lines(BRASIL), "line_id") == [(n,) for n in range(1, 11)]
+
+
+def test_loaded_deliveries_are_counted_once_and_other_dates_stay_untouched(spark, tmp_path, warehouse, stopping):
+    folder = write_folder(tmp_path / "inputs", raw_brasil=[brasil("20240802", "01/08/2024", "10:00:00")])
+    queries.stream_hourly_spots(spark, folder, warehouse.root)
+    keys = warehouse.table("streaming", "counted_keys")
+    settled = keys.folders()
+
+    line = csv_line(BRASIL, brasil("", "02/08/2024", "11:00:00"))
+    add_file(folder, "inbox_lines", delivery("mercado_brasil_20240803.csv", [line, line]))
+    with stopping("raw_brasil"):
+        ingest_brasil_files(spark, folder, warehouse.root)
+    ingest_brasil_files(spark, folder, warehouse.root)
+    with stopping("hourly_spots"):
+        queries.stream_hourly_spots(spark, folder, warehouse.root)
+    counts = queries.stream_hourly_spots(spark, folder, warehouse.root)
+    assert tuples(counts, "hour_of_day", "reports", "spots") == [(10, 1, 1), (11, 2, 1)]
+    assert keys.folders()[:1] == settled

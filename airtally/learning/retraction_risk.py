@@ -28,7 +28,13 @@ _PRIOR_PRECISION = 5.0
 # The area under the ROC curve is computed from risks binned this finely.
 _RISK_BINS = 100_000
 
-_FEATURES = ("age", "novelty", "uncovered", "medio", "segmento_horario", "spot_tipo", "channel", "length", "untitled")
+# The provider still revises airings of the last days, and confuses very short spots more often.
+_FRESH_DAYS = 3
+_SHORT_SECONDS = 10
+
+_FEATURES = tuple(
+    "fresh is_new uncovered medio cobertura segmento_horario spot_tipo channel short cut untitled".split()
+)
 
 
 def sightings(raw: RawTables) -> DataFrame:
@@ -36,7 +42,7 @@ def sightings(raw: RawTables) -> DataFrame:
 
     The outcome is null where no file could show it: in the newest file, and on a file's edge date (`on_edge`).
     """
-    traits = ["medio", "spot_tipo"]
+    traits = ["medio", "spot_tipo", "cobertura", "segundos_truncados"]
     keys = cycles.reported_keys(raw, also=traits)
     by_file = Window.partitionBy(F.xxhash64(*SPOT_KEY), *SPOT_KEY).orderBy("archivo_fuente")
     neighbours = {"before": F.lag("archivo_fuente").over(by_file), "after": F.lead("archivo_fuente").over(by_file)}
@@ -103,16 +109,15 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 
 def _features(rows: DataFrame, next_audit: Column) -> DataFrame:
-    # Ages and lengths are grouped by powers of two, so that neighbouring values share their evidence.
-    age = F.floor(F.log2(F.datediff(clock.file_date(F.col("archivo_fuente")), "fecha_emision"))).cast("string")
+    age = F.datediff(clock.file_date(F.col("archivo_fuente")), "fecha_emision")
     return assign_daypart(rows).withColumns(
         {
-            "age": age,
-            "novelty": F.concat_ws("/", F.col("is_new").cast("string"), age),
+            "fresh": age <= _FRESH_DAYS,
             # After a skipped file or a stray early date, whole days are dropped without being on the edge date.
             "uncovered": F.datediff(next_audit, "fecha_emision") > cycles.COVERAGE_DAYS,
             "channel": fold_name(F.col("canal_raw")),
-            "length": F.floor(F.log2(F.col("key_duration") / 5)).cast("string"),
+            "short": F.col("key_duration") < _SHORT_SECONDS,
+            "cut": F.zeroifnull("segundos_truncados") > 0,
             "untitled": F.col("version") == "",
         }
     )

@@ -26,7 +26,7 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def map_buckets(
-    packed: DataFrame, record: np.dtype, function: Callable[[np.ndarray], pa.Table], schema: str
+    packed: DataFrame, record: np.dtype, function: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """What `function` makes of the records of each bucket, which it gets in no particular order."""
 
@@ -34,6 +34,6 @@ def map_buckets(
         decompress = zstandard.ZstdDecompressor().decompress
         parts = [np.frombuffer(decompress(part), np.uint8) for part in bucket["records"].to_pylist()]
         rows = np.concatenate([part.reshape(record.itemsize, -1).T for part in parts])
-        return function(np.ascontiguousarray(rows).view(record).ravel())
+        return pa.Table.from_batches([function(np.ascontiguousarray(rows).view(record).ravel())])
 
     return packed.groupBy("bucket").applyInArrow(apply, schema)

@@ -24,7 +24,7 @@ from airtally.llm.arrays import bounds_of, run_heads, runs, scramble
 from airtally.llm.buckets import PACKED, map_buckets, pack
 from airtally.llm.corpus import end_phase, ids_and_texts, one_row_per_id
 from airtally.llm.prefix_free import Parse, Parser, fingerprints
-from airtally.llm.spans import cut_spans, merge_ranges
+from airtally.llm.spans import cut_spans
 from airtally.llm.workers import map_texts, text_bytes
 
 MATCH_BYTES = 50
@@ -36,6 +36,8 @@ _CROWD_IN_CORPUS = 2048
 _SORT_BUCKETS_PER_CENSUS_BUCKET = 4
 _PHRASES_AT_ONCE = 1 << 17
 _SIGHTING = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("crowded", "?")])
+_SHARED = np.dtype([("key", "<i8"), ("doc_id", "<i8")])
+_RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
 def remove_repeated_strings(
@@ -56,12 +58,13 @@ def remove_repeated_strings(
     job = _Job(Parser(match_bytes), max(math.ceil(n_bytes / bucket_bytes), tasks))
 
     sightings = map_texts(texts, job.sight_triggers, PACKED)
-    shared = map_buckets(sightings, _SIGHTING, _shared_triggers, "doc_id long, keys array<long>")
-    shared = end_phase(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
+    shared = map_buckets(sightings, _SIGHTING, job.find_shared_triggers, PACKED)
+    shared = end_phase(map_buckets(shared, _SHARED, _keys_per_document, "doc_id long, keys array<long>"))
 
     phrases = map_texts(texts.join(shared, "doc_id"), job.route_phrases, PACKED)
-    repeats = map_buckets(phrases, job.phrase_record, job.find_repeats, "doc_id long, start int, end int")
-    return cut_spans(texts, end_phase(merge_ranges(repeats)))
+    repeats = map_buckets(phrases, job.phrase_record, job.find_repeats, PACKED)
+    spans = map_buckets(repeats, _RANGE, _spans_per_document, "doc_id long, spans array<struct<start: int, end: int>>")
+    return cut_spans(texts, end_phase(spans))
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,16 @@ class _Job:
         buckets[surplus] = _deal(doc_ids[surplus], self.buckets)
         yield pack(np.rec.fromarrays([keys, doc_ids, crowded], _SIGHTING), buckets)
 
+    def find_shared_triggers(self, sightings: np.ndarray) -> pa.RecordBatch:
+        """Tell each document the keys of its triggers that others have too, plus one for those that are crowded."""
+        order = np.argsort(sightings["key"])
+        keys = sightings["key"][order]
+        firsts, counts = runs(keys)
+        crowded = np.logical_or.reduceat(sightings["crowded"][order], firsts) | (counts > _CROWD_IN_CORPUS)
+        shared = np.repeat(crowded | (counts > 1), counts)
+        keys, doc_ids = (keys + np.repeat(crowded, counts))[shared], sightings["doc_id"][order[shared]]
+        return pack(np.rec.fromarrays([keys, doc_ids], _SHARED), _deal(doc_ids, self.buckets))
+
     def route_phrases(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The phrases whose triggers are among the documents' shared `keys`, compared as far as the batch allows."""
         data, bounds = text_bytes(batch["text"])
@@ -107,13 +120,14 @@ class _Job:
             buckets = _deal(np.concatenate(routes), _SORT_BUCKETS_PER_CENSUS_BUCKET * self.buckets)
             yield pack(np.concatenate(records), buckets)
 
-    def find_repeats(self, phrases: np.ndarray) -> pa.Table:
-        """For each phrase with repeated suffixes, the bytes that their matches cover."""
+    def find_repeats(self, phrases: np.ndarray) -> pa.RecordBatch:
+        """Tell each document the bytes that are covered by the matches at its phrases' repeated suffixes."""
         found = self.parser.repeated(phrases["context"], phrases["open"].copy(), phrases["doc_id"].copy())
         found |= phrases["repeated"]
         repeated = found > 0
         start, end = (phrases["trigger"][repeated] + offset for offset in self.parser.extent(found[repeated]))
-        return pa.table({"doc_id": phrases["doc_id"][repeated], "start": start, "end": end})
+        doc_ids = phrases["doc_id"][repeated]
+        return pack(np.rec.fromarrays([doc_ids, start, end - start], _RANGE), _deal(doc_ids, self.buckets))
 
     def _parse(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Parse, np.ndarray]:
         parse = self.parser.parse(data, bounds)
@@ -136,18 +150,25 @@ class _Job:
             yield single, fingerprints(single["context"].ravel(), starts, self.parser.match).view(np.int64)
 
 
-def _shared_triggers(sightings: np.ndarray) -> pa.Table:
-    """Per document, the keys of its triggers that other documents have too, plus one for those that are crowded."""
-    order = np.argsort(sightings["key"])
-    keys = sightings["key"][order]
-    firsts, counts = runs(keys)
-    crowded = np.logical_or.reduceat(sightings["crowded"][order], firsts) | (counts > _CROWD_IN_CORPUS)
-    shared = np.repeat(crowded | (counts > 1), counts)
-    keys, doc_ids = (keys + np.repeat(crowded, counts))[shared], sightings["doc_id"][order[shared]]
-    by_document = np.argsort(doc_ids)
-    firsts, counts = runs(doc_ids[by_document])
-    lists = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), keys[by_document])
-    return pa.table({"doc_id": doc_ids[by_document[firsts]], "keys": lists})
+def _keys_per_document(shared: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(shared["doc_id"])
+    return _listed_per_document(shared["doc_id"][order], "keys", pa.array(shared["key"][order]))
+
+
+def _spans_per_document(ranges: np.ndarray) -> pa.RecordBatch:
+    """Merge the ranges that overlap or touch. One that starts later than another never ends earlier."""
+    order = np.lexsort((ranges["start"], ranges["doc_id"]))
+    doc_ids, starts = ranges["doc_id"][order], ranges["start"][order]
+    ends = starts + ranges["length"][order]
+    opens = run_heads(doc_ids) | (starts > np.roll(ends, 1))
+    spans = pa.StructArray.from_arrays([starts[opens], ends[np.roll(opens, -1)]], ["start", "end"])
+    return _listed_per_document(doc_ids[opens], "spans", spans)
+
+
+def _listed_per_document(doc_ids: np.ndarray, name: str, values: pa.Array) -> pa.RecordBatch:
+    firsts, counts = runs(doc_ids)
+    lists = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), values)
+    return pa.record_batch({"doc_id": doc_ids[firsts], name: lists})
 
 
 def _deal(numbers: np.ndarray, buckets: int) -> np.ndarray:

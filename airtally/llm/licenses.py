@@ -7,7 +7,7 @@ is done by Spark's built-in functions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import end_phase, whole_text
@@ -99,20 +99,31 @@ def _cosines(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataF
 
     vectors = _term_weights(passages).join(F.broadcast(postings), "term", "left")
     vectors = vectors.withColumn("weight", F.col("weight") * F.coalesce("idf", rarest))
-    lengths = vectors.groupBy("key").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    products = vectors.selectExpr("key", "weight", "inline(postings)").groupBy("key", "template")
-    products = products.agg(F.expr("sum(weight * unit) AS product"))
+    # A passage's product with itself, under a null template, is its squared length.
+    itself = "array(struct(NULL AS template, weight AS unit))"
+    products = vectors.selectExpr("key", "weight", f"inline(coalesce(postings, array()) || {itself})")
+    products = products.groupBy("key", "template").agg(F.expr("sum(weight * unit) AS product"))
+    length = F.sqrt(F.max(F.when(F.isnull("template"), F.col("product"))).over(Window.partitionBy("key")))
     # Rounded, so that the order in which terms were added can't settle a tie.
-    return products.join(lengths, "key").selectExpr("key", "template.license", "round(product / length, 9) AS score")
+    return products.select("key", "template.license", F.round(F.col("product") / length, 9).alias("score")).dropna()
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
-    """For each `key`, its text's words and pairs of words as hashed `term`s, weighted by logarithmic frequency."""
+    """For each `key`, its text's words and pairs of words as hashed `term`s, weighted by logarithmic frequency.
+
+    A text's terms are counted within its row, as runs of their sorted hashes, so no term is shuffled.
+    """
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = texts.select("key", F.regexp_extract_all(spelled, F.lit(_TERM), 0).alias("words"))
-    pairs = F.expr("zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)")
-    terms = words.select("key", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy("key", F.xxhash64("term").alias("term")).agg((1 + F.log(F.count("*"))).alias("weight"))
+    singles = "transform(words, word -> xxhash64(word))"
+    pairs = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
+    ends = "filter(transform(terms, (term, i) -> i), i -> NOT terms[i] <=> get(terms, i + 1))"
+    weighted = "struct(terms[last] AS term, 1 + ln(last - coalesce(get(ends, run - 1), -1)) AS weight)"
+    return (
+        texts.select("key", F.regexp_extract_all(spelled, F.lit(_TERM), 0).alias("words"))
+        .selectExpr("key", f"sort_array({singles} || {pairs}) AS terms")
+        .withColumn("ends", F.expr(ends))
+        .selectExpr("key", f"inline(transform(ends, (last, run) -> {weighted}))")
+    )
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Removing passages that a corpus repeats, sentence by sentence.
 
-Every sentence opens a span of several consecutive sentences. The spans' hashes are joined across the whole corpus, and
+Every sentence opens a span of several consecutive sentences. The spans' hashes are matched across the whole corpus, and
 a sentence goes if any span that covers it has occurred before: in a document with a smaller `doc_id`, or earlier in its
 own document. The first occurrence of a passage stays.
 """
@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import run_heads
@@ -20,11 +20,9 @@ from airtally.llm.corpus import end_phase, ids_and_texts, one_row_per_id
 from airtally.llm.spans import cut_spans, merge_ranges
 from airtally.llm.words import Words
 from airtally.llm.workers import map_texts
-from airtally.operators.joins import lookup
 
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
-_HASH = ["hash_high", "hash_low"]
 
 
 @dataclass(frozen=True)
@@ -53,10 +51,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     schema = "doc_id long, start int, end int, hash_high long, hash_low long, repeated boolean"
     spans = end_phase(map_texts(texts, partial(_hash_spans, rule), schema))
     # A slice leaves one occurrence of each span open, so even a passage in every document is no hot key here.
-    unsettled = spans.where("NOT repeated")
-    firsts = unsettled.groupBy(*_HASH).agg(F.min("doc_id").alias("first"), F.count("*").alias("found"))
-    firsts = end_phase(firsts.where("found > 1").drop("found"))
-    later = lookup(unsettled, firsts, _HASH, "inner").where("doc_id > first")
+    first = F.min("doc_id").over(Window.partitionBy("hash_high", "hash_low"))
+    later = spans.where("NOT repeated").withColumn("first", first).where("doc_id > first")
     ranges = later.select("doc_id", "start", "end").union(spans.where("repeated").select("doc_id", "start", "end"))
     cut = cut_spans(texts, end_phase(merge_ranges(ranges)))
     return cut.selectExpr("doc_id", "string(kept) AS text", "n_bytes", "spans")

@@ -6,16 +6,16 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
-BOILERPLATE, UNMARKED, CONTENT = -1, 0, 1
+# How firmly markup calls an element content: not at all, as the page's main area, or as the article itself.
+UNMARKED, MAIN, ARTICLE = range(3)
 
 # HTML elements by the part they play here. Those not listed continue the block in which they stand.
-_CONTENT_TAGS = {"article", "main"}
 _BOILERPLATE_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
 _UNSEEN_TAGS = {"template", "svg", "select", "button", "object", "video", "audio", "canvas"}
-_BLOCK_TAGS = _CONTENT_TAGS | _BOILERPLATE_TAGS | {
-    "body", "header", "section", "div", "center", "p", "pre", "blockquote", "address", "hgroup", "h1", "h2", "h3", "h4",
-    "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "td", "th", "figure", "figcaption",
-    "details", "summary", "fieldset",
+_BLOCK_TAGS = _BOILERPLATE_TAGS | {
+    "body", "main", "article", "header", "section", "div", "center", "p", "pre", "blockquote", "address", "hgroup",
+    "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "td", "th",
+    "figure", "figcaption", "details", "summary", "fieldset",
 }
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # The open elements that a start tag ends. Any block also ends an open paragraph.
@@ -28,15 +28,18 @@ _ENDED_BY = {
     "tr": {"tr", "td", "th"},
 }
 
-# Words in class names, ids and roles by which pages commonly mark their parts.
-_CONTENT_NAMES = {"article", "main", "content", "post", "entry", "story"}
+# Tags, and words in class names, ids and roles, by which pages commonly mark their parts.
+_CONTENT_NAMES = {"main": MAIN, "content": MAIN} | dict.fromkeys(("article", "post", "entry", "story"), ARTICLE)
 _BOILERPLATE_NAMES = {
-    "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "masthead", "banner", "footer",
-    "contentinfo", "sidebar", "aside", "complementary", "widget", "related", "share", "social", "cookie", "cookies",
-    "consent", "notice", "alert", "popup", "modal", "dialog", "ad", "ads", "advert", "advertisement", "sponsor",
-    "sponsored", "promo", "newsletter", "subscribe", "signup", "login", "search", "comment", "comments", "reply",
-    "replies",
+    "ad", "ads", "alert", "aside", "complementary", "contentinfo", "copyright", "dialog", "disclaimer", "discussion",
+    "foot", "gdpr", "legal", "login", "masthead", "modal", "pagination", "popup", "promo", "rail", "related", "replies",
+    "reply", "search", "share", "side", "signup", "social", "teaser",
 }
+# These count inside longer words too, as in `cookiebar` or `topnav`.
+_BOILERPLATE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|nav(?:bar|igation|$)|newsletter|notice|sidebar"
+    "|sponsor|subscri|widget"
+)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -57,12 +60,18 @@ _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with the `region` that its own markup or that of its ancestors puts it in."""
+    """An element that holds the page's blocks from `first_block` up to `stop_block`, or to the end.
+
+    `content` is the firmest mark as content on it or an ancestor; `boilerplate` counts their marks as boilerplate.
+    """
 
     tag: str
     parent: "Element | None" = None
-    region: int = UNMARKED
+    content: int = UNMARKED
+    boilerplate: int = 0
     unseen: bool = False
+    first_block: int = 0
+    stop_block: int | None = None
 
 
 @dataclass(slots=True)
@@ -141,11 +150,11 @@ class _Reader:
             self._pieces, self._link_chars = [], 0
 
     def _enter(self, tag: str, attributes: str) -> None:
-        names, hidden = _read_attributes(attributes)
+        names, hidden = _read_attributes("" if tag == "body" else attributes)
         parent = self._element
+        content, boilerplate = _marks(tag, names, parent.content)
         unseen = parent.unseen or hidden or tag in _UNSEEN_TAGS
-        region = parent.region if unseen or tag == "body" else _region(tag, names, parent.region)
-        self._element = Element(tag, parent, region, unseen)
+        self._element = Element(tag, parent, content, parent.boilerplate + boilerplate, unseen, len(self.blocks))
         self._open[tag] += 1
 
     def _leave(self) -> str:
@@ -154,21 +163,17 @@ class _Reader:
             self.end_block()
             self._in_link = False
         self._open[tag] -= 1
+        self._element.stop_block = len(self.blocks)
         self._element = self._element.parent
         return tag
 
 
-def _region(tag: str, names: frozenset[str], around: int) -> int:
-    """Boilerplate holds only boilerplate, such as the articles of a comment list, unless it wraps the page's `main`."""
-    if tag == "main":
-        return CONTENT
-    if around == BOILERPLATE or tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES:
-        return BOILERPLATE
-    if around == CONTENT:
-        return CONTENT
-    if tag == "header" or "header" in names:
-        return BOILERPLATE
-    return CONTENT if tag in _CONTENT_TAGS or names & _CONTENT_NAMES else UNMARKED
+@lru_cache(maxsize=1024)
+def _marks(tag: str, names: frozenset[str], around: int) -> tuple[int, bool]:
+    """An element's `content`, and whether it is itself marked as boilerplate. An article's own header is not."""
+    content = max(around, *(_CONTENT_NAMES.get(name, UNMARKED) for name in (tag, *names)))
+    named = any(name in _BOILERPLATE_NAMES or _BOILERPLATE_STEMS.search(name) for name in names)
+    return content, tag in _BOILERPLATE_TAGS or named or ("header" in (tag, *names) and content != ARTICLE)
 
 
 @lru_cache(maxsize=1024)

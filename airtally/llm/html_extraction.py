@@ -7,9 +7,10 @@ an article stays and a fluent sentence among menus goes. Pages are independent,
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from operator import mul
 
 import numpy as np
@@ -18,23 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import end_phase, whole_text
-from airtally.llm.html_blocks import BOILERPLATE, CONTENT, UNMARKED, Block, Element, split_blocks
+from airtally.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Block, Element, split_blocks
 from airtally.llm.min_cut import source_side
 from airtally.llm.workers import map_texts
 
 # The classifier's weights before it has seen a page, in the order of `_features`: a constant, the logarithm of the
-# number of words, the share of link text, ending like a sentence, being a paragraph, and being a heading.
-PRIOR_WEIGHTS = (-3.8, 1.0, -4.0, 0.5, 2.3, 3.8)
+# number of words, the share of link text, ending like a sentence, being running text, being a heading, and standing in
+# the part of the tree that holds most of the page's text.
+PRIOR_WEIGHTS = (-6.3, 1.0, -4.0, 0.5, 2.3, 3.0, 4.5)
 MAX_TRAINING_PAGES = 1000
 MAX_TRAINING_BLOCKS = 20_000
 
 # All of these are log-odds. Markup outweighs what the text of a block suggests, which decides where markup is silent.
 _MAX_TEXT_EVIDENCE = 3.0
-_MARKUP_EVIDENCE = {CONTENT: 6.0, UNMARKED: 0.0, BOILERPLATE: -12.0}
+_MARKED_AS_CONTENT = {ARTICLE: 6.0, MAIN: 2.5, UNMARKED: 0.0}
+_MARKED_AS_BOILERPLATE = -12.0
 _BESIDE_MARKED_CONTENT = -4.0
-_ONLY_LINKS = -4.0
+_ONLY_LINKS = -7.0
 _SMOOTHNESS = 1.0
 
+# Marked content with less than this share of the page's text is taken for a teaser, and rules nothing else out.
+_MIN_MARKED_SHARE = 0.15
+_BULK_SHARE = 0.5
+
 _PRIOR_STRENGTH = 0.05
 _MAX_CLIMB = 3
 _CAPACITY_UNITS = 100
@@ -86,21 +93,66 @@ def _extract(weights: Sequence[float], batch: pa.RecordBatch) -> Iterator[pa.Rec
 
 def _marked_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for page in batch["text"].to_pylist():
-        if marked := [block for block in split_blocks(page) if block.element.region != UNMARKED]:
-            labels = [block.element.region == CONTENT for block in marked]
-            yield pa.record_batch({"features": list(map(_features, marked)), "content": labels})
-
-
-def _features(block: Block) -> tuple[float, ...]:
-    tag = block.element.tag
-    return (
-        1.0,
-        math.log(block.text.count(" ") + 1),
-        block.link_share,
-        float(block.text.endswith((".", "!", "?", "。"))),
-        float(tag in ("p", "pre", "blockquote")),
-        float(tag in ("h1", "h2", "h3", "h4", "h5", "h6")),
-    )
+        blocks = split_blocks(page)
+        labels = {_MARKED_AS_CONTENT[ARTICLE]: True, _MARKED_AS_BOILERPLATE: False}
+        examples = [
+            {"features": features, "content": labels[evidence]}
+            for features, evidence in zip(_features(blocks), _markup_evidence(blocks))
+            if evidence in labels
+        ]
+        if examples:
+            yield pa.RecordBatch.from_pylist(examples)
+
+
+def _features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
+    bulk = _bulk_of(blocks)
+    return [
+        (
+            1.0,
+            math.log(block.text.count(" ") + 1),
+            block.link_share,
+            float(block.text.endswith((".", "!", "?", "。"))),
+            float(block.element.tag in ("p", "pre", "blockquote", "li", "dd", "td")),
+            float(block.element.tag in ("h1", "h2", "h3", "h4", "h5", "h6", "dt", "th")),
+            float(number in bulk),
+        )
+        for number, block in enumerate(blocks)
+    ]
+
+
+def _bulk_of(blocks: Sequence[Block]) -> range:
+    """The blocks of the innermost element that has several, and with them the bulk of the text outside links."""
+    before = [0, *accumulate(0 if block.element.boilerplate else _plain_length(block) for block in blocks)]
+    element = blocks[bisect_left(before, before[-1] / 2, 1) - 1].element if blocks else None
+    while element:
+        held = range(len(blocks))[element.first_block : element.stop_block]
+        if len(held) > 1 and before[held.stop] - before[held.start] > _BULK_SHARE * before[-1]:
+            return held
+        element = element.parent
+    return range(len(blocks))
+
+
+def _markup_evidence(blocks: Sequence[Block]) -> list[float]:
+    """The log-odds that each block's markup alone gives it."""
+    # What encloses an article's title is the page's frame, such as a form around everything, whatever it is called.
+    titles = [block.element for block in blocks if block.element.tag == "h1" and block.element.content == ARTICLE]
+    frame = min((title.boilerplate for title in titles), default=0)
+    lengths = dict.fromkeys(_MARKED_AS_CONTENT, 0.0)
+    for block in blocks:
+        if block.element.boilerplate <= frame:
+            lengths[block.element.content] += _plain_length(block)
+    firmest = next((mark for mark in lengths if lengths[mark] > _MIN_MARKED_SHARE * sum(lengths.values())), UNMARKED)
+
+    def evidence(element: Element) -> float:
+        if element.boilerplate > frame:
+            return _MARKED_AS_BOILERPLATE
+        return _MARKED_AS_CONTENT[element.content] if element.content >= firmest else _BESIDE_MARKED_CONTENT
+
+    return [evidence(block.element) for block in blocks]
+
+
+def _plain_length(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -117,14 +169,11 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
 
 def _preferences(blocks: Sequence[Block], weights: Sequence[float]) -> list[int]:
     """Each block's log-odds of being content, as a capacity."""
-    markup = dict(_MARKUP_EVIDENCE)
-    if any(block.element.region == CONTENT and block.link_share < 0.5 for block in blocks):
-        markup[UNMARKED] = _BESIDE_MARKED_CONTENT
     capacities = []
-    for block in blocks:
-        text = max(-_MAX_TEXT_EVIDENCE, min(sum(map(mul, weights, _features(block))), _MAX_TEXT_EVIDENCE))
-        odds = text + markup[block.element.region] + _ONLY_LINKS * (block.link_share > 0.9)
-        capacities.append(round(_CAPACITY_UNITS * odds))
+    for block, features, markup in zip(blocks, _features(blocks), _markup_evidence(blocks)):
+        text = max(-_MAX_TEXT_EVIDENCE, min(sum(map(mul, weights, features)), _MAX_TEXT_EVIDENCE))
+        only_links = block.link_share > 0.9 and block.element.tag != "h1"
+        capacities.append(round(_CAPACITY_UNITS * (markup + (_ONLY_LINKS if only_links else text))))
     return capacities
 
 

@@ -45,20 +45,25 @@ def test_the_cut_is_the_cheapest_labelling(seed):
         <p>{SECOND}<p><a href=/next>Read the next story</a><footer>Tags</footer></article>
         <section class=comments><article><p>{NOISE}</p></article></section><form><p>{NOISE}</p></form></main>
         <aside><p>{NOISE}</aside><div><p>{NOISE}</div><footer>{NOISE}</footer>""",
-        f"""<body class=sidebar-left><div class="wrap has-sidebar"><div id=header>Site</div><div class=post><h2>Title</h2>
-        <div>{FIRST}</div><div>Short</div><div>{SECOND}</div></div><div class=sidebar2><p>{NOISE}</div></div>""",
+        f"""<body class=sidebar-left><div class="wrap has-sidebar"><div id=header>Site</div>
+        <div class=post><h2>Title</h2><div>{FIRST}</div><div>Short</div><div>{SECOND}</div></div>
+        <div class=sidebar2><p>{NOISE}</div></div>""",
         f"""<div>{MENU}</div><div><div><h1>Title</h1><p>{FIRST}</p><p>Short</p><p>{SECOND}</p></div></div>
         <div>{MENU}<div>All our pages are made with great care.</div>{MENU}</div>""",
+        f"""<div>{prose(4, 8)}</div><div><div><h1>Title</h1><p>{FIRST}</p><ul><li>Short</ul><div>{SECOND}</div></div>
+        <div><h3>Two remarks</h3><div><b>Ana</b><p>{prose(5, 8)}</div><div><b>Bo</b><p>{prose(6, 16)}</div>""",
+        f"""<form><div id=main><header><p>{NOISE}</header><article><h1>Title</h1><p>{FIRST}<p>Short<p>{SECOND}
+        <div class=commentlist><p>{NOISE}</div></article><div><p>{NOISE}</div></div></form>""",
     ],
-    ids=["landmarks", "class names", "no hints"],
+    ids=["landmarks", "class names", "no hints", "unmarked comments", "wrappers"],
 )
 def test_the_article_is_found_in_different_layouts(learned, page):
     assert main_text(page) == main_text(page, learned) == f"Title {FIRST} Short {SECOND}"
 
 
-def test_a_short_line_stays_only_beside_content():
-    assert main_text("<p>Short</p>") == ""
-    assert main_text(f"<p>{FIRST}<p>Short<p>{SECOND}") == f"{FIRST} Short {SECOND}"
+def test_a_short_line_stays_only_between_content():
+    page = f"<p>{FIRST}</p><div>Short</div><p>{SECOND}</p><div>Short</div>"
+    assert main_text(page) == f"{FIRST} Short {SECOND}"
 
 
 def test_markup_references_and_white_space():

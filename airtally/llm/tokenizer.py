@@ -24,8 +24,7 @@ from airtally.llm.workers import pieces_of, text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_MAX_KNOWN_PIECES = 600_000
-_MAX_KNOWN_BYTES = 64
+_MAX_KNOWN_BYTES = 24 * 1024 * 1024
 _PIECES_PER_CALL = 4096
 
 _BYTES = [bytes([value]) for value in range(256)]
@@ -58,7 +57,7 @@ class Encoder:
         settings = json.loads(definition)
         self._splits_at_words = _splits_at_words(settings)
         self._added_tokens = "|".join(re.escape(token["content"]) for token in settings["added_tokens"])
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table({"piece": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the bounds of each text among them."""
@@ -71,8 +70,7 @@ class Encoder:
         cuts[text_bounds] = True
         piece_bounds = np.flatnonzero(cuts)
         coded = pieces_of(data, piece_bounds).dictionary_encode()
-        encoded = pa.array(self._ids_of(coded.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, id_bounds = text_bytes(encoded.take(coded.indices))
+        ids, id_bounds = text_bytes(self._ids_of(coded.dictionary.cast(pa.binary())).take(coded.indices))
         return ids.view("<u4"), id_bounds[np.searchsorted(piece_bounds, text_bounds)] // 4
 
     def _with_added_tokens(self, texts: pa.Array) -> list[int]:
@@ -80,24 +78,26 @@ class Encoder:
             return []
         return pc.indices_nonzero(pc.match_substring_regex(texts, self._added_tokens)).to_pylist()
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, packed as 32-bit integers."""
-        if len(self._known) > _MAX_KNOWN_PIECES:
-            self._known.clear()
-        packed = list(map(self._known.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            places = unknown[first : first + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._encode_each([pieces[place].decode() for place in places])):
-                packed[place] = ids
-                if len(pieces[place]) <= _MAX_KNOWN_BYTES:
-                    self._known[pieces[place]] = ids
-        return packed
-
-    def _encode_each(self, pieces: list[str]) -> np.ndarray:
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of the distinct `pieces`, packed as 32-bit integers."""
+        places = pc.index_in(self._known["piece"], pieces)
+        found_at, found = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new_at = np.delete(np.arange(len(pieces)), found_at)
+        new = pieces.take(new_at)
+        calls = [new[first : first + _PIECES_PER_CALL] for first in range(0, len(new), _PIECES_PER_CALL)]
+        encoded = pa.chunked_array(map(self._encode_each, calls), pa.binary()).combine_chunks()
+        if self._known.nbytes > _MAX_KNOWN_BYTES:
+            # Frequent pieces turn up early, so the older half is the one worth keeping.
+            self._known = self._known[: len(self._known) // 2].combine_chunks()
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"piece": new, "ids": encoded})])
+        return pa.concat_arrays([*found.chunks, encoded]).take(np.argsort(np.concatenate([found_at, new_at])))
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(pieces.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        encoded = [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        return pieces_of(ids.view(np.uint8), 4 * bounds_of(np.fromiter(map(len, encoded), np.int64))).to_numpy(False)
+        return pieces_of(ids.view(np.uint8), 4 * bounds_of(np.fromiter(map(len, encoded), np.int64))).cast(pa.binary())
 
 
 def _splits_at_words(settings: dict) -> bool:

@@ -16,28 +16,31 @@ import airtally
 from airtally.sources.location import Location, TemporaryFolder
 from airtally.sources.scratch import shared_folder
 
-SLICE_BYTES = 3 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 _ARCHIVE = "airtally-workers.zip"
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """All that `function` yields for the `slices` of `rows`, which have a column `text` without nulls."""
     ship_library(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, slice_bytes):
             yield from function(part)
 
     return rows.mapInArrow(apply, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose `text` exceeds `SLICE_BYTES` by one document at most."""
+def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose `text` exceeds `slice_bytes` by one document at most."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // slice_bytes
         cuts = np.flatnonzero(np.diff(filled, prepend=-1, append=-2))
         for first, stop in pairwise(cuts.tolist()):
             yield batch.slice(first, stop - first)

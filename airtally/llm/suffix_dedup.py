@@ -2,8 +2,9 @@
 
 The corpus is cut into phrases by `prefix_free`, and the job then has three phases:
 
-1. A census of the triggers' hashes finds those that stand in several documents. No other suffix can be a repeat.
-2. The phrases that close with such a trigger are shuffled to it, and its suffixes are sorted and compared. Hashes only
+1. A census of the triggers' hashes finds those that stand in several documents. No other suffix can be a repeat, so
+   only the excerpts around these triggers go on.
+2. The excerpts' phrases are shuffled to their closing trigger, whose suffixes are sorted and compared. Hashes only
    route the phrases; what is compared are their bytes, so the result is exact.
 3. The repeats are merged into spans and cut from the texts.
 
@@ -25,7 +26,7 @@ from airtally.llm.buckets import PACKED, map_buckets, pack
 from airtally.llm.corpus import end_phase, ids_and_texts, one_row_per_id
 from airtally.llm.prefix_free import Parse, Parser, fingerprints
 from airtally.llm.spans import cut_spans
-from airtally.llm.workers import map_texts, text_bytes
+from airtally.llm.workers import map_texts, pieces_of, text_bytes
 
 MATCH_BYTES = 50
 BUCKET_BYTES = 12 * 1024 * 1024
@@ -35,6 +36,8 @@ _CROWD_IN_CORPUS = 2048
 # A phrase takes more memory than a sighting of its trigger, so phrases are dealt to more buckets.
 _SORT_BUCKETS_PER_CENSUS_BUCKET = 4
 _PHRASES_AT_ONCE = 1 << 17
+# The more records a slice sends to one bucket, the better they compress.
+_SLICE_BYTES = 3 * 1024 * 1024
 _SIGHTING = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("crowded", "?")])
 _SHARED = np.dtype([("key", "<i8"), ("doc_id", "<i8")])
 _RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
@@ -57,11 +60,13 @@ def remove_repeated_strings(
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     job = _Job(Parser(match_bytes), max(math.ceil(n_bytes / bucket_bytes), tasks))
 
-    sightings = map_texts(texts, job.sight_triggers, PACKED)
+    sightings = map_texts(texts, job.sight_triggers, PACKED, _SLICE_BYTES)
     shared = map_buckets(sightings, _SIGHTING, job.find_shared_triggers, PACKED)
-    shared = end_phase(map_buckets(shared, _SHARED, _keys_per_document, "doc_id long, keys array<long>"))
+    shared = map_buckets(shared, _SHARED, _keys_per_document, "doc_id long, keys array<long>")
+    schema = "doc_id long, start long, text binary, crowded array<long>"
+    excerpts = end_phase(map_texts(texts.join(shared, "doc_id"), job.cut_excerpts, schema))
 
-    phrases = map_texts(texts.join(shared, "doc_id"), job.route_phrases, PACKED)
+    phrases = map_texts(excerpts, job.route_phrases, PACKED, _SLICE_BYTES)
     repeats = map_buckets(phrases, job.phrase_record, job.find_repeats, PACKED)
     spans = map_buckets(repeats, _RANGE, _spans_per_document, "doc_id long, spans array<struct<start: int, end: int>>")
     return cut_spans(texts, end_phase(spans))
@@ -103,20 +108,40 @@ class _Job:
         keys, doc_ids = (keys + np.repeat(crowded, counts))[shared], sightings["doc_id"][order[shared]]
         return pack(np.rec.fromarrays([keys, doc_ids], _SHARED), _deal(doc_ids, self.buckets))
 
-    def route_phrases(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The phrases whose triggers are among the documents' shared `keys`, compared as far as the batch allows."""
+    def cut_excerpts(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The stretches of text that hold every match at the documents' shared `keys`, each with its crowded keys."""
         data, bounds = text_bytes(batch["text"])
         parse, keys = self._parse(data, bounds)
         listed = np.sort(batch["keys"].flatten().to_numpy())
         listed = listed[np.searchsorted(listed, keys).clip(max=len(listed) - 1)]
-        shared = np.flatnonzero(listed >> 1 == keys >> 1)
-        for first in range(0, len(shared), _PHRASES_AT_ONCE):
-            chosen = shared[first : first + _PHRASES_AT_ONCE]
+        shared = listed >> 1 == keys >> 1
+        texts, crowded = parse.texts[shared], np.flatnonzero(listed[shared] & 1)
+        starts, ends = (parse.triggers[shared] + offset for offset in self.parser.extent(parse.suffixes[shared]))
+        firsts, lasts = _merged(texts, starts, ends)
+        with_gaps = pieces_of(data, np.column_stack([starts[firsts], ends[lasts]]).ravel())
+        crowded_bounds = np.searchsorted(crowded, np.append(firsts, len(texts))).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(texts[firsts]),
+                "start": starts[firsts] - bounds[texts[firsts]],
+                "text": with_gaps[::2].cast(pa.binary()),
+                "crowded": pa.ListArray.from_arrays(crowded_bounds, keys[shared][crowded]),
+            }
+        )
+
+    def route_phrases(self, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The phrases of the `excerpts`, compared as far as the batch allows."""
+        data, bounds = text_bytes(excerpts["text"])
+        parse, keys = self._parse(data, bounds)
+        keys += np.isin(keys, excerpts["crowded"].flatten().to_numpy())
+        into_document = excerpts["start"].to_numpy() - bounds[:-1]
+        for first in range(0, len(keys), _PHRASES_AT_ONCE):
+            chosen = slice(first, first + _PHRASES_AT_ONCE)
             texts, triggers, suffixes = parse.texts[chosen], parse.triggers[chosen], parse.suffixes[chosen]
-            doc_ids, contexts = batch["doc_id"].to_numpy()[texts], self.parser.contexts(data, triggers, suffixes)
+            doc_ids, contexts = excerpts["doc_id"].to_numpy()[texts], self.parser.contexts(data, triggers, suffixes)
             repeated = self.parser.repeated(contexts, suffixes, doc_ids)
-            columns = [doc_ids, triggers - bounds[texts], suffixes & ~repeated, repeated, contexts]
-            records, routes = zip(*self._routes(np.rec.fromarrays(columns, self.phrase_record), listed[chosen]))
+            columns = [doc_ids, triggers + into_document[texts], suffixes & ~repeated, repeated, contexts]
+            records, routes = zip(*self._routes(np.rec.fromarrays(columns, self.phrase_record), keys[chosen]))
             buckets = _deal(np.concatenate(routes), _SORT_BUCKETS_PER_CENSUS_BUCKET * self.buckets)
             yield pack(np.concatenate(records), buckets)
 
@@ -156,13 +181,18 @@ def _keys_per_document(shared: np.ndarray) -> pa.RecordBatch:
 
 
 def _spans_per_document(ranges: np.ndarray) -> pa.RecordBatch:
-    """Merge the ranges that overlap or touch. One that starts later than another never ends earlier."""
     order = np.lexsort((ranges["start"], ranges["doc_id"]))
     doc_ids, starts = ranges["doc_id"][order], ranges["start"][order]
     ends = starts + ranges["length"][order]
-    opens = run_heads(doc_ids) | (starts > np.roll(ends, 1))
-    spans = pa.StructArray.from_arrays([starts[opens], ends[np.roll(opens, -1)]], ["start", "end"])
-    return _listed_per_document(doc_ids[opens], "spans", spans)
+    firsts, lasts = _merged(doc_ids, starts, ends)
+    spans = pa.StructArray.from_arrays([starts[firsts], ends[lasts]], ["start", "end"])
+    return _listed_per_document(doc_ids[firsts], "spans", spans)
+
+
+def _merged(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of ranges that overlap or touch. Within a text, both bounds must ascend."""
+    opens = run_heads(texts) | (starts > np.roll(ends, 1))
+    return np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
 
 
 def _listed_per_document(doc_ids: np.ndarray, name: str, values: pa.Array) -> pa.RecordBatch:

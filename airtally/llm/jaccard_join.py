@@ -3,8 +3,8 @@
 1. Every text gets its labels in an LSH forest. Copies, which have the same words, are represented by the first of them.
 2. Texts that share a trie node, at the least depth that the target recall can call for, may be similar. Each is put in
    one block of bounded size, together with its likely partners.
-3. Two blocks that share a node form a tile. Its task climbs the tries from the leaves, verifies the pairs that meet, and
-   returns one row per text: its number of links, and the least text that they lead to. Pairs never leave the task.
+3. Two blocks that share a node form a tile. Its task climbs the tries from the leaves, verifies the pairs that meet,
+   and returns one row per text: its number of links, and the least text that they lead to. No pair leaves the task.
 4. The connected components of those rows are the classes.
 """
 

@@ -43,7 +43,7 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
 
-# Short licences whole. Long ones by their standard header and their title, which their full texts contain as paragraphs.
+# Short licences whole. Long ones by their standard header and title, which their full texts contain as paragraphs.
 WORDINGS = {
     "MIT": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -83,6 +83,7 @@ WORDINGS = {
         _GNU_HEADER.format("Affero General", "3"),
         "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     ],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     RESERVED: ["All rights reserved."],
 }

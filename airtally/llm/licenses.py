@@ -18,7 +18,7 @@ MIN_SCORE = 0.7
 MAX_TEMPLATE_CHARS = 4_000_000
 
 # A passage without any of these says nothing of licences, and gets no vector.
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "released under")
+CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "released under", "cc0")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](mit|apache|bsd|gpl|lesser)[-_.0-9]*)?(\.(txt|md|rst))?$"
 # A paragraph ends at a line without letters or digits, such as an empty line of a comment.
 _PARAGRAPH_BREAK = r"\n[^\n\p{L}\p{N}]*+\n"
@@ -32,10 +32,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The `files` (`path`, `text`) with their `license`, its cosine `score`, and the path it is `stated_in`.
 
-    `templates` are pairs of a licence and a text; by default those of `license_templates`. The passage that scores
-    best decides, if it reaches `min_score`, but any grant goes before a mere "All rights reserved". Ties go to the
-    first licence by name, and between the licence files of a directory then to the first path. The three columns are
-    null where nothing is found, and replace columns of these names; all others but `text` are kept.
+    `templates` are pairs of a licence and a text that has one of the `CUES`; by default those of `license_templates`.
+    The passage that scores best decides, if it reaches `min_score`, also in a file that bundles several licences, but
+    any grant goes before a mere "All rights reserved". Ties go to the first licence by name, and between the licence
+    files of a directory then to the first path. The three columns are null where nothing is found, and replace columns
+    of these names; all others but `text` are kept.
 
     Paths are compared by their parts between slashes. A null text is empty, and a file without a path inherits nothing
     and passes nothing on. Every row gives one row, repeated or not, so an empty table gives none.
@@ -58,7 +59,7 @@ def scan_licenses(
 
 
 def _has_cue(text: Column) -> Column:
-    return text.rlike("(?i)" + "|".join(_CUES))
+    return text.rlike("(?i)" + "|".join(CUES))
 
 
 def _stated_here() -> Column:

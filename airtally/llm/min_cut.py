@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 def source_side(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> set[int]:
     """The nodes on the source's side of a minimum cut; the fewest, if several cuts cost the same.
 
-    A positive preference is the capacity from the source to its node, and a negative one that from its node to the sink.
+    A positive preference is the capacity from the source to its node, a negative one that from its node to the sink.
     An edge (a, b, capacity) is undirected. Each node in turn sends what the source offers it along shortest paths. When
     a search finds no way to the sink, none will ever open for the nodes it reached, so they are not searched again.
     """

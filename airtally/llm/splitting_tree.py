@@ -84,9 +84,9 @@ def _draw_left_half() -> Column:
     def draw(state: Column, share: Column) -> Column:
         seed = F.xxhash64("seed", "low", "high", share["source_key"])
         count = hypergeometric(state["population"], share["n_blocks"], state["draws"], seed)
-        rest = state["population"] - share["n_blocks"]
+        rest, drawn = state["population"] - share["n_blocks"], state["drawn"]
         # Passing the count through a lambda has it drawn once, although it is used twice.
-        return F.transform(F.array(count), lambda n: urn(rest, state["draws"] - n, F.array_append(state["drawn"], n)))[0]
+        return F.transform(F.array(count), lambda n: urn(rest, state["draws"] - n, F.array_append(drawn, n)))[0]
 
     full = urn(F.col("total"), F.expr("total * (middle - low) DIV (high - low)"), F.array().cast("array<long>"))
     return F.aggregate("shares", full, draw, lambda state: state["drawn"])

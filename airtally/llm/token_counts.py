@@ -81,7 +81,6 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
             for name in ("docs_at_least", "tokens_at_least")
         )
         kept = F.zeroifnull(F.max("tokens_at_least")) - tokens + limit * docs
-        answers.append(
-            F.struct(F.lit(limit).cast("long").alias("context_limit"), kept.alias("tokens_kept"), docs.alias("docs_cut"))
-        )
+        asked = F.lit(limit).cast("long").alias("context_limit")
+        answers.append(F.struct(asked, kept.alias("tokens_kept"), docs.alias("docs_cut")))
     return histogram.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))

@@ -42,7 +42,8 @@ def report(found):
 @pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": 5000}])
 def test_windows_of_every_length_at_every_place(spark, limits):
     passage = words(1, 30)
-    items = [(10, " ".join(passage)), (9, " ".join(passage[5:18])), (2, "Élan, VITAL"), (3, "zzz"), (4, "?!"), (5, None)]
+    items = [(10, " ".join(passage)), (9, " ".join(passage[5:18])), (2, "Élan, VITAL"), (3, "zzz")]
+    items += [(4, "?!"), (5, None)]
     texts = {lead: " ".join(words(lead, lead) + passage[3:20]) for lead in (0, 243, 250, 255, 256, 512)}
     texts |= {1: " ".join(passage[:12]), 2: "élan vital", 3: "x Élan--vital_ZZZ", 4: "Élan"}
     found = find_contamination(frame(spark, texts), benchmark(spark, items + items[:1]), **limits)

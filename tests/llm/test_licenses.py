@@ -32,7 +32,7 @@ def test_the_nearest_licence_file_above_decides(spark):
         "app//vendor/x/lib.c": (code, "GPL-2.0", "app/vendor/COPYING"),
         "app/vendor/own.py": (comment(WORDINGS["Apache-2.0"][0]) + code, "Apache-2.0", None),
         "app/vendor2/lib.c": (code, "MIT", "app/LICENSE.md"),
-        "app/bsd.c": (comment("Copyright X. All rights reserved. " + WORDINGS["BSD-3-Clause"][0]), "BSD-3-Clause", None),
+        "app/bsd.c": (comment("(c) X. All rights reserved. " + WORDINGS["BSD-3-Clause"][0]), "BSD-3-Clause", None),
         "app/lesser.c": (comment(WORDINGS["LGPL-3.0"][0].replace("program", "library")), "LGPL-3.0", None),
         "app/closed.txt": (f"{code}\nAll rights reserved.", RESERVED, None),
         "other/last.txt": (f"{prose(2, 100_000)}\nLicenced under CC BY-NC 4.0", "CC-BY-NC-4.0", None),
@@ -70,7 +70,7 @@ def test_scores_are_cosines_and_ties_go_to_the_first_name(spark):
 
 def test_odd_rows_and_none(spark):
     notice = "Released under the MIT License."
-    rows = [(None, None), (None, notice), ("", ""), ("LICENSE", notice), ("LICENSE", notice), ("a/b", None), ("a/b", None)]
+    rows = [(None, None), (None, notice), ("", "")] + 2 * [("LICENSE", notice), ("a/b", None)]
     odd = files(spark, rows).withColumns({name: F.lit("extra") for name in (*CLASHING, "match", "digest", "license")})
     found = scan_licenses(odd)
     assert found.columns == [*odd.drop("text").columns, "score", "stated_in"]

@@ -63,7 +63,8 @@ def test_the_tree_deals_every_block_exactly_once(spark, shards):
 def test_caps_are_reshared_and_reruns_agree_on_the_order(spark):
     sources = ["big"] * 900 + ["mid"] * 80 + ["tiny"] * 10 + ["unweighted"] * 10
     docs = spark.createDataFrame(enumerate(sources), "doc_id long, source string").withColumn("text", F.lit("a b"))
-    weights = spark.createDataFrame([("big", 3), ("mid", 1), ("mid", 1), ("tiny", 5), ("absent", 9)], "source string, weight int")
+    listed = [("big", 3), ("mid", 1), ("mid", 1), ("tiny", 5), ("absent", 9)]
+    weights = spark.createDataFrame(listed, "source string, weight int")
     recipe = Recipe(block_words=4, shard_blocks=125)
     mix = plan_mix(docs, weights, recipe)
     rows = mix.by_shard().collect()
@@ -82,7 +83,8 @@ def test_odd_rows(odd):
 
 
 def test_no_words_and_no_rows(odd, nothing):
-    assert by_id(queries.standard_mix(odd.where("doc_id IN (1, 2)")).summary(), "target", "taken") == {1: (0, 0), 2: (0, 0)}
+    wordless = queries.standard_mix(odd.where("doc_id IN (1, 2)"))
+    assert by_id(wordless.summary(), "target", "taken") == {1: (0, 0), 2: (0, 0)}
     assert queries.standard_mix(nothing).summary().isEmpty()
 
 

@@ -22,8 +22,9 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
+    documents = [(doc_id, text, "abc"[doc_id % 3]) for doc_id, text in (CLEAN | PLANTED).items()]
     tables = {
-        "documents": ([(i, t, "abc"[i % 3]) for i, t in (CLEAN | PLANTED).items()], "doc_id long, text string, source string"),
+        "documents": (documents, "doc_id long, text string, source string"),
         "labels": ([(i, int(i in CLEAN)) for i in (*range(12), 30, 31, 32, 33)], "doc_id long, quality int"),
         "benchmark": ([(1, prose(99, 20))], "item_id long, text string"),
     }

@@ -101,7 +101,7 @@ def test_shards_roll_over_and_give_random_access(spark, settings, encode, tmp_pa
     settings({"spark.sql.shuffle.partitions": "1"})
     body = prose(1, 300)
     texts = {3 * number: f"{number} {body}" for number in range(3000)}
-    manifest = write_tokens(frame(spark, texts), str(tmp_path), end_id=70_000, shard_tokens=1).orderBy("start").collect()
+    manifest = write_tokens(frame(spark, texts), str(tmp_path), end_id=70_000, shard_tokens=1).sort("start").collect()
     assert len(manifest) > 1 and sum(entry.n_docs for entry in manifest) == 3000
     entry = manifest[1]
     assert entry.start == manifest[0].n_tokens

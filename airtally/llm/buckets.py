@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from airtally.llm.arrays import runs
 
-PACKED = "bucket long, records binary"
+PACKED = "bucket int, records binary"
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -21,7 +21,7 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     # Transposed, so that the bytes which hardly vary between records lie together.
     packed = [compress(rows[first : first + length].T.tobytes()) for first, length in zip(firsts, lengths)]
     return pa.record_batch(
-        {"bucket": buckets[order[firsts]].astype(np.int64), "records": pa.array(packed, pa.binary())}
+        {"bucket": buckets[order[firsts]].astype(np.int32), "records": pa.array(packed, pa.binary())}
     )
 
 
@@ -36,4 +36,6 @@ def map_buckets(
         rows = np.concatenate([part.reshape(record.itemsize, -1).T for part in parts])
         return pa.Table.from_batches([function(np.ascontiguousarray(rows).view(record).ravel())])
 
-    return packed.groupBy("bucket").applyInArrow(apply, schema)
+    # Dealt in turn: by their hashes, some tasks would get several times as many buckets as others.
+    tasks = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartitionById(tasks, packed["bucket"]).groupBy("bucket").applyInArrow(apply, schema)

@@ -22,7 +22,8 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
 
 def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Each of the `texts` as `doc_id`, `n_bytes`, its removed `spans`, and the bytes that are `kept`."""
-    marked = texts.join(spans, "doc_id", "left").selectExpr(
+    # The spans grow with the corpus, so they are never broadcast.
+    marked = texts.join(spans.hint("merge"), "doc_id", "left").selectExpr(
         "doc_id", "binary(text) AS bytes", "coalesce(spans, array()) AS spans"
     )
     # Only strings can be joined. The casts leave the bytes as they are, even where a span ends inside a character.

@@ -49,12 +49,11 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """
     texts = ids_and_texts(one_row_per_id(docs))
     schema = "doc_id long, start int, end int, hash_high long, hash_low long, repeated boolean"
-    spans = end_phase(map_texts(texts, partial(_hash_spans, rule), schema))
-    # A slice leaves one occurrence of each span open, so even a passage in every document is no hot key here.
-    first = F.min("doc_id").over(Window.partitionBy("hash_high", "hash_low"))
-    later = spans.where("NOT repeated").withColumn("first", first).where("doc_id > first")
-    ranges = later.select("doc_id", "start", "end").union(spans.where("repeated").select("doc_id", "start", "end"))
-    cut = cut_spans(texts, end_phase(merge_ranges(ranges)))
+    spans = map_texts(texts, partial(_hash_spans, rule), schema)
+    # A slice leaves one occurrence of each span open. The others are salted, so no passage makes a hot key.
+    equal = Window.partitionBy("hash_high", "hash_low", F.when(F.col("repeated"), F.col("doc_id")))
+    later = spans.withColumn("first", F.min("doc_id").over(equal)).where("repeated OR doc_id > first")
+    cut = cut_spans(texts, end_phase(merge_ranges(later)))
     return cut.selectExpr("doc_id", "string(kept) AS text", "n_bytes", "spans")
 
 

@@ -7,6 +7,7 @@ from airtally.operators.dedup import first_per_key
 from airtally.sources.inputs import table_path
 from airtally.sources.scratch import materialize
 
+_PARTITIONS_PER_FILE = 8
 _PHASE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Batches for Python lie outside the executor's heap, once on either side.
@@ -43,6 +44,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def in_large_files(shuffled: DataFrame) -> DataFrame:
+    """The same rows, with several shuffle partitions for each file that they are written to, and no core left idle."""
+    spark = shuffled.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
+    return shuffled.coalesce(max(files, spark.sparkContext.defaultParallelism))
+
+
 def end_phase(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared folder and release the shuffle files that made them.
 

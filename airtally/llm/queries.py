@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import decontamination, html_extraction, mixing, quality_rules, token_counts, token_files
-from airtally.llm.corpus import read_table
+from airtally.llm.corpus import in_large_files, read_table
 from airtally.llm.jaccard_join import JaccardJoin
 from airtally.llm.sentence_dedup import remove_repeated_sentences
 from airtally.llm.suffix_dedup import remove_repeated_strings
@@ -66,7 +66,7 @@ def store_and_verify(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of sentences that stand earlier in the corpus, and what it lost."""
-    return remove_repeated_sentences(read_table(spark, data_dir, "documents")).selectExpr(
+    return in_large_files(remove_repeated_sentences(read_table(spark, data_dir, "documents"))).selectExpr(
         "doc_id", "text", "n_bytes", "n_bytes - octet_length(text) AS n_removed", "bigint(size(spans)) AS n_spans"
     )
 

@@ -6,9 +6,13 @@
 3. Two blocks that share a node form a tile. Its task climbs the tries from the leaves, verifies the pairs that meet,
    and returns one row per text: its number of links, and the least text that they lead to. No pair leaves the task.
 4. The connected components of those rows are the classes.
+
+A group that fills many blocks would take quadratically many tiles. So its texts are first measured against their
+consensus, which proves most of them similar to each other without comparing them. Such a set is marked as `connected`,
+and is then compared only with texts outside it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.llm.arrays import runs
 from airtally.llm.corpus import end_phase, ids_and_texts, one_row_per_id
-from airtally.llm.lsh_forest import DEPTH, Forest, SetTable
+from airtally.llm.lsh_forest import DEPTH, Forest, SetTable, distinct_members
 from airtally.llm.words import Words
 from airtally.llm.workers import map_texts
 from airtally.operators.graphs import connected_components
-from airtally.operators.joins import lookup
+from airtally.operators.joins import lookup, stack
 
 
 @dataclass(frozen=True)
@@ -46,11 +51,10 @@ class JaccardJoin:
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per document: `doc_id`, the least id it is connected to as `class_id`, and `n_links`, copies included.
 
-        Counting the links among n different but similar texts takes n ** 2 comparisons, which are spread over tiles.
+        Copies and close variants of one text take linear work. Only n texts that are all loosely similar, near the
+        threshold, take n ** 2 comparisons, which are spread over tiles.
         """
-        texts = ids_and_texts(one_row_per_id(docs))
-        copies, nodes, members = self._index(texts)
-        links = self._verify(texts, members, _visits(nodes, members))
+        copies, links = self._links(one_row_per_id(docs), self._close_to_consensus)
         counts = links.groupBy(F.col("doc_id").alias("original")).agg(F.sum("n_links").alias("n_links"))
         found = lookup(_with_classes(copies, links), end_phase(counts), ["original"])
         return found.selectExpr("doc_id", "class_id", "n_copies - 1 + zeroifnull(n_links) AS n_links")
@@ -58,24 +62,32 @@ class JaccardJoin:
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The first document of each of the `classes`, with all its columns unchanged.
 
-        No links are counted here, so a large group of near copies is first compared with one of its blocks. Texts that
-        this connects aren't compared with each other any more, which keeps the work in proportion to the group.
+        No links are counted here, so even loosely similar texts aren't compared any more once they are connected.
         """
         docs = one_row_per_id(docs)
-        texts = ids_and_texts(docs)
-        copies, nodes, members = self._index(texts)
-        large = members.where("parts > 1")
-        if large.isEmpty():
-            links = self._verify(texts, members, _visits(nodes, members))
-        else:
-            known = self._verify(texts, members, _visits_to_first_block(large))
-            members = self._regroup(members, known)
-            links = known.union(self._verify(texts, members, _visits(nodes, members)))
+        copies, links = self._links(docs, self._close_to_consensus, self._linked_through_first_block)
         surplus = end_phase(_with_classes(copies, links).where("doc_id <> class_id").select("doc_id"))
         return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
+    def _links(
+        self, docs: DataFrame, *shortcuts: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Every document's `original`, and rows that give an original some `n_links` and a `leader` that they reach.
+
+        Each of the `shortcuts` gives such rows for connected sets within the large groups.
+        """
+        copies, nodes, members = self._index(ids_and_texts(docs))
+        texts, members = members.select("doc_id", "text"), self._into_blocks(members.drop("text"))
+        settled = []
+        for shortcut in shortcuts:
+            large = members.where("parts > 1 AND NOT connected")
+            if not large.isEmpty():
+                settled.append(end_phase(shortcut(texts, large)))
+                members = self._regroup(members, settled[-1])
+        return copies, stack([*settled, self._verify(texts, members, _visits(nodes, members))])
+
     def _index(self, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Every document's `original`; the nodes that originals share; and these originals, each in a `block`."""
+        """Every document's `original`; the nodes that originals share; and these originals, each in a `group`."""
         schema = "doc_id long, digest binary, n_shingles long, labels array<long>"
         sketches = end_phase(map_texts(texts, self._sketch, schema))
         repeats = sketches.dropna(subset="digest").groupBy("digest")
@@ -92,7 +104,7 @@ class JaccardJoin:
         shared = nodes.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("size")).where("size > 1")
         nodes = end_phase(lookup(nodes, end_phase(shared.drop("size")), ["node"], "inner"))
         groups = nodes.groupBy("doc_id").agg(F.min("least").alias("group"), F.lit(False).alias("connected"))
-        return copies, nodes, self._into_blocks(end_phase(originals.join(groups, "doc_id")))
+        return copies, nodes, end_phase(originals.join(groups, "doc_id").join(texts, "doc_id"))
 
     def _into_blocks(self, members: DataFrame) -> DataFrame:
         """Deal the members of each group to as many `parts` as keep a block within its bounds."""
@@ -102,15 +114,32 @@ class JaccardJoin:
         dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         return end_phase(dealt.withColumn("block", F.xxhash64("group", "connected", "part")))
 
-    def _regroup(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """Give each component of the `links` that fills a block a group of its own, marked as `connected`."""
-        found = members.join(_components(links), "doc_id", "left").drop("parts", "part", "block")
-        full = (F.count("*") >= self.block_docs) | (F.sum("n_shingles") >= self.block_shingles)
-        large = found.dropna(subset="component").groupBy("component").agg(full.alias("large")).where("large")
-        found = lookup(found, end_phase(large), ["component"]).withColumns(
-            {"group": F.expr("IF(large, component, group)"), "connected": F.col("large").isNotNull()}
+    def _regroup(self, members: DataFrame, settled: DataFrame) -> DataFrame:
+        """Move the `settled` texts to `connected` groups, one for each leader."""
+        found = members.join(settled.select("doc_id", "leader"), "doc_id", "left").withColumns(
+            {"group": F.coalesce("leader", "group"), "connected": F.expr("connected OR leader IS NOT NULL")}
         )
-        return self._into_blocks(end_phase(found.drop("component", "large")))
+        return self._into_blocks(end_phase(found.drop("leader", "parts", "part", "block")))
+
+    def _close_to_consensus(self, texts: DataFrame, members: DataFrame) -> DataFrame:
+        """The texts so close to the consensus of their group's first block that every two of them must be linked."""
+        placed = texts.join(members.select("doc_id", "group", "part", "parts", "n_copies"), "doc_id")
+        firsts = placed.where("part = 0").groupBy("group")
+        pivots = firsts.applyInArrow(lambda block: self._consensus(block), "group long, parts long, pivot array<long>")
+        pivots = end_phase(pivots).selectExpr("group", "explode(sequence(0, parts - 1)) AS part", "pivot")
+        blocks = placed.groupBy("group", "part").cogroup(pivots.groupBy("group", "part"))
+        schema = "doc_id long, group long, n_copies long"
+        close = end_phase(blocks.applyInArrow(lambda block, pivot: self._close_to(block, pivot), schema))
+        cliques = close.groupBy("group").agg(F.min("doc_id").alias("leader"), F.sum("n_copies").alias("size"))
+        return lookup(close, cliques, ["group"]).selectExpr("doc_id", "leader", "size - n_copies AS n_links")
+
+    def _linked_through_first_block(self, texts: DataFrame, members: DataFrame) -> DataFrame:
+        """The components, if they fill a block, that comparing each group with its first block reveals."""
+        links = self._verify(texts, members, _visits_to_first_block(members))
+        found = members.join(_components(links), "doc_id").withColumnRenamed("component", "leader")
+        full = (F.count("*") >= self.block_docs) | (F.sum("n_shingles") >= self.block_shingles)
+        large = end_phase(found.groupBy("leader").agg(full.alias("large")).where("large"))
+        return lookup(found, large, ["leader"], "left_semi").select("doc_id", "leader")
 
     def _verify(self, texts: DataFrame, members: DataFrame, visits: DataFrame) -> DataFrame:
         """Send each text to the tiles of its block and the `other` blocks that it `visits`, and compare there."""
@@ -142,6 +171,26 @@ class JaccardJoin:
             }
         )
 
+    def _consensus(self, block: pa.Table) -> pa.Table:
+        """As `pivot`, the shingles that most texts of the `block` have."""
+        shingles, _ = distinct_members(*self._shingles(block["text"].combine_chunks()))
+        firsts, holders = runs(shingles)
+        pivot = shingles[firsts[2 * holders > len(block)]].view(np.int64)
+        return block.select(["group", "parts"])[:1].append_column("pivot", pa.array([pivot], pa.list_(pa.int64())))
+
+    def _close_to(self, block: pa.Table, consensus: pa.Table) -> pa.Table:
+        """The texts that stay similar to the pivot even if they differed from it twice as much.
+
+        Two sets have at least the pivot less what either lacks in common, and at most the pivot plus what either adds
+        between them. So any two of these texts reach the threshold. Without a pivot there are none.
+        """
+        pivot = consensus["pivot"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        shingles, rows = distinct_members(*self._shingles(block["text"].combine_chunks()))
+        agreed = np.isin(shingles, pivot)
+        held, added = (np.bincount(rows[kind], minlength=len(block)) for kind in (agreed, ~agreed))
+        at_worst = (2 * held - len(pivot)) / (len(pivot) + 2 * added)
+        return block.select(["doc_id", "group", "n_copies"]).filter(at_worst >= self.forest.threshold)
+
     def _join_tile(self, tile: pa.Table) -> pa.Table:
         """For each linked text of a tile, its `n_links` there and the `leader` of its component there."""
         tile = tile.sort_by("doc_id").combine_chunks().to_batches()[0]

@@ -68,14 +68,19 @@ class Forest:
                 return
 
 
+def distinct_members(members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `members` of the sets between `bounds`, ascending and once per set, and the number of each one's set."""
+    order = np.argsort(members, kind="stable")
+    members, rows = members[order], owners(bounds)[order]
+    distinct = run_heads(members, rows)
+    return members[distinct], rows[distinct]
+
+
 class SetTable:
     """Sets as rows of bits, with a column for each member that several of them have."""
 
     def __init__(self, members: np.ndarray, bounds: np.ndarray):
-        order = np.argsort(members, kind="stable")
-        members, rows = members[order], owners(bounds)[order]
-        distinct = run_heads(members, rows)
-        members, rows = members[distinct], rows[distinct]
+        members, rows = distinct_members(members, bounds)
         self._sizes = np.bincount(rows, minlength=len(bounds) - 1)
         _, holders = runs(members)
         shared = holders > 1

@@ -64,6 +64,26 @@ def test_no_link_is_lost_between_blocks(spark, families, block_docs):
     assert set(by_id(join.keep_one_per_class(docs))) == firsts(families)
 
 
+def test_close_variants_are_counted_without_being_compared(spark, monkeypatch):
+    base, verify, visitors = words(1, 150), JaccardJoin._verify, []
+    texts = {n: " ".join([*base[: n % 150], f"new{n}", *base[n % 150 + 1 :]]) for n in range(600)}
+
+    def spy(join, texts, members, visits):
+        visitors.append(visits.count())
+        return verify(join, texts, members, visits)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", spy)
+    found = JaccardJoin(block_docs=50).classes(frame(spark, texts))
+    assert by_id(found, "class_id", "n_links") == dict.fromkeys(texts, (0, 599))
+    assert visitors == [0]
+
+
+def test_texts_longer_than_a_block_are_compared_whole(spark):
+    texts = {n: " ".join(words(1, 300)[n:]) for n in (0, 1, 50, 120)}
+    found = JaccardJoin(block_shingles=40).classes(frame(spark, texts))
+    assert by_id(found, "class_id", "n_links") == brute_force(texts)
+
+
 @pytest.mark.parametrize("forest", [Forest(), Forest(recall=0.9, trees=6)])
 def test_pairs_at_the_threshold_meet_as_often_as_promised(forest):
     members = np.random.default_rng(0).integers(0, 2**64, (600, 100), np.uint64)

@@ -183,7 +183,9 @@ def _keys_per_document(shared: np.ndarray) -> pa.RecordBatch:
 def _spans_per_document(ranges: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((ranges["start"], ranges["doc_id"]))
     doc_ids, starts = ranges["doc_id"][order], ranges["start"][order]
-    ends = starts + ranges["length"][order]
+    # The ranges of one phrase may enclose each other, so each end is raised to the farthest so far in its document.
+    apart = np.cumsum(run_heads(doc_ids)) << 32
+    ends = (np.maximum.accumulate(apart + starts + ranges["length"][order]) - apart).astype(np.int32)
     firsts, lasts = _merged(doc_ids, starts, ends)
     spans = pa.StructArray.from_arrays([starts[firsts], ends[lasts]], ["start", "end"])
     return _listed_per_document(doc_ids[firsts], "spans", spans)

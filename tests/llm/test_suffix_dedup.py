@@ -60,6 +60,15 @@ def test_highly_repetitive_text_with_crowded_triggers(spark, match):
     assert report(remove_repeated_strings(frame(spark, texts), match, bucket_bytes=4000)) == brute_force(texts, match)
 
 
+def test_repeats_found_in_a_slice_may_enclose_those_found_between_slices(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    texts = {}
+    for number in range(200):
+        text = prose(number, 20).encode("ascii", "ignore").decode()[:52]
+        texts.update(enumerate([text[1:51], text[:50], text[2:], text], 4 * number))
+    assert report(remove_repeated_strings(frame(spark, texts))) == brute_force(texts)
+
+
 def test_a_long_run_of_one_byte(spark):
     found = report(remove_repeated_strings(frame(spark, {1: "z" * 300_000, 2: "a" + "z" * 300_000})))
     assert found[1][1] == [] and found[2] == (300_001, [(1, 300_001)], b"a")

@@ -21,8 +21,8 @@ class Forest:
     """`trees` tries in which two sets of similarity `threshold` are to meet with a probability of `recall` at least."""
 
     threshold: float = 0.8
-    recall: float = 0.9999
-    trees: int = 32
+    recall: float = 0.999_999
+    trees: int = 48
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -95,7 +95,7 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(forest):
 
 
 def test_the_search_stops_at_the_leaves_when_they_hold_all_pairs():
-    assert len(list(Forest().candidates(np.ones((3, 32), np.int64), np.tri(3, k=-1, dtype=bool)))) == 1
+    assert len(list(Forest().candidates(np.ones((3, 48), np.int64), np.tri(3, k=-1, dtype=bool)))) == 1
     with pytest.raises(ValueError):
         Forest(threshold=0.1, trees=4)
 

@@ -30,12 +30,19 @@ def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "
     """Join `rows`, in which one key may be very frequent, to a `summary` with one row per `key`.
 
     The summary is broadcast if the files it is read or aggregated from are small; materialize it to have it judged
-    by its own size. Otherwise both sides may be shuffled, and adaptive execution splits the hot keys. Spark refuses
-    to do that when an aggregation before or after the join shares its partitioning, so the join also matches on the
-    key's hash, which gives it a partitioning of its own.
+    by its own size. Otherwise this is a `shuffled_lookup`.
     """
     if _read_from_small_files(summary):
         return rows.join(F.broadcast(summary), list(key), how)
+    return shuffled_lookup(rows, summary, key, how)
+
+
+def shuffled_lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` in a large summary. Both sides may be shuffled, and adaptive execution splits the hot keys.
+
+    Spark refuses to do that when an aggregation before or after the join shares its partitioning, so the join also
+    matches on the key's hash, which gives it a partitioning of its own.
+    """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, summary))
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 

@@ -84,7 +84,7 @@ def test_texts_longer_than_a_block_are_compared_whole(spark):
     assert by_id(found, "class_id", "n_links") == brute_force(texts)
 
 
-@pytest.mark.parametrize("forest", [Forest(), Forest(recall=0.9, trees=6)])
+@pytest.mark.parametrize("forest", [Forest(recall=0.9999, trees=32), Forest(recall=0.9, trees=6)])
 def test_pairs_at_the_threshold_meet_as_often_as_promised(forest):
     members = np.random.default_rng(0).integers(0, 2**64, (600, 100), np.uint64)
     sets = np.concatenate([members[:, :90], members[:, 10:]])

@@ -28,7 +28,7 @@ from airtally.llm.lsh_forest import DEPTH, Forest, SetTable, distinct_members
 from airtally.llm.words import Words
 from airtally.llm.workers import map_texts
 from airtally.operators.graphs import connected_components
-from airtally.operators.joins import lookup, stack
+from airtally.operators.joins import lookup, shuffled_lookup, stack
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class JaccardJoin:
         nodes = originals.select("doc_id", F.posexplode("labels").alias("tree", "label"))
         nodes = nodes.select("doc_id", F.xxhash64("tree", F.shiftright("label", shift)).alias("node"))
         shared = nodes.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("size")).where("size > 1")
-        nodes = end_phase(lookup(nodes, end_phase(shared.drop("size")), ["node"], "inner"))
+        nodes = end_phase(shuffled_lookup(nodes, end_phase(shared.drop("size")), ["node"], "inner"))
         groups = nodes.groupBy("doc_id").agg(F.min("least").alias("group"), F.lit(False).alias("connected"))
         return copies, nodes, end_phase(originals.join(groups, "doc_id").join(texts, "doc_id"))
 
@@ -211,7 +211,7 @@ def _visits(nodes: DataFrame, members: DataFrame) -> DataFrame:
     placed = nodes.join(members.select("doc_id", "group", "connected", "block"), "doc_id")
     home = F.when(F.col("connected"), F.col("group"))
     present = placed.groupBy("node", home.alias("known_group")).agg(F.collect_set("block").alias("blocks"))
-    met = lookup(placed, end_phase(present), ["node"], "inner")
+    met = shuffled_lookup(placed, end_phase(present), ["node"], "inner")
     return met.where(F.coalesce(home != F.col("known_group"), F.lit(True))).select(
         "doc_id", F.explode("blocks").alias("other")
     )

@@ -1,8 +1,8 @@
 """Removing passages that a corpus repeats, sentence by sentence.
 
-Every sentence opens a span of several consecutive sentences. The spans' hashes are matched across the whole corpus, and
-a sentence goes if any span that covers it has occurred before: in a document with a smaller `doc_id`, or earlier in its
-own document. The first occurrence of a passage stays.
+Every sentence opens a span of several consecutive sentences, and closes one. The spans' hashes are matched across the
+whole corpus, and a sentence goes if any span that covers it has occurred before: in a document with a smaller `doc_id`,
+or earlier in its own document. The first occurrence of a passage stays.
 """
 
 from collections.abc import Iterator
@@ -31,11 +31,17 @@ class SpanRule:
 
     The minimum keeps runs of very short sentences, which recur by chance, from counting. The second case lets a
     passage of one or two long sentences count.
+
+    Text that runs on for more than `max_sentence_words` is cut into pieces that count as sentences: one starts at the
+    word with the least hash among any `piece_words` consecutive ones. A passage is thus cut alike wherever it stands.
+    With the defaults, any 51 words without a sentence end hold a whole span that doesn't depend on their surroundings.
     """
 
     sentences: int = 3
     min_words: int = 16
     enough_words: int = 24
+    max_sentence_words: int = 50
+    piece_words: int = 8
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -83,16 +89,31 @@ def _hash_spans(rule: SpanRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatc
 
 
 def _spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each span, and the word after its last."""
-    bounds = _sentence_bounds(words)
-    firsts = bounds[:-1]
-    usual = np.maximum(np.arange(len(firsts)) + rule.sentences, np.searchsorted(bounds, firsts + rule.min_words))
-    after = np.minimum(usual, np.searchsorted(bounds, firsts + rule.enough_words))
-    stops = np.append(bounds, bounds[-1] + 1)[after]
+    """The first word of each span, ascending, and the word after its last."""
+    bounds = _cut_run_ons(words, _sentence_bounds(words), rule)
+    opening = np.arange(len(bounds) - 1)
+    usual = np.maximum(opening + rule.sentences, np.searchsorted(bounds, bounds[:-1] + rule.min_words))
+    after = np.minimum(usual, np.searchsorted(bounds, bounds[:-1] + rule.enough_words))
+    # These spans may step over a short sentence. Without one that it closes, it would outlast the passage that it ends.
+    skipped = np.flatnonzero(np.bincount(after, minlength=len(bounds))[: len(bounds)] == 0)
+    opening, after = np.append(opening, np.searchsorted(after, skipped) - 1), np.append(after, skipped)
+    order = np.argsort(opening, kind="stable")
+    order = order[(opening[order] >= 0) & (after[order] < len(bounds))]
+    firsts, stops = bounds[opening[order]], bounds[after[order]]
     whole = stops <= words.bounds[words.owners[firsts] + 1]
     return firsts[whole], stops[whole]
 
 
+def _cut_run_ons(words: Words, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The sentences' `bounds`, and those of the pieces into which the overlong ones are cut."""
+    lengths = np.diff(bounds)
+    overlong = lengths > rule.max_sentence_words
+    inside = np.flatnonzero(np.repeat(overlong, lengths))
+    firsts = inside[inside + rule.piece_words <= np.repeat(bounds[1:][overlong], lengths[overlong])]
+    windows = words.hashes[firsts[:, None] + np.arange(rule.piece_words)]
+    return np.union1d(bounds, firsts + windows.argmin(axis=1))
+
+
 def _sentence_bounds(words: Words) -> np.ndarray:
     """The first word of each sentence, and lastly the number of words."""
     last, before_last = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]

@@ -1,29 +1,52 @@
 import re
+from itertools import pairwise
+
+import xxhash
 
 from airtally.llm import queries
 from airtally.llm.sentence_dedup import SpanRule, remove_repeated_sentences
 from tests.llm.samples import by_id, frame, odd_texts, prose, words
 
 
+def sentences_of(text, rule):
+    """Each sentence or piece of one, as its words with the white space after them."""
+    sentences = [[]]
+    for word, space in re.findall(r"(\S+)(\s*)", text, re.ASCII):
+        sentences[-1].append((word, space))
+        if "\n" in space or re.search(r"""[.!?]["')\]]?\Z""", word):
+            sentences.append([])
+    for sentence in filter(None, sentences):
+        cuts = {0, len(sentence)}
+        if len(sentence) > rule.max_sentence_words:
+            hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word, _ in sentence]
+            for first in range(len(sentence) - rule.piece_words + 1):
+                cuts.add(min(range(first, first + rule.piece_words), key=hashes.__getitem__))
+        yield from (sentence[start:stop] for start, stop in pairwise(sorted(cuts)))
+
+
+def spans_of(sentences, rule):
+    """The first and last sentence of the shortest sufficient run from each sentence, forwards and backwards."""
+    for origin in range(len(sentences)):
+        for walk in (range(origin, len(sentences)), range(origin, -1, -1)):
+            n_words = 0
+            for count, reached in enumerate(walk, 1):
+                n_words += len(sentences[reached])
+                if n_words >= rule.enough_words or count >= rule.sentences and n_words >= rule.min_words:
+                    yield min(origin, reached), max(origin, reached)
+                    break
+
+
 def brute_force(texts, rule=SpanRule()):
     seen, remaining = set(), {}
     for doc_id in sorted(texts):
-        text, sentences = texts[doc_id] or "", [""]
-        for word, space in re.findall(r"(\S+)(\s*)", text, re.ASCII):
-            sentences[-1] += word + space
-            if "\n" in space or re.search(r"""[.!?]["')\]]?\Z""", word):
-                sentences.append("")
-        sentences, gone = list(filter(None, sentences)), set()
-        for first in range(len(sentences)):
-            span = ()
-            for last in range(first, len(sentences)):
-                span += tuple(sentences[last].encode().split())
-                if len(span) >= rule.enough_words or last - first + 1 >= rule.sentences and len(span) >= rule.min_words:
-                    gone.update(range(first, last + 1) if span in seen else ())
-                    seen.add(span)
-                    break
-        kept = "".join(sentence for number, sentence in enumerate(sentences) if number not in gone)
-        remaining[doc_id] = (re.match(r"\s*", text, re.ASCII)[0] + kept,)
+        text = texts[doc_id] or ""
+        sentences, gone = list(sentences_of(text, rule)), set()
+        for first, last in sorted(set(spans_of(sentences, rule))):
+            span = tuple(word for sentence in sentences[first : last + 1] for word, _ in sentence)
+            gone.update(range(first, last + 1) if span in seen else ())
+            seen.add(span)
+        kept = (word + space for number, own in enumerate(sentences) if number not in gone for word, space in own)
+        remaining[doc_id] = (re.match(r"\s*", text, re.ASCII)[0] + "".join(kept),)
     return remaining
 
 
@@ -50,6 +73,29 @@ def test_short_sentences_stay_and_one_long_sentence_goes(spark):
     assert found == {1: (texts[1],), 2: (texts[2].removesuffix(long),)}
 
 
+def test_a_short_last_sentence_goes_with_its_passage(spark):
+    passage = " ".join(words(1, 30)) + ". The end."
+    found = by_id(remove_repeated_sentences(frame(spark, {1: passage, 2: f"Own. {passage}"})), "text")
+    assert found == {1: (passage,), 2: ("Own. ",)}
+
+
+def test_passages_without_sentence_ends_are_found_in_any_surroundings(spark):
+    passages = {doc_id: words(-1000 - doc_id // 2, 51) for doc_id in range(400)}
+    own = {doc_id: [f"own{doc_id}x{place}" for place in range(doc_id % 37)] for doc_id in passages}
+    texts = {doc_id: " ".join(own[doc_id][:20] + passages[doc_id] + own[doc_id][20:]) for doc_id in passages}
+    found = by_id(remove_repeated_sentences(frame(spark, texts)), "text")
+    assert found == brute_force(texts)
+    for doc_id, (text,) in found.items():
+        lost = len(texts[doc_id].split()) - len(text.split())
+        assert lost >= SpanRule().min_words if doc_id % 2 else lost == 0
+        assert [word for word in text.split() if word.startswith("own")] == own[doc_id]
+
+
+def test_one_word_over_and_over(spark):
+    texts = {1: "la " * 20_000, 2: "la " * 60}
+    assert by_id(remove_repeated_sentences(frame(spark, texts)), "text") == brute_force(texts)
+
+
 def test_a_passage_in_every_document(spark):
     texts = {number: f"{prose(number, 24)} {prose(0, 64)} {prose(-number - 500, 16)}" for number in range(1, 300)}
     found = by_id(remove_repeated_sentences(frame(spark, texts)), "text")

@@ -2,34 +2,52 @@
 
 A node of the tree has a range of shards and a count of blocks per source. Its left half receives its share of these
 blocks, drawn without replacement, so the counts follow the multivariate hypergeometric distribution. The right half
-receives the rest. A node is one row, and all draws are hashes of its position, so a retried task draws the same.
+receives the rest. All draws are hashes of a node's position, so a retried task draws the same.
+
+A node is one row for each family of sources. Very many sources, such as the hosts of a crawl, form several families.
+These are dealt first, as if each were one source, and each then deals its own sources to the room that it was given.
+The distribution is the same, and no row grows with the number of sources.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import end_phase
 from airtally.operators.joins import spread
 
+FAMILY_SOURCES = 256
+
 _LEVELS_PER_PHASE = 6
 # Counts farther from the mean than so many standard deviations, plus one, are less likely than 2 ** -53.
 _DEVIATIONS = 16
 _PRECISION = 1 << 53
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def split_quotas(quotas: DataFrame, shards: int, seed: int = 0, family_sources: int = FAMILY_SOURCES) -> DataFrame:
     """Deal the `n_blocks` of each `source_key` to `shards` shards, whose sizes differ by one block at most.
 
     Each row of the result gives a `shard` the `n_blocks` blocks of a source from its `first_block` on. The ranges of a
-    source don't overlap and add up to its quota. The root lists all sources, which suits up to some ten thousand.
+    source don't overlap and add up to its quota. A row of the tree lists about `family_sources` sources, two at least.
     """
+    if family_sources < 2:
+        raise ValueError("A family must have room for two sources")
+    families = max(math.ceil(quotas.count() / family_sources), 1)
+    quotas = quotas.withColumn("family", F.pmod(F.xxhash64("source_key"), F.lit(families)))
+    rooms = None
+    if families > 1:
+        totals = quotas.groupBy(F.col("family").alias("source_key")).agg(F.sum("n_blocks").alias("n_blocks"))
+        rooms = end_phase(split_quotas(end_phase(totals), shards, seed + 1, family_sources))
+
     shares = F.sort_array(F.collect_list(F.expr("struct(source_key, 0L AS first_block, n_blocks)")))
-    root = {"low": 0, "high": shards, "seed": seed}
-    nodes = quotas.agg(*(F.lit(value).cast("long").alias(name) for name, value in root.items()), shares.alias("shares"))
-    for level in range((shards - 1).bit_length()):
+    root = [F.lit(value).cast("long").alias(name) for name, value in {"low": 0, "high": shards, "seed": seed}.items()]
+    nodes = quotas.groupBy("family").agg(*root, shares.alias("shares"))
+    height = (shards - 1).bit_length()
+    for level in range(height):
         if level and level % _LEVELS_PER_PHASE == 0:
-            nodes = spread(end_phase(nodes), ["low"])
-        nodes = _halve(nodes)
+            nodes = spread(end_phase(nodes), ["family", "low"])
+        nodes = _halve(_with_left_half(nodes, 1 << height - level - 1, rooms))
     return nodes.select(F.col("low").alias("shard"), F.inline("shares")).where("n_blocks > 0")
 
 
@@ -55,24 +73,36 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     return F.aggregate(F.sequence(least, most), start, visit, lambda state: state["chosen"])
 
 
-def _halve(nodes: DataFrame) -> DataFrame:
-    """Both children of every node. A leaf is its own right child."""
-    sized = nodes.withColumns(
+def _with_left_half(nodes: DataFrame, width: int, rooms: DataFrame | None) -> DataFrame:
+    """Each node with the `middle` after its first `width` shards, and the `draws` that fill these.
+
+    That is what the `rooms` give its family there, or for a sole family an even share of its blocks.
+    """
+    nodes = nodes.withColumns(
         {
-            "middle": F.expr("(low + high) DIV 2"),
+            "middle": F.least(F.col("low") + width, "high"),
             "total": F.expr("aggregate(shares, 0L, (total, share) -> total + share.n_blocks)"),
         }
     )
-    drawn = sized.withColumn("drawn", _draw_left_half())
+    if rooms is None:
+        return nodes.withColumn("draws", F.expr("total * (middle - low) DIV (high - low)"))
+    halves = rooms.selectExpr("source_key AS family", f"shard - shard % {width} AS low", "n_blocks")
+    draws = halves.groupBy("family", "low").agg(F.sum("n_blocks").alias("draws"))
+    return nodes.join(draws, ["family", "low"], "left").fillna({"draws": 0})
+
+
+def _halve(nodes: DataFrame) -> DataFrame:
+    """Both children of every node. A node whose shards all lie in its left half has only that one."""
     children = """inline(array(
-        struct(low, middle AS high, seed, zip_with(shares, drawn, (share, drawn) ->
+        struct(low, middle AS high, zip_with(shares, drawn, (share, drawn) ->
             struct(share.source_key, share.first_block, drawn AS n_blocks)) AS shares),
-        struct(middle AS low, high, seed, zip_with(shares, drawn, (share, drawn) ->
+        struct(middle AS low, high, zip_with(shares, drawn, (share, drawn) ->
             struct(share.source_key, share.first_block + drawn AS first_block, share.n_blocks - drawn AS n_blocks)
         ) AS shares)
     ))"""
-    halves = drawn.selectExpr(children).where("low < high")
-    return halves.withColumn("shares", F.filter("shares", lambda share: share["n_blocks"] > 0))
+    halves = nodes.withColumn("drawn", _draw_left_half()).selectExpr("family", "seed", children).where("low < high")
+    halves = halves.withColumn("shares", F.filter("shares", lambda share: share["n_blocks"] > 0))
+    return halves.where("size(shares) > 0")
 
 
 def _draw_left_half() -> Column:
@@ -88,5 +118,5 @@ def _draw_left_half() -> Column:
         # Passing the count through a lambda has it drawn once, although it is used twice.
         return F.transform(F.array(count), lambda n: urn(rest, state["draws"] - n, F.array_append(drawn, n)))[0]
 
-    full = urn(F.col("total"), F.expr("total * (middle - low) DIV (high - low)"), F.array().cast("array<long>"))
+    full = urn(F.col("total"), F.col("draws"), F.array().cast("array<long>"))
     return F.aggregate("shares", full, draw, lambda state: state["drawn"])

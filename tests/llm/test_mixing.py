@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from math import comb
+from statistics import pvariance
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,14 +51,29 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     assert mean == pytest.approx(15_000, abs=12) and variance == pytest.approx(5250, rel=0.2)
 
 
-@pytest.mark.parametrize("shards", [1, 5, 70])
-def test_the_tree_deals_every_block_exactly_once(spark, shards):
-    quotas = {1: 3000, 2: 601, 3: 0, 4: 2}
-    dealt = split_quotas(spark.createDataFrame(quotas.items(), "source_key long, n_blocks long"), shards).collect()
+def deal_and_verify(spark, quotas, shards, **options):
+    listed = spark.createDataFrame(quotas.items(), "source_key long, n_blocks long")
+    dealt = split_quotas(listed, shards, **options).collect()
     blocks = [(row.source_key, row.first_block + step) for row in dealt for step in range(row.n_blocks)]
     assert sorted(blocks) == [(source, block) for source, quota in quotas.items() for block in range(quota)]
     sizes = Counter(row.shard for row in dealt for _ in range(row.n_blocks))
     assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= 1
+    return dealt
+
+
+@pytest.mark.parametrize("shards", [1, 5, 70])
+def test_the_tree_deals_every_block_exactly_once(spark, shards):
+    deal_and_verify(spark, {1: 3000, 2: 601, 3: 0, 4: 2}, shards)
+
+
+def test_families_of_families(spark):
+    deal_and_verify(spark, {source: source % 7 for source in range(60)}, 5, family_sources=4)
+
+
+def test_very_many_sources_vary_between_shards_as_in_a_full_shuffle(spark):
+    quotas = {0: 20_000} | {source: 1 + source % 3 for source in range(1, 20_001)}
+    hot = [row.n_blocks for row in deal_and_verify(spark, quotas, 200) if row.source_key == 0]
+    assert len(hot) == 200 and pvariance(hot) == pytest.approx(300 * (1 / 3) * (2 / 3), rel=0.3)
 
 
 def test_caps_are_reshared_and_reruns_agree_on_the_order(spark):

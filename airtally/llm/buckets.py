@@ -25,16 +25,21 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def unpack(packed: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    """The inverse of `pack`: the records of one or more of its rows."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(part), np.uint8) for part in packed["records"].to_pylist()]
+    rows = np.concatenate([part.reshape(record.itemsize, -1).T for part in parts])
+    return np.ascontiguousarray(rows).view(record).ravel()
+
+
 def map_buckets(
     packed: DataFrame, record: np.dtype, function: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """What `function` makes of the records of each bucket, which it gets in no particular order."""
 
     def apply(bucket: pa.Table) -> pa.Table:
-        decompress = zstandard.ZstdDecompressor().decompress
-        parts = [np.frombuffer(decompress(part), np.uint8) for part in bucket["records"].to_pylist()]
-        rows = np.concatenate([part.reshape(record.itemsize, -1).T for part in parts])
-        return pa.Table.from_batches([function(np.ascontiguousarray(rows).view(record).ravel())])
+        return pa.Table.from_batches([function(unpack(bucket, record))])
 
     # Dealt in turn: by their hashes, some tasks would get several times as many buckets as others.
     tasks = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))

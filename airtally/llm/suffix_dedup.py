@@ -8,8 +8,9 @@ The corpus is cut into phrases by `prefix_free`, and the job then has three phas
    route the phrases; what is compared are their bytes, so the result is exact.
 3. The repeats are merged into spans and cut from the texts.
 
-A trigger in very many documents is crowded. Each slice of the corpus first compares its own suffixes, and passes on a
-string for only the first document that has it. The strings of a crowded trigger are then dealt out one by one.
+A trigger in very many documents, or very often in one, is crowded. Each slice of the corpus first compares its own
+suffixes, and passes on a string for only the first document that has it. The strings of a crowded trigger are then
+dealt out one by one, and each just once. Its other occurrences in that document are echoes, which share its fate.
 """
 
 import math
@@ -33,6 +34,7 @@ BUCKET_BYTES = 12 * 1024 * 1024
 
 _CROWD_IN_SLICE = 8
 _CROWD_IN_CORPUS = 2048
+_OCCURRENCES_IN_SLICE = 256
 # A phrase takes more memory than a sighting of its trigger, so phrases are dealt to more buckets.
 _SORT_BUCKETS_PER_CENSUS_BUCKET = 4
 _PHRASES_AT_ONCE = 1 << 17
@@ -40,7 +42,7 @@ _PHRASES_AT_ONCE = 1 << 17
 _SLICE_BYTES = 3 * 1024 * 1024
 _SIGHTING = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("crowded", "?")])
 _SHARED = np.dtype([("key", "<i8"), ("doc_id", "<i8")])
-_RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("echo", "<i4")])
 
 
 def remove_repeated_strings(
@@ -81,18 +83,22 @@ class _Job:
 
     @property
     def phrase_record(self) -> np.dtype:
-        """An occurrence of a phrase, with the suffixes that are still `open` and those known to be `repeated`."""
-        fields = [("doc_id", "<i8"), ("trigger", "<i4"), ("open", "<u4"), ("repeated", "<u4")]
+        """An occurrence of a phrase, with the suffixes that are still `open` and those known to be `repeated`.
+
+        If it has an `echo`, its one suffix is repeated only provided that the equal one so many bytes earlier is.
+        """
+        fields = [("doc_id", "<i8"), ("trigger", "<i4"), ("open", "<u4"), ("repeated", "<u4"), ("echo", "<i4")]
         return np.dtype([*fields, ("context", "u1", self.parser.context)])
 
     def sight_triggers(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """One sighting per trigger and document. Of a crowd, one goes to the trigger's bucket and the rest anywhere."""
         parse, keys = self._parse(*text_bytes(batch["text"]))
         order = np.argsort(keys, kind="stable")
+        _, occurrences = runs(keys[order])
         order = order[run_heads(keys[order], parse.texts[order])]
         keys, doc_ids = keys[order], batch["doc_id"].to_numpy()[parse.texts[order]]
         _, counts = runs(keys)
-        crowded = np.repeat(counts > _CROWD_IN_SLICE, counts)
+        crowded = np.repeat((counts > _CROWD_IN_SLICE) | (occurrences > _OCCURRENCES_IN_SLICE), counts)
         buckets = keys >> 32
         surplus = crowded & ~run_heads(keys)
         buckets[surplus] = _deal(doc_ids[surplus], self.buckets)
@@ -140,7 +146,8 @@ class _Job:
             texts, triggers, suffixes = parse.texts[chosen], parse.triggers[chosen], parse.suffixes[chosen]
             doc_ids, contexts = excerpts["doc_id"].to_numpy()[texts], self.parser.contexts(data, triggers, suffixes)
             repeated = self.parser.repeated(contexts, suffixes, doc_ids)
-            columns = [doc_ids, triggers + into_document[texts], suffixes & ~repeated, repeated, contexts]
+            echoes = np.zeros_like(triggers)
+            columns = [doc_ids, triggers + into_document[texts], suffixes & ~repeated, repeated, echoes, contexts]
             records, routes = zip(*self._routes(np.rec.fromarrays(columns, self.phrase_record), keys[chosen]))
             buckets = _deal(np.concatenate(routes), _SORT_BUCKETS_PER_CENSUS_BUCKET * self.buckets)
             yield pack(np.concatenate(records), buckets)
@@ -151,8 +158,8 @@ class _Job:
         found |= phrases["repeated"]
         repeated = found > 0
         start, end = (phrases["trigger"][repeated] + offset for offset in self.parser.extent(found[repeated]))
-        doc_ids = phrases["doc_id"][repeated]
-        return pack(np.rec.fromarrays([doc_ids, start, end - start], _RANGE), _deal(doc_ids, self.buckets))
+        doc_ids, echoes = phrases["doc_id"][repeated], phrases["echo"][repeated]
+        return pack(np.rec.fromarrays([doc_ids, start, end - start, echoes], _RANGE), _deal(doc_ids, self.buckets))
 
     def _parse(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Parse, np.ndarray]:
         parse = self.parser.parse(data, bounds)
@@ -161,18 +168,34 @@ class _Job:
 
     def _routes(self, phrases: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Records for the `phrases`, each with a number that is equal for any two that must meet."""
-        settled = phrases[phrases["repeated"] > 0]
-        settled["open"], settled["context"] = 0, 0
-        yield settled, settled["doc_id"] + settled["trigger"] // _PHRASES_AT_ONCE
+        yield _uncompared(phrases[phrases["repeated"] > 0])
         phrases["repeated"] = 0
         sparse = (keys & 1 == 0) & (phrases["open"] > 0)
         yield phrases[sparse], keys[sparse]
         crowded = phrases[(keys & 1 == 1) & (phrases["open"] > 0)]
         for back in range(self.parser.reach):
-            single = crowded[crowded["open"] >> back & 1 == 1]
-            single["open"] = 1 << back
-            starts = np.arange(len(single)) * self.parser.context + self.parser.reach - 1 - back
-            yield single, fingerprints(single["context"].ravel(), starts, self.parser.match).view(np.int64)
+            yield from self._string_routes(crowded[crowded["open"] >> back & 1 == 1], back)
+
+    def _string_routes(self, phrases: np.ndarray, back: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The `_routes` of the single strings that start `back` bytes before the triggers of these `phrases`."""
+        first, match = self.parser.reach - 1 - back, self.parser.match
+        strings = phrases["context"][:, first : first + match].ravel()
+        routes = fingerprints(strings, np.arange(len(phrases)) * match, match).view(np.int64)
+        order = np.lexsort((phrases["trigger"], routes))
+        firsts, counts = runs(phrases["doc_id"][order], strings.view(f"S{match}")[order])
+        triggers = phrases["trigger"][order]
+        phrases["echo"][order] = triggers - np.repeat(triggers[firsts], counts)
+        compared = phrases["echo"] == 0
+        originals, echoes = phrases[compared], phrases[~compared]
+        originals["open"] = echoes["repeated"] = 1 << back
+        yield originals, routes[compared]
+        yield _uncompared(echoes)
+
+
+def _uncompared(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Records and routes for `phrases` that need to meet no other, and so travel without their bytes."""
+    phrases["open"], phrases["context"] = 0, 0
+    return phrases, phrases["doc_id"] + phrases["trigger"] // _PHRASES_AT_ONCE
 
 
 def _keys_per_document(shared: np.ndarray) -> pa.RecordBatch:
@@ -182,6 +205,7 @@ def _keys_per_document(shared: np.ndarray) -> pa.RecordBatch:
 
 def _spans_per_document(ranges: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((ranges["start"], ranges["doc_id"]))
+    order = order[_confirmed(*(ranges[name][order] for name in ("doc_id", "start", "echo")))]
     doc_ids, starts = ranges["doc_id"][order], ranges["start"][order]
     # The ranges of one phrase may enclose each other, so each end is raised to the farthest so far in its document.
     apart = np.cumsum(run_heads(doc_ids)) << 32
@@ -191,6 +215,15 @@ def _spans_per_document(ranges: np.ndarray) -> pa.RecordBatch:
     return _listed_per_document(doc_ids[firsts], "spans", spans)
 
 
+def _confirmed(doc_ids: np.ndarray, starts: np.ndarray, echoes: np.ndarray) -> np.ndarray:
+    """Whether each range, in the order of documents and starts, is a repeat itself or the echo of one."""
+    places = (np.cumsum(run_heads(doc_ids)) << 32) + starts
+    confirmed = echoes == 0
+    repeats, echoed = places[confirmed], (places - echoes)[~confirmed]
+    confirmed[~confirmed] = np.searchsorted(repeats, echoed) < np.searchsorted(repeats, echoed, side="right")
+    return confirmed
+
+
 def _merged(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last of each run of ranges that overlap or touch. Within a text, both bounds must ascend."""
     opens = run_heads(texts) | (starts > np.roll(ends, 1))

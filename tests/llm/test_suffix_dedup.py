@@ -2,10 +2,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from airtally.llm import queries
-from airtally.llm.suffix_dedup import remove_repeated_strings
+from airtally.llm.buckets import unpack
+from airtally.llm.prefix_free import Parser
+from airtally.llm.suffix_dedup import _SHARED, _SIGHTING, _Job, remove_repeated_strings
 from tests.llm.samples import by_id, frame, odd_texts, prose
 
 
@@ -74,6 +78,27 @@ def test_a_long_run_of_one_byte(spark):
     assert found[1][1] == [] and found[2] == (300_001, [(1, 300_001)], b"a")
 
 
+def test_what_a_document_repeats_goes_everywhere_in_it_or_nowhere(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    refrain, other = prose(1, 12), prose(2, 12)
+    texts = {
+        1: refrain[5:70] + "=" * 50,
+        2: "".join(f"{refrain}{number}{other}" for number in range(400)),
+        3: "=" * 5000 + "-" * 5000 + "=" * 49,
+        4: other + "-" * 50,
+    }
+    assert report(remove_repeated_strings(frame(spark, texts))) == brute_force(texts)
+
+
+def test_a_slice_sends_a_crowded_string_to_be_compared_once():
+    job, texts = _Job(Parser(50), 8), pa.record_batch({"doc_id": [1], "text": ["z" * 100_000]})
+    (sighted,) = job.sight_triggers(texts)
+    (shared,) = unpack(job.find_shared_triggers(unpack(sighted, _SIGHTING)), _SHARED)
+    (excerpts,) = job.cut_excerpts(texts.append_column("keys", pa.array([[shared["key"]]])))
+    (routed,) = job.route_phrases(excerpts)
+    assert np.count_nonzero(unpack(routed, job.phrase_record)["open"]) == 1
+
+
 def test_odd_rows_and_none(odd, nothing):
     assert report(remove_repeated_strings(odd)) == brute_force(odd_texts())
     assert remove_repeated_strings(nothing).isEmpty()

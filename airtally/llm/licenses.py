@@ -1,13 +1,15 @@
 """Finding the licence of every file in a tree of files.
 
-Passages that speak of licences, anywhere in a file, are compared with templates by the cosine of sparse TF-IDF vectors.
-A file that states no licence inherits that of the nearest directory above it with a recognised licence file. All of it
-is done by Spark's built-in functions.
+The passages of a file are compared with templates by the cosine of sparse TF-IDF vectors; only those that provably fall
+short of the least score get no vector. A file that states no licence inherits that of the nearest directory above it
+with a recognised licence file. All of it is done by Spark's built-in functions.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import end_phase, whole_text
@@ -17,8 +19,8 @@ from airtally.operators.joins import lookup
 MIN_SCORE = 0.7
 MAX_TEMPLATE_CHARS = 4_000_000
 
-# A passage without any of these says nothing of licences, and gets no vector.
-CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "released under", "cc0")
+# More than rounding can add to a score.
+_SLACK = 1e-6
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](mit|apache|bsd|gpl|lesser)[-_.0-9]*)?(\.(txt|md|rst))?$"
 # A paragraph ends at a line without letters or digits, such as an empty line of a comment.
 _PARAGRAPH_BREAK = r"\n[^\n\p{L}\p{N}]*+\n"
@@ -32,7 +34,7 @@ def scan_licenses(
 ) -> DataFrame:
     """The `files` (`path`, `text`) with their `license`, its cosine `score`, and the path it is `stated_in`.
 
-    `templates` are pairs of a licence and a text that has one of the `CUES`; by default those of `license_templates`.
+    `templates` are pairs of a licence and a text that states it; by default those of `license_templates`.
     The passage that scores best decides, if it reaches `min_score`, also in a file that bundles several licences, but
     any grant goes before a mere "All rights reserved". Ties go to the first licence by name, and between the licence
     files of a directory then to the first path. The three columns are null where nothing is found, and replace columns
@@ -41,11 +43,12 @@ def scan_licenses(
     Paths are compared by their parts between slashes. A null text is empty, and a file without a path inherits nothing
     and passes nothing on. Every row gives one row, repeated or not, so an empty table gives none.
     """
+    index = _index(files.sparkSession, standard_templates() if templates is None else templates)
     rows = files.select(F.struct("*").dropFields("text").alias("row"), whole_text().alias("text"))
-    mentions = F.when(_has_cue(F.col("text")), F.col("text"))
-    rows = end_phase(rows.select("row", mentions.alias("text"), F.sha2(mentions, 256).alias("digest")))
+    rows = rows.withColumn("text", F.when(_may_match(F.col("text"), index, min_score), F.col("text")))
+    rows = end_phase(rows.withColumn("digest", F.sha2("text", 256)))
     texts = rows.dropna(subset="digest").select("digest", "text").distinct()
-    stated = _best_matches(texts, standard_templates() if templates is None else templates, min_score)
+    stated = _best_matches(texts, index, min_score)
 
     parts = F.array_remove(F.split(F.col("row.path").cast("string"), "/"), "")
     rows = rows.drop("text").withColumn("directory", F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))))
@@ -58,15 +61,60 @@ def scan_licenses(
     return rows.select(row.withField("stated_in", found["path"]).alias("row")).select("row.*")
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike("(?i)" + "|".join(CUES))
+@dataclass(frozen=True)
+class _Index:
+    """The templates' unit vectors by term, the IDF of all other terms, and each term's squared weight by template."""
+
+    postings: DataFrame
+    rarest: Column
+    shares: list[dict]
+
+
+def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> _Index:
+    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"The templates are broadcast, and may have {MAX_TEMPLATE_CHARS} characters at most")
+    listed = F.array(*(F.array(F.lit(name), F.lit(text)) for name, text in templates)).cast("array<array<string>>")
+    texts = spark.range(1).select(F.posexplode(listed))
+    texts = texts.selectExpr("struct(pos, col[0] AS license) AS key", "col[1] AS text")
+    known = end_phase(_term_weights(texts))
+
+    # A term is the rarer the fewer licences use it, and one that none uses is the rarest.
+    rarest = F.log(F.lit(len({name for name, _ in templates}) + 1)) + 1
+    rarity = known.groupBy("term").agg((rarest - F.log(F.count_distinct("key.license") + 1)).alias("idf"))
+    known = known.join(rarity, "term").selectExpr("key AS template", "term", "idf", "weight * idf AS weight")
+    lengths = known.groupBy("template").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    postings = known.join(lengths, "template").groupBy("term", "idf")
+    postings = end_phase(postings.agg(F.expr("collect_list(struct(template, weight / length AS unit)) AS postings")))
+    shares = "transform(postings, posting -> struct(posting.template.pos AS template, pow(posting.unit, 2) AS share))"
+    by_term = postings.selectExpr("term", f"sort_array({shares}) AS shares").collect()
+    return _Index(postings, rarest, [row.asDict(recursive=True) for row in by_term])
+
+
+def _may_match(text: Column, index: _Index, min_score: float) -> Column:
+    """False only if neither `text` nor any passage of it can reach `min_score`.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of the part of the template's unit vector whose
+    terms the passage has. So the shares of the passage's terms must add up to `min_score` squared in some template.
+    A passage is a stretch of whole words, and so a text has all the terms of its passages.
+    """
+    layout = "array<struct<term: long, shares: array<struct<template: int, share: double>>>>"
+    shares = F.map_from_entries(F.from_json(F.lit(json.dumps(index.shares)), layout))
+    known = F.array_distinct(F.filter(_terms(text), lambda term: term.isin([row["term"] for row in index.shares])))
+    by_template = F.sort_array(F.flatten(F.transform(known, lambda term: shares[term])))
+    needed = max(min_score - _SLACK, 0) ** 2
+
+    def add(total: Column, entry: Column) -> Column:
+        carried = F.when(total["template"] == entry["template"], total["share"]).otherwise(0)
+        return F.when(total["share"] >= needed, total).otherwise(entry.withField("share", entry["share"] + carried))
+
+    return F.aggregate(by_template, F.expr("struct(-1 AS template, 0D AS share)"), add)["share"] >= needed
 
 
 def _stated_here() -> Column:
     return F.struct("match", F.col("row.path").cast("string").alias("path"))
 
 
-def _best_matches(texts: DataFrame, templates: Sequence[tuple[str, str]], min_score: float) -> DataFrame:
+def _best_matches(texts: DataFrame, index: _Index, min_score: float) -> DataFrame:
     """The best `match` of each text's `digest`, as a struct that is least for the best."""
     candidates = F.concat(
         F.array("text"),
@@ -74,32 +122,19 @@ def _best_matches(texts: DataFrame, templates: Sequence[tuple[str, str]], min_sc
         F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0),
         F.split("text", _SENTENCE_BREAK),
     )
-    passages = texts.select("digest", F.explode(F.array_distinct(F.filter(candidates, _has_cue))).alias("text"))
+    candidates = F.filter(F.array_distinct(candidates), lambda passage: _may_match(passage, index, min_score))
+    passages = texts.select("digest", F.explode(candidates).alias("text"))
     passages = end_phase(passages.withColumn("key", F.unhex(F.md5("text"))))
-    scores = _cosines(passages.select("key", "text").distinct(), templates).where(F.col("score") >= min_score)
+    scores = _cosines(passages.select("key", "text").distinct(), index).where(F.col("score") >= min_score)
     match = F.struct((F.col("license") == RESERVED).alias("reserved"), (-F.col("score")).alias("shortfall"), "license")
     matches = end_phase(scores.groupBy("key").agg(F.min(match).alias("match")))
     return lookup(passages, matches, ["key"], "inner").groupBy("digest").agg(F.min("match").alias("match"))
 
 
-def _cosines(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _cosines(passages: DataFrame, index: _Index) -> DataFrame:
     """The `score` of each passage against each template, of some `license`, with which it shares a term."""
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"The templates are broadcast, and may have {MAX_TEMPLATE_CHARS} characters at most")
-    listed = F.array(*(F.array(F.lit(name), F.lit(text)) for name, text in templates)).cast("array<array<string>>")
-    known = passages.sparkSession.range(1).select(F.posexplode(listed))
-    known = end_phase(_term_weights(known.selectExpr("struct(pos, col[0] AS license) AS key", "col[1] AS text")))
-
-    # A term is the rarer the fewer licences use it, and one that none uses is the rarest.
-    rarest = F.log(F.lit(len({name for name, _ in templates}) + 1)) + 1
-    rarity = known.groupBy("term").agg((rarest - F.log(F.count_distinct("key.license") + 1)).alias("idf"))
-    known = known.join(rarity, "term").selectExpr("key AS template", "term", "idf", "weight * idf AS weight")
-    lengths = known.groupBy("template").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    postings = known.join(lengths, "template").groupBy("term", "idf")
-    postings = end_phase(postings.agg(F.expr("collect_list(struct(template, weight / length AS unit)) AS postings")))
-
-    vectors = _term_weights(passages).join(F.broadcast(postings), "term", "left")
-    vectors = vectors.withColumn("weight", F.col("weight") * F.coalesce("idf", rarest))
+    vectors = _term_weights(passages).join(F.broadcast(index.postings), "term", "left")
+    vectors = vectors.withColumn("weight", F.col("weight") * F.coalesce("idf", index.rarest))
     # A passage's product with itself, under a null template, is its squared length.
     itself = "array(struct(NULL AS template, weight AS unit))"
     products = vectors.selectExpr("key", "weight", f"inline(coalesce(postings, array()) || {itself})")
@@ -109,19 +144,27 @@ def _cosines(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataF
     return products.select("key", "template.license", F.round(F.col("product") / length, 9).alias("score")).dropna()
 
 
+def _terms(text: Column) -> Column:
+    """The hashes of the text's words, and of its pairs of neighbouring words."""
+
+    def hashes(words: Column) -> Column:
+        pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.xxhash64(words[before], word))
+        return F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs)
+
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    # As the argument of a function, the words are extracted once and not again for each pair.
+    return F.transform(F.array(F.regexp_extract_all(spelled, F.lit(_TERM), 0)), hashes)[0]
+
+
 def _term_weights(texts: DataFrame) -> DataFrame:
     """For each `key`, its text's words and pairs of words as hashed `term`s, weighted by logarithmic frequency.
 
     A text's terms are counted within its row, as runs of their sorted hashes, so no term is shuffled.
     """
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    singles = "transform(words, word -> xxhash64(word))"
-    pairs = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
     ends = "filter(transform(terms, (term, i) -> i), i -> NOT terms[i] <=> get(terms, i + 1))"
     weighted = "struct(terms[last] AS term, 1 + ln(last - coalesce(get(ends, run - 1), -1)) AS weight)"
     return (
-        texts.select("key", F.regexp_extract_all(spelled, F.lit(_TERM), 0).alias("words"))
-        .selectExpr("key", f"sort_array({singles} || {pairs}) AS terms")
+        texts.select("key", F.sort_array(_terms(F.col("text"))).alias("terms"))
         .withColumn("ends", F.expr(ends))
         .selectExpr("key", f"inline(transform(ends, (last, run) -> {weighted}))")
     )

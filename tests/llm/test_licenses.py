@@ -1,4 +1,6 @@
 import math
+import random
+import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
@@ -19,6 +21,30 @@ def comment(text):
     return textwrap.fill(" ".join(text.split()), 60, initial_indent="# ", subsequent_indent="# ") + "\n"
 
 
+def best_cosines(passages, templates):
+    """Each passage's best cosine by licence, from comparing it with every template."""
+
+    def terms(text):
+        words = re.findall(r"[a-z]+\d*|\d+(?:\.\d+)?", text.lower().replace("licenc", "licens"))
+        return Counter([*words, *pairwise(words)])
+
+    users = Counter(term for _, term in {(name, term) for name, text in templates for term in terms(text)})
+    rarest = 1 + math.log(len(dict(templates)) + 1)
+
+    def unit(text):
+        weights = {term: (1 + math.log(n)) * (rarest - math.log(users[term] + 1)) for term, n in terms(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    known, best = [(name, unit(text)) for name, text in templates], {}
+    for passage in passages:
+        own, best[passage] = unit(passage), Counter()
+        for name, other in known:
+            cosine = sum(weight * other.get(term, 0) for term, weight in own.items())
+            best[passage][name] = max(best[passage][name], round(cosine, 9))
+    return best
+
+
 def test_the_nearest_licence_file_above_decides(spark):
     # Made up for the test.
     code = prose(1, 400)
@@ -68,6 +94,46 @@ def test_scores_are_cosines_and_ties_go_to_the_first_name(spark):
         assert found[text] == (name, pytest.approx(cosine))
 
 
+def test_a_notice_that_only_names_its_licence_counts(spark):
+    # Made up for the test.
+    code = prose(1, 400)
+    tree = {
+        "app/LICENSE": (WORDINGS["MIT"][0], "MIT", None),
+        "app/photo.txt": (f"{code}\nDistributed under CC BY-NC 4.0.\n{code}", "CC-BY-NC-4.0", None),
+        "app/data/LICENSE": ("CC BY-NC 4.0", "CC-BY-NC-4.0", None),
+        "app/data/a/rows.txt": (code, "CC-BY-NC-4.0", "app/data/LICENSE"),
+        "app/art/COPYING": ("cc by-sa 4.0", "CC-BY-SA-4.0", None),
+        "app/art/logo.txt": (code, "CC-BY-SA-4.0", "app/art/COPYING"),
+    }
+    found = scan_licenses(files(spark, [(path, text) for path, (text, _, _) in tree.items()]))
+    assert by_id(found, "license", "stated_in") == {
+        path: (name, source or path) for path, (_, name, source) in tree.items()
+    }
+
+
+@pytest.mark.parametrize("min_score", [0.3, 0.7, 1.0])
+def test_no_passage_that_reaches_the_least_score_is_missed(spark, min_score):
+    # Made up for the test: a template of one's own, and excerpts and thinned-out copies of all templates.
+    templates = [*standard_templates(), ("Own", "Do as you please")]
+    draw, passages = random.Random(1), {"CC BY-NC 4.0", "Distributed under CC BY-NC 4.0."}
+    for _, text in templates:
+        words = [word.rstrip(".") for word in text.split()]
+        passages.add(" ".join(words))
+        for _ in range(10):
+            first, stop = sorted(draw.sample(range(len(words) + 1), 2))
+            passages |= {" ".join(words[first:stop]), " ".join(word for word in words if draw.random() < 0.7)}
+        passages |= {" ".join(word for word in words if len(word) <= longest) for longest in range(2, 10)}
+
+    expected = {}
+    for passage, cosines in best_cosines(passages, templates).items():
+        reached = [(name == RESERVED, -score, name) for name, score in cosines.items() if score >= min_score]
+        if reached:
+            _, shortfall, name = min(reached)
+            expected[passage] = (name, pytest.approx(-shortfall))
+    rows = files(spark, [(None, text) for text in passages]).select(F.col("text").alias("passage"), "*")
+    assert by_id(scan_licenses(rows, templates, min_score).dropna(subset="license"), "license", "score") == expected
+
+
 def test_odd_rows_and_none(spark):
     notice = "Released under the MIT License."
     rows = [(None, None), (None, notice), ("", "")] + 2 * [("LICENSE", notice), ("a/b", None)]

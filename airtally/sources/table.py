@@ -117,11 +117,6 @@ class Table:
         kept = {label: folder for label, folder in current.folders.items() if label not in gone}
         self._publish(current, rows, kept | {"/".join(values): path for values, path in written.items()}, notes)
 
-    def annotate(self, notes: Notes) -> None:
-        """Change only what the table remembers."""
-        current = self.manifest()
-        self._commit(Manifest(current.number + 1, current.schema, current.folders, current.notes | notes))
-
     @property
     def _home(self) -> str:
         return self.path

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airtally.markets import MARKETS, Market, RawTables
+from airtally.operators.joins import stack
 from airtally.plans import cycles
 from airtally.schemas import INBOX_LINES
 from airtally.sources.inputs import table_path
@@ -61,35 +63,42 @@ def start_raw(
 ) -> StreamingQuery:
     """`start` on the `cycles.reported_keys` of the `raw` streams, and of the deliveries loaded into the warehouse.
 
-    A load counts once its manifest exists, so the manifests are watched, not the data files. A new one sets off a
-    batch, which then takes the loads that no earlier batch has.
+    A load counts once its manifest exists, so the manifests are streamed, not the data files. Each stands for the load
+    that it added, and so the checkpoint alone says which loads belong to a batch, also in a replay.
     """
     store = RawStore(warehouse)
     keys = cycles.reported_keys(raw)
     for market in raw:
         manifests = warehouse.spark.readStream.text(f"{store.table(market).path}/_manifests/*.json")
-        keys = keys.unionByName(manifests.where("false"), allowMissingColumns=True).drop("value")
+        added = F.size(F.from_json("value", "folders map<string, string>")["folders"]) - 1
+        loads = manifests.select(F.lit(market.name).alias("mercado"), added.alias("load"))
+        keys = keys.unionByName(loads, allowMissingColumns=True)
 
     def with_loads(batch: DataFrame, label: str) -> None:
-        loads = _claim_loads(store, warehouse.table("streaming", f"{name}_loads"), label)
-        if loads:
+        rows = batch.where("load IS NULL").drop("load")
+        if loaded := _loaded_lines(store, batch):
             nothing = {market: warehouse.spark.createDataFrame([], market.raw_schema) for market in MARKETS}
-            loaded = {market: store.loaded_lines(market, own) for market, own in loads.items()}
-            batch = batch.unionByName(cycles.reported_keys(nothing | loaded))
-        process(batch, label)
+            rows = rows.unionByName(cycles.reported_keys(nothing | loaded))
+        process(rows, label)
 
     return start(keys, warehouse, name, with_loads, every)
 
 
-def _claim_loads(store: RawStore, progress: Table, label: str) -> dict[Market, slice]:
-    """The loads that belong to the batch with this label. They are noted first, so that a replay gets the same."""
-    notes = progress.manifest().notes
-    if notes.get("batch") != label:
-        so_far = [len(store.table(market).manifest().folders) for market in MARKETS]
-        notes = {"batch": label, "from": notes.get("to", [0] * len(MARKETS)), "to": so_far}
-        progress.annotate(notes)
-    claimed = zip(MARKETS, notes["from"], notes["to"])
-    return {market: slice(first, stop) for market, first, stop in claimed if first < stop}
+def _loaded_lines(store: RawStore, batch: DataFrame) -> RawTables:
+    """The good lines of the loads that `batch` names. Finding them takes a pass over it, unless nothing was loaded."""
+    if not any(store.table(market).exists() for market in MARKETS):
+        return {}
+    named = batch.where("load IS NOT NULL").select("mercado", "load").collect()
+    loads = {market: {load for name, load in named if name == market.name} for market in MARKETS}
+    return {
+        market: stack(store.loaded_lines(market, run) for run in _runs(own)) for market, own in loads.items() if own
+    }
+
+
+def _runs(numbers: set[int]) -> list[slice]:
+    """The stretches of consecutive `numbers`, so that a backlog of loads is one scan."""
+    following = {number + 1 for number in numbers}
+    return [slice(first, stop) for first, stop in zip(sorted(numbers - following), sorted(following - numbers))]
 
 
 def _stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:

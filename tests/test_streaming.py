@@ -1,10 +1,13 @@
 """Streams end in the batch result, although files come split and out of order and the job stops in mid-batch."""
 
+import shutil
+
 import pytest
 
 from airtally import models
 from airtally.jobs.queries import ingest_brasil_files
 from airtally.markets import BRASIL
+from airtally.schemas import INBOX_LINES
 from airtally.sources.raw_store import RawStore
 from airtally.streaming import hourly, ingest, queries, runner
 from tests import tangled
@@ -110,3 +113,30 @@ def test_loaded_deliveries_are_counted_once_and_other_dates_stay_untouched(spark
     counts = queries.stream_hourly_spots(spark, folder, warehouse.root)
     assert tuples(counts, "hour_of_day", "reports", "spots") == [(10, 1, 1), (11, 2, 1)]
     assert keys.folders()[:1] == settled
+
+
+def test_the_checkpoint_alone_says_which_loads_a_stream_has_had(spark, tmp_path, warehouse):
+    folder = write_folder(tmp_path / "inputs")
+    # Made up for the test.
+    line = csv_line(BRASIL, brasil("", "02/08/2024", "11:00:00"))
+
+    def load(day):
+        lines = spark.createDataFrame(delivery(f"mercado_brasil_{day}.csv", [line]), INBOX_LINES)
+        RawStore(warehouse).append(lines, BRASIL)
+
+    def catch_up(name):
+        files = []
+
+        def note(keys, _):
+            files.extend(tuples(keys, "archivo_fuente"))
+
+        runner.start_raw(runner.raw_streams(spark, folder), warehouse, name, note, None).awaitTermination()
+        return files
+
+    load("20240803")
+    assert catch_up("first") == [("20240803",)]
+    checkpoints = tmp_path / "warehouse" / "checkpoints"
+    shutil.copytree(checkpoints / "first", checkpoints / "successor")
+    load("20240804")
+    load("20240805")
+    assert catch_up("successor") == [("20240804",), ("20240805",)]

@@ -6,23 +6,25 @@ repeated only if a late file or late rows change it.
 """
 
 from collections.abc import Container, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.concurrency import together
 from airtally.jobs import incremental
 from airtally.markets import MARKETS
 from airtally.operators.dedup import first_per_key
-from airtally.operators.joins import lookup, stack
+from airtally.operators.joins import stack
+from airtally.operators.sieve import TAGS, Candidates, sift
 from airtally.plans import cycles, mart, staging
 from airtally.plans.audit_files import AuditFile, FileSizes, in_files, newest_of, on_dates_of
 from airtally.plans.costs import impute_costs
 from airtally.plans.names import normalize_names
-from airtally.plans.reconcile import SPOT_KEY, latest_spot_rows, spot_key
-from airtally.sources.scratch import materialize, short_lived
+from airtally.plans.reconcile import SPOT_KEY, flagged_spot_rows
+from airtally.sources.scratch import COMPACT_CODEC, materialize, short_lived
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import Workspace
@@ -78,22 +80,28 @@ def _steps(pending: list[str], applied: Container[str]) -> list[Sequence[str]]:
 def _merge(work: Workspace, runs: Runs, notes: dict) -> None:
     """Upsert the rows of the `runs`, reading and rewriting only the airing dates that they have."""
     table = lasting_table(work.warehouse)
-    rows = stack(together(work.warehouse.spark, *(partial(_rows_of_run, work, *run) for run in runs.items())))
+    parts = together(work.warehouse.spark, *(partial(_rows_of_run, work, run, runs) for run in runs))
     if table.exists():
-        rows = rows.unionByName(table.read().where(on_dates_of(rows) & ~F.col("last_run").isin(*runs)))
+        kept = ~F.col("last_run").isin(*runs) & ~_superseded(runs)
+        parts.append(table.read().where(on_dates_of(stack(parts)) & kept))
     key = [F.expr("coalesce(version, '')") if name == "version" else name for name in SPOT_KEY]
-    table.replace_partitions(mart.cluster_for_storage(first_per_key(rows, key, [F.desc("last_run")])), notes=notes)
+    settled, contested = map(stack, zip(*sift(*(Candidates(rows, key, F.col("last_run")) for rows in parts))))
+    rows = stack([settled.drop(TAGS), first_per_key(contested, key, [F.desc("last_run")])])
+    table.replace_partitions(mart.cluster_for_storage(rows), notes=notes)
 
 
-def _rows_of_run(work: Workspace, run: str, files: list[AuditFile]) -> DataFrame:
-    """The mart of these `files`, with the validity that the stored flags of their cycles give."""
-    ids = {market: [file.file_id for file in files if file.market == market.name] for market in MARKETS}
-    spots = latest_spot_rows(staging.only_files(work.raw(), ids), mart.SOURCE_COLUMNS)
-    parts = [F.col(part) if isinstance(part, str) else part for part in spot_key()]
-    spots = spots.withColumn("key", F.struct(*(part.alias(name) for name, part in zip(SPOT_KEY, parts))))
+def _superseded(runs: Runs) -> Column:
+    """Whether a later one of the `runs` has the file that a row is from, and so has its spot too."""
+    return reduce(or_, (in_files(files) & (F.col("last_run") < run) for run, files in runs.items()))
+
 
+def _rows_of_run(work: Workspace, run: str, runs: Runs) -> DataFrame:
+    """The mart of a `run`, with the validity that the stored flags of its cycles give, less the `_superseded` rows."""
+    files = runs[run]
+    ids = {market: [file.file_id for file in files if file.market == market.name] for market in MARKETS}
     flags = incremental.cycle_table(work.warehouse).read().where(in_files(newest_of(files), "archivo_dia2"))
-    retracted = materialize(flags.where("NOT is_valid").select(F.struct(*SPOT_KEY).alias("key"), "is_valid"))
-    flagged = lookup(spots, retracted, ["key"]).fillna({"is_valid": True}).select("*", "key.key_duration").drop("key")
-    named = normalize_names(impute_costs(materialize(mart.assign_daypart(flagged))), work.dictionaries())
-    return named.select(*mart.MART_COLUMNS, "key_duration", F.lit(run).alias("last_run"))
+    retracted = flags.where("NOT is_valid").select(*SPOT_KEY)
+    spots = flagged_spot_rows(staging.only_files(work.raw(), ids), retracted, mart.SOURCE_COLUMNS)
+    named = normalize_names(impute_costs(mart.assign_daypart(spots)), work.dictionaries())
+    rows = named.select(*mart.MART_COLUMNS, "key_duration", F.lit(run).alias("last_run"))
+    return materialize(rows.where(~_superseded(runs)), COMPACT_CODEC)

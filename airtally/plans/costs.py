@@ -65,7 +65,7 @@ def impute_costs(spots: DataFrame) -> DataFrame:
     """Add `costo_usd_estimado` to every spot, and `costo_usd_final`: the real cost or else that estimate.
 
     There is no overall mean to fall back on: a daypart without donors leaves the estimate null, which the data
-    checks then report. `spots` is read twice, so it should be stored.
+    checks then report. `spots` is read twice, so reading it should be cheap.
     """
     estimates = ", ".join(f"avg_cost_{level}" for level in FALLBACK_LEVELS)
     return attach_prices(spots, spots).selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.markets import RawTables
 from airtally.operators.joins import lookup
+from airtally.operators.sieve import TAGS, Candidates, sift
 from airtally.plans import staging
 from airtally.plans.reconcile import SPOT_KEY, with_spot_key
 from airtally.plans.unify import unify
@@ -34,9 +35,12 @@ def reported_keys(raw: RawTables, also: Sequence[str] = ()) -> DataFrame:
 
 def files_per_spot(keys: DataFrame) -> DataFrame:
     """Each spot key with the `files` that report it: one id per daily file, however many rows repeat the key."""
+    file = F.col("archivo_fuente")
+    ((settled, contested),) = sift(Candidates(keys.select(file, *SPOT_KEY), SPOT_KEY, file, F.array(file)))
     # Collecting sorts by the grouping columns, which a leading hash makes much cheaper.
-    spots = keys.groupBy(F.xxhash64(*SPOT_KEY).alias("_hash"), *SPOT_KEY)
-    return spots.agg(F.sort_array(F.collect_set("archivo_fuente")).alias("files")).drop("_hash")
+    spots = contested.groupBy(F.xxhash64(*SPOT_KEY).alias("_hash"), *SPOT_KEY)
+    collected = spots.agg(F.sort_array(F.collect_set(file)).alias("files")).drop("_hash")
+    return collected.unionByName(settled.selectExpr(*SPOT_KEY, f"{TAGS} AS files"))
 
 
 def file_calendar(keys: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally import models, schemas
 from airtally.functions import classify, clock
 from airtally.markets import MEXICO, RawTables
+from airtally.operators.sieve import is_small
 from airtally.plans.costs import PRICE_COLUMNS, impute_costs
 from airtally.plans.edits import LABELS
 from airtally.plans.names import BRAND_KEY, CHANNEL_KEY, normalize_names
@@ -66,8 +67,13 @@ def valid_spots(mart: DataFrame) -> DataFrame:
 
 
 def cluster_for_storage(mart: DataFrame) -> DataFrame:
-    """Give each file one market's rows of one date, in `CLUSTER_ORDER`. The rebalance splits any that are too many."""
-    return mart.hint("rebalance", "fecha_emision", "mercado").sortWithinPartitions(*CLUSTER_ORDER)
+    """Give each file rows of one date, in `CLUSTER_ORDER`."""
+    return without_tiny_files(mart).sortWithinPartitions(*CLUSTER_ORDER)
+
+
+def without_tiny_files(spots: DataFrame) -> DataFrame:
+    """Gather a small table by date and market. The tasks of a large one have rows enough to write their own files."""
+    return spots.hint("rebalance", "fecha_emision", "mercado") if is_small(spots) else spots
 
 
 def _with_names(raw: RawTables, read_dictionaries: Callable[[], Dictionaries], columns: Sequence[str]) -> DataFrame:

@@ -5,16 +5,18 @@ holds has either slid out of coverage, if it aired on that file's earliest date
 retracted by the provider: a false positive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.markets import MARKETS, RawTables
+from airtally.markets import MARKETS, Market, RawTables
 from airtally.operators.dedup import first_per_key, least_first
-from airtally.operators.joins import stack
+from airtally.operators.joins import lookup, stack
+from airtally.operators.sieve import TAGS, Candidates, Sifted, sift
 from airtally.plans import staging
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
+from airtally.sources.scratch import materialize
 
 # What identifies a spot across files. City and medium don't: an airing seen in two cities is one spot.
 SPOT_KEY = ("mercado", "fecha_emision", "hora_emision", "canal_raw", "marca_raw", "version", "key_duration")
@@ -31,6 +33,18 @@ def with_spot_key(unified: DataFrame) -> DataFrame:
     return unified.withColumns(_derived_key_parts())
 
 
+def raw_reports(table: DataFrame, market: Market, tags: Column | None = None) -> Candidates:
+    """A market's raw rows, competing for their `spot_key` by their file."""
+    staged = {"mercado": F.lit(market.name), **_derived_key_parts(), **market.raw_names, **market.derived()}
+    staged["key_duration"] = staged[market.key_duration]
+    return Candidates(table, [staged[name] for name in SPOT_KEY], F.col("archivo_fuente"), tags)
+
+
+def settled_spots(reports: Mapping[Market, Sifted]) -> DataFrame:
+    """The `raw_reports` that stand alone in their spot's newest file, as unified rows with their `TAGS`."""
+    return unify((staging.parse(rows.settled, market, also=[TAGS]) for market, rows in reports.items()), also=[TAGS])
+
+
 def one_row_per_spot(unified: DataFrame) -> DataFrame:
     """For each spot the row of the newest file that holds it; within that file, the least row."""
     return first_per_key(unified, spot_key(), [F.desc("archivo_fuente"), *_least_row_first(unified)])
@@ -60,18 +74,36 @@ def flag_validity(spots: DataFrame, cycle: DataFrame) -> DataFrame:
 
 def reconcile(unified: DataFrame) -> DataFrame:
     """Reconcile a unified table that holds at most two files per market."""
-    return flag_validity(one_row_per_spot(unified), audit_cycle(unified))
+    ((settled, contested),) = sift(Candidates(unified, spot_key(), F.col("archivo_fuente")))
+    return flag_validity(stack([settled.drop(TAGS), one_row_per_spot(contested)]), audit_cycle(unified))
 
 
 def latest_spot_rows(raw: RawTables, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
     """`one_row_per_spot` straight from raw files, however many.
 
-    Most of a file repeats its predecessor letter for letter. Those superseded rows already go in the shuffle
-    that removes repeats, so the second shuffle, which merges different spellings of a key, moves each spot
-    about once. Ties are broken in column order, so leaving out trailing `columns` changes none of the others.
+    Of large files, only the spots that their newest file reports more than once are shuffled whole. Ties are broken
+    in column order, so leaving out trailing `columns` changes none of the others.
     """
-    unified = unify(staging.parse(staging.newest_reports(table, market), market) for market, table in raw.items())
-    return one_row_per_spot(unified.selectExpr(*columns))
+    reports = dict(zip(raw, sift(*(raw_reports(table, market) for market, table in raw.items()))))
+    return stack([settled_spots(reports).selectExpr(*columns), _contested_spots(reports, columns)])
+
+
+def flagged_spot_rows(raw: RawTables, retracted: DataFrame, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
+    """The `latest_spot_rows` with their `key_duration`, and `is_valid` unless their key is among the `retracted`.
+
+    Reading the result again repeats no shuffle of spots.
+    """
+    flags = Candidates(materialize(retracted), SPOT_KEY, F.lit(None).cast("string"), F.array(F.lit("retracted")))
+    retractions, *sifted = sift(flags, *(raw_reports(table, market) for market, table in raw.items()))
+    reports = dict(zip(raw, sifted))
+    settled = settled_spots(reports).selectExpr(*columns, f"size({TAGS}) = 0 AS is_valid")
+
+    parts = {name: F.col(name) for name in SPOT_KEY} | _derived_key_parts()
+    key = F.struct(*(part.alias(name) for name, part in parts.items()))
+    invalid = retractions.contested.select(F.struct(*SPOT_KEY).alias("key"), F.lit(False).alias("is_valid"))
+    contested = lookup(_contested_spots(reports, columns).withColumn("key", key), invalid, ["key"]).drop("key")
+    spots = stack([settled, materialize(contested.fillna({"is_valid": True}))])
+    return spots.withColumn("key_duration", parts["key_duration"])
 
 
 def reconcile_raw(raw: RawTables, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
@@ -81,6 +113,12 @@ def reconcile_raw(raw: RawTables, columns: Sequence[str] = UNIFIED_COLUMNS) -> D
     return flag_validity(spots, _cycle_of_files(raw, files))
 
 
+def _contested_spots(reports: Mapping[Market, Sifted], columns: Sequence[str]) -> DataFrame:
+    """One shuffle removes repeats and superseded rows; the next merges different spellings of a key."""
+    newest = (staging.parse(staging.newest_reports(rows.contested, market), market) for market, rows in reports.items())
+    return one_row_per_spot(unify(newest).selectExpr(*columns))
+
+
 def _cycle_of_files(raw: RawTables, files: staging.FileIds) -> DataFrame:
     """What `flag_validity` needs when the file ids are known: only the older file's dates are read."""
     older = staging.only_files(raw, {market: ids[1:] for market, ids in files.items()})

@@ -13,6 +13,9 @@ from airtally.sources.location import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For large tables of spots, whose names and transcripts it packs much tighter than the default.
+COMPACT_CODEC = "zstd"
+
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -28,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and return a scan of the result.
 
     Unlike a cache, the result outlives any executor. As it is Parquet, each later use reads only the columns
@@ -38,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

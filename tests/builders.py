@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import uuid
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -17,6 +18,9 @@ from airtally.markets import BRASIL, MEXICO, Market, RawTables
 
 LOADED_AT = datetime(2024, 9, 1, 10, tzinfo=UTC)
 
+# The size of the transcripts in one of `wordy_files`.
+TRANSCRIPT_BYTES = 2_000_000
+
 INPUT_SCHEMAS = {
     "raw_brasil": schemas.RAW_BRASIL,
     "raw_mexico": schemas.RAW_MEXICO,
@@ -40,6 +44,19 @@ def mexico(file_id: str, hora_gmt: str | None, **columns) -> dict:
     return {**usual, "archivo_fuente": file_id, "hora_gmt": hora_gmt, "duracion_programada": 30, **columns}
 
 
+def wordy_files() -> list[dict]:
+    """Three files of spots with long random transcripts, among them a repeat, a retraction and a correction."""
+    rng = random.Random(4)
+    spots = [
+        dict(fecha=f"{1 + n % 2}/8/2024", hora=f"10:{n // 10}:{n % 10 * 6}", plaza="Recife", valor_dolar=float(n))
+        | {"version": rng.randbytes(TRANSCRIPT_BYTES // 1000).hex()}
+        for n in range(500)
+    ]
+    newest = [*spots[4:], spots[4] | {"plaza": "Natal"}, spots[3] | {"duracion": 15}]
+    files = {"20240803": spots, "20240804": spots, "20240805": newest}
+    return [brasil(file_id, **columns) for file_id, reported in files.items() for columns in reported]
+
+
 def spot(**columns) -> dict:
     """A valid mart row."""
     return {

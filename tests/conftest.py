@@ -5,6 +5,7 @@ from itertools import count
 
 import pytest
 
+from airtally.operators.sieve import SMALL_INPUT_SETTING
 from airtally.plans.mart import MART_COLUMNS, mart_from_folder
 from airtally.session import local_session
 from airtally.sources.scratch import materialize
@@ -86,6 +87,36 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Lets even the smallest tables take the way that large ones do."""
+    spark.conf.set(SMALL_INPUT_SETTING, "0")
+    yield
+    spark.conf.unset(SMALL_INPUT_SETTING)
+
+
+@pytest.fixture
+def shuffled_bytes(spark, request):
+    """Tells how many bytes the test has shuffled so far."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        assert stages
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+    spark.sparkContext.setJobGroup(request.node.nodeid, "measured")
+    yield total
+    context.clearJobGroup()
+
+
+@pytest.fixture(scope="session")
+def wordy_dir(tmp_path_factory):
+    return builders.write_folder(tmp_path_factory.mktemp("wordy"), raw_brasil=builders.wordy_files())
+
+
 @pytest.fixture
 def stopping(monkeypatch):
     """A block in which the job is stopped just before its `nth` write to the table whose path ends in `name` counts."""

@@ -8,7 +8,7 @@ from airtally.plans.reconcile import SPOT_KEY
 from airtally.schemas import MART
 from airtally.sources.workspace import Workspace
 from tests import tangled
-from tests.builders import add_file, brasil, mexico, tuples, write_folder
+from tests.builders import TRANSCRIPT_BYTES, add_file, brasil, mexico, tuples, write_folder
 from tests.compare import assert_same_rows, stated
 
 
@@ -51,3 +51,9 @@ def test_new_and_late_files_change_only_what_they_must(spark, tmp_path, warehous
     assert state() == {1: (True, 2), 2: (True, 3), 3: (True, 4), 4: (True, 4), 5: (True, 4)}
     assert update_lasting_mart(work) == []
     assert table.manifest().folders["2024-07-01"] == settled
+
+
+def test_large_runs_do_not_shuffle_their_spots(spark, wordy_dir, as_if_large, shuffled_bytes):
+    lasting = queries.incremental_mart(spark, wordy_dir)
+    assert shuffled_bytes() < TRANSCRIPT_BYTES
+    assert_same_rows(lasting.select(*MART.names), stated("build_mart", wordy_dir))

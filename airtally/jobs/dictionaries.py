@@ -9,7 +9,7 @@ from airtally.plans import edits as edit_plans
 from airtally.plans.names import all_entries
 from airtally.schemas import BRAND_TABLE, CHANNEL_TABLE
 from airtally.sources.inputs import read_dictionaries
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import COMPACT_CODEC, materialize
 from airtally.sources.workspace import Workspace
 
 
@@ -38,6 +38,6 @@ def relabel_stored_mart(work: Workspace) -> DataFrame:
     """Resolve the stored mart's names again without touching raw data; return its rows with `relabelled`."""
     built = models.MART.built_from(work.warehouse)
     inputs = built and built | {"names": work.state()["names"]}
-    relabelled = materialize(edit_plans.relabel(models.MART.read(work.warehouse), work.dictionaries()))
+    relabelled = materialize(edit_plans.relabel(models.MART.read(work.warehouse), work.dictionaries()), COMPACT_CODEC)
     store_mart(relabelled, work.warehouse, inputs)
     return relabelled

@@ -14,7 +14,7 @@ from airtally.jobs.refresh import dashboard_from_extract
 from airtally.sources import scratch
 from airtally.sources.inputs import read_dictionary
 from airtally.sources.location import Location
-from tests.builders import frame, spot, tuples
+from tests.builders import TRANSCRIPT_BYTES, frame, spot, tuples
 from tests.compare import assert_same_rows
 
 
@@ -149,3 +149,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_table_of_transcripts_is_stored_compactly(spark, warehouse, wordy_dir):
+    transcripts = spark.read.parquet(f"{wordy_dir}/raw_brasil.parquet").where("archivo_fuente = '20240803'")
+    stored = warehouse.table("staging", "transcripts").replace(transcripts)
+    assert sum(Location(spark, file).size() for file in stored.inputFiles()) < 0.7 * TRANSCRIPT_BYTES
+    assert tuples(stored) == tuples(transcripts)

@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler, VectorSlicer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,29 @@ def hash_slots(examples: DataFrame, features: Sequence[str]) -> int:
     return max(1 << (_SLOTS_PER_EFFECT * effects).bit_length(), _MIN_SLOTS)
 
 
+def fit_to_used_slots(hasher: FeatureHasher, estimator: Estimator, examples: DataFrame) -> PipelineModel:
+    """Fit a model of hashed features with a coefficient only for the slots that the `examples` use.
+
+    Every iteration collects a number per coefficient, and nearly all of `hash_slots` stay empty. Those would get
+    no weight, so the model predicts the same without them. Use it through `apply_model`.
+    """
+    used = sorted(slot for (slot,) in _with_slots(hasher, examples).select(F.explode("slots")).distinct().collect())
+    # A vocabulary can't be empty.
+    stages = [hasher, CountVectorizerModel.from_vocabulary(used or [""], inputCol="slots", outputCol="categories")]
+    if numeric := _numeric_slots(hasher, examples):
+        stages.append(VectorSlicer(inputCol=hasher.getOutputCol(), outputCol="numbers", indices=numeric))
+        stages.append(VectorAssembler(inputCols=["categories", "numbers"], outputCol="effects"))
+    packed = apply_model(PipelineModel(stages), examples)
+    return PipelineModel([*stages, estimator.fit(packed, {estimator.featuresCol: stages[-1].getOutputCol()})])
+
+
+def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the predictions of a model from `fit_to_used_slots`."""
+    for stage in model.stages:
+        rows = _with_slots(stage, rows) if isinstance(stage, FeatureHasher) else stage.transform(rows)
+    return rows
+
+
 def convergence(fitted: Model) -> dict[str, int | bool]:
     """The `iterations` that a model has just been fitted in, and whether it `converged`; warns if it hasn't."""
     summary = fitted.summary
@@ -30,3 +55,23 @@ def convergence(fitted: Model) -> dict[str, int | bool]:
     if not converged:
         log.warning("%s stopped after %d iterations without converging", type(fitted).__name__, iterations)
     return {"iterations": iterations, "converged": converged}
+
+
+def _with_slots(hasher: FeatureHasher, rows: DataFrame) -> DataFrame:
+    """Add the `slots` that a row's categories are hashed to, each as often as it is hit."""
+    vector, numeric = F.unwrap_udt(hasher.getOutputCol()), _numeric_slots(hasher, rows)
+
+    def repeated(slot: Column, hits: Column) -> Column:
+        return F.array_repeat(slot.cast("string"), F.when(slot.isin(numeric), 0).otherwise(hits.cast("int")))
+
+    slots = F.flatten(F.zip_with(vector["indices"], vector["values"], repeated))
+    return hasher.transform(rows).withColumn("slots", slots)
+
+
+def _numeric_slots(hasher: FeatureHasher, rows: DataFrame) -> list[int]:
+    """The slots that hold the value of a numeric feature. They follow from its name alone."""
+    numeric = [name for name in hasher.getInputCols() if isinstance(rows.schema[name].dataType, NumericType)]
+    if not numeric:
+        return []
+    ones = rows.sparkSession.range(1, numPartitions=1).withColumns(dict.fromkeys(numeric, F.lit(1.0)))
+    return hasher.transform(ones, {hasher.inputCols: numeric}).first()[hasher.getOutputCol()].indices.tolist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions import clock
 from airtally.functions.text import fold_name
-from airtally.learning.fitting import MAX_ITERATIONS, hash_slots
+from airtally.learning.fitting import MAX_ITERATIONS, apply_model, fit_to_used_slots, hash_slots
 from airtally.markets import RawTables
 from airtally.operators.dedup import first_per_key, least_first
 from airtally.operators.joins import lookup
@@ -75,7 +75,7 @@ def fit(history: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineMod
     regression = LogisticRegression(
         weightCol="count", regParam=penalty, standardization=False, tol=_TOLERANCE, maxIter=max_iterations
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+    return fit_to_used_slots(hasher, regression, cells)
 
 
 def score(model: PipelineModel, current: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def score(model: PipelineModel, current: DataFrame) -> DataFrame:
     """
     tomorrow = F.date_add(clock.file_date(F.col("archivo_fuente")), 1)
     risk = F.when(F.col("on_edge"), 0.0).otherwise(vector_to_array("probability")[1])
-    return model.transform(_features(current, next_audit=tomorrow)).select(*current.columns, risk.alias("risk"))
+    return apply_model(model, _features(current, next_audit=tomorrow)).select(*current.columns, risk.alias("risk"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.text import fold_name
-from airtally.learning.fitting import MAX_ITERATIONS, hash_slots
+from airtally.learning.fitting import MAX_ITERATIONS, apply_model, fit_to_used_slots, hash_slots
 from airtally.operators.joins import lookup
 from airtally.sources.scratch import materialize
 
@@ -63,13 +63,13 @@ def fit(priced: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineMode
         tol=_TOLERANCE,
         maxIter=max_iterations,
     )
-    return PipelineModel([baseline, hasher, regression.fit(hasher.transform(baseline.transform(cells)))])
+    return PipelineModel([baseline, *fit_to_used_slots(hasher, regression, baseline.transform(cells)).stages])
 
 
 def predict(model: PipelineModel, spots: DataFrame) -> DataFrame:
     """Add `predicted_cost`, which is finite and positive for any spot."""
     bounded = "exp(least(greatest(prediction, -700), 700)) AS predicted_cost"
-    return model.transform(_features(spots)).selectExpr(*spots.columns, bounded)
+    return apply_model(model, _features(spots)).selectExpr(*spots.columns, bounded)
 
 
 def evaluate(predicted: DataFrame) -> DataFrame:

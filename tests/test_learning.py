@@ -5,6 +5,8 @@ from datetime import date
 
 import numpy
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import functions as F
 
 from airtally.learning import brand_segments, fitting, queries, retraction_risk, spot_cost
@@ -173,3 +175,19 @@ def test_hash_slots_grow_with_the_distinct_values(spark):
     stations = spark.range(50_000).selectExpr("id AS station", "id % 3 AS kind")
     assert fitting.hash_slots(stations, ["kind"]) == 2**14
     assert fitting.hash_slots(stations, ["kind", "station"]) == 2**21
+
+
+@pytest.mark.parametrize("features", [["station", "kind"], ["station", "kind", "length"]])
+def test_empty_slots_get_no_coefficient_and_change_no_prediction(spark, features):
+    rows = spark.range(300, numPartitions=1).selectExpr(
+        "id", "string(id % 17) AS station", "string(id % 7) AS kind", "id % 5 - 1.5d AS length", "id % 17 % 2 AS label"
+    )
+    # So few slots that some are shared, and one station that the fit never sees.
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=64)
+    known = rows.where("station <> '3'")
+    regression = LogisticRegression(regParam=0.1, standardization=False, maxIter=5)
+    packed, plain = fitting.fit_to_used_slots(hasher, regression, known), regression.fit(hasher.transform(known))
+
+    assert packed.stages[-1].numFeatures <= 16 + 7 + 1
+    expected = [row.probability[1] for row in plain.transform(hasher.transform(rows)).collect()]
+    assert [row.probability[1] for row in fitting.apply_model(packed, rows).collect()] == pytest.approx(expected)

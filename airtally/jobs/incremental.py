@@ -15,6 +15,7 @@ from airtally.markets import RawTables
 from airtally.operators.joins import stack
 from airtally.plans import cycles, history, staging
 from airtally.plans.audit_files import AuditFile, FileSizes, file_sizes, in_files, newest_of, on_dates_of
+from airtally.plans.mart import without_tiny_files
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import Workspace
@@ -95,7 +96,7 @@ def update_history(raw: RawTables, table: Table, sizes: FileSizes | None = None)
     spots = history.history_of(staging.only_files(raw, ids), stored)
 
     merged |= sizes
-    flagged = spots.withColumn("is_valid", history.still_valid(merged)).hint("rebalance", "fecha_emision", "mercado")
+    flagged = without_tiny_files(spots.withColumn("is_valid", history.still_valid(merged)))
     table.replace_partitions(flagged, notes={"files": sorted(merged.items())})
     return pending
 

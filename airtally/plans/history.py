@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from airtally.markets import Market, RawTables
 from airtally.operators.dedup import least_per_key
 from airtally.operators.joins import lookup, stack
+from airtally.operators.sieve import TAGS, Candidates, sift
 from airtally.plans import cycles, staging
 from airtally.plans.audit_files import AuditFile, in_files, newest_of
 from airtally.plans.cycles import AUDIT_FILE
-from airtally.plans.reconcile import spot_key
+from airtally.plans.reconcile import raw_reports, settled_spots, spot_key
 from airtally.plans.unify import UNIFIED_COLUMNS, unify
 from airtally.sources.scratch import materialize
 
@@ -24,20 +25,30 @@ from airtally.sources.scratch import materialize
 def history_of(raw: RawTables, stored: DataFrame | None = None, columns: Sequence[str] = UNIFIED_COLUMNS) -> DataFrame:
     """The history of the `raw` files, each of which must be whole, upserted into a `stored` history if given.
 
-    The row of the greatest file wins; a file that is merged again replaces what it contributed before. Rows are
-    shuffled twice: once per spelling of a key, and once, together with the stored rows, per spot.
+    The row of the greatest file wins; a file that is merged again replaces what it contributed before. Of large
+    tables, only the spots with several rows of that file are shuffled whole: once per spelling of a key, and once,
+    together with the stored rows, per spot.
     """
     earlier = [] if stored is None else [stored.selectExpr(*columns, "files", "on_edge", "true AS was_stored")]
     calendar = materialize(cycles.file_calendar(stack([cycles.reported_keys(raw), *earlier])))
     ranks = calendar.select(*AUDIT_FILE, "file_rank")
 
-    spellings = unify((_newest_per_spelling(table, market, ranks) for market, table in raw.items()), also=["files"])
-    incoming = lookup(spellings, calendar, AUDIT_FILE).selectExpr(
-        "file_rank", "false AS was_stored", *columns, "coalesce(fecha_emision = edge_date, false) AS on_edge", "files"
+    sifted = sift(
+        *(raw_reports(table, market, tags=F.array("archivo_fuente")) for market, table in raw.items()),
+        *(Candidates(rows, spot_key(), F.col("archivo_fuente"), tags=F.col("files")) for rows in earlier),
     )
-    reports = stack([incoming, *(lookup(rows, ranks, AUDIT_FILE) for rows in earlier)])
+    reported, kept = dict(zip(raw, sifted)), sifted[len(raw) :]
+    on_edge = "coalesce(fecha_emision = edge_date, false) AS on_edge"
+    newly_settled = lookup(settled_spots(reported), calendar, AUDIT_FILE).selectExpr(*columns, on_edge, TAGS)
+    settled = stack([newly_settled, *(rows.settled for rows in kept)]).withColumn("files", F.col(TAGS))
+
+    spellings = (_newest_per_spelling(rows.contested, market, ranks) for market, rows in reported.items())
+    incoming = lookup(unify(spellings, also=["files"]), calendar, AUDIT_FILE).selectExpr(
+        "file_rank", "false AS was_stored", *columns, on_edge, "files"
+    )
+    reports = stack([incoming, *(lookup(rows.contested, ranks, AUDIT_FILE) for rows in kept)])
     all_files = F.sort_array(F.array_distinct(F.flatten(F.collect_set("files"))))
-    return least_per_key(reports, spot_key(), files=all_files).select(*columns, "files", "on_edge")
+    return stack([settled, least_per_key(reports, spot_key(), files=all_files)]).select(*columns, "files", "on_edge")
 
 
 def still_valid(files: Iterable[AuditFile]) -> Column:

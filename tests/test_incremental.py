@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from airtally.jobs import incremental
+from airtally.jobs import incremental, queries
 from airtally.plans import cycles, history
 from airtally.sources.inputs import read_raw
-from tests.builders import brasil, raw_tables, tuples
+from tests.builders import TRANSCRIPT_BYTES, brasil, raw_tables, tuples
 from tests.compare import assert_same_rows, stated
 
 # One file is missing, and the newest lacks some rows.
@@ -76,3 +76,9 @@ def test_history_flags_a_dropped_day_and_rewrites_no_settled_one(spark, warehous
 
     assert merge(rows[:-2]) == merge(rows)
     assert tuples(table.read(), "fecha_emision", "is_valid") == [(date(2024, 8, day), day != 4) for day in range(1, 6)]
+
+
+def test_a_large_history_is_merged_without_shuffling_its_spots(spark, wordy_dir, as_if_large, shuffled_bytes):
+    merged = queries.merge_spot_history(spark, wordy_dir)
+    assert shuffled_bytes() < TRANSCRIPT_BYTES
+    assert_same_rows(merged, stated("merge_spot_history", wordy_dir))

@@ -14,6 +14,7 @@ from airtally.functions.nulls import filled
 from airtally.markets import RawTables
 from airtally.operators.graphs import connected_components
 from airtally.operators.joins import lookup
+from airtally.operators.sieve import FINGERPRINT, fingerprint
 from airtally.plans import cycles, history, mart
 from airtally.plans.audit_files import file_sizes
 from airtally.plans.reconcile import SPOT_KEY, with_spot_key
@@ -32,8 +33,8 @@ CAUSES = {
 }
 WITHDRAWN = "withdrawn"
 
-# The columns that `_with_blanked_keys` adds. The hash only makes sorting by the blanked key cheap.
-_BLANKED = ["blanked_hash", "blanked"]
+# A spot has several blanked keys, so only their fingerprints are shuffled; see `_with_blanked_keys`.
+_BLANKED = list(FINGERPRINT)
 
 
 def retraction_causes(flags: DataFrame) -> DataFrame:
@@ -107,5 +108,5 @@ def _with_blanked_keys(spots: DataFrame, place: list[str], shifts: Iterable[int]
         # A long transcript is represented by the SHA-256 of all of it, or it would be copied into every variant.
         .withColumn("creative", F.expr("IF(octet_length(version) < 64, version, sha2(version, 256))"))
         .selectExpr("*", f"explode(array({', '.join(variants)})) AS blanked")
-        .withColumn("blanked_hash", F.xxhash64("blanked"))
+        .select("*", *fingerprint([f"blanked.{name}" for name in ("cause", *place, *CAUSES)]))
     )

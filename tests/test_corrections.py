@@ -6,7 +6,7 @@ from itertools import permutations
 import pyarrow
 import pytest
 
-from airtally.quality import queries
+from airtally.quality import corrections, queries
 from tests import brute_force, tangled
 from tests.builders import write_folder
 from tests.compare import assert_same_rows, stated
@@ -63,3 +63,20 @@ def test_restatement_compares_two_whole_marts(spark, tangled_dir, tmp_path):
                 days[row["mercado"], row["fecha_emision"]][f"{edition}_spend"] += row["cost"]
     expected = [{"mercado": market, "fecha_emision": day, **figures} for (market, day), figures in days.items()]
     assert_same_rows(queries.spend_restatement(spark, tangled_dir), pyarrow.Table.from_pylist(expected))
+
+
+def test_names_are_not_shuffled_with_every_blanked_key(spark, shuffled_bytes):
+    # Made-up spots in pairs that differ in length, with brand names of 1,024 random digits.
+    brand = " || ".join(f"sha2(concat(id DIV 2, '-{part}'), 512)" for part in range(8))
+    spots = spark.range(1000).selectExpr(
+        *(f"'x' AS {name}" for name in ("mercado", "localidad", "canal_raw", "version")),
+        *(f"string(id % 2) AS {name}" for name in ("first_file", "last_file")),
+        "DATE '2024-08-01' AS fecha_emision",
+        "'10:00:00' AS hora_emision",
+        f"{brand} AS marca_raw",
+        "id AS key_duration",
+        "id % 2 = 1 AS is_valid",
+    )
+    airings = corrections.link_airings(spots).collect()
+    assert [(row.airing_size, row.still_valid) for row in airings] == [(2, True)] * 1000
+    assert shuffled_bytes() < 2 * 1000 * 1024

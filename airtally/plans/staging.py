@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.markets import Market, RawTables
 from airtally.operators.dedup import first_per_key, least_first
 from airtally.operators.joins import stack
+from airtally.operators.sieve import TAGS, Candidates, sift
 
 FILES_PER_CYCLE = 2
 
@@ -41,7 +42,9 @@ def current_files(raw: RawTables) -> RawTables:
 
 def drop_repeats(table: DataFrame, market: Market) -> DataFrame:
     """One raw row per file and repeat key. Where repeats differ, the least row wins."""
-    return first_per_key(table, ["archivo_fuente", *market.repeat_key], _least_report_first(market))
+    key = ["archivo_fuente", *market.repeat_key]
+    ((single, repeated),) = sift(Candidates(table, key, F.col("archivo_fuente")))
+    return stack([single.drop(TAGS), first_per_key(repeated, key, _least_report_first(market))])
 
 
 def newest_reports(table: DataFrame, market: Market) -> DataFrame:

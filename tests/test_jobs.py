@@ -16,7 +16,7 @@ from airtally.sources.raw_store import RawStore
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import Workspace
 from tests import tangled
-from tests.builders import frame, tuples, write_folder
+from tests.builders import TRANSCRIPT_BYTES, frame, tuples, write_folder
 from tests.compare import assert_same_rows, stated
 
 
@@ -124,3 +124,9 @@ def test_edits_applied_again_change_nothing(spark, tangled_dir, warehouse):
     assert_same_rows(queries.apply_lookup_edits(spark, tangled_dir, warehouse.root), once)
     reasons = {row.reason for row in warehouse.table("quality", "ignored_edits").read().collect()}
     assert reasons == {"unknown dictionary", "unknown action", "incomplete key"}
+
+
+def test_a_large_refresh_does_not_shuffle_its_spots(spark, wordy_dir, as_if_large, shuffled_bytes):
+    refreshed = queries.daily_refresh(spark, wordy_dir)
+    assert shuffled_bytes() < TRANSCRIPT_BYTES
+    assert_same_rows(refreshed, stated("build_mart", wordy_dir))

@@ -125,3 +125,12 @@ def test_a_line_cut_inside_quotes_swallows_no_other(spark, tmp_path):
     records = [cut, GOOD, spanning, cut, GOOD]
     (tmp_path / BRAZILIAN_FILE).write_text("\n".join(records))
     assert tuples(read_drop_folder(spark, str(tmp_path)), "line_text") == sorted((text,) for text in records)
+
+
+def test_files_whose_records_are_single_lines_are_not_shuffled(spark, tmp_path, shuffled_bytes):
+    records = [GOOD, GOOD.replace("ACME", '"A, ""B"""')] * 20_000
+    (tmp_path / BRAZILIAN_FILE).write_text("\n".join(records))
+    (tmp_path / MEXICAN_FILE).write_text('"two\nlines"')
+    read = tuples(read_drop_folder(spark, str(tmp_path)), "line_text")
+    assert read == sorted((text,) for text in [*records, '"two\nlines"'])
+    assert shuffled_bytes() < len(records)
